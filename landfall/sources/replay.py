@@ -1,0 +1,83 @@
+"""Replay archived rows as a stream of several batches."""
+
+from __future__ import annotations
+
+import math
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.functions.records import PARTITION
+from landfall.operators.joins import join_lookup
+from landfall.storage import Store
+from landfall.workspace import shared_root
+
+
+@contextmanager
+def open_replay(spark: SparkSession) -> Iterator[Replay]:
+    """An empty replay on shared storage. Its files are removed after the block."""
+    root = shared_root(spark)
+    store = Store(spark, root)
+    with store.scratch_folder(root) as folder:
+        yield Replay(spark, store, folder)
+
+
+class Replay:
+    """A folder that is filled with files in a known order and read back a few files at a time.
+
+    Every batch spans many files, so it is read by many tasks. Rows can be added between runs.
+    """
+
+    def __init__(self, spark: SparkSession, store: Store, folder: str) -> None:
+        self._spark = spark
+        self._store = store
+        self._folder = folder
+        self._inbox = f"{folder}/inbox"
+        self._width = spark.sparkContext.defaultParallelism
+        self._clock_ms = 0
+        store.make_folder(self._inbox)
+
+    def in_offset_order(self, records: DataFrame, polls: int, polls_per_batch: int = 1) -> DataFrame:
+        """Stream ``records`` like a broker: all partitions advance together, each in order."""
+        offset = F.col("msg_offset")
+        spans = records.groupBy(*PARTITION).agg(F.min(offset).alias("_low"), F.max(offset).alias("_high"))
+        progress = (offset - F.col("_low")) / (F.col("_high") - F.col("_low") + 1.0)
+        spanned = join_lookup(records, spans, PARTITION, spread="msg_offset")
+        pieces = polls * math.ceil(self._width / polls_per_batch)
+        ranges = spanned.repartitionByRange(pieces, progress, offset, *PARTITION)
+        files = self._deliver(ranges.select(records.columns))
+        return self._stream(records, math.ceil(files * polls_per_batch / polls))
+
+    def as_archived(self, rows: DataFrame, batches: int) -> DataFrame:
+        """Stream ``rows`` in their stored order, late redeliveries included. Needs no shuffle."""
+        files = self._deliver(rows, math.ceil(rows.count() / (batches * self._width)))
+        return self._stream(rows, math.ceil(files / batches))
+
+    def rate_limited(self, rows: DataFrame, max_batch_rows: int) -> DataFrame:
+        """Stream ``rows`` in their stored order, at most ``max_batch_rows`` in a batch."""
+        file_rows = max(max_batch_rows // self._width, 1)
+        self._deliver(rows, file_rows)
+        return self._stream(rows, max_batch_rows // file_rows)
+
+    def _deliver(self, rows: DataFrame, file_rows: int = 0) -> int:
+        """Write ``rows`` and hand the files over in order; return how many there are.
+
+        Spark takes files oldest first. A move dates a file on object stores, and the explicit time
+        does so on file systems.
+        """
+        draft = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
+        parts = [name for name in self._store.children(draft) if name.startswith("part-")]
+        for name in sorted(parts, key=lambda part: int(part.split("-")[1])):
+            self._clock_ms = max(self._clock_ms + 1, time.time_ns() // 10**6)
+            target = f"{self._inbox}/{self._clock_ms}.parquet"
+            self._store.move(f"{draft}/{name}", target, self._clock_ms)
+        return len(parts)
+
+    def _stream(self, like: DataFrame, files_per_batch: int) -> DataFrame:
+        reader = self._spark.readStream.schema(like.schema)
+        return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(self._inbox)
