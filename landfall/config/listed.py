@@ -43,7 +43,7 @@ class ListedStream:
         spec = self.spec
         keys = dict.fromkeys(key for key in spec.partition_columns or () if key is not None)
         return StreamSettings(
-            name=f"{spec.stream_name}-{spec.stream_id}",
+            name=spec.stream_name,
             source=SourceSettings(
                 type="files", path=records_path, topic=spec.topic, consumer_group=spec.consumer_group
             ),

@@ -57,7 +57,7 @@ def trace_origins(records: DataFrame, letter_topic: str) -> DataFrame:
     goes_on = exists & (target.topic == letter_topic)
     outcome = F.when(exists, "traced").when(F.col("points"), "dangling").otherwise("no_origin")
     ending = F.struct(outcome.alias("outcome"), F.when(exists, target).alias("root"))
-    links = letters.join(held, same_word, "left").select(
+    links = letters.distinct().join(held, same_word, "left").select(
         "node",
         F.when(goes_on, target.dropFields("topic")).alias("successor"),
         F.when(~goes_on, ending).alias("ending"),

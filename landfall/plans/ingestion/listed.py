@@ -102,7 +102,7 @@ def _run_all(
         settings = stream.over_archive(archive.path("kafka_records"), f"{folder}/{number}", fields)
         own_name = name if claims[identifier(name)] == 1 else f"{name}-stream-{number}"
         sink = replace(settings.sink, database_name=database, table_name=own_name)
-        jobs[number] = build_job(archive.spark, replace(settings, sink=sink))
+        jobs[number] = build_job(archive.spark, replace(settings, name=f"{database}-{number}", sink=sink))
     side_by_side([job.run_once for job in jobs.values()], STREAMS_AT_ONCE)
     return {number: job.landing for number, job in jobs.items()}
 

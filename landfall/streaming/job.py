@@ -65,12 +65,12 @@ class IngestJob:
                 break
             except IngestError:
                 raise
-            except Exception:
+            except Exception as error:
                 before, reached = reached, self.landing.offsets()
                 failures = failures + 1 if reached == before else 1
                 if failures > self.max_retries:
                     raise
-                log.exception("%s failed; restart %d", self.name or self.landing.writer, failures)
+                log.warning("restart %d of %s after: %s", failures, self.name or self.landing.writer, error)
                 stop.wait(self.retry_delay_ms / 1000)
         return outcome
 
