@@ -14,6 +14,7 @@ import yaml
 from landfall.config.settings import (
     CODECS,
     ProcessingSettings,
+    Settings,
     SinkSettings,
     SourceSettings,
     StreamSettings,
@@ -41,37 +42,36 @@ class _Loader(yaml.SafeLoader):
 _Loader.add_multi_constructor("!", _Loader.construct_tagged)
 
 
-def load_streams(
-    path: str | Path | None = None, variables: Mapping[str, str] = os.environ
-) -> list[StreamSettings]:
-    """The streams in the file at ``path`` or, without one, in the variable ``INGEST_CONFIG``."""
+def load_settings(path: str | Path | None = None, variables: Mapping[str, str] = os.environ) -> Settings:
+    """The settings in the file at ``path`` or, without one, in the variable ``INGEST_CONFIG``."""
     if path is None:
         if SETTINGS_VARIABLE not in variables:
             raise ConfigError(f"name a settings file or put its text in {SETTINGS_VARIABLE}")
-        return parse_streams(variables[SETTINGS_VARIABLE], variables)
+        return parse_settings(variables[SETTINGS_VARIABLE], variables)
     try:
-        return parse_streams(Path(path).read_text(encoding="utf-8"), variables)
+        return parse_settings(Path(path).read_text(encoding="utf-8"), variables)
     except OSError as error:
         raise ConfigError(f"cannot read settings: {error}") from error
 
 
-def parse_streams(text: str, variables: Mapping[str, str] = os.environ) -> list[StreamSettings]:
-    """The streams in a YAML document. One invalid stream refuses the whole document.
+def parse_settings(text: str, variables: Mapping[str, str] = os.environ) -> Settings:
+    """The settings in a YAML document. One invalid stream refuses the whole document.
 
     ``${NAME}`` in a value is replaced from ``variables`` after parsing, so that a secret may hold
-    any character. Top-level keys besides ``streams`` are ignored: where a job runs is for
+    any character. Of ``compute`` only the ``backend`` counts: where a job runs is for
     ``spark-submit`` to say.
     """
     try:
-        document = yaml.load(text, _Loader)
+        document = _mapping(yaml.load(text, _Loader), "the settings")
     except yaml.YAMLError as error:
         raise ConfigError(f"the settings are not valid YAML: {error}") from error
-    entries = _mapping(document, "the settings").get("streams")
+    entries = document.get("streams")
     if not isinstance(entries, list) or not entries:
         raise ConfigError("the settings list no streams")
-    streams = [_stream(_expand(entry, variables)) for entry in entries]
+    streams = tuple(_stream(_expand(entry, variables)) for entry in entries)
     validate(streams)
-    return streams
+    backend = _mapping(document.get("compute", {}), "compute").get("backend", Settings.backend)
+    return _build(Settings, {"streams": streams, "backend": backend})
 
 
 def validate(streams: Sequence[StreamSettings]) -> None:
@@ -79,6 +79,8 @@ def validate(streams: Sequence[StreamSettings]) -> None:
     problems = [f"{stream.name}: {problem}" for stream in streams for problem in _problems(stream)]
     if len({stream.name for stream in streams}) < len(streams):
         problems.append("stream names must differ")
+    if len({(s.sink.path, s.source.consumer_group, s.source.topic) for s in streams}) < len(streams):
+        problems.append("streams of one topic and consumer group need different tables")
     if problems:
         raise ConfigError("; ".join(problems))
 

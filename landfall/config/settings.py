@@ -8,6 +8,8 @@ from enum import StrEnum
 from landfall.config.types import Field
 
 CODECS = ("gzip", "snappy", "lz4", "zstd")
+# Compute backends that start a run on a schedule. On any other, a run lasts until it is stopped.
+SCHEDULED_BACKENDS = ("scheduled", "lambda")
 
 
 class WriteMode(StrEnum):
@@ -66,7 +68,10 @@ class ProcessingSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class SinkSettings:
-    """The table a stream lands in. It is registered by name if ``database_name`` is given."""
+    """The table a stream lands in: ``parquet``, which needs nothing but Spark, or ``delta``.
+
+    It is registered by name if ``database_name`` is given.
+    """
 
     type: str = "parquet"
     path: str
@@ -99,3 +104,16 @@ class StreamSettings:
             "table_schema": self.sink.table_schema,
         }
         return [name for name, value in essentials.items() if not value]
+
+
+@dataclass(frozen=True, kw_only=True)
+class Settings:
+    """A whole settings file."""
+
+    streams: tuple[StreamSettings, ...]
+    backend: str = "container"
+
+    @property
+    def is_scheduled(self) -> bool:
+        """Whether a run should land what is waiting and exit."""
+        return self.backend in SCHEDULED_BACKENDS

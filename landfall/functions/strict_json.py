@@ -16,6 +16,8 @@ MEMBERS = "map<string,variant>"
 ELEMENTS = "array<variant>"
 
 _GUARD = uuid.uuid4().hex
+# All JSON opens a container or a string, or is a single token.
+_MAY_BE_JSON = r'\A\s*+(?:[{\["]|[\w.+-]++\s*+\z)'
 
 
 def with_validity(rows: DataFrame, text: Column) -> DataFrame:
@@ -73,18 +75,33 @@ def wide_integer(value: Column) -> Column:
     return F.when((kind == "BIGINT") | unsigned, number)
 
 
+def loose_text(value: Column) -> Column:
+    """Like ``value_text`` and cheaper, but ``2.0`` and ``2`` give the same text."""
+    return F.when(value.isNotNull(), F.coalesce(value.cast("string"), F.lit("null")))
+
+
 def value_text(value: Column) -> Column:
     """A string's content, or compact JSON with sorted keys for any other value; null if absent.
 
     Integers keep their digits. Other numbers are printed as doubles, so ``2.0`` stays apart from
     ``2``.
     """
-    kind = value_kind(value)
     number = F.coalesce(wide_integer(value).cast("string"), value.cast("double").cast("string"))
-    return F.when(
-        value.isNotNull(),
-        F.when(kind == "number", number).otherwise(F.coalesce(value.cast("string"), F.lit("null"))),
-    )
+    return F.when(value_kind(value) == "number", number).otherwise(loose_text(value))
+
+
+def plainly_holds(text: Column, key: str, string: Column) -> Column:
+    """True only if ``text`` cannot be an object with anything but ``string`` under ``key``.
+
+    It is a search for the one mention of the key, many times cheaper than a parse. Texts with
+    escapes, and all else that it cannot settle, give false.
+    """
+    mention = f'"{key}"'
+    after_last = F.substring_index(text, mention, -1)
+    quoted = F.concat(F.lit('"'), string, F.lit('"'))
+    only_mention = F.instr(text, mention) - 1 + len(mention) + F.length(after_last) == F.length(text)
+    unescaped = ~text.contains("\\") & ~string.contains('"')
+    return (unescaped & only_mention & F.ltrim(after_last, F.lit(": ")).startswith(quoted)).eqNullSafe(True)
 
 
 def _let_last_key_win(rows: DataFrame) -> None:
@@ -93,7 +110,9 @@ def _let_last_key_win(rows: DataFrame) -> None:
 
 
 def _parse_guarded(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]')))
+    """Plain text and binary are kept from the parser, whose failures cost an exception each."""
+    guarded = F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]'))
+    return F.when(text.startswith("{") | text.rlike(_MAY_BE_JSON), F.try_parse_json(guarded))
 
 
 def _is_intact(parsed: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from landfall.errors import ConfigError, VerificationFailed
 from landfall.functions.columns import named
@@ -51,14 +52,24 @@ def compact(table: Table, where: Column | None = None) -> int:
 def compact_into(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
     """Make ``table`` a compacted copy of ``rows`` that are stored elsewhere, checked the same way."""
     empty = table.append(None, schema=rows.schema.toNullable(), partition_by=partition_by)
-    table.replace_folders(empty, (), rows, check=lambda new: require_same_rows(rows, new))
+    # Tells equal rows apart, so that any number of them can be dealt to several tasks.
+    located = rows.withColumn("stored_in", F.monotonically_increasing_id())
+    table.replace_folders(empty, (), located, check=lambda new: require_same_rows(rows, new))
 
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Raise unless both hold the same rows equally often, by counts and sums of row hashes."""
-    text = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
-    fingerprint = F.xxhash64(text).cast("decimal(20,0)").alias("hash")
-    signed = old.select(fingerprint, F.lit(-1).alias("sign")).union(new.select(fingerprint, F.lit(1)))
+    columns = [_hashable(field) for field in old.schema]
+    # A hash passes over nulls, so their places are hashed as well.
+    fingerprint = F.xxhash64(*columns, *(column.isNull() for column in columns)).cast("decimal(20,0)")
+    signed = old.select(fingerprint.alias("hash"), F.lit(-1).alias("sign"))
+    signed = signed.union(new.select(fingerprint, F.lit(1)))
     rows, hashes = signed.agg(F.sum("sign"), F.sum(F.col("hash") * F.col("sign"))).first()
     if rows or hashes:
         raise VerificationFailed(f"the rewritten rows differ from the old ones ({rows:+d} rows)")
+
+
+def _hashable(field: StructField) -> Column:
+    if isinstance(field.dataType, AtomicType):
+        return named(field.name)
+    return F.to_json(named(field.name), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})

@@ -6,12 +6,16 @@ did, and does nothing when run a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import named, or_zero
+from landfall.functions.columns import named
 from landfall.functions.records import POSITION
-from landfall.functions.strict_json import member, value_text, with_computed_once, with_members
+from landfall.functions.strict_json import member, plainly_holds, value_text, with_computed_once, with_members
 from landfall.maintenance.merge import upsert
 from landfall.operators.dead_letters import origin_text
 from landfall.operators.delivery import LANDED_POSITION, compare
@@ -68,19 +72,10 @@ def rehome(table: Table) -> DataFrame:
     """
     seen = table.snapshot()
     keys = seen.partition_by
-    stored = F.array(*map(named, keys))
-    texts = F.array(*(value_text(member(key)) for key in keys))
-    is_complete = F.size(F.array_compact("proper")) == len(keys)
-    placed = {key: F.when(is_complete, F.col("proper")[i]).otherwise(named(key)) for i, key in enumerate(keys)}
-
-    def in_proper_folders(rows: DataFrame) -> DataFrame:
-        parsed = with_computed_once(with_members(rows, F.col("payload")), "proper", texts)
-        return parsed.withColumns(placed | {"old": stored}).select(*map(named, rows.columns), "old")
-
-    moved = materialize(in_proper_folders(table.read(seen)).where(F.col("old") != stored))
+    moved = materialize(_with_proper_folders(table.read(seen), keys).where(F.col("old") != _folder(keys)))
     vacated = moved.withColumns({key: F.col("old")[i] for i, key in enumerate(keys)})
     if folders := seen.partitioning.folders_of(vacated):
-        table.replace_folders(seen, folders, in_proper_folders(table.read(seen, folders)).drop("old"))
+        table.replace_folders(seen, folders, _with_proper_folders(table.read(seen, folders), keys).drop("old"))
     return moved
 
 
@@ -139,8 +134,27 @@ def recover_letters(
     )
 
 
+def _folder(keys: Sequence[str]) -> Column:
+    return F.array(*map(named, keys))
+
+
+def _with_proper_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the partition values of their payloads, and add the stored ones as ``old``.
+
+    Most payloads plainly agree with their folder, and only the others are parsed.
+    """
+    agrees = reduce(and_, (plainly_holds(F.col("payload"), key, named(key)) for key in keys))
+    doubtful = with_computed_once(rows, "doubtful", F.when(~agrees, F.col("payload")))
+    texts = F.array(*(value_text(member(key)) for key in keys))
+    parsed = with_computed_once(with_members(doubtful, F.col("doubtful")), "proper", texts)
+    is_complete = F.size(F.array_compact("proper")) == len(keys)
+    proper = F.when(is_complete, F.col("proper")).otherwise(_folder(keys))
+    placed = parsed.withColumns({key: proper[i] for i, key in enumerate(keys)} | {"old": _folder(keys)})
+    return placed.select(*map(named, rows.columns), "old")
+
+
 def _park_once(letters: DataFrame, quarantine: Table) -> None:
-    if quarantine.latest() is not None:
+    if quarantine.exists():
         letters = letters.join(quarantine.read(), POSITION, "left_anti")
         if letters.isEmpty():
             return

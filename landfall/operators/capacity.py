@@ -1,12 +1,12 @@
-"""Models of how much a runner needs and can sustain.
-
-Spark ML fits them; their coefficients are then applied as a plain column expression.
-"""
+"""Models of how much a runner needs and can sustain, fitted with Spark ML."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 OVERLOAD_OUTCOMES = ("timeout", "memory_limit")
 
 _LEAST_MEMORY_MB = 1.0
-_STREAM_SLOTS = 128
-_BACKEND_SLOTS = 16
+# Categories are hashed into this many slots, so that new streams and backends need no special care.
+_FEATURE_SLOTS = 4096
 
 
 def measured_runs(runs: DataFrame) -> DataFrame:
@@ -35,18 +35,20 @@ def predict_memory(history: DataFrame, runs: DataFrame) -> DataFrame:
         return runs.withColumn("predicted_mb", F.lit(None).cast("double"))
     messages, megabytes = _amount("total_messages"), _amount("bytes_processed") / 1e6
     seconds = _amount("duration_ms") / 1000 + 1
-    features = F.array(
-        messages,
-        megabytes,
-        F.sqrt(megabytes),
-        messages / seconds,
-        megabytes / seconds,
-        _amount("batch_size"),
-        _amount("cold_start"),
-    )
-    learner = LinearRegression(solver="normal", regParam=1e-3)
-    estimate = _fitted(learner, history, features, F.col("peak_memory_mb"))
-    return runs.withColumn("predicted_mb", F.greatest(estimate, F.lit(_LEAST_MEMORY_MB)))
+    inputs = {
+        "messages": messages,
+        "megabytes": megabytes,
+        "root_megabytes": F.sqrt(megabytes),
+        "message_rate": messages / seconds,
+        "byte_rate": megabytes / seconds,
+        "batch_messages": _amount("batch_size"),
+        "is_cold": _amount("cold_start"),
+    }
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    learner = LinearRegression(labelCol="peak_memory_mb", solver="normal", regParam=1e-3)
+    model = learner.fit(_with_features(history, inputs, assembler))
+    predicted_mb = F.greatest("prediction", F.lit(_LEAST_MEMORY_MB)).alias("predicted_mb")
+    return model.transform(_with_features(runs, inputs, assembler)).select(*runs.columns, predicted_mb)
 
 
 def with_overloaded(runs: DataFrame) -> DataFrame:
@@ -61,36 +63,29 @@ def predict_overload(history: DataFrame, runs: DataFrame) -> DataFrame:
     Overload depends on ratios such as backlog to memory, which logarithms turn into the sums that
     logistic regression fits. If ``history`` lacks either class, the risk is its overload rate.
     """
-    label = F.col("overloaded").cast("double")
-    rate = history.agg(F.avg(label)).first()[0] or 0.0
+    history = history.withColumn("label", F.col("overloaded").cast("double"))
+    rate = history.agg(F.avg("label")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return runs.withColumn("risk", F.lit(rate))
-    features = F.concat(
-        F.array(*(F.log1p(_amount(name)) for name in ("backlog", "memory_limit_mb", "batch_size"))),
-        F.array(F.col("backlog").isNull().cast("double"), _amount("cold_start")),
-        _one_hot(F.col("stream_id"), _STREAM_SLOTS),
-        _one_hot(F.hash("backend"), _BACKEND_SLOTS),
-    )
-    log_odds = _fitted(LogisticRegression(regParam=1e-4, tol=1e-4), history, features, label)
-    return runs.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
-
-
-def _fitted(
-    learner: LinearRegression | LogisticRegression, history: DataFrame, features: Column, label: Column
-) -> Column:
-    """The linear function of the array ``features`` that ``learner`` fits to ``history``."""
-    model = learner.fit(history.select(array_to_vector(features).alias("features"), label.alias("label")))
-    weights = F.lit(model.coefficients.toArray())
-    terms = F.zip_with(features, weights, lambda feature, weight: feature * weight)
-    return F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    sizes = ("backlog", "memory_limit_mb", "batch_size")
+    inputs = {f"log_{name}": F.log1p(_amount(name)) for name in sizes} | {
+        "lacks_backlog": F.col("backlog").isNull().cast("double"),
+        "is_cold": _amount("cold_start"),
+        "stream": F.col("stream_id").cast("string"),
+        "runs_on": F.col("backend"),
+    }
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(history, inputs, hasher))
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(_with_features(runs, inputs, hasher)).select(*runs.columns, risk)
+
+
+def _with_features(
+    runs: DataFrame, inputs: Mapping[str, Column], encoder: VectorAssembler | FeatureHasher
+) -> DataFrame:
+    return encoder.transform(runs.withColumns(inputs))
 
 
 def _amount(name: str) -> Column:
     """A self-reported figure as a non-negative double; unreported counts as 0."""
     return F.greatest(F.col(name).cast("double"), F.lit(0.0))
-
-
-def _one_hot(number: Column, slots: int) -> Column:
-    """A category folded into a fixed number of slots, so that unseen ones need no special care."""
-    slot = F.pmod(number, F.lit(slots))
-    return F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: (i == slot).cast("double"))

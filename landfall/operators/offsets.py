@@ -46,6 +46,11 @@ def resume_after(records: DataFrame, offsets: Offsets) -> DataFrame:
     return joined.where(F.col("last_offset").isNull() | is_new).drop("last_offset")
 
 
+def up_to(records: DataFrame, offsets: Offsets) -> DataFrame:
+    """The records that ``resume_after`` leaves out."""
+    return _at_or_below(records, offsets_frame(records, offsets))
+
+
 def last_offset(records: DataFrame) -> Column:
     """The aggregate ``last_offset``: the highest offset among some of ``records``."""
     return F.max_by("msg_offset", offset_order(records)).alias("last_offset")
@@ -57,6 +62,9 @@ def held_at(records: DataFrame, history: DataFrame, instant: datetime) -> DataFr
     A partition was then filled up to the highest offset that ``history`` stamps before it.
     """
     levels = history.where(F.col("msg_ts") < instant).groupBy(*PARTITION).agg(last_offset(history))
+    return _at_or_below(records, levels)
+
+
+def _at_or_below(records: DataFrame, levels: DataFrame) -> DataFrame:
     joined = join_lookup(records, levels, PARTITION, spread="msg_offset")
-    was_there = offset_order(records) <= offset_order(records, "last_offset")
-    return joined.where(was_there).drop("last_offset")
+    return joined.where(offset_order(records) <= offset_order(records, "last_offset")).drop("last_offset")

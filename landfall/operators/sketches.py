@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.records import byte_count, is_tombstone
-from landfall.functions.strict_json import value_text
+from landfall.functions.strict_json import loose_text
 from landfall.functions.times import utc_day
 from landfall.operators.joins import join_lookup
 from landfall.operators.payloads import json_objects
@@ -66,7 +66,7 @@ def partition_candidates(records: DataFrame) -> DataFrame:
     # Every object also yields one null entry, so that the same pass counts the objects.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
     fields = json_objects(records).select("topic", F.inline(entries).alias("field_name", "value"))
-    folders = F.theta_sketch_estimate(_distinct_sketch(value_text(F.col("value"))))
+    folders = F.theta_sketch_estimate(_distinct_sketch(loose_text(F.col("value"))))
     counted = materialize(
         fields.groupBy("topic", "field_name").agg(
             F.count("*").alias("present_rows"), folders.alias("estimated_folders")

@@ -103,8 +103,9 @@ def ingest_counters(records: DataFrame, batch_size: int) -> DataFrame:
     Every batch is committed, but only one that holds a valid payload is written.
     """
     checked = with_validity(records, lossy_text("payload"))
-    per_message = checked.groupBy(*POSITION, "is_json").agg(
+    per_message = checked.groupBy(*POSITION).agg(
         F.count("*").alias("copies"),
+        F.bool_or("is_json").alias("is_json"),
         F.count_if(~is_tombstone()).alias("payloads"),
         F.sum(byte_count()).alias("bytes"),
     )

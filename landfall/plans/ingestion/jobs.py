@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from landfall.config.loader import load_streams
+from landfall.config.loader import load_settings
 from landfall.functions.records import POSITION, byte_count, is_tombstone
 from landfall.functions.times import utc_day
 from landfall.maintenance.compaction import compact, folder_files
@@ -24,11 +26,10 @@ from landfall.sources.archive import Archive
 from landfall.sources.replay import open_replay
 from landfall.sources.shards import as_records
 from landfall.streaming.configured import build_job
-from landfall.streaming.dedupe import first_deliveries
+from landfall.streaming.dedupe import FirstDeliveries
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
 from landfall.streaming.latest import LatestByKey
-from landfall.streaming.state import start_query
 from landfall.workspace import new_workspace
 
 
@@ -162,23 +163,18 @@ def buffered_large_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current profile of every key from its change log, across batches and a restart."""
     changes = Archive(spark, data_dir).records("profiles").select(*MESSAGE, "msg_key")
-    current = LatestByKey(new_table(spark, "profiles-current"), spark.sparkContext.defaultParallelism)
-    with open_replay(spark) as replay:
-        for arrivals in _before_and_after_restart(changes):
-            current.start(replay.as_archived(arrivals, batches=1)).awaitTermination()
+    current = LatestByKey(spark, new_workspace(spark, "profiles-current"))
+    _run_with_restart(changes, current.start)
+    current.table.fold()
     return current.read().select("partition_id", "msg_key", "msg_offset", "msg_ts", payload_text())
 
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on every message once, in the batch that first delivers it, also across a restart."""
     records = Archive(spark, data_dir).records().select(*POSITION, "msg_key", "payload", "msg_ts")
-    folder = new_workspace(spark, "deduplicated")
-    with open_replay(spark) as replay:
-        for arrivals in _before_and_after_restart(records):
-            unique = first_deliveries(replay.as_archived(arrivals, batches=1))
-            writer = unique.writeStream.format("parquet").option("path", f"{folder}/messages")
-            start_query(unique, writer, f"{folder}/checkpoint").awaitTermination()
-    return spark.read.schema(records.schema).parquet(f"{folder}/messages")
+    table = new_table(spark, "deduplicated")
+    _run_with_restart(records, FirstDeliveries(table).start)
+    return table.read()
 
 
 def _run_settings(spark: SparkSession, data_dir: str, file_name: str) -> Table:
@@ -188,8 +184,8 @@ def _run_settings(spark: SparkSession, data_dir: str, file_name: str) -> Table:
         "TABLE_PATH": new_workspace(spark, file_name.removesuffix(".yaml")),
     }
     with resources.as_file(resources.files(__package__) / file_name) as path:
-        (settings,) = load_streams(path, variables)
-    job = build_job(spark, settings)
+        (stream,) = load_settings(path, variables).streams
+    job = build_job(spark, stream)
     job.run_once()
     common.confirm_idempotent(job.landing.table, job.run_once)
     return job.landing.table
@@ -200,7 +196,8 @@ def _text_of_run(run_no: int) -> Projection:
     return Projection("partition_id", "msg_offset", "msg_ts", payload_text(), run)
 
 
-def _before_and_after_restart(records: DataFrame) -> list[DataFrame]:
-    """All archived rows in two lots, mixed so that copies and lower offsets also come in the second."""
-    is_early = F.hash("_metadata.row_index") < 0
-    return [records.where(is_early), records.where(~is_early)]
+def _run_with_restart(records: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Replay ``records`` in their archived order, in three batches with a restart before the last."""
+    with open_replay(records.sparkSession) as replay:
+        for stream in replay.in_runs(records, batches_per_run=(2, 1)):
+            start(stream).awaitTermination()

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from landfall.errors import ConfigError
 from landfall.functions.columns import quoted
+from landfall.sinks.delta import DeltaTable
 from landfall.sinks.folders import NULL_LABEL, WRITE_ID, parse_directory
 from landfall.sinks.snapshot import Snapshot
 from landfall.sinks.table import Table
@@ -64,6 +65,22 @@ def register(table: Table, database: str, name: str) -> str:
     return view
 
 
+def register_delta(table: DeltaTable, catalog: str | None, database: str, name: str) -> str:
+    """Make a Delta table readable by name, and return that name for SQL. Once is enough.
+
+    ``catalog`` is used if the session has one of that name; otherwise the current one is.
+    """
+    spark, schema_name = table.spark, quoted(identifier(database))
+    if catalog and spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        schema_name = f"{quoted(catalog)}.{schema_name}"
+    registered = f"{schema_name}.{quoted(identifier(name))}"
+    if not spark.catalog.tableExists(registered):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {registered} USING delta LOCATION {_literal(table.path)}")
+        spark.sql(f"ALTER TABLE {registered} SET TBLPROPERTIES ('{CONFIGURED_NAME}' = {_literal(name)})")
+    return registered
+
+
 def properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The catalog's properties of a table or view; none if it does not exist."""
     if not spark.catalog.tableExists(name):

@@ -60,6 +60,9 @@ class Table:
         self.backoff = backoff
         self._newest: Snapshot | None = None
 
+    def exists(self) -> bool:
+        return self.latest() is not None
+
     def latest(self) -> Snapshot | None:
         """The newest snapshot, if there is one. Finding it takes O(log n) lookups and no listing."""
         known = version = self._newest.version if self._newest else 0
@@ -120,6 +123,10 @@ class Table:
         files = self._scan(snapshot).inputFiles()
         return sorted({unquote("/".join(file.split("/")[-depth - 1 : -1])) for file in files})
 
+    def stored_bytes(self, directory: str) -> int:
+        """The size of one of a snapshot's directories."""
+        return self._store.size(f"{self.data_path}/{directory}")
+
     def append(
         self,
         rows: DataFrame | None,

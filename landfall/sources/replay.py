@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,37 +47,52 @@ class Replay:
         offset = F.col("msg_offset")
         spans = records.groupBy(*PARTITION).agg(F.min(offset).alias("_low"), F.max(offset).alias("_high"))
         progress = (offset - F.col("_low")) / (F.col("_high") - F.col("_low") + 1.0)
-        spanned = join_lookup(records, spans, PARTITION, spread="msg_offset")
+        # The row's number lets the copies of one message, however many, spread over several files.
+        numbered = records.withColumn("_row", F.monotonically_increasing_id())
+        spanned = join_lookup(numbered, spans, PARTITION, spread="_row")
         pieces = polls * math.ceil(self._width / polls_per_batch)
-        ranges = spanned.repartitionByRange(pieces, progress, offset, *PARTITION)
-        files = self._deliver(ranges.select(records.columns))
-        return self._stream(records, math.ceil(files * polls_per_batch / polls))
+        ranges = spanned.repartitionByRange(pieces, progress, offset, *PARTITION, "_row")
+        files = self._write(ranges.select(records.columns))
+        self._deliver(files)
+        return self._stream(records, math.ceil(len(files) * polls_per_batch / polls))
 
     def as_archived(self, rows: DataFrame, batches: int) -> DataFrame:
         """Stream ``rows`` in their stored order, late redeliveries included. Needs no shuffle."""
-        files = self._deliver(rows, math.ceil(rows.count() / (batches * self._width)))
-        return self._stream(rows, math.ceil(files / batches))
+        (stream,) = self.in_runs(rows, [batches])
+        return stream
+
+    def in_runs(self, rows: DataFrame, batches_per_run: Sequence[int]) -> Iterator[DataFrame]:
+        """Like ``as_archived``, but yield the stream once per run, each time with more rows waiting."""
+        batches = sum(batches_per_run)
+        files = self._write(rows, math.ceil(rows.count() / (batches * self._width)))
+        files_per_batch = math.ceil(len(files) / batches)
+        waiting = iter(files)
+        for count in batches_per_run:
+            self._deliver(islice(waiting, count * files_per_batch))
+            yield self._stream(rows, files_per_batch)
 
     def rate_limited(self, rows: DataFrame, max_batch_rows: int) -> DataFrame:
         """Stream ``rows`` in their stored order, at most ``max_batch_rows`` in a batch."""
         file_rows = max(max_batch_rows // self._width, 1)
-        self._deliver(rows, file_rows)
+        self._deliver(self._write(rows, file_rows))
         return self._stream(rows, max_batch_rows // file_rows)
 
-    def _deliver(self, rows: DataFrame, file_rows: int = 0) -> int:
-        """Write ``rows`` and hand the files over in order; return how many there are.
+    def _write(self, rows: DataFrame, file_rows: int = 0) -> list[str]:
+        """Write ``rows`` outside the inbox and return their files in order."""
+        draft = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
+        parts = [name for name in self._store.children(draft) if name.startswith("part-")]
+        return [f"{draft}/{name}" for name in sorted(parts, key=lambda part: int(part.split("-")[1]))]
+
+    def _deliver(self, files: Iterable[str]) -> None:
+        """Hand files over in order.
 
         Spark takes files oldest first. A move dates a file on object stores, and the explicit time
         does so on file systems.
         """
-        draft = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
-        parts = [name for name in self._store.children(draft) if name.startswith("part-")]
-        for name in sorted(parts, key=lambda part: int(part.split("-")[1])):
+        for file in files:
             self._clock_ms = max(self._clock_ms + 1, time.time_ns() // 10**6)
-            target = f"{self._inbox}/{self._clock_ms}.parquet"
-            self._store.move(f"{draft}/{name}", target, self._clock_ms)
-        return len(parts)
+            self._store.move(file, f"{self._inbox}/{self._clock_ms}.parquet", self._clock_ms)
 
     def _stream(self, like: DataFrame, files_per_batch: int) -> DataFrame:
         reader = self._spark.readStream.schema(like.schema)

@@ -10,6 +10,22 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+S3_SCHEMES = ("s3", "s3a")
+
+
+def reach_bucket(spark: SparkSession, path: str, region: str | None) -> str:
+    """Tell Hadoop's S3 connector the region of a path's bucket; return the path as Spark must name it.
+
+    Plain Hadoop knows S3 only as ``s3a``. Other paths are returned as they are.
+    """
+    scheme, _, rest = path.partition("://")
+    if scheme not in S3_SCHEMES:
+        return path
+    hadoop = spark._jsc.hadoopConfiguration()
+    if region:
+        hadoop.set(f"fs.s3a.bucket.{rest.partition('/')[0]}.endpoint.region", region)
+    return path if hadoop.get(f"fs.{scheme}.impl") else f"s3a://{rest}"
+
 
 class Store:
     """The Hadoop file system that holds ``location``."""
@@ -26,10 +42,18 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether a path, which may hold wildcards, names anything."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def children(self, folder: str) -> list[str]:
         """Sorted names of the entries directly inside ``folder``."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below ``folder``."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -71,7 +95,7 @@ class Store:
     def create_once(self, path: str, text: str) -> bool:
         """Make ``path`` appear with its whole content; false if somebody else was first."""
         scheme = self._fs.getUri().getScheme()
-        if scheme == "s3a":
+        if scheme in S3_SCHEMES:
             return self._put_if_absent(path, text)
         target = self._fs.makeQualified(self._path(path))
         draft = self._path(target.getParent(), f".{uuid.uuid4().hex}.tmp")

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.config.settings import SinkSettings, SourceSettings, StreamSettings
 from landfall.operators.dead_letters import as_letters
 from landfall.operators.layouts import DeclaredLayout
-from landfall.sinks.catalog import register
+from landfall.sinks.catalog import register, register_delta
+from landfall.sinks.delta import DeltaTable
 from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
 from landfall.sources.archive import of_topics, stream_files
 from landfall.sources.kafka import KafkaTopic
 from landfall.sources.shards import as_records
+from landfall.storage import reach_bucket
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
 from landfall.streaming.metrics import IngestCounters
@@ -29,9 +31,7 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
     """The job that ``stream`` describes. Nothing is read or written until it is run."""
     source, processing, sink = stream.source, stream.processing, stream.sink
     table = open_table(spark, stream)
-    on_commit, on_reject = [], []
-    if sink.database_name:
-        on_commit.append(lambda _progress: register(table, sink.database_name, sink.table_name))
+    on_commit, on_reject = [lambda _progress: publish(table, sink)], []
     if processing.enable_metrics:
         on_commit.append(partial(_log_counters, stream.name))
     if source.type == "kafka":
@@ -64,24 +64,27 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
     )
 
 
-def open_table(spark: SparkSession, stream: StreamSettings) -> Table:
+def open_table(spark: SparkSession, stream: StreamSettings) -> Table | DeltaTable:
     """The stream's table, set up to write the way the stream says."""
-    _use_region(spark, stream.sink)
-    return Table(
+    sink = stream.sink
+    table_class = DeltaTable if sink.type == "delta" else Table
+    return table_class(
         spark,
-        stream.sink.path,
+        reach_bucket(spark, sink.path, sink.region),
         compression=stream.processing.codec,
-        target_file_rows=stream.sink.target_file_rows,
+        target_file_rows=sink.target_file_rows,
         backoff=Backoff(stream.processing.max_retries),
     )
 
 
-def _use_region(spark: SparkSession, sink: SinkSettings) -> None:
-    """Tell Hadoop's S3 connector the region of this one bucket."""
-    scheme, _, rest = sink.path.partition("://")
-    if sink.region and scheme in ("s3", "s3a"):
-        bucket = rest.partition("/")[0]
-        spark._jsc.hadoopConfiguration().set(f"fs.s3a.bucket.{bucket}.endpoint.region", sink.region)
+def publish(table: Table | DeltaTable, sink: SinkSettings) -> None:
+    """Bring the table's entry in the catalog up to date, if the sink names a database."""
+    if not sink.database_name:
+        return
+    if isinstance(table, DeltaTable):
+        register_delta(table, sink.catalog_name, sink.database_name, sink.table_name)
+    else:
+        register(table, sink.database_name, sink.table_name)
 
 
 def _archived_records(spark: SparkSession, source: SourceSettings) -> DataFrame:

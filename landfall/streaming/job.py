@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import KW_ONLY, dataclass
 from typing import TypeVar
 from urllib.parse import quote
@@ -45,10 +45,11 @@ class IngestJob:
     max_retries: int = 0
     retry_delay_ms: int = 1000
 
-    def run_once(self) -> Outcome:
-        """Land what is waiting now, commit it and return."""
-        outcome = self._run({"availableNow": True}, threading.Event())
-        if outcome is not Outcome.IGNORED:
+    def run_once(self, stop: threading.Event | None = None) -> Outcome:
+        """Land what is waiting now, commit it and return; earlier, between batches, on ``stop``."""
+        stop = stop or threading.Event()
+        outcome = self._run({"availableNow": True}, stop)
+        if outcome is not Outcome.IGNORED and not stop.is_set():
             self.landing.finish()
         return outcome
 
@@ -70,7 +71,7 @@ class IngestJob:
                 failures = failures + 1 if reached == before else 1
                 if failures > self.max_retries:
                     raise
-                log.warning("restart %d of %s after: %s", failures, self.name or self.landing.writer, error)
+                log.warning("restart %d of %s after: %s", failures, self._label, error)
                 stop.wait(self.retry_delay_ms / 1000)
         return outcome
 
@@ -103,15 +104,23 @@ class IngestJob:
         if raised and not isinstance(raised[0], _Stopping):
             raise raised[0]
 
+    @property
+    def _label(self) -> str:
+        return self.name or self.landing.writer
+
     def _checkpoint_path(self) -> str:
-        own = quote(self.name or self.landing.writer, safe="")
-        return self.checkpoint or f"{self.landing.table.path}/checkpoints/of-{own}"
+        return self.checkpoint or f"{self.landing.table.path}/_checkpoints/of-{quote(self._label, safe='')}"
 
 
 def side_by_side(runs: Sequence[Callable[[], Result]], at_most: int | None = None) -> list[Result]:
-    """Run jobs at the same time. One that fails does not stop the others; all errors are raised."""
+    """Run jobs at the same time. One that fails is logged at once and raised when all have ended."""
+    errors = []
     with ThreadPoolExecutor(at_most or len(runs) or 1) as pool:
         futures = [pool.submit(run) for run in runs]
-    if errors := [error for future in futures if (error := future.exception())]:
+        for future in as_completed(futures):
+            if error := future.exception():
+                log.error("one of %d jobs has failed: %s", len(runs), error)
+                errors.append(error)
+    if errors:
         raise ExceptionGroup(f"{len(errors)} of {len(runs)} jobs failed", errors)
     return [future.result() for future in futures]

@@ -16,6 +16,7 @@ from landfall.errors import StaleWrite, TableExists
 from landfall.functions.records import PARTITION, POSITION, byte_count
 from landfall.operators.layouts import Layout
 from landfall.operators.offsets import Offsets, distinct_messages, last_offset, resume_after
+from landfall.sinks.delta import DeltaTable
 from landfall.sinks.snapshot import Advance, Progress
 from landfall.sinks.table import Table
 from landfall.streaming.metrics import IngestCounters
@@ -48,7 +49,7 @@ class Landing:
     ``on_commit`` hooks get the writer's progress once a batch is stored.
     """
 
-    table: Table
+    table: Table | DeltaTable
     layout: Layout
     writer: str
     _: KW_ONLY
@@ -63,7 +64,7 @@ class Landing:
     def quarantine(self) -> Table:
         """The table of rejected records, each whole and with its ``reason``."""
         table = self.table
-        path = f"{table.path}/quarantine"
+        path = f"{table.path}/_quarantine"
         return Table(table.spark, path, compression=table.compression, backoff=table.backoff)
 
     def offsets(self) -> Offsets:
@@ -83,7 +84,7 @@ class Landing:
         self._schema = self.layout.schema(records)
         if outcome in (Outcome.CREATED, Outcome.APPENDED):
             self._commit(None, Advance(self.writer))
-        if self.layout.can_reject and self.quarantine.latest() is None:
+        if self.layout.can_reject and not self.quarantine.exists():
             letters = records.withColumn("reason", F.lit(""))
             self.quarantine.append(None, schema=letters.schema.toNullable())
         return outcome
@@ -102,7 +103,7 @@ class Landing:
             self._commit(None, Advance(self.writer))
 
     def _judge_mode(self) -> Outcome:
-        if self.table.latest() is None:
+        if not self.table.exists():
             return Outcome.CREATED
         if self.table.progress(self.writer) is not None:
             return Outcome.RESUMED
@@ -155,7 +156,7 @@ class Landing:
             hook(self.table.progress(self.writer))
 
 
-def _progress(table: Table, writer: str) -> Progress:
+def _progress(table: Table | DeltaTable, writer: str) -> Progress:
     return table.progress(writer) or Progress()
 
 

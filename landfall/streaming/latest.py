@@ -2,59 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.records import PARTITION, is_tombstone
-from landfall.sinks.table import Table
-from landfall.streaming.state import start_query
+from landfall.sinks.keyed import KeyedTable
+from landfall.streaming.state import query_id, start_query
 
-_KEY = [*PARTITION, "msg_key", "bucket"]
-_VALUES = ["msg_offset", "msg_ts", "payload"]
+_KEY = [*PARTITION, "msg_key"]
 
 
 class LatestByKey:
     """The message with the highest offset for every key of every partition.
 
-    Keys are hashed into ``buckets`` folders, and a batch rewrites only those in which it changes
-    something. A delete stays in the table as a row without payload, so that a late or repeated
-    older message cannot bring its key back. Batches may therefore come in any order, and twice.
+    A delete stays in the table as a row without payload, so that a late or repeated older message
+    cannot bring its key back. Messages may therefore come in any order, and twice.
     """
 
-    def __init__(self, table: Table, buckets: int) -> None:
-        self._table = table
-        self._bucket = F.pmod(F.xxhash64("msg_key"), F.lit(buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, path, _KEY, "msg_offset")
 
     def start(self, changes: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
         """Merge a stream of records: what is waiting, or every ``interval_ms`` until stopped."""
-        if self._table.latest() is None:
-            schema = self._keyed(changes).schema.toNullable()
-            self._table.append(None, schema=schema, partition_by=["bucket"])
-        writer = changes.writeStream.foreachBatch(lambda batch, _id: self.merge(batch))
-        return start_query(changes, writer, f"{self._table.path}/checkpoint", interval_ms)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Apply a batch's inserts, updates and deletes in one commit, or none if it has no news."""
-        seen = self._table.snapshot()
-        incoming = _newest(self._keyed(batch)).persist()
-        try:
-            stored = self._table.read(seen).select(*_KEY, F.col("msg_offset").alias("stored"))
-            news = incoming.join(stored, _KEY, "left").where("stored IS NULL OR msg_offset > stored")
-            if folders := seen.partitioning.folders_of(news):
-                merged = _newest(self._table.read(seen, folders).unionByName(news.drop("stored")))
-                self._table.replace_folders(seen, folders, merged)
-        finally:
-            incoming.unpersist()
+        keyed = changes.dropna(subset="msg_key").select(*_KEY, "msg_offset", "msg_ts", "payload")
+        self.table.create_if_absent(keyed.schema)
+        writer = keyed.writeStream.foreachBatch(self._merge)
+        return start_query(keyed, writer, self.table.checkpoint, interval_ms)
 
     def read(self) -> DataFrame:
         """The keys that exist now."""
-        return self._table.read().where(~is_tombstone()).drop("bucket")
+        return self.table.read().where(~is_tombstone())
 
-    def _keyed(self, records: DataFrame) -> DataFrame:
-        return records.dropna(subset="msg_key").withColumn("bucket", self._bucket).select(*_KEY, *_VALUES)
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct(*_VALUES), "msg_offset").alias("winner")
-    return rows.groupBy(*_KEY).agg(winner).select(*_KEY, "winner.*")
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(self.table.winners(batch), query_id(batch), batch_id)

@@ -22,7 +22,7 @@ from landfall.operators.joins import join_lookup, stack
 from landfall.operators.ranges import unbroken_ranges
 from landfall.operators.table_logs import stream_progress
 from landfall.operators.tally import Tally, greatest, least, messages, total
-from landfall.streaming.state import StateTable
+from landfall.streaming.state import REVISION, StateTable
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Monitor:
 
     def report(self) -> DataFrame:
         """The figures as of the last batch. This also works while the stream is running."""
-        return self.view(self.state.current())
+        return self.view(self.state.read().drop(REVISION))
 
     def catch_up(self) -> DataFrame:
         """Process everything that is waiting, then report."""
@@ -179,18 +179,18 @@ def running_totals(records: DataFrame, path: str) -> StateTable:
     totals = records.agg(
         F.count("*").alias("running_messages"), or_zero(F.sum(byte_count())).alias("running_bytes")
     )
-    return StateTable(totals, [], path)
+    return StateTable(totals, [REVISION], path)
 
 
 def batch_progress(totals: StateTable) -> DataFrame:
     """The counters of every non-empty batch. The windows see one row per batch, not the data."""
-    in_order = Window.orderBy("batch_id")
+    in_order = Window.orderBy(REVISION)
     whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def growth(running: str) -> Column:
         return F.col(running) - F.lag(running, default=0).over(in_order)
 
-    batches = totals.history().withColumns(
+    batches = totals.read().withColumns(
         {"messages": growth("running_messages"), "bytes_processed": growth("running_bytes")}
     )
     return batches.where("messages > 0").select(

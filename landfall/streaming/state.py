@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.session import defaults
-from landfall.sinks.snapshot import Advance
-from landfall.sinks.table import Table
+from landfall.sinks.keyed import KeyedTable
 
 # State lives on the executors' disks rather than their heaps, and each batch uploads only changes.
 _DISK_STATE = {
@@ -20,8 +19,7 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_WRITER = "state"
-_LAST_BATCH = ("batches", 0)
+REVISION = "revision"
 
 
 def start_query(
@@ -36,43 +34,37 @@ def start_query(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def query_id(batch: DataFrame) -> str:
+    """Inside ``foreachBatch``: the query's id, which lasts exactly as long as its batch numbers do."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class StateTable:
     """The rows of a streaming aggregate, readable from storage after every batch.
 
-    A batch appends only the rows it changed, so its cost does not grow with the state.
+    A batch stores only the rows it changed, so its cost does not grow with the state. Every row has
+    the ``revision`` that stored it; with that column in the ``key``, earlier rows are kept as well.
     """
 
     def __init__(self, aggregate: DataFrame, key: Sequence[str], path: str) -> None:
         self._aggregate = aggregate
-        self._key = list(key)
-        self._table = Table(aggregate.sparkSession, path)
+        self._table = KeyedTable(aggregate.sparkSession, path, key, REVISION)
 
     def start(self, interval_ms: int | None = None) -> StreamingQuery:
-        if self._table.latest() is None:
-            schema = _stamped(self._aggregate, 0).schema.toNullable()
-            self._table.append(None, schema=schema, advance=Advance(_WRITER))
+        self._table.create_if_absent(_stamped(self._aggregate, 0).schema)
         writer = self._aggregate.writeStream.outputMode("update").foreachBatch(self._publish)
-        return start_query(self._aggregate, writer, f"{self._table.path}/checkpoint", interval_ms)
+        return start_query(self._aggregate, writer, self._table.checkpoint, interval_ms)
 
-    def history(self) -> DataFrame:
-        """Every published row, with the ``batch_id`` that published it."""
-        return self._table.read()
-
-    def current(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The newest row of each key."""
-        values = [name for name in self._aggregate.columns if name not in self._key]
-        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
-        return self.history().groupBy(*self._key).agg(*newest)
+        return self._table.read()
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
-        published = self._table.progress(_WRITER).offsets
-        if published.get(_LAST_BATCH, -1) >= batch_id:
-            # The batch must still be computed, or Spark could not commit its state.
+        stamped = _stamped(changes, self._table.version())
+        if not self._table.merge(stamped, query_id(changes), batch_id):
+            # A replayed batch must still be computed, or Spark could not commit its state.
             changes.write.format("noop").mode("append").save()
-        else:
-            step = Advance(_WRITER, published, {_LAST_BATCH: batch_id})
-            self._table.append(_stamped(changes, batch_id), advance=step)
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _stamped(rows: DataFrame, revision: int) -> DataFrame:
+    return rows.withColumn(REVISION, F.lit(revision).cast("long"))
