@@ -10,7 +10,7 @@ class ConfigError(IngestError):
 
 
 class SourceUnavailable(IngestError):
-    """The topic does not exist or has no partitions."""
+    """The topic does not exist or has no partitions, or there is no archive at the path."""
 
 
 class TableMissing(IngestError):

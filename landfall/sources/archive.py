@@ -7,6 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.errors import SourceUnavailable
+from landfall.storage import Store
+
 # Every table is read with a declared schema, so a changed file cannot change a job's columns.
 SCHEMAS = {
     "kafka_records": """
@@ -79,11 +82,18 @@ def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     Each batch takes all files that are waiting, so their order and the order of their rows do not
     matter. Files that come later must not hold lower offsets, except as redeliveries.
     """
+    require_archive(spark, path)
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark refuses to stream a single file unless it is named by a pattern.
     pattern = path if re.search(r"[*?{\[]", path) else f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(SCHEMAS[table]).parquet(pattern)
 
 
+def require_archive(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` names something, since a stream over nothing would look merely idle."""
+    if not Store(spark, path).matches(path):
+        raise SourceUnavailable(f"there is nothing at {path}")
+
+
 def of_topics(records: DataFrame, *topics: str) -> DataFrame:
     return records.where(F.col("topic").isin(*topics)) if topics else records

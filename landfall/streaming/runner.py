@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from landfall.config.settings import StreamSettings
-from landfall.errors import SourceUnavailable
 from landfall.maintenance.compaction import compact
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.snapshot import Progress
+from landfall.sources.archive import require_archive
 from landfall.sources.kafka import KafkaTopic
-from landfall.storage import Store
 from landfall.streaming.configured import build_job, open_table, publish
 from landfall.streaming.job import side_by_side
 from landfall.streaming.metrics import IngestCounters
@@ -53,8 +52,7 @@ def check_source(spark: SparkSession, stream: StreamSettings) -> dict:
     source = stream.source
     if source.type == "kafka":
         return {"partitions": sorted(KafkaTopic(spark, source).partitions())}
-    if not Store(spark, source.path).matches(source.path):
-        raise SourceUnavailable(f"there is nothing at {source.path}")
+    require_archive(spark, source.path)
     return {"path": source.path}
 
 
