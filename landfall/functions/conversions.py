@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.config.types import DecimalOf, DeclaredType, Field, ListOf, MapOf, Scalar, StructOf
 from landfall.functions.columns import floor_div
-from landfall.functions.strict_json import ELEMENTS, MEMBERS, has_content, wide_integer
+from landfall.functions.strict_json import ELEMENTS, ENTRIES, has_content, wide_integer
 
 ALL_YEARS = range(1, 10_000)
 
@@ -51,7 +51,7 @@ def is_misfit(value: Column, converted: Column, declared: DeclaredType) -> Colum
         case ListOf(element):
             inside = _any_misfit(_as(value, ELEMENTS), converted, element)
         case MapOf(_, item):
-            inside = _any_misfit(F.map_values(_as(value, MEMBERS)), F.map_values(converted), item)
+            inside = _any_misfit(F.map_values(_as(value, ENTRIES)), F.map_values(converted), item)
         case StructOf(fields):
             inside = _with_members(value, lambda members: _any_broken(members, converted, fields))
         case _:
@@ -146,7 +146,7 @@ _CALENDAR_READERS: dict[str, Callable[[Column, range], Column]] = {
 
 def _with_members(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of an object's members, which are extracted once; null for any other value."""
-    return F.transform(F.array(_as(value, MEMBERS)), lambda m: F.when(m.isNotNull(), use(m)))[0]
+    return F.transform(F.array(_as(value, ENTRIES)), lambda m: F.when(m.isNotNull(), use(m)))[0]
 
 
 def _struct(members: Column, fields: tuple[Field, ...], years: range) -> Column:

@@ -26,6 +26,14 @@ def digest(value: Column | str) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
+def checksums(value: Column | str) -> list[Column]:
+    """Two unrelated 64-bit hashes of the whole value, null for null.
+
+    They tell two given values apart at a fraction of a digest's cost, and aggregate without a sort.
+    """
+    return [F.when(F.isnotnull(value), F.xxhash64(F.lit(seed), value)) for seed in (1, 2)]
+
+
 def is_tombstone() -> Column:
     return F.col("payload").isNull()
 

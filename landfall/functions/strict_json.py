@@ -8,11 +8,14 @@ know, and it ends up as the second element only if the text was exactly one valu
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEMBERS = "map<string,variant>"
+from landfall.functions.columns import quoted, with_computed_once
+
+ENTRIES = "map<string,variant>"
 ELEMENTS = "array<variant>"
 
 _GUARD = uuid.uuid4().hex
@@ -26,23 +29,24 @@ def with_validity(rows: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("is_json", _is_intact(_parse_guarded(text)))
 
 
-def with_members(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``is_json`` and ``members``, an object's values by key and null for all other texts."""
-    _let_last_key_win(rows)
-    parsed = with_computed_once(rows, "_parsed", _parse_guarded(text))
-    checked = parsed.withColumn("is_json", _is_intact(F.col("_parsed")))
-    members = F.when(F.col("is_json"), F.try_variant_get("_parsed", "$[0]", MEMBERS))
-    return with_computed_once(checked, "members", members).drop("_parsed")
-
+def with_members(rows: DataFrame, text: Column, keys: Iterable[str]) -> DataFrame:
+    """Add ``is_json`` and ``members``, from which ``member`` gives the values under ``keys``.
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator's output, which later filters cannot inline and repeat."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    ``members`` is null unless the text is an object. Values under other keys are not extracted.
+    """
+    keys = list(dict.fromkeys(keys))
+    members = _root(_variant_struct(keys)).cast(_variant_struct(map(_slot, keys)))
+    return _with_parsed(rows, text, "members", members)
 
 
-def member(key: Column | str) -> Column:
+def member(key: str) -> Column:
     """The value under a literal top-level key. Absent gives null; JSON null is a value."""
-    return F.try_element_at("members", F.lit(key))
+    return F.col(f"members.{_slot(key)}")
+
+
+def with_entries(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``is_json`` and ``entries``: a map of all of an object's values, null for other texts."""
+    return _with_parsed(rows, text, "entries", _root(ENTRIES))
 
 
 def has_content(value: Column) -> Column:
@@ -86,8 +90,9 @@ def value_text(value: Column) -> Column:
     Integers keep their digits. Other numbers are printed as doubles, so ``2.0`` stays apart from
     ``2``.
     """
+    is_decimal_or_double = F.schema_of_variant(value).startswith("D")
     number = F.coalesce(wide_integer(value).cast("string"), value.cast("double").cast("string"))
-    return F.when(value_kind(value) == "number", number).otherwise(loose_text(value))
+    return F.when(is_decimal_or_double, number).otherwise(loose_text(value))
 
 
 def plainly_holds(text: Column, key: str, string: Column) -> Column:
@@ -98,10 +103,30 @@ def plainly_holds(text: Column, key: str, string: Column) -> Column:
     """
     mention = f'"{key}"'
     after_last = F.substring_index(text, mention, -1)
-    quoted = F.concat(F.lit('"'), string, F.lit('"'))
+    follows = F.ltrim(after_last, F.lit(": ")).startswith(F.concat(F.lit('"'), string, F.lit('"')))
     only_mention = F.instr(text, mention) - 1 + len(mention) + F.length(after_last) == F.length(text)
     unescaped = ~text.contains("\\") & ~string.contains('"')
-    return (unescaped & only_mention & F.ltrim(after_last, F.lit(": ")).startswith(quoted)).eqNullSafe(True)
+    return (unescaped & only_mention & follows).eqNullSafe(True)
+
+
+def _with_parsed(rows: DataFrame, text: Column, name: str, part: Column) -> DataFrame:
+    _let_last_key_win(rows)
+    parsed = with_computed_once(rows, "_parsed", _parse_guarded(text))
+    checked = parsed.withColumn("is_json", _is_intact(F.col("_parsed")))
+    return with_computed_once(checked, name, part).drop("_parsed")
+
+
+def _root(spark_type: str) -> Column:
+    return F.when(F.col("is_json"), F.try_variant_get("_parsed", "$[0]", spark_type))
+
+
+def _variant_struct(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(name)}: variant' for name in names)}>"
+
+
+def _slot(key: str) -> str:
+    """A field name for a key. Keys may differ by case alone, which Spark's names cannot."""
+    return f"key_{key.encode().hex()}"
 
 
 def _let_last_key_win(rows: DataFrame) -> None:

@@ -13,9 +13,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import named
+from landfall.functions.columns import named, with_computed_once
 from landfall.functions.records import POSITION
-from landfall.functions.strict_json import member, plainly_holds, value_text, with_computed_once, with_members
+from landfall.functions.strict_json import member, plainly_holds, value_text, with_members
 from landfall.maintenance.merge import upsert
 from landfall.operators.dead_letters import origin_text
 from landfall.operators.delivery import LANDED_POSITION, compare
@@ -31,7 +31,7 @@ def repair(table: Table, records: DataFrame, layout: Layout) -> DataFrame:
 
     A message that ``layout`` accepts is the truth for its position. Where there is none, the copy
     with the smallest payload stays. Messages beyond a partition's last landed offset are left to
-    the stream. Positions are compared by digest first, so only suspects are parsed and moved.
+    the stream. Positions are compared by checksum first, so only suspects are parsed and moved.
 
     Returns each changed position with its ``treatment``: inserted, replaced or deduplicated.
     """
@@ -146,7 +146,7 @@ def _with_proper_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     agrees = reduce(and_, (plainly_holds(F.col("payload"), key, named(key)) for key in keys))
     doubtful = with_computed_once(rows, "doubtful", F.when(~agrees, F.col("payload")))
     texts = F.array(*(value_text(member(key)) for key in keys))
-    parsed = with_computed_once(with_members(doubtful, F.col("doubtful")), "proper", texts)
+    parsed = with_computed_once(with_members(doubtful, F.col("doubtful"), keys), "proper", texts)
     is_complete = F.size(F.array_compact("proper")) == len(keys)
     proper = F.when(is_complete, F.col("proper")).otherwise(_folder(keys))
     placed = parsed.withColumns({key: proper[i] for i, key in enumerate(keys)} | {"old": _folder(keys)})

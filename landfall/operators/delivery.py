@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.records import PARTITION, POSITION, byte_count, digest, is_tombstone, lossy_text
+from landfall.functions.records import (
+    PARTITION,
+    POSITION,
+    byte_count,
+    checksums,
+    digest,
+    is_tombstone,
+    lossy_text,
+)
 from landfall.operators.dead_letters import origin
 from landfall.operators.joins import join_lookup, stack
 from landfall.operators.ordered import Running, with_running
@@ -43,22 +51,24 @@ def compare(records: DataFrame, landed: DataFrame, letters: DataFrame | None = N
 
     The verdict is the first that applies of ``not_in_source``, ``altered``, ``duplicated``, ``ok``,
     ``tombstone``, ``pending`` (nothing later has landed), ``dead_lettered`` (one of ``letters``
-    names it) and ``missing``. Only digests of the payloads are shuffled, once.
+    names it) and ``missing``. Only checksums of the payloads are shuffled, once.
     """
     landed = by_source_names(landed)
+    decoded = records.withColumn("payload", lossy_text("payload"))
     letters = records.limit(0) if letters is None else letters
     parked = letters.select(origin().alias("origin")).dropna().select("origin.*")
+    sums = dict(zip(("first_sum", "second_sum"), checksums("payload")))
     evidence = stack(
-        records.select(*POSITION, F.lit(True).alias("sent"), digest(lossy_text("payload")).alias("text")),
-        landed.select(*POSITION, F.lit(1).alias("copies"), digest("payload").alias("text")),
+        decoded.withColumns(sums).select(*POSITION, *sums, F.lit(True).alias("sent")),
+        landed.withColumns(sums).select(*POSITION, *sums, F.lit(1).alias("copies")),
         parked.withColumn("parked", F.lit(True)),
     )
     sent, copies = F.col("sent"), F.col("copies")
     positions = evidence.groupBy(*POSITION).agg(
         (F.count(sent) > 0).alias("sent"),
         F.count(copies).alias("copies"),
-        F.bool_or(sent & F.col("text").isNull()).alias("tombstone"),
-        (F.min("text") != F.max("text")).alias("texts_differ"),
+        F.bool_or(sent & F.col("first_sum").isNull()).alias("tombstone"),
+        F.greatest(*(F.min(name) != F.max(name) for name in sums)).alias("texts_differ"),
         F.bool_or("parked").alias("parked"),
     )
     heads = landed.groupBy(*PARTITION).agg(F.max("msg_offset").alias("head"))
@@ -81,7 +91,7 @@ def producer_duplicates(records: DataFrame) -> DataFrame:
     fingerprints = records.where(~is_tombstone()).select(
         *POSITION, "msg_ts", "msg_key", digest("payload").alias("content"), byte_count().alias("bytes")
     )
-    sets = fingerprints.distinct().groupBy("topic", "msg_key", "content", "bytes").agg(
+    sets = fingerprints.distinct().groupBy("content", "bytes", "topic", "msg_key").agg(
         F.min(F.struct("partition_id", "msg_offset")).alias("first"),
         F.count("*").alias("copies"),
         F.min("msg_ts").alias("first_ts"),

@@ -13,36 +13,47 @@ MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread: str | None = None,
-) -> DataFrame:
-    """Join ``rows`` with a table of settings or of figures per partition, folder or table.
+class Lookup:
+    """A table of settings, or of figures per partition, folder or table, to join many rows with.
 
     Such keys are few and uneven, so a plain shuffle would pile the rows into a handful of tasks.
-    The lookup is measured first and broadcast if it is small. Otherwise it is replicated, and the
-    rows of each key are spread over the copies by their ``spread`` column (default: all columns).
-
-    ``how`` may be any join that does not keep unmatched lookup rows.
+    The table is measured once, and broadcast if it keeps within both bounds. Otherwise it is
+    replicated, and the rows of each key are spread over the copies. A caller that built the table
+    from a few short values of its own can state their ``count``, which saves the measuring job.
     """
-    small = broadcast_if_small(lookup)
-    if small is not lookup:
-        return rows.join(small, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread or "*"), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, count: int | None = None) -> None:
+        is_known_small = count is not None and count <= MAX_BROADCAST_ROWS
+        self.rows = F.broadcast(rows) if is_known_small else broadcast_if_small(rows)
+        self._is_small = self.rows is not rows
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread: str | None = None
+    ) -> DataFrame:
+        """``rows`` joined with this table, by any join that drops the table's unmatched rows.
+
+        ``spread`` names a column that varies within a key (default: all columns).
+        """
+        if self._is_small:
+            return rows.join(self.rows, list(on), how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread or "*"), F.lit(SALTS)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread: str | None = None
+) -> DataFrame:
+    """Join with a ``Lookup`` that is needed only once."""
+    return Lookup(lookup).join(rows, on, how, spread=spread)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A broadcast copy of ``rows`` if they keep within both bounds, else ``rows`` itself."""
-    sample = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if sample.num_rows > MAX_BROADCAST_ROWS or sample.nbytes > MAX_BROADCAST_BYTES:
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(sample, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -109,8 +109,8 @@ class DeclaredLayout:
         return build_schema([*self._fields, *texts])
 
     def judge(self, records: DataFrame) -> DataFrame:
-        if self._reads_payload:
-            records = with_members(records, lossy_text("payload"))
+        if self._payload_keys:
+            records = with_members(records, lossy_text("payload"), self._payload_keys)
         filled = records.withColumns(self._values).withColumn("reason", self._reason)
         row = F.struct(*(F.col(slot).alias(f.name) for slot, f in zip(self._values, self.schema())))
         accepted = ~is_tombstone() & F.col("reason").isNull()
@@ -118,8 +118,8 @@ class DeclaredLayout:
         return judged.drop("is_json", "members", *self._values)
 
     @property
-    def _reads_payload(self) -> bool:
-        return bool(self._from_payload or self._required_keys)
+    def _payload_keys(self) -> list[str]:
+        return [*self._required_keys, *(field.name for field in self._from_payload)]
 
     @cached_property
     def _values(self) -> Mapping[str, Column]:
@@ -132,7 +132,7 @@ class DeclaredLayout:
     def _reason(self) -> Column:
         slots = [(field, F.col(slot)) for field, slot in zip(self._fields, self._values)]
         faults = []
-        if self._reads_payload:
+        if self._payload_keys:
             faults.append((~F.col("is_json"), "invalid_json"))
             faults += [(member(key).isNull(), f"missing_{key}") for key in self._required_keys]
             faults.append((F.col("members").isNull(), "not_an_object"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.records import PARTITION, POSITION
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import Lookup
 from landfall.sources.local import local_rows
 
 # The last position read, by topic and partition. Shards and their sequence numbers are text.
@@ -25,8 +25,12 @@ def offset_order(records: DataFrame, column: str = "msg_offset") -> Column:
 
 
 def distinct_messages(records: DataFrame) -> DataFrame:
-    """One row per position. Select only the needed columns first, since they are shuffled."""
-    return records.dropDuplicates(POSITION)
+    """One row per position. Select only the needed columns first, since they are shuffled.
+
+    A redelivery equals its original in every column. Comparing whole rows lets Spark hash them,
+    whereas picking one row per position would sort on both sides of the shuffle.
+    """
+    return records.distinct()
 
 
 def offsets_frame(records: DataFrame, offsets: Offsets) -> DataFrame:
@@ -40,15 +44,14 @@ def resume_after(records: DataFrame, offsets: Offsets) -> DataFrame:
     """The records above their partition's stored offset, or all where none is stored."""
     if not offsets:
         return records
-    stored = offsets_frame(records, offsets)
-    joined = join_lookup(records, stored, PARTITION, "left", spread="msg_offset")
+    joined = _as_lookup(records, offsets).join(records, PARTITION, "left", spread="msg_offset")
     is_new = offset_order(records) > offset_order(records, "last_offset")
     return joined.where(F.col("last_offset").isNull() | is_new).drop("last_offset")
 
 
 def up_to(records: DataFrame, offsets: Offsets) -> DataFrame:
     """The records that ``resume_after`` leaves out."""
-    return _at_or_below(records, offsets_frame(records, offsets))
+    return _at_or_below(records, _as_lookup(records, offsets))
 
 
 def last_offset(records: DataFrame) -> Column:
@@ -62,9 +65,13 @@ def held_at(records: DataFrame, history: DataFrame, instant: datetime) -> DataFr
     A partition was then filled up to the highest offset that ``history`` stamps before it.
     """
     levels = history.where(F.col("msg_ts") < instant).groupBy(*PARTITION).agg(last_offset(history))
-    return _at_or_below(records, levels)
+    return _at_or_below(records, Lookup(levels))
+
+
+def _as_lookup(records: DataFrame, offsets: Offsets) -> Lookup:
+    return Lookup(offsets_frame(records, offsets), len(offsets))
 
 
-def _at_or_below(records: DataFrame, levels: DataFrame) -> DataFrame:
-    joined = join_lookup(records, levels, PARTITION, spread="msg_offset")
+def _at_or_below(records: DataFrame, levels: Lookup) -> DataFrame:
+    joined = levels.join(records, PARTITION, spread="msg_offset")
     return joined.where(offset_order(records) <= offset_order(records, "last_offset")).drop("last_offset")

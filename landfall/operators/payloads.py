@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config.types import Field
-from landfall.functions.columns import named
+from landfall.functions.columns import named, with_computed_once
 from landfall.functions.conversions import ALL_YEARS, convert, is_misfit
-from landfall.functions.records import POSITION, is_tombstone, lossy_text
-from landfall.functions.strict_json import member, root_kind, value_text, with_members, with_validity
-from landfall.operators.joins import join_lookup
-from landfall.operators.offsets import distinct_messages
+from landfall.functions.records import PARTITION, POSITION, is_tombstone, lossy_text
+from landfall.functions.strict_json import (
+    member,
+    root_kind,
+    value_text,
+    with_entries,
+    with_members,
+    with_validity,
+)
+from landfall.operators.joins import Lookup
 
 
 def json_objects(records: DataFrame) -> DataFrame:
-    """The rows whose payload is one strict JSON object, with its ``members``."""
-    return with_members(records, lossy_text("payload")).where(F.col("members").isNotNull())
+    """The rows whose payload is one strict JSON object, with its ``entries``."""
+    return with_entries(records, lossy_text("payload")).dropna(subset="entries")
 
 
 def json_kinds(records: DataFrame) -> DataFrame:
@@ -35,17 +41,19 @@ def json_kinds(records: DataFrame) -> DataFrame:
 def partition_values(streams: DataFrame, records: DataFrame) -> DataFrame:
     """For each stream and valid JSON message: its partition texts, or the first missing column."""
     keys = F.array_compact("partition_columns").alias("keys")
-    partitioned = streams.select("stream_id", "topic", keys).where(F.array_size("keys") > 0)
-    wanted = join_lookup(records, partitioned, ["topic"], "left_semi", spread="msg_offset")
-    valid = with_members(wanted, lossy_text("payload")).where("is_json")
-    missing = F.get(F.filter("keys", lambda key: member(key).isNull()), 0)
-    texts = F.when(missing.isNull(), F.transform("keys", lambda key: value_text(member(key))))
-    paired = join_lookup(valid, partitioned, ["topic"], spread="msg_offset")
-    return paired.select(
+    partitioned = Lookup(streams.select("stream_id", "topic", keys).where(F.array_size("keys") > 0))
+    wanted = partitioned.join(records, ["topic"], "left_semi", spread="msg_offset")
+    valid = with_entries(wanted, lossy_text("payload")).where("is_json")
+    paired = partitioned.join(valid, ["topic"], spread="msg_offset")
+    # One expression per folder level stays in generated code, which a lambda over the keys would not.
+    levels = range(partitioned.rows.agg(F.max(F.size("keys"))).first()[0] or 1)
+    texts = F.array(*(value_text(F.try_element_at("entries", F.get("keys", level))) for level in levels))
+    missing = F.coalesce(*(F.when(F.get("texts", level).isNull(), F.get("keys", level)) for level in levels))
+    return with_computed_once(paired, "texts", texts).select(
         "stream_id",
         "partition_id",
         "msg_offset",
-        texts.alias("partition_texts"),
+        F.when(missing.isNull(), F.slice("texts", 1, F.size("keys"))).alias("partition_texts"),
         missing.alias("missing_column"),
     ).distinct()
 
@@ -64,5 +72,7 @@ def typed_values(
         for field in sorted(fields, key=lambda field: field.name)
     )
     misfits = F.array_compact(F.array(*flags)).alias("misfits")
-    typed = json_objects(records).withColumns(values)
-    return distinct_messages(typed.select(*POSITION, *keep, *map(named, values), misfits))
+    objects = with_members(records, lossy_text("payload"), values).dropna(subset="members")
+    typed = objects.withColumns(values).select(*POSITION, *keep, *map(named, values), misfits)
+    # Spark sorts by these columns, which is fastest if the first one tells rows apart.
+    return typed.dropDuplicates(["msg_offset", *PARTITION])

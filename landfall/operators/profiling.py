@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import or_zero
 from landfall.functions.records import POSITION
-from landfall.functions.strict_json import has_content, member, value_kind
-from landfall.operators.joins import join_lookup
+from landfall.functions.strict_json import has_content, value_kind
+from landfall.operators.joins import Lookup, join_lookup
 from landfall.operators.payloads import json_objects
 from landfall.operators.tally import Tally, greatest, least, messages
 
@@ -27,7 +27,7 @@ def not_null_violations(streams: DataFrame, records: DataFrame) -> DataFrame:
     )
     per_topic = required.groupBy("topic").agg(F.collect_set(name).alias("names"))
     objects = json_objects(join_lookup(records, per_topic, ["topic"], spread="msg_offset"))
-    value = member(name)
+    value = F.try_element_at("entries", name)
     findings = Tally(
         ["topic", "field_name"],
         checked=messages(),
@@ -44,10 +44,10 @@ def not_null_violations(streams: DataFrame, records: DataFrame) -> DataFrame:
 def schema_drift(streams: DataFrame, records: DataFrame) -> DataFrame:
     """Top-level keys that a typed stream does not declare, or declares as another kind of value."""
     is_raw = F.array_contains("table_schema.field_name", "payload").eqNullSafe(True)
-    typed = streams.where((F.size("table_schema") > 0) & ~is_raw)
-    typed = typed.select("stream_id", "topic", "table_schema")
-    objects = json_objects(join_lookup(records, typed, ["topic"], "left_semi", spread="msg_offset"))
-    fields = objects.select(*POSITION, "msg_ts", F.explode("members").alias("field_name", "value"))
+    schemas = streams.select("stream_id", "topic", "table_schema")
+    typed = Lookup(schemas.where((F.size("table_schema") > 0) & ~is_raw))
+    objects = json_objects(typed.join(records, ["topic"], "left_semi", spread="msg_offset"))
+    fields = objects.select(*POSITION, "msg_ts", F.explode("entries").alias("field_name", "value"))
     seen = Tally(
         ["topic", "field_name", "json_kind"],
         messages=messages(),
@@ -57,7 +57,7 @@ def schema_drift(streams: DataFrame, records: DataFrame) -> DataFrame:
     declared = F.get(F.filter("table_schema", lambda f: f.field_name == F.col("field_name")), 0)
     unexpected = ~F.col("json_kind").isin("null", _expected_kind(declared.data_type))
     drift = F.when(declared.isNull(), "undeclared").when(unexpected, "wrong_kind")
-    judged = join_lookup(seen, typed, ["topic"]).withColumn("drift", drift)
+    judged = typed.join(seen, ["topic"]).withColumn("drift", drift)
     return judged.where(F.col("drift").isNotNull()).select(
         "stream_id", "field_name", "json_kind", "drift", "messages", "first_seen", "last_seen"
     )

@@ -64,7 +64,7 @@ def hot_keys(records: DataFrame, share: float) -> DataFrame:
 def partition_candidates(records: DataFrame) -> DataFrame:
     """Per topic and top-level key: the objects with and without it, and the folders it would make."""
     # Every object also yields one null entry, so that the same pass counts the objects.
-    entries = F.array_append(F.map_entries("members"), F.lit(None))
+    entries = F.array_append(F.map_entries("entries"), F.lit(None))
     fields = json_objects(records).select("topic", F.inline(entries).alias("field_name", "value"))
     folders = F.theta_sketch_estimate(_distinct_sketch(loose_text(F.col("value"))))
     counted = materialize(

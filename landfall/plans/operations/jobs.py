@@ -19,7 +19,8 @@ HELD_OUT_FROM = midnight("2025-03-13")
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each topic's ingestion counters for batches of the default size."""
-    return traffic.ingest_counters(Archive(spark, data_dir).records(), ProcessingSettings.batch_size)
+    records = Archive(spark, data_dir).records_to_parse()
+    return traffic.ingest_counters(records, ProcessingSettings.batch_size)
 
 
 def backend_choice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,9 @@ def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
         declare("locale", "utf8"),
         declare("opt_in", "boolean"),
     ]
-    profiles = typed_values(Archive(spark, data_dir).records("profiles"), fields, keep=["msg_ts"])
-    profiles = materialize(profiles.drop("topic", "misfits"))
+    records = Archive(spark, data_dir).records("profiles")
+    profiles = materialize(typed_values(records, fields, keep=["msg_ts"]).drop("topic", "misfits"))
+    with_text_ids = typed_values(records, [declare("customer_id", "utf8")]).drop("topic", "misfits")
     is_recent = (F.col("msg_ts") >= common.midnight("2025-03-12")).eqNullSafe(True)
     recent = profiles.where(is_recent).drop("msg_ts", "tier")
 
@@ -83,7 +84,7 @@ def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(recent)
     table.append(recent, merge_schema=True)
     with common.expect_refusal(table):
-        table.append(recent.withColumn("customer_id", recent.customer_id.cast("string")), merge_schema=True)
+        table.append(with_text_ids, merge_schema=True)
     return table.read()
 
 
@@ -94,7 +95,7 @@ def overwrite_schema_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = common.stored_payments(spark, data_dir)
     fields = [declare("payment_id", "int64"), declare("status", "utf8")]
-    typed = with_members(table.read(), F.col("payload")).select(
+    typed = with_members(table.read(), F.col("payload"), [field.name for field in fields]).select(
         "kafka_partition",
         "kafka_offset",
         utc_day("kafka_timestamp").alias("kafka_day"),

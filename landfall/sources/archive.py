@@ -51,6 +51,8 @@ SCHEMAS = {
         table_schema array<struct<field_name: string, data_type: string, is_nullable: boolean>>""",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 class Archive:
     """A folder in which each table is a file or a directory named ``<table>.parquet``."""
@@ -75,6 +77,12 @@ class Archive:
     def record_stream(self, *topics: str) -> DataFrame:
         return of_topics(self.stream("kafka_records"), *topics)
 
+    def records_to_parse(self, *topics: str) -> DataFrame:
+        """Like ``records``, but dealt to all cores if the archive is too small for Spark to split."""
+        cores, path = self.spark.sparkContext.defaultParallelism, self.path("kafka_records")
+        is_small = Store(self.spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES
+        return self.records(*topics).repartition(cores) if is_small else self.records(*topics)
+
 
 def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Stream a file, or a directory as it fills, with the schema of ``table``.

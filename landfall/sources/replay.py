@@ -1,4 +1,4 @@
-"""Replay archived rows as a stream of several batches."""
+"""Replay archived rows as a stream of several batches, so that a backfill commits as it goes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ from landfall.operators.joins import join_lookup
 from landfall.storage import Store
 from landfall.workspace import shared_root
 
+# Polls come out equal in size to within one part in this many.
+_CUT_ACCURACY = 200
+# A batch is split into files for parallel reading, but not into files smaller than this.
+_MIN_FILE_ROWS = 20_000
+
 
 @contextmanager
 def open_replay(spark: SparkSession) -> Iterator[Replay]:
@@ -30,7 +35,7 @@ def open_replay(spark: SparkSession) -> Iterator[Replay]:
 class Replay:
     """A folder that is filled with files in a known order and read back a few files at a time.
 
-    Every batch spans many files, so it is read by many tasks. Rows can be added between runs.
+    Filling it takes one pass and no shuffle. Rows can be added between runs.
     """
 
     def __init__(self, spark: SparkSession, store: Store, folder: str) -> None:
@@ -38,51 +43,62 @@ class Replay:
         self._store = store
         self._folder = folder
         self._inbox = f"{folder}/inbox"
-        self._width = spark.sparkContext.defaultParallelism
         self._clock_ms = 0
         store.make_folder(self._inbox)
 
     def in_offset_order(self, records: DataFrame, polls: int, polls_per_batch: int = 1) -> DataFrame:
         """Stream ``records`` like a broker: all partitions advance together, each in order."""
-        offset = F.col("msg_offset")
-        spans = records.groupBy(*PARTITION).agg(F.min(offset).alias("_low"), F.max(offset).alias("_high"))
-        progress = (offset - F.col("_low")) / (F.col("_high") - F.col("_low") + 1.0)
-        # The row's number lets the copies of one message, however many, spread over several files.
-        numbered = records.withColumn("_row", F.monotonically_increasing_id())
-        spanned = join_lookup(numbered, spans, PARTITION, spread="_row")
-        pieces = polls * math.ceil(self._width / polls_per_batch)
-        ranges = spanned.repartitionByRange(pieces, progress, offset, *PARTITION, "_row")
-        files = self._write(ranges.select(records.columns))
-        self._deliver(files)
-        return self._stream(records, math.ceil(len(files) * polls_per_batch / polls))
+        draft = self._new_path()
+        _with_poll(records, polls).write.partitionBy("_poll").parquet(draft)
+        folders = (f"{draft}/_poll={poll}" for poll in range(polls))
+        files_by_poll = [self._files_in(folder) for folder in folders if self._store.exists(folder)]
+        files_per_poll = max(map(len, files_by_poll), default=1)
+        for files in files_by_poll:
+            # Spark cuts batches by counting files, so every poll is filled up to the same count.
+            self._deliver([*files, *(self._empty_file() for _ in range(files_per_poll - len(files)))])
+        return self._stream(records, files_per_poll * polls_per_batch)
 
     def as_archived(self, rows: DataFrame, batches: int) -> DataFrame:
-        """Stream ``rows`` in their stored order, late redeliveries included. Needs no shuffle."""
+        """Stream ``rows`` in their stored order, late redeliveries included."""
         (stream,) = self.in_runs(rows, [batches])
         return stream
 
     def in_runs(self, rows: DataFrame, batches_per_run: Sequence[int]) -> Iterator[DataFrame]:
         """Like ``as_archived``, but yield the stream once per run, each time with more rows waiting."""
         batches = sum(batches_per_run)
-        files = self._write(rows, math.ceil(rows.count() / (batches * self._width)))
-        files_per_batch = math.ceil(len(files) / batches)
-        waiting = iter(files)
-        for count in batches_per_run:
-            self._deliver(islice(waiting, count * files_per_batch))
-            yield self._stream(rows, files_per_batch)
+        files = self._write(rows, self._file_rows(math.ceil(rows.count() / batches)))
+        cuts = [len(files) * done // batches for done in accumulate(batches_per_run, initial=0)]
+        for count, (start, end) in zip(batches_per_run, pairwise(cuts)):
+            self._deliver(files[start:end])
+            yield self._stream(rows, math.ceil((end - start) / count))
 
     def rate_limited(self, rows: DataFrame, max_batch_rows: int) -> DataFrame:
         """Stream ``rows`` in their stored order, at most ``max_batch_rows`` in a batch."""
-        file_rows = max(max_batch_rows // self._width, 1)
+        file_rows = self._file_rows(max_batch_rows)
         self._deliver(self._write(rows, file_rows))
         return self._stream(rows, max_batch_rows // file_rows)
 
-    def _write(self, rows: DataFrame, file_rows: int = 0) -> list[str]:
+    def _file_rows(self, batch_rows: int) -> int:
+        files = min(self._spark.sparkContext.defaultParallelism, batch_rows // _MIN_FILE_ROWS)
+        return max(batch_rows // max(files, 1), 1)
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, file_rows: int) -> list[str]:
         """Write ``rows`` outside the inbox and return their files in order."""
-        draft = f"{self._folder}/{uuid.uuid4().hex}"
+        draft = self._new_path()
         rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
-        parts = [name for name in self._store.children(draft) if name.startswith("part-")]
-        return [f"{draft}/{name}" for name in sorted(parts, key=lambda part: int(part.split("-")[1]))]
+        return self._files_in(draft)
+
+    def _files_in(self, folder: str) -> list[str]:
+        parts = [name for name in self._store.children(folder) if name.startswith("part-")]
+        return [f"{folder}/{name}" for name in sorted(parts, key=lambda part: int(part.split("-")[1]))]
+
+    def _empty_file(self) -> str:
+        path = self._new_path()
+        self._store.create_once(path, "")
+        return path
 
     def _deliver(self, files: Iterable[str]) -> None:
         """Hand files over in order.
@@ -97,3 +113,14 @@ class Replay:
     def _stream(self, like: DataFrame, files_per_batch: int) -> DataFrame:
         reader = self._spark.readStream.schema(like.schema)
         return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(self._inbox)
+
+
+def _with_poll(records: DataFrame, polls: int) -> DataFrame:
+    """Add ``_poll``, which rises with the offset and cuts every partition into equal parts."""
+    if polls == 1:
+        return records.withColumn("_poll", F.lit(0))
+    cuts = F.percentile_approx("msg_offset", [poll / polls for poll in range(1, polls)], _CUT_ACCURACY)
+    bounds = records.groupBy(*PARTITION).agg(cuts.alias("_cuts"))
+    passed = sum((F.col("msg_offset") > F.col("_cuts")[cut]).cast("int") for cut in range(polls - 1))
+    bounded = join_lookup(records, bounds, PARTITION, spread="msg_offset")
+    return bounded.select(*records.columns, passed.alias("_poll"))
