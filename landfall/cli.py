@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("status", partial(_for_each_stream, runner.status), "show stored offsets and counters")
     add("compact", partial(_for_each_stream, runner.compact_table), "merge the tables' small files")
+    add("unused", partial(_for_each_stream, runner.list_unused), "list directories that are safe to delete")
     add("jobs", _list_jobs, "list the ready-made jobs", takes_settings=False)
     job = add("job", _run_job, "run a ready-made job on archived tables", takes_settings=False)
     job.add_argument("name", choices=all_jobs(), metavar="name")

@@ -27,21 +27,23 @@ class ListedStream:
     spec: Row
     refused: bool
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(key for key in self.spec.partition_columns or () if key is not None))
+
     def declared_fields(self) -> tuple[Field, ...]:
-        """The stream's own schema. Raises ``ConfigError`` for bad types or names."""
-        fields = (
+        """The stream's own schema. Raises ``ConfigError`` if no table can be made from it."""
+        fields = tuple(
             declare(entry.field_name or "", entry.data_type, entry.is_nullable is not False)
             for entry in self.spec.table_schema
             if entry is not None
         )
-        return StructOf(tuple(fields)).fields
+        DeclaredLayout(StructOf(fields).fields, self.partition_columns)
+        return fields
 
-    def over_archive(
-        self, records_path: str, table_path: str, fields: Sequence[Field]
-    ) -> StreamSettings:
+    def over_archive(self, records_path: str, table_path: str, fields: Sequence[Field]) -> StreamSettings:
         """Settings that land the stream's topic from archived records, in a table of ``fields``."""
         spec = self.spec
-        keys = dict.fromkeys(key for key in spec.partition_columns or () if key is not None)
         return StreamSettings(
             name=spec.stream_name,
             source=SourceSettings(
@@ -56,7 +58,7 @@ class ListedStream:
                 path=table_path,
                 table_name=spec.sink_table,
                 table_schema=tuple(fields),
-                partition_columns=tuple(keys),
+                partition_columns=self.partition_columns,
                 write_mode=WriteMode(spec.write_mode if spec.write_mode in WriteMode else "append"),
             ),
         )

@@ -22,6 +22,7 @@ from landfall.config.settings import (
 )
 from landfall.config.types import parse_field
 from landfall.errors import ConfigError
+from landfall.operators.layouts import DeclaredLayout
 
 SETTINGS_VARIABLE = "INGEST_CONFIG"
 SOURCE_TYPES = ("kafka", "files", "shard_files")
@@ -105,6 +106,11 @@ def _problems(stream: StreamSettings) -> Iterator[str]:
     ):
         if len({column.lower() for column in columns if column}) < len(columns):
             yield f"{name} holds an empty or repeated name"
+    if sink.table_schema:
+        try:
+            DeclaredLayout(sink.table_schema, sink.partition_columns)
+        except ConfigError as error:
+            yield str(error)
     if sink.overwrite_schema and sink.write_mode is not WriteMode.OVERWRITE:
         yield "overwrite_schema needs write_mode overwrite"
     if processing.batch_size > processing.max_batch_size:

@@ -23,7 +23,11 @@ class WriteMode(StrEnum):
 
 @dataclass(frozen=True, kw_only=True)
 class SourceSettings:
-    """A topic on a broker (``kafka``), or archived below ``path`` (``files``, ``shard_files``)."""
+    """A topic on a broker (``kafka``), or archived below ``path`` (``files``, ``shard_files``).
+
+    A batch from an archive takes all waiting files. If the files' ages follow their offsets,
+    ``max_batch_files`` can cut a backlog into several batches.
+    """
 
     type: str = "kafka"
     topic: str
@@ -39,6 +43,7 @@ class SourceSettings:
     session_timeout_ms: int = 6000
     heartbeat_interval_ms: int | None = None
     max_poll_records: int | None = None
+    max_batch_files: int | None = None
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructType
 
 from landfall.config.types import Field, Scalar, build_schema, declare
 from landfall.errors import ConfigError
@@ -39,6 +39,9 @@ RAW_TEXT_FIELDS = (
     declare("payload", "utf8", nullable=False),
 )
 
+# Types whose values come back from a folder's name unchanged, in any time zone.
+_FOLDER_TYPES = (StringType, BooleanType, NumericType, DateType)
+
 
 class Layout(Protocol):
     """The columns and folders of a table, and the rule that fills them."""
@@ -97,6 +100,7 @@ class DeclaredLayout:
     can_reject = True
 
     def __init__(self, fields: Sequence[Field], partition_columns: Sequence[str] = ()) -> None:
+        _require_folder_names(fields, partition_columns)
         self._fields = tuple(fields)
         self._from_payload = [field for field in fields if _record_part(field) is None]
         from_record = {field.name for field in fields if _record_part(field)}
@@ -136,11 +140,7 @@ class DeclaredLayout:
             faults.append((~F.col("is_json"), "invalid_json"))
             faults += [(member(key).isNull(), f"missing_{key}") for key in self._required_keys]
             faults.append((F.col("members").isNull(), "not_an_object"))
-        faults += [
-            (is_misfit(member(field.name), value, field.type), f"misfit_{field.name}")
-            for field, value in slots
-            if field in self._from_payload
-        ]
+        faults += [(_lost_in_conversion(field, value), f"misfit_{field.name}") for field, value in slots]
         faults += [
             (value.isNull(), f"null_{field.name.removeprefix('kafka_')}")
             for field, value in slots
@@ -158,7 +158,22 @@ def field_value(field: Field) -> Column:
     if part is None:
         return convert(member(field.name), field.type)
     value = RECORD_PARTS[part]()
-    return lossy_text(value) if field.type == Scalar("utf8") else value.cast(field.type.storage())
+    return lossy_text(value) if field.type == Scalar("utf8") else value.try_cast(field.type.storage())
+
+
+def _lost_in_conversion(field: Field, value: Column) -> Column:
+    if part := _record_part(field):
+        return value.isNull() & RECORD_PARTS[part]().isNotNull()
+    return is_misfit(member(field.name), value, field.type)
+
+
+def _require_folder_names(fields: Sequence[Field], partition_columns: Sequence[str]) -> None:
+    in_folders = [field for field in fields if field.name in partition_columns]
+    if len(in_folders) == len(fields):
+        raise ConfigError("a table needs a column besides its partition columns")
+    for field in in_folders:
+        if not isinstance(field.type.storage(), _FOLDER_TYPES):
+            raise ConfigError(f"{field.name} is {field.type}, which cannot name a folder")
 
 
 def _record_part(field: Field) -> str | None:

@@ -59,6 +59,12 @@ def last_offset(records: DataFrame) -> Column:
     return F.max_by("msg_offset", offset_order(records)).alias("last_offset")
 
 
+def last_offsets(records: DataFrame) -> Offsets:
+    """The highest offset of every partition."""
+    ends = records.groupBy(*PARTITION).agg(last_offset(records)).collect()
+    return {(topic, partition): last for topic, partition, last in ends}
+
+
 def held_at(records: DataFrame, history: DataFrame, instant: datetime) -> DataFrame:
     """The records that the source already held at ``instant``.
 

@@ -27,6 +27,15 @@ def json_objects(records: DataFrame) -> DataFrame:
     return with_entries(records, lossy_text("payload")).dropna(subset="entries")
 
 
+def object_fields(records: DataFrame) -> DataFrame:
+    """The position, ``field_name`` and ``value`` of every top-level key in the JSON objects.
+
+    Each object also yields one row with a null name, so that the same pass can count the objects.
+    """
+    entries = F.array_append(F.map_entries("entries"), F.lit(None))
+    return json_objects(records).select(*POSITION, F.inline(entries).alias("field_name", "value"))
+
+
 def json_kinds(records: DataFrame) -> DataFrame:
     """Each message's ``json_kind``: that of its value, or ``invalid`` or ``tombstone``."""
     kind = (

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import floor_div, or_zero
 from landfall.functions.records import PARTITION, POSITION, is_tombstone
-from landfall.operators import ordered
-from landfall.operators.consumers import latest_commits
+from landfall.operators.consumers import ASSIGNMENT, latest_commits
 from landfall.operators.joins import join_lookup
 from landfall.operators.offsets import distinct_messages
+from landfall.operators.table_logs import stream_progress
 from landfall.operators.tally import Tally, greatest, least, messages
 
 DEFAULT_POLL_RECORDS = 100
+POLL_BLOCK_WIDTH = 4096
 
 _SLOT = ["stream_id", "partition_id"]
 
@@ -31,7 +32,7 @@ def start_positions(
     slots = (
         streams.select("stream_id", "topic", "consumer_group", "auto_offset_reset")
         .join(topic_partitions.select(*PARTITION).dropna(), "topic")
-        .join(latest_commits(commits), ["consumer_group", *PARTITION], "left")
+        .join(latest_commits(commits), ASSIGNMENT, "left")
     )
     offset, committed = F.col("msg_offset"), F.col("committed_offset")
     stock = Tally(
@@ -68,13 +69,13 @@ def next_poll(streams: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
     polls = streams.select("stream_id", "topic", "consumer_group", quota)
     positions = records.select(*POSITION, is_tombstone().alias("is_tombstone"))
     offered = join_lookup(positions, polls, ["topic"])
-    placed = join_lookup(offered, latest_commits(commits), ["consumer_group", *PARTITION], "left")
+    placed = join_lookup(offered, latest_commits(commits), ASSIGNMENT, "left")
     offset = F.col("msg_offset")
     waiting = placed.where(offset >= F.coalesce("committed_offset", offset))
 
     poll = [*_SLOT, "topic", "quota"]
     blocks = Tally([*poll, "block"], held=messages(), low=least(offset), high=greatest(offset))(
-        waiting.withColumn("block", floor_div(offset, ordered.BLOCK_WIDTH))
+        waiting.withColumn("block", floor_div(offset, POLL_BLOCK_WIDTH))
     )
     ahead = F.sum("held").over(Window.partitionBy(*_SLOT).orderBy("block")) - F.col("held")
     reach = (
@@ -96,6 +97,33 @@ def next_poll(streams: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
     )
 
 
+def pull(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages within a few ``ranges`` per partition, with the ranges' other columns.
+
+    A range runs from the offset ``first`` to just before ``beyond``, or to the end if that is null.
+    """
+    wanted = records.select(*POSITION, "msg_ts", "payload")
+    bounded = join_lookup(wanted, ranges, PARTITION, spread="msg_offset")
+    inside = bounded.where("msg_offset >= first AND (beyond IS NULL OR msg_offset < beyond)")
+    return distinct_messages(inside.drop("first", "beyond"))
+
+
+def unstored_messages(
+    streams: DataFrame, txns: DataFrame, commits: DataFrame, records: DataFrame
+) -> DataFrame:
+    """The messages after the offset that each stream last stored in its table's log.
+
+    ``is_skipped`` marks those that the consumer group has already committed: a consumer that
+    resumes from the group rather than from the table would never read them.
+    """
+    stored = stream_progress(txns, streams).groupBy("stream_id", *ASSIGNMENT).agg(
+        (F.max_by("txn_version", "table_version") + 1).alias("first"), F.lit(None).cast("long").alias("beyond")
+    )
+    pulled = pull(records, stored.join(latest_commits(commits), ASSIGNMENT, "left").drop("consumer_group"))
+    is_skipped = (F.col("msg_offset") < F.col("committed_offset")).eqNullSafe(True)
+    return pulled.select(*_SLOT, "msg_offset", "msg_ts", "payload", is_skipped.alias("is_skipped"))
+
+
 def time_range(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The messages between the offsets at which each partition first reaches the two instants.
 
@@ -105,7 +133,4 @@ def time_range(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     bounds = records.where(time >= start).groupBy(*PARTITION).agg(
         F.min(offset).alias("first"), F.min(F.when(time >= end, offset)).alias("beyond")
     )
-    bounded = join_lookup(records, bounds, PARTITION, spread="msg_offset")
-    inside = bounded.where("msg_offset >= first AND (beyond IS NULL OR msg_offset < beyond)")
-    pulled = distinct_messages(inside.select(*POSITION, "msg_ts", "payload"))
-    return pulled.withColumn("is_stray", time.isNull() | (time < start))
+    return pull(records, bounds).withColumn("is_stray", time.isNull() | (time < start))

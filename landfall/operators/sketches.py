@@ -9,7 +9,7 @@ from landfall.functions.records import byte_count, is_tombstone
 from landfall.functions.strict_json import loose_text
 from landfall.functions.times import utc_day
 from landfall.operators.joins import join_lookup
-from landfall.operators.payloads import json_objects
+from landfall.operators.payloads import object_fields
 from landfall.workspace import materialize
 
 # A theta sketch of 2**14 entries is exact up to that many values and has a standard error of 0.8
@@ -63,12 +63,9 @@ def hot_keys(records: DataFrame, share: float) -> DataFrame:
 
 def partition_candidates(records: DataFrame) -> DataFrame:
     """Per topic and top-level key: the objects with and without it, and the folders it would make."""
-    # Every object also yields one null entry, so that the same pass counts the objects.
-    entries = F.array_append(F.map_entries("entries"), F.lit(None))
-    fields = json_objects(records).select("topic", F.inline(entries).alias("field_name", "value"))
     folders = F.theta_sketch_estimate(_distinct_sketch(loose_text(F.col("value"))))
     counted = materialize(
-        fields.groupBy("topic", "field_name").agg(
+        object_fields(records).groupBy("topic", "field_name").agg(
             F.count("*").alias("present_rows"), folders.alias("estimated_folders")
         )
     )

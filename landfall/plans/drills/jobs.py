@@ -18,7 +18,7 @@ from landfall.functions.columns import or_zero
 from landfall.functions.records import PARTITION, POSITION, app_id, byte_count, is_tombstone
 from landfall.operators.joins import stack
 from landfall.operators.layouts import Projection
-from landfall.operators.offsets import distinct_messages, held_at, last_offset, offsets_frame
+from landfall.operators.offsets import distinct_messages, held_at, last_offsets, offsets_frame
 from landfall.operators.tally import Tally, greatest, messages, total
 from landfall.plans import common
 from landfall.plans.drills.faults import Fault, FaultyTable, PlannedCrash, crash, no_fault, rival_commit
@@ -108,8 +108,7 @@ def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = Archive(spark, data_dir).records("applogs").where(~is_tombstone())
     batch = materialize(distinct_messages(logs.select(_PAYLOADS)))
-    ends = batch.groupBy(*PARTITION).agg(last_offset(batch)).collect()
-    step = Advance("lake-applogs", after={(topic, part): last for topic, part, last in ends})
+    step = Advance("lake-applogs", after=last_offsets(batch))
     scenarios = {
         "clean": [],
         "conflict_twice": [rival_commit, rival_commit],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.config.loader import load_settings
-from landfall.functions.records import POSITION, byte_count, is_tombstone
+from landfall.functions.records import POSITION, byte_count, header_value, is_tombstone, lossy_text
 from landfall.functions.times import utc_day
 from landfall.maintenance.compaction import compact, folder_files
+from landfall.operators.dead_letters import REASON_HEADER, as_letters, origin_text
 from landfall.operators.joins import join_lookup
 from landfall.operators.layouts import Projection, raw_bytes_layout
 from landfall.operators.offsets import held_at, offsets_frame
 from landfall.operators.table_logs import stored_offsets
 from landfall.plans import common
 from landfall.plans.common import MESSAGE, midnight, new_table, payload_text, without_checkpoint
-from landfall.sinks.snapshot import Advance, Progress
+from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
 from landfall.sources.archive import Archive
 from landfall.sources.replay import open_replay
 from landfall.sources.shards import as_records
 from landfall.streaming.configured import build_job
-from landfall.streaming.dedupe import FirstDeliveries
+from landfall.streaming.dedupe import FirstDeliveries, drop_recent_repeats
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
 from landfall.streaming.latest import LatestByKey
+from landfall.streaming.state import start_query
 from landfall.workspace import new_workspace
 
 
@@ -67,6 +70,24 @@ def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return letters.select("partition_id", "msg_offset", "msg_key", "payload", "msg_ts", "reason")
 
 
+def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the payments and return what a dead-letter topic is sent, read back from its headers.
+
+    Each letter keeps its key and payload, and names the rejected message and the reason.
+    """
+    outbox, records = new_table(spark, "payments-outbox"), Archive(spark, data_dir).record_stream("payments")
+    outbox.append(None, schema=as_letters(records.withColumn("reason", F.lit(""))).schema.toNullable())
+    landing = Landing(
+        new_table(spark, "payments-raw"),
+        common.raw_payments_layout(),
+        "lake-payments",
+        on_reject=[lambda rejected: outbox.append(as_letters(rejected))],
+    )
+    IngestJob(records, landing).run_once()
+    reason = lossy_text(header_value(REASON_HEADER)).alias("reason")
+    return outbox.read().select(origin_text().alias("origin"), reason, "msg_key", "payload")
+
+
 def scheduled_run_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the application logs in four scheduled runs, marking each row with its ``run_no``.
 
@@ -114,9 +135,10 @@ def resume_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the payments table from the offsets in its old log; ``is_new`` marks added rows."""
     archive, writer = Archive(spark, data_dir), "lake-payments"
     table = common.stored_payments(spark, data_dir)
-    inherited = stored_offsets(archive.table("log_txns"), "payments-raw", writer, "payments")
-    taken_over = table.append(None, schema=table.snapshot().schema, advance=Advance(writer, {}, inherited))
-    job = IngestJob(archive.record_stream("payments"), Landing(table, common.raw_payments_layout(), writer))
+    taken_over = table.snapshot()
+    from_old_log = partial(stored_offsets, archive.table("log_txns"), "payments-raw", writer, "payments")
+    landing = Landing(table, common.raw_payments_layout(), writer, start_after=from_old_log)
+    job = IngestJob(archive.record_stream("payments"), landing)
     job.run_once()
     common.confirm_idempotent(table, job.run_once)
     old = table.read(taken_over).withColumn("is_new", F.lit(False))
@@ -177,6 +199,22 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def forward_without_recent_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward the profiles to plain Parquet files, dropping copies read within a day of the first.
+
+    Unlike ``dedupe_redeliveries``, this remembers positions in Spark's own state, so it suits any sink.
+    """
+    records = Archive(spark, data_dir).records("profiles").select(*POSITION, "msg_key", "payload", "msg_ts")
+    path = new_workspace(spark, "profiles-forwarded")
+
+    def forward(stream: DataFrame) -> StreamingQuery:
+        writer = drop_recent_repeats(stream, "1 day").writeStream.format("parquet").option("path", path)
+        return start_query(stream, writer, f"{path}/_checkpoint")
+
+    _run_with_restart(records, forward)
+    return spark.read.schema(records.schema).parquet(path)
+
+
 def _run_settings(spark: SparkSession, data_dir: str, file_name: str) -> Table:
     """Run the stream of a bundled settings file, and once more to see that nothing is added."""
     variables = {

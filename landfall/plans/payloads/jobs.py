@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config.types import declare
-from landfall.operators import paths, payloads, profiling, sketches
+from landfall.operators import inference, paths, payloads, profiling, sketches
 from landfall.sources.archive import Archive
 
 # The fields of a telemetry message, and the years in which its dates are plausible.
@@ -89,6 +89,11 @@ def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.path_profile(Archive(spark, data_dir).records_to_parse())
 
 
+def propose_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a type and nullability for every payload field, ready for a ``table_schema``."""
+    return inference.propose_schema(Archive(spark, data_dir).records_to_parse())
+
+
 def partition_column_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the folders that each payload field would make, and count the rows that lack it."""
     return sketches.partition_candidates(Archive(spark, data_dir).records_to_parse())

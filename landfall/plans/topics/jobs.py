@@ -51,6 +51,14 @@ def replay_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.time_range(records, midnight("2025-03-08"), midnight("2025-03-11"))
 
 
+def pull_unstored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull what each stream's table still lacks, marking what its consumer group has skipped."""
+    table = Archive(spark, data_dir).table
+    return polling.unstored_messages(
+        table("stream_specs"), table("log_txns"), table("offset_commits"), table("kafka_records")
+    )
+
+
 def cut_batches_by_size_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each topic into write batches that close at 500 messages or after 20 seconds."""
     return cut_batches(Archive(spark, data_dir).records(), 500, timedelta(seconds=20))

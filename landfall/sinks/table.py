@@ -13,6 +13,7 @@ overwritten or deleted, so a failed write harms nobody and a running query keeps
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -84,6 +85,15 @@ class Table:
             return newest
         raise TableMissing(f"there is no table at {self.path}")
 
+    def snapshot_at(self, instant: datetime) -> Snapshot | None:
+        """The snapshot that was the newest at ``instant``, if the table existed then."""
+
+        def commit_time(version: int) -> datetime:
+            return datetime.fromisoformat(self.snapshot(version).committed_at)
+
+        version = bisect_right(range(1, self.snapshot().version + 1), instant, key=commit_time)
+        return self.snapshot(version) if version else None
+
     def progress(self, writer: str) -> Progress | None:
         """What ``writer`` has committed here; ``None`` if it has never written to this table."""
         newest = self.latest()

@@ -7,7 +7,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.config.settings import SourceSettings
 from landfall.errors import SourceUnavailable
+from landfall.operators.offsets import Offsets, last_offsets
+from landfall.sources.shards import as_records
 from landfall.storage import Store
 
 # Every table is read with a declared schema, so a changed file cannot change a job's columns.
@@ -65,7 +68,7 @@ class Archive:
         return f"{self._folder}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_files(self.spark, self.path(name), name)
 
     def stream(self, name: str) -> DataFrame:
         return stream_files(self.spark, self.path(name), name)
@@ -84,17 +87,44 @@ class Archive:
         return self.records(*topics).repartition(cores) if is_small else self.records(*topics)
 
 
-def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+class ArchivedTopic:
+    """A configured source of type ``files`` or ``shard_files``."""
+
+    def __init__(self, spark: SparkSession, source: SourceSettings) -> None:
+        self._spark = spark
+        self._source = source
+        self._table = "shard_records" if source.type == "shard_files" else "kafka_records"
+
+    def stream(self) -> DataFrame:
+        source = self._source
+        return self._records(stream_files(self._spark, source.path, self._table, source.max_batch_files))
+
+    def skipped_at_start(self) -> Offsets:
+        """What a new consumer passes over: with the reset rule ``latest``, all that is there now."""
+        if self._source.auto_offset_reset != "latest":
+            return {}
+        return last_offsets(self._records(read_files(self._spark, self._source.path, self._table)))
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        return of_topics(as_records(rows) if self._table == "shard_records" else rows, self._source.topic)
+
+
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def stream_files(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream a file, or a directory as it fills, with the schema of ``table``.
 
-    Each batch takes all files that are waiting, so their order and the order of their rows do not
-    matter. Files that come later must not hold lower offsets, except as redeliveries.
+    A batch takes all files that are waiting, or the oldest ``max_files``. Order within a batch does
+    not matter, but a later batch must not hold lower offsets, except as redeliveries.
     """
     require_archive(spark, path)
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark refuses to stream a single file unless it is named by a pattern.
     pattern = path if re.search(r"[*?{\[]", path) else f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(SCHEMAS[table]).parquet(pattern)
+    admission = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**admission).parquet(pattern)
 
 
 def require_archive(spark: SparkSession, path: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -76,13 +76,22 @@ def admission_options(processing: ProcessingSettings) -> dict[str, str]:
 
 
 def starting_offsets(
-    source: SourceSettings, partitions: Iterable[int], stored: Offsets, committed: Mapping[int, int]
+    source: SourceSettings, held: Mapping[int, range], stored: Offsets, committed: Mapping[int, int]
 ) -> str:
-    """Where to start without a checkpoint: after the table's offset, at the group's, or by rule."""
-    reset = RESET_OFFSETS[source.auto_offset_reset]
-    after_stored = {part: last + 1 for (topic, part), last in stored.items() if topic == source.topic}
-    known = {**committed, **after_stored}
-    return json.dumps({source.topic: {part: known.get(part, reset) for part in sorted(partitions)}})
+    """Where to start without a checkpoint: after the table's offset, at the group's, or by rule.
+
+    ``held`` gives the offsets that each partition holds. The group's commit counts only within
+    them. The table's offset always counts, so that Spark reports messages that expired unread.
+    """
+
+    def start(partition: int, offsets: range) -> int:
+        if (source.topic, partition) in stored:
+            return stored[source.topic, partition] + 1
+        if offsets.start <= committed.get(partition, -1) <= offsets.stop:
+            return committed[partition]
+        return RESET_OFFSETS[source.auto_offset_reset]
+
+    return json.dumps({source.topic: {part: start(part, held[part]) for part in sorted(held)}})
 
 
 def from_connector(rows: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ class KafkaTopic:
 
     def stream(self, processing: ProcessingSettings, stored: Offsets) -> DataFrame:
         """The topic's records from where the table's ``stored`` offsets leave off."""
-        start = starting_offsets(self._source, self.partitions(), stored, self.committed())
+        start = starting_offsets(self._source, self.held(), stored, self.committed())
         options = reader_options(self._source) | admission_options(processing)
         reader = self._spark.readStream.format("kafka").options(**options, startingOffsets=start)
         return from_connector(reader.load())
@@ -148,6 +157,15 @@ class KafkaTopic:
             raise SourceUnavailable(f"topic {topic} has no partitions")
         return partitions
 
+    def held(self) -> dict[int, range]:
+        """The offsets that the broker holds, by partition."""
+        kafka = self._spark._jvm.org.apache.kafka
+        places = [kafka.common.TopicPartition(self._source.topic, part) for part in self.partitions()]
+        ends = (kafka.clients.admin.OffsetSpec.earliest(), kafka.clients.admin.OffsetSpec.latest())
+        with self._admin() as admin:
+            first, beyond = (admin.listOffsets(dict.fromkeys(places, end)).all().get() for end in ends)
+            return {p.partition(): range(first[p].offset(), beyond[p].offset()) for p in places}
+
     def committed(self) -> dict[int, int]:
         """The next offset that the consumer group has committed, by partition."""
         with self._admin() as admin:
@@ -164,6 +182,7 @@ class KafkaTopic:
         offsets = {
             kafka.common.TopicPartition(*place): kafka.clients.consumer.OffsetAndMetadata(last + 1)
             for place, last in stored.items()
+            if place[0] == self._source.topic
         }
         if offsets:
             with self._admin() as admin:

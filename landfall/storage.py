@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -50,6 +51,10 @@ class Store:
         """Sorted names of the entries directly inside ``folder``."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def modified_at(self, path: str) -> datetime:
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def size(self, folder: str) -> int:
         """The bytes of all files below ``folder``."""
         return self._fs.getContentSummary(self._path(folder)).getLength()

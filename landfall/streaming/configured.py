@@ -16,9 +16,8 @@ from landfall.sinks.delta import DeltaTable
 from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
-from landfall.sources.archive import of_topics, stream_files
+from landfall.sources.archive import ArchivedTopic
 from landfall.sources.kafka import KafkaTopic
-from landfall.sources.shards import as_records
 from landfall.storage import reach_bucket
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
@@ -37,12 +36,13 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
     if source.type == "kafka":
         topic = KafkaTopic(spark, source)
         stored = table.progress(source.consumer_group) or Progress()
-        records = topic.stream(processing, stored.offsets)
+        records, start_after = topic.stream(processing, stored.offsets), dict
         on_commit.append(lambda progress: topic.commit(progress.offsets))
         if letter_topic := processing.dead_letter_topic:
             on_reject.append(lambda rejected: topic.publish(as_letters(rejected), letter_topic))
     else:
-        records = _archived_records(spark, source)
+        archived = ArchivedTopic(spark, source)
+        records, start_after = archived.stream(), archived.skipped_at_start
     landing = Landing(
         table,
         DeclaredLayout(sink.table_schema, sink.partition_columns),
@@ -50,6 +50,7 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
         mode=sink.write_mode,
         merge_schema=sink.merge_schema,
         overwrite_schema=sink.overwrite_schema,
+        start_after=start_after,
         deduplicate=source.type != "kafka",
         on_reject=on_reject,
         on_commit=on_commit,
@@ -87,11 +88,5 @@ def publish(table: Table | DeltaTable, sink: SinkSettings) -> None:
         register(table, sink.database_name, sink.table_name)
 
 
-def _archived_records(spark: SparkSession, source: SourceSettings) -> DataFrame:
-    if source.type == "shard_files":
-        return of_topics(as_records(stream_files(spark, source.path, "shard_records")), source.topic)
-    return of_topics(stream_files(spark, source.path, "kafka_records"), source.topic)
-
-
 def _log_counters(stream_name: str, progress: Progress) -> None:
     log.info(json.dumps({"stream": stream_name} | IngestCounters(**progress.counters).report()))

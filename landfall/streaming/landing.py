@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, asdict, dataclass
+from dataclasses import KW_ONLY, asdict, dataclass, replace
 from enum import StrEnum
 from functools import cached_property
 
@@ -44,9 +44,11 @@ class Landing:
     consumer repeats nothing. This needs each partition to arrive in offset order from batch to
     batch, as it does from a broker.
 
+    A writer that the table does not know yet begins after the offsets that ``start_after`` returns.
     Turn ``deduplicate`` off for a source that never repeats a position within a batch; that saves
-    a shuffle. ``on_reject`` hooks get each batch's dead letters before they are quarantined, and
-    ``on_commit`` hooks get the writer's progress once a batch is stored.
+    a shuffle. ``on_reject`` hooks get each batch's dead letters before they are quarantined.
+    ``on_commit`` hooks get the writer's progress once a batch is stored, and again on a restart,
+    in case the job died in between.
     """
 
     table: Table | DeltaTable
@@ -56,6 +58,7 @@ class Landing:
     mode: WriteMode = WriteMode.APPEND
     merge_schema: bool = False
     overwrite_schema: bool = False
+    start_after: Callable[[], Offsets] = dict
     deduplicate: bool = True
     on_reject: Sequence[Callable[[DataFrame], None]] = ()
     on_commit: Sequence[Callable[[Progress], None]] = ()
@@ -68,7 +71,9 @@ class Landing:
         return Table(table.spark, path, compression=table.compression, backoff=table.backoff)
 
     def offsets(self) -> Offsets:
-        return _progress(self.table, self.writer).offsets
+        """The last offset of every partition that need not be read again."""
+        progress = self.table.progress(self.writer)
+        return progress.offsets if progress else self._first_offsets
 
     def counters(self) -> IngestCounters:
         return IngestCounters(**_progress(self.table, self.writer).counters)
@@ -84,6 +89,8 @@ class Landing:
         self._schema = self.layout.schema(records)
         if outcome in (Outcome.CREATED, Outcome.APPENDED):
             self._commit(None, Advance(self.writer))
+        elif outcome is Outcome.RESUMED:
+            self._announce()
         if self.layout.can_reject and not self.quarantine.exists():
             letters = records.withColumn("reason", F.lit(""))
             self.quarantine.append(None, schema=letters.schema.toNullable())
@@ -102,6 +109,10 @@ class Landing:
         if self.table.progress(self.writer) is None:
             self._commit(None, Advance(self.writer))
 
+    @cached_property
+    def _first_offsets(self) -> Offsets:
+        return self.start_after()
+
     def _judge_mode(self) -> Outcome:
         if not self.table.exists():
             return Outcome.CREATED
@@ -147,11 +158,17 @@ class Landing:
 
     def _commit(self, rows: DataFrame | None, step: Advance) -> None:
         """An overwrite is the writer's first commit, so old rows stay until new ones are there."""
+        is_first = self.table.progress(self.writer) is None
+        if is_first:
+            step = replace(step, before={}, after={**self._first_offsets, **step.after})
         shape = {"schema": self._schema, "partition_by": self.layout.partition_by, "advance": step}
-        if self.mode is WriteMode.OVERWRITE and self.table.progress(self.writer) is None:
+        if is_first and self.mode is WriteMode.OVERWRITE:
             self.table.overwrite(rows, overwrite_schema=self.overwrite_schema, **shape)
         else:
             self.table.append(rows, merge_schema=self.merge_schema, **shape)
+        self._announce()
+
+    def _announce(self) -> None:
         for hook in self.on_commit:
             hook(self.table.progress(self.writer))
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from landfall.config.settings import StreamSettings
+from landfall.errors import ConfigError
 from landfall.maintenance.compaction import compact
+from landfall.maintenance.vacuum import unused_directories
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.snapshot import Progress
 from landfall.sources.archive import require_archive
@@ -21,6 +24,8 @@ from landfall.streaming.metrics import IngestCounters
 
 # The file size that compaction aims for in a table that names none.
 COMPACTED_FILE_ROWS = 2_000_000
+# How long files stay untouched after their table has stopped using them.
+RETENTION = timedelta(days=7)
 
 
 def run_streams(
@@ -66,3 +71,11 @@ def compact_table(spark: SparkSession, stream: StreamSettings) -> dict:
     rewritten = compact(table)
     publish(table, sink)
     return {"rewritten_folders": rewritten}
+
+
+def list_unused(spark: SparkSession, stream: StreamSettings) -> dict:
+    """The directories of a stream's table that are safe to delete."""
+    table = open_table(spark, stream)
+    if isinstance(table, DeltaTable):
+        raise ConfigError(f"{stream.name} lands in a Delta table, which has its own VACUUM")
+    return {"unused": unused_directories(table, RETENTION)}
