@@ -151,6 +151,12 @@ def dead_letter_routing(tables: Tables) -> Iterator[tuple]:
             yield m.partition_id, m.msg_offset, m.msg_key, m.payload, m.msg_ts, reasons[0]
 
 
+@model
+def dead_letter_messages(tables: Tables) -> Iterator[tuple]:
+    for partition, offset, key, payload, _, reason in dead_letter_routing(tables):
+        yield f"payments/{partition}/{offset}", reason, key, payload
+
+
 @model
 def upsert_latest_by_key(tables: Tables) -> Iterator[tuple]:
     for m in {(m.partition_id, m.msg_key): m for m in tables.messages("profiles")}.values():

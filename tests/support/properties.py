@@ -9,8 +9,9 @@ from collections.abc import Callable
 from itertools import accumulate
 from types import SimpleNamespace as Row
 
+from landfall.config.types import parse_type
 from tests.support.models import is_refused, march, objects
-from tests.support.plain_json import folder_text, text_of
+from tests.support.plain_json import boolean, double, folder_text, integer, string, text_of
 from tests.support.tables import Tables, grouped
 
 PROPERTIES: dict[str, Callable[[list[Row], Tables], None]] = {}
@@ -154,6 +155,22 @@ def partition_column_candidates(result: list[Row], tables: Tables) -> None:
         assert_close(r.estimated_folders, len(set(present)))
 
 
+@holds_for
+def propose_table_schema(result: list[Row], tables: Tables) -> None:
+    taken = objects(tables.messages())
+    totals = Counter(m.topic for m, _ in taken)
+    entries = [(m.topic, key, value) for m, fields in taken for key, value in fields.items()]
+    fields = grouped(entries, lambda entry: entry[:2])
+    readers = {"utf8": string, "boolean": boolean, "int64": integer, "float64": double}
+    assert sorted((r.topic, r.field_name) for r in result) == sorted(fields)
+    for r in result:
+        values = [value for *_, value in fields[r.topic, r.field_name] if value is not None]
+        assert (r.filled_messages, r.is_nullable) == (len(values), len(values) < totals[r.topic])
+        suited = {name: sum(read(value) is not None for value in values) for name, read in readers.items()}
+        assert 0.98 * max(suited.values()) <= r.suited_messages == suited.get(r.data_type, r.suited_messages)
+        assert r.data_type is None or str(parse_type(r.data_type)) == r.data_type
+
+
 def split_runs(tables: Tables, keep: Callable[[Row], bool]) -> tuple[list[Row], list[Row]]:
     runs = {run.run_id: run for run in tables.rows("runner_runs") if keep(run)}.values()
     return [r for r in runs if r.started_at < march(13)], [r for r in runs if r.started_at >= march(13)]
