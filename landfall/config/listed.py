@@ -16,6 +16,7 @@ from landfall.config.settings import (
     WriteMode,
 )
 from landfall.config.types import Field, StructOf, declare
+from landfall.operators.layouts import RAW_TEXT_FIELDS, DeclaredLayout
 
 _ESSENTIALS = ("bootstrap_servers", "topic", "sink_table", "table_schema")
 
@@ -31,6 +32,14 @@ class ListedStream:
     def partition_columns(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(key for key in self.spec.partition_columns or () if key is not None))
 
+    def raw_fields(self) -> tuple[Field, ...]:
+        """The usual raw columns, all nullable. One gives way if a partition key has its name."""
+
+        def column(part: str) -> str:
+            return f"record_{part}" if part in self.partition_columns else part
+
+        return tuple(Field(column(f.name), f.type, metadata={"record_part": f.name}) for f in RAW_TEXT_FIELDS)
+
     def declared_fields(self) -> tuple[Field, ...]:
         """The stream's own schema. Raises ``ConfigError`` if no table can be made from it."""
         fields = tuple(

@@ -98,15 +98,15 @@ def value_text(value: Column) -> Column:
 def plainly_holds(text: Column, key: str, string: Column) -> Column:
     """True only if ``text`` cannot be an object with anything but ``string`` under ``key``.
 
-    It is a search for the one mention of the key, many times cheaper than a parse. Texts with
-    escapes, and all else that it cannot settle, give false.
+    That is so if ``string`` follows every mention of the key, which a few searches show much faster
+    than a parse. Texts with escapes, and all else that they cannot settle, give false.
     """
-    mention = f'"{key}"'
-    after_last = F.substring_index(text, mention, -1)
-    follows = F.ltrim(after_last, F.lit(": ")).startswith(F.concat(F.lit('"'), string, F.lit('"')))
-    only_mention = F.instr(text, mention) - 1 + len(mention) + F.length(after_last) == F.length(text)
-    unescaped = ~text.contains("\\") & ~string.contains('"')
-    return (unescaped & only_mention & follows).eqNullSafe(True)
+    if not key.isidentifier():
+        return F.lit(False)
+    mention, rest = f'"{key}"', text
+    for colon in (":", ": "):
+        rest = F.replace(rest, F.concat(F.lit(f'{mention}{colon}"'), string, F.lit('"')), F.lit(" "))
+    return (text.contains("\\") | string.contains('"') | rest.contains(mention)).eqNullSafe(False)
 
 
 def _with_parsed(rows: DataFrame, text: Column, name: str, part: Column) -> DataFrame:

@@ -39,7 +39,7 @@ def repair(table: Table, records: DataFrame, layout: Layout) -> DataFrame:
     landed = table.read(seen)
     doubtful = F.col("verdict").isin("altered", "missing") | (F.col("copies") > 1)
     suspects = materialize(compare(records, landed).where(doubtful).select(*POSITION))
-    sent = layout.judge(records.join(suspects, POSITION, "left_semi")).dropna(subset="row")
+    sent = layout.judge(distinct_messages(records.join(suspects, POSITION, "left_semi"))).dropna(subset="row")
     held = landed.join(suspects.toDF(*LANDED_POSITION), LANDED_POSITION, "left_semi")
     candidates = stack(
         sent.select("row.*", F.lit(True).alias("is_truth")), held.withColumn("is_truth", F.lit(False))
@@ -75,7 +75,8 @@ def rehome(table: Table) -> DataFrame:
     moved = materialize(_with_proper_folders(table.read(seen), keys).where(F.col("old") != _folder(keys)))
     vacated = moved.withColumns({key: F.col("old")[i] for i, key in enumerate(keys)})
     if folders := seen.partitioning.folders_of(vacated):
-        table.replace_folders(seen, folders, _with_proper_folders(table.read(seen, folders), keys).drop("old"))
+        placed = _with_proper_folders(table.read(seen, folders), keys)
+        table.replace_folders(seen, folders, placed.drop("old"))
     return moved
 
 
@@ -147,7 +148,7 @@ def _with_proper_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     doubtful = with_computed_once(rows, "doubtful", F.when(~agrees, F.col("payload")))
     texts = F.array(*(value_text(member(key)) for key in keys))
     parsed = with_computed_once(with_members(doubtful, F.col("doubtful"), keys), "proper", texts)
-    is_complete = F.size(F.array_compact("proper")) == len(keys)
+    is_complete = reduce(and_, (F.col("proper")[level].isNotNull() for level in range(len(keys))))
     proper = F.when(is_complete, F.col("proper")).otherwise(_folder(keys))
     placed = parsed.withColumns({key: proper[i] for i, key in enumerate(keys)} | {"old": _folder(keys)})
     return placed.select(*map(named, rows.columns), "old")

@@ -25,7 +25,7 @@ from landfall.operators.joins import broadcast_if_small
 from landfall.operators.ordered import number_rows
 from landfall.workspace import materialize
 
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 65_536
 FAN_IN = 256
 
 # Tasks carry this module's code with them, so executors need not have the package installed.

@@ -117,7 +117,8 @@ def unstored_messages(
     resumes from the group rather than from the table would never read them.
     """
     stored = stream_progress(txns, streams).groupBy("stream_id", *ASSIGNMENT).agg(
-        (F.max_by("txn_version", "table_version") + 1).alias("first"), F.lit(None).cast("long").alias("beyond")
+        (F.max_by("txn_version", "table_version") + 1).alias("first"),
+        F.lit(None).cast("long").alias("beyond"),
     )
     pulled = pull(records, stored.join(latest_commits(commits), ASSIGNMENT, "left").drop("consumer_group"))
     is_skipped = (F.col("msg_offset") < F.col("committed_offset")).eqNullSafe(True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import or_zero
 from landfall.functions.times import micros
 from landfall.operators.chains import follow_chains
-from landfall.operators.joins import join_lookup, stack
+from landfall.operators.joins import join_lookup
 from landfall.operators.ordered import Running, number_rows, with_running
 
 _FILE = ["sink_table", "file_path"]
@@ -62,7 +62,7 @@ def lineage(log_files: DataFrame) -> DataFrame:
 
     Their ``fate`` is ``live``, ``deleted``, or ``lost`` if a compaction left no file in their folder.
     """
-    is_add, version = F.col("file_action") == "add", F.col("table_version")
+    is_add, version, folder = F.col("file_action") == "add", F.col("table_version"), F.col("partition_dir")
     next_remove = Running(F.min, F.when(~is_add, F.struct("table_version", "data_change")))
     entries = _adds_and_removes(log_files)
     adds = with_running(entries, _FILE, -version, removal=next_remove).where(is_add)
@@ -70,7 +70,7 @@ def lineage(log_files: DataFrame) -> DataFrame:
         entries.where(is_add & ~F.col("data_change"))
         .groupBy("sink_table", "table_version", "partition_dir")
         .agg(F.min("file_path").alias("heir"))
-        .select(_folder_at(version).alias("swap"), "heir")
+        .select(_folder_at(version, folder).alias("swap"), "heir")
     )
     removal, heir = F.col("removal"), F.col("heir")
     fate = (
@@ -80,10 +80,10 @@ def lineage(log_files: DataFrame) -> DataFrame:
     )
     successor = _entry(removal.table_version, heir, F.lit(False))
     ending = F.struct(F.col("file_path").alias("final_path"), fate.alias("fate"))
-    compacted = removal.data_change.eqNullSafe(False)
-    swapped = adds.where(compacted).withColumn("swap", _folder_at(removal.table_version))
-    resolved = stack(swapped.join(heirs, "swap", "left"), adds.where(~compacted))
-    links = resolved.select(
+    # A file that was not compacted gets a key of its own, which matches nothing and piles up nowhere.
+    no_swap = _folder_at(F.lit(None), F.col("file_path"))
+    swap = F.when(~removal.data_change, _folder_at(removal.table_version, folder)).otherwise(no_swap)
+    links = adds.withColumn("swap", swap).join(heirs, "swap", "left").select(
         _entry(version, F.col("file_path"), F.col("data_change")).alias("node"),
         F.when(fate.isNull(), successor).alias("successor"),
         F.when(fate.isNotNull(), ending).alias("ending"),
@@ -102,9 +102,9 @@ def _adds_and_removes(log_files: DataFrame) -> DataFrame:
     return log_files.where(F.col("file_action").isin("add", "remove"))
 
 
-def _folder_at(version: Column) -> Column:
+def _folder_at(version: Column, folder: Column) -> Column:
     """A folder in one version of its table. As a struct, it matches even if the folder is null."""
-    return F.struct("sink_table", version.alias("table_version"), "partition_dir")
+    return F.struct("sink_table", version.alias("table_version"), folder.alias("partition_dir"))
 
 
 def _entry(version: Column, path: Column, data_change: Column) -> Column:

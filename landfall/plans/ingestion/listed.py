@@ -15,7 +15,6 @@ from landfall.config.types import Field
 from landfall.errors import ConfigError
 from landfall.functions.columns import named, or_zero
 from landfall.operators.joins import stack
-from landfall.operators.layouts import RAW_TEXT_FIELDS
 from landfall.sinks.catalog import identifier
 from landfall.sources.archive import Archive
 from landfall.sources.local import local_rows
@@ -37,8 +36,7 @@ def ingest_configured_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     listed = list_streams(archive.table("stream_specs"))
-    untyped = [replace(field, nullable=True) for field in RAW_TEXT_FIELDS]
-    landings = _run_all(archive, "landed_raw", [(s, untyped) for s in listed if not s.refused])
+    landings = _run_all(archive, "landed_raw", [(s, s.raw_fields()) for s in listed if not s.refused])
     skipped = {number: landing.counters().skipped_messages for number, landing in landings.items()}
     statuses = local_rows(
         spark,

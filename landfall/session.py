@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,7 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_changing_settings = threading.Lock()
+# How many running blocks rely on each default that ``defaults`` has applied to a session.
+_relying: Counter[tuple[SparkSession, str]] = Counter()
+_relying_lock = threading.Lock()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,13 +34,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the user has not set."""
-    with _changing_settings:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+    """Apply those ``settings`` that the user has not set, until the last block that wants them ends."""
+    with _relying_lock:
+        ours = [key for key in settings if _relying[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _relying[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _relying_lock:
+            for key in ours:
+                _relying[spark, key] -= 1
+                if not _relying[spark, key]:
+                    del _relying[spark, key]
+                    spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,18 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import named
 from landfall.operators.joins import join_lookup
 
+# A task, and so a file, is not worth less than this. Besides its payload, a row takes about this much.
+_MIN_TASK_BYTES = 8 << 20
+_ROW_BYTES = 64
+
+# Creating a file takes time however small it is, so a small write to many folders should use all cores.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
+
+def merge_small_tasks(rows: DataFrame, row_count: int, payload_bytes: int) -> DataFrame:
+    """Let a small batch make few files, however many pieces it was read in. Needs no shuffle."""
+    return rows.coalesce(math.ceil((payload_bytes + row_count * _ROW_BYTES) / _MIN_TASK_BYTES))
+
 
 def distribute(rows: DataFrame, partition_by: Sequence[str], file_rows: int | None) -> DataFrame:
     """Bring each folder's rows together, splitting a large folder over as many tasks as it needs.

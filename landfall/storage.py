@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 S3_SCHEMES = ("s3", "s3a")
 
+_renaming = threading.Lock()
+
 
 def reach_bucket(spark: SparkSession, path: str, region: str | None) -> str:
     """Tell Hadoop's S3 connector the region of a path's bucket; return the path as Spark must name it.
@@ -107,7 +110,9 @@ class Store:
         _fill(self._fs.create(draft, False), text)
         try:
             if scheme != "file":
-                return self._fs.rename(draft, target)
+                # HDFS refuses to rename onto a file. The lock covers this process on stores that do not.
+                with _renaming:
+                    return not self._fs.exists(target) and self._fs.rename(draft, target)
             # A POSIX rename would replace the target, whereas a link refuses to.
             os.link(draft.toUri().getPath(), target.toUri().getPath())
             return True

@@ -6,9 +6,9 @@ import json
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from landfall.config.settings import SinkSettings, SourceSettings, StreamSettings
+from landfall.config.settings import SinkSettings, StreamSettings
 from landfall.operators.dead_letters import as_letters
 from landfall.operators.layouts import DeclaredLayout
 from landfall.sinks.catalog import register, register_delta

@@ -17,6 +17,7 @@ from landfall.functions.records import PARTITION, POSITION, byte_count
 from landfall.operators.layouts import Layout
 from landfall.operators.offsets import Offsets, distinct_messages, last_offset, resume_after
 from landfall.sinks.delta import DeltaTable
+from landfall.sinks.sizing import merge_small_tasks
 from landfall.sinks.snapshot import Advance, Progress
 from landfall.sinks.table import Table
 from landfall.streaming.metrics import IngestCounters
@@ -142,8 +143,11 @@ class Landing:
                 return
             if counters.failed_messages:
                 self._park(_unpack(judged, "letter"), reached)
-            rows = _unpack(judged, "row") if counters.successful_messages else None
-            self._commit(rows, Advance(self.writer, stored, reached, asdict(counters)))
+            rows = _unpack(judged, "row")
+            if not self.layout.partition_by:
+                rows = merge_small_tasks(rows, counters.total_messages, counters.bytes_processed)
+            step = Advance(self.writer, stored, reached, asdict(counters))
+            self._commit(rows if counters.successful_messages else None, step)
         finally:
             judged.unpersist()
 

@@ -133,7 +133,8 @@ def incidents(errors: DataFrame, path: str, gap: timedelta) -> Monitor:
         )
         in_order = Window.partitionBy("stream_id").orderBy("period")
         silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-        opened = periods.withColumn("opens", F.when(silence.isNull() | (silence > micros(gap)), F.col("first")))
+        is_new = silence.isNull() | (silence > micros(gap))
+        opened = periods.withColumn("opens", F.when(is_new, F.col("first")))
         starts = opened.select("stream_id", "period", F.max("opens").over(in_order).alias("started_at"))
         parts = join_lookup(tally.fold(words), starts, ["stream_id", "period"])
         kinds = parts.groupBy(*incident, "error_kind").agg(

@@ -301,7 +301,12 @@ def not_null_violations(tables: Tables) -> Iterator[tuple]:
 
 
 def expected_kind(data_type: str) -> str:
-    kinds = {"boolean": "boolean", "utf8|binary|date32": "string", "list.*": "array", "(struct|map).*": "object"}
+    kinds = {
+        "boolean": "boolean",
+        "utf8|binary|date32": "string",
+        "list.*": "array",
+        "(struct|map).*": "object",
+    }
     return next((kind for pattern, kind in kinds.items() if re.fullmatch(pattern, data_type)), "number")
 
 
@@ -424,7 +429,8 @@ def dead_letter_origins(tables: Tables) -> Iterator[tuple]:
 def ingest_metrics(tables: Tables) -> Iterator[tuple]:
     for topic, rows in grouped(sorted(tables.rows("kafka_records"), key=position), lambda r: r.topic).items():
         partitions = grouped(rows, lambda r: r.partition_id).values()
-        valid = [sum(parse(r.payload) is not INVALID for r in b) for p in partitions for b in batched(p, 1000)]
+        batches = (batch for partition in partitions for batch in batched(partition, 1000))
+        valid = [sum(parse(r.payload) is not INVALID for r in batch) for batch in batches]
         payloads = [r.payload for r in rows if r.payload is not None]
         counts = len(rows), sum(valid), len(payloads) - sum(valid), sum(map(len, payloads))
         yield topic, *counts, len(rows) / len(valid), sum(map(bool, valid)), len(valid), len(valid)

@@ -24,7 +24,9 @@ FIELDS = {
     "payments": {
         "payment_id": ["1", "2", "9223372036854775807", "-9223372036854775808"],
         "account_id": ['"acct-1"', '"a \\"quoted\\": 1"'],
-        "transaction_date": ['"2025-03-05"'] * 6 + ['"2024-02-29"', '"2025-02-29"', '"2025-3-5"', '"0001-01-01"'],
+        "transaction_date": [
+            *['"2025-03-05"'] * 6, '"2024-02-29"', '"2025-02-29"', '"2025-3-5"', '"0001-01-01"',
+        ],
         "currency": FOLDER_NAMES,
         "amount": ["1.005", "-1.005", "12", "1.25e2", "9999999999999999.994", "9999999999999999.995"],
         "status": ['"settled"', '"Settled"'],
@@ -34,9 +36,12 @@ FIELDS = {
         "opt_in": ["true", "false"], "zone": ['"north"', '""'], "a/~b": ["1"], "": ["1"], "it's \"?\"": ["1"],
     },
     "telemetry": {
-        "device_id": ['"dev-1"'], "badge": ['"ä"', '""'], "online": ["true", "false"], "fw.major": ["2", "2.0"],
-        "rssi": ["-128", "127", "128", "-129"], "tilt": ["32767", "-32769"], "ticks": ["2147483647", "2147483648"],
-        "battery": ["0", "255", "256"], "channel_no": ["65535", "65536"], "uptime": ["4294967295", "4294967296"],
+        "device_id": ['"dev-1"'], "badge": ['"ä"', '""'], "online": ["true", "false"],
+        "fw.major": ["2", "2.0"],
+        "rssi": ["-128", "127", "128", "-129"], "tilt": ["32767", "-32769"],
+        "ticks": ["2147483647", "2147483648"],
+        "battery": ["0", "255", "256"], "channel_no": ["65535", "65536"],
+        "uptime": ["4294967295", "4294967296"],
         "odometer": ["0", "18446744073709551615", "18446744073709551616", "1e19"],
         "celsius": ["21.1", "3.4e38", "3.5e38"], "pressure": ["0.1", "1e308"],
         "tariff": ["0.0005", "-0.0005", "9999999.9994", "9999999.9995"],
@@ -106,7 +111,7 @@ def _payload(random: Random, topic: str) -> bytes | None:
 
 
 def _headers(random: Random, *more: tuple[str, bytes | None]) -> list[dict | None] | None:
-    pool = [("producer", b"p"), ("producer", b"\xffq"), ("producer", None), ("Producer", b""), (None, b"\xc0")]
+    pool = [("producer", value) for value in (b"p", b"\xffq", None)] + [("Producer", b""), (None, b"\xc0")]
     entries = [{"hdr_key": key, "hdr_value": value} for key, value in random.sample(pool, 2) + list(more)]
     return entries if more else random.choice([None, [], entries, [None, *entries]])
 
@@ -131,7 +136,9 @@ def _messages(random: Random) -> Iterator[dict]:
 
 
 def _letters(random: Random, messages: list[dict]) -> list[dict]:
-    malformed = [b"payments/0/007", b"payments/0/+1", b"payments/0/1\n", b"payments/9/5", b"\xff/0/0", b"", b"0/1"]
+    malformed = [
+        b"payments/0/007", b"payments/0/+1", b"payments/0/1\n", b"payments/9/5", b"\xff/0/0", b"", b"0/1",
+    ]
     letters = []
     for number in range(120):
         source = random.choice(messages[:30] + messages[80:110] + messages[-40:-20])
@@ -139,7 +146,8 @@ def _letters(random: Random, messages: list[dict]) -> list[dict]:
         other = random.randrange(120) if number >= 40 else number - 1
         chained = f"payments.dead/{other % 2}/{other // 2}".encode()
         choices = [direct, direct, direct, chained, chained, None, random.choice(malformed)]
-        origin = {0: direct, 40: b"payments.dead/0/20"}.get(number, chained if number < 40 else random.choice(choices))
+        usual = chained if number < 40 else random.choice(choices)
+        origin = {0: direct, 40: b"payments.dead/0/20"}.get(number, usual)
         place = {"topic": "payments.dead", "partition_id": number % 2, "msg_offset": number // 2}
         headers = _headers(random, ("origin", origin), ("origin", None))
         letters.append(source | place | {"payload": _payload(random, "payments"), "headers": headers})
@@ -197,7 +205,8 @@ def _log_txns(random: Random) -> Iterator[dict]:
 def _log_files(random: Random) -> Iterator[dict]:
     for sink in SINKS:
         for version in range(60):
-            actions = {f"d/{n}": random.choice(["add", "add", "remove", "cdc"]) for n in random.sample(range(30), 6)}
+            touched = random.sample(range(30), 6)
+            actions = {f"d/{n}": random.choice(["add", "add", "remove", "cdc"]) for n in touched}
             chain = {f"chain/{version}": "add", f"chain/{version - 1}": "remove"}
             for path, action in (actions | chain).items():
                 yield {
@@ -214,7 +223,8 @@ def _log_files(random: Random) -> Iterator[dict]:
 
 
 def _store_objects(random: Random, log_files: list[dict]) -> Iterator[dict]:
-    paths = sorted({entry["file_path"] for entry in log_files}) + ["x", "a_b/c", "_log/1", "d/.x.crc", "d/\n_x"]
+    unlogged = ["x", "a_b/c", "_log/1", "d/.x.crc", "d/\n_x"]
+    paths = sorted({entry["file_path"] for entry in log_files}) + unlogged
     for sink in [*SINKS, "without-log"]:
         for path in paths:
             if random.random() < 0.85:
@@ -236,7 +246,9 @@ def _offset_commits(random: Random) -> Iterator[dict]:
 
 
 def _run(random: Random, run_id: int) -> dict:
-    counts = ("backlog", "duration_ms", "total_messages", "failed_messages", "bytes_processed", "batches_processed")
+    counts = (
+        "backlog", "duration_ms", "total_messages", "failed_messages", "bytes_processed", "batches_processed",
+    )
     return {name: random.choice([None, 0, -1, 7, 1234, 50_000]) for name in counts} | {
         "run_id": run_id,
         "stream_id": random.choice([1, 2, 99]),
@@ -270,12 +282,16 @@ def _stream_specs() -> list[dict]:
     def schema(*fields: tuple) -> list[dict]:
         return [dict(zip(("field_name", "data_type", "is_nullable"), field)) for field in fields]
 
-    payments = schema(("kafka_offset", "long", False), ("amount", "decimal128(18,2)", False), ("status", "utf8", True))
+    payments = schema(
+        ("kafka_offset", "long", False), ("amount", "decimal128(18,2)", False), ("status", "utf8", True)
+    )
     telemetry = schema(
         ("online", "boolean", False), ("fw.major", "int32", None), ("geo", "struct<lat:float64>", True),
         ("samples", "list<int64>", True), ("made_on", "date32", True),
     )
-    careless = schema(("zone", "utf8", False), ("zone", "int", False), (None, None, False), ("tier", None, True))
+    careless = schema(
+        ("zone", "utf8", False), ("zone", "int", False), (None, None, False), ("tier", None, True)
+    )
     usual = {
         "config_name": "good", "stream_name": "same", "bootstrap_servers": "broker.example:9093",
         "topic": "payments", "consumer_group": "g", "max_retries": 2, "enable_compression": True,

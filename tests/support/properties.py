@@ -6,7 +6,7 @@ import math
 import statistics
 from collections import Counter
 from collections.abc import Callable
-from itertools import accumulate
+from itertools import accumulate, product
 from types import SimpleNamespace as Row
 
 from landfall.config.types import parse_type
@@ -201,5 +201,6 @@ def run_overload_model(result: list[Row], tables: Tables) -> None:
     assert all(0 <= r.risk <= 1 for r in result)
     if len(history) >= 500:
         classes = grouped(result, lambda r: r.overloaded)
-        wins = ((bad.risk > ok.risk) + (bad.risk == ok.risk) / 2 for bad in classes[True] for ok in classes[False])
+        pairs = product(classes[True], classes[False])
+        wins = ((bad.risk > ok.risk) + (bad.risk == ok.risk) / 2 for bad, ok in pairs)
         assert statistics.fmean(wins) >= 0.85

@@ -77,7 +77,8 @@ def test_latest_passes_over_what_was_there_at_the_first_start(landfall, settings
 def test_sharded_source_keeps_every_digit(spark, landfall, settings, tmp_path):
     shards, number = Inbox(spark, tmp_path / "shards", "shard_records"), "9" * 56
     shards.add([{"shard_stream": "events", "shard_id": "shard-1", "sequence_number": number, "payload": b""}])
-    assert landfall("run", settings("shard_files", path=str(shards.folder)))[0]["offsets"] == {"shard-1": number}
+    (report,) = landfall("run", settings("shard_files", path=str(shards.folder)))
+    assert report["offsets"] == {"shard-1": number}
 
 
 def test_sigterm_ends_a_long_run_cleanly(landfall, settings, inbox, monkeypatch):

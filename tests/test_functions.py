@@ -24,7 +24,8 @@ from tests.support.tables import tuples
 
 TEXT = "text"
 
-FRAGMENTS = [*'{}[]",:\\ \t\n\x00\ufeff-+.e01\'', "null", "true", "NaN", '"a"', '{"a":1}', "[]", "\\u00e9", "/**/"]
+TOKENS = ["null", "true", "NaN", '"a"', '{"a":1}', "[]", "\\u00e9", "/**/"]
+FRAGMENTS = [*'{}[]",:\\ \t\n\x00\ufeff-+.e01\'', *TOKENS]
 UTF8_EDGES = [bytes([b]) for b in b"\x00a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xf5\xff"]
 
 json_values = st.recursive(
@@ -56,7 +57,8 @@ def under_key(spark, literals):
 
 
 def test_only_one_strict_value_is_json(spark):
-    texts = ["", " ", "1 2", "1,2", "{} x", "{}]", "1],[2", '1,"x"]', '"open', "{'a':1}", "[1,]", "01", "+1", "1."]
+    texts = ["", " ", "1 2", "1,2", "{} x", "{}]", "1],[2", '1,"x"]', '"open']
+    texts += ["{'a':1}", "[1,]", "01", "+1", "1."]
     texts += ["Infinity", "\ufeff{}", '"\t"', "\f1", "nul", " null\r\n", '{"a":1,"a":2}', "-0.0e-1", '"\\""']
     assert judge_kinds(spark, texts) == [(text, plain_json.kind(plain_json.parse(text))) for text in texts]
 
@@ -102,7 +104,8 @@ def test_search_without_a_parse_says_yes_only_when_sure(spark):
         '{"k": "x", "\\u006b": "y"}': False,
         '{"other": "x"}': False,
     }
-    verdicts = column_of(spark, expected).select(TEXT, strict_json.plainly_holds(F.col(TEXT), "k", F.lit("x")))
+    is_sure = strict_json.plainly_holds(F.col(TEXT), "k", F.lit("x"))
+    verdicts = column_of(spark, expected).select(TEXT, is_sure)
     assert dict(tuples(verdicts)) == expected
 
 
@@ -123,15 +126,16 @@ def test_search_without_a_parse_says_yes_only_when_sure(spark):
         ("timestamp_second", {"86400": datetime(1970, 1, 2, tzinfo=UTC)}, [str(2**62)]),
         ("timestamp_nanosecond", {"-1": datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)}, ["1.5"]),
         ("list<list<int8>>", {"[[1, null], []]": [[1, None], []]}, ["[[300]]", "[1]", "{}"]),
-        ("map<int32,boolean>", {'{"7": true}': [(7, True)]}, ['{"x": true}', '{"7": 1}', '{"0": true, "-0": true}']),
-        ("struct<a:list<struct<b:utf8>>>", {'{"a": [{}], "z": 1}': {"a": [{"b": None}]}}, ['{"a": [{"b": 1}]}']),
+        ("map<int32,int8>", {'{"7": 1}': [(7, 1)]}, ['{"x": 1}', '{"7": true}', '{"0": 1, "-0": 1}']),
+        ("struct<a:list<struct<b:utf8>>>", {'{"a":[{}],"z":1}': {"a": [{"b": None}]}}, ['{"a":[{"b":1}]}']),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_conversion_takes_what_fits_and_flags_the_rest(spark, declared, fitting, misfitting):
     data_type = parse_type(declared)
     converted = under_key(spark, [*fitting, *misfitting]).withColumn("value", convert(member("v"), data_type))
-    rows = tuples(converted.select("value", is_misfit(member("v"), F.col("value"), data_type).eqNullSafe(True)))
+    is_flagged = is_misfit(member("v"), F.col("value"), data_type).eqNullSafe(True)
+    rows = tuples(converted.select("value", is_flagged))
     assert rows[: len(fitting)] == [(value, False) for value in fitting.values()]
     assert [flagged for _, flagged in rows[len(fitting) :]] == [True] * len(misfitting)
 
@@ -157,5 +161,6 @@ def test_floor_division_is_exact(spark):
 
 def test_days_and_periods_are_utc_in_any_session(spark):
     instants = [datetime(2025, 3, 5, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
-    found = column_of(spark, instants, "timestamp").select(utc_day(TEXT), period_start(TEXT, timedelta(hours=1)))
+    hour = period_start(TEXT, timedelta(hours=1))
+    found = column_of(spark, instants, "timestamp").select(utc_day(TEXT), hour)
     assert tuples(found) == [(at.date(), at.replace(minute=0, second=0, microsecond=0)) for at in instants]

@@ -13,7 +13,8 @@ from tests.support.verdicts import JOBS, assert_right, run_job, running
 def tables(request, spark, tmp_path_factory):
     if request.param == "sample":
         return Tables(request.getfixturevalue("sample_root") / "sf0.001")
-    return write_tables(tmp_path_factory.mktemp(request.param), odd_tables(1) if request.param == "odd" else {})
+    rows = odd_tables(1) if request.param == "odd" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), rows)
 
 
 @pytest.fixture(scope="module")

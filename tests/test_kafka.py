@@ -60,7 +60,7 @@ def test_secured_source_sets_sasl_tls_and_timing():
 
 def test_password_needs_a_mechanism_that_takes_one():
     with pytest.raises(ConfigError, match="GSSAPI"):
-        kafka.client_properties(replace(SOURCE, sasl_mechanisms="GSSAPI", sasl_username="a", sasl_password="b"))
+        kafka.client_properties(replace(SOURCE, sasl_mechanisms="GSSAPI", sasl_username="nobody"))
 
 
 def test_batches_gather_by_size_and_age():

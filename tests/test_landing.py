@@ -48,7 +48,8 @@ def test_ten_messages_land_in_batches_of_five_and_then_nothing_is_left(inbox, ta
     for batch in (range(5), range(5, 10)):
         inbox.add(record(offset, f"text {offset}".encode()) for offset in batch)
     committed = []
-    job = IngestJob(inbox.stream(), plain(table, on_commit=[lambda p: committed.append(p.offsets.get(PARTITION))]))
+    landing = plain(table, on_commit=[lambda progress: committed.append(progress.offsets.get(PARTITION))])
+    job = IngestJob(inbox.stream(), landing)
     assert job.run_once() is Outcome.CREATED
     assert committed == [None, 4, 9]
     assert job.run_once() is Outcome.RESUMED
@@ -86,8 +87,9 @@ def test_redeliveries_land_once_within_and_across_batches(inbox, table):
 def test_crash_between_quarantine_and_table_repeats_nothing(spark, inbox, table, restart):
     inbox.add([record(0), record(1, BROKEN)])
     inbox.add([record(2), record(3, BROKEN)])
+    doomed = checked(FaultyTable(spark, table.path, [no_fault, no_fault, crash]))
     with pytest.raises(PlannedCrash):
-        IngestJob(inbox.stream(), checked(FaultyTable(spark, table.path, [no_fault, no_fault, crash]))).run_once()
+        IngestJob(inbox.stream(), doomed).run_once()
     landing = checked(table)
     assert (offsets_in(table), offsets_in(landing.quarantine)) == ([0], [1, 3])
     restart(inbox.stream(), landing).run_once()
@@ -153,7 +155,10 @@ def test_long_running_job_picks_up_what_arrives_later(inbox, table):
 
     def send_next(progress):
         last = progress.offsets.get(PARTITION, -1)
-        stop.set() if last == 2 else inbox.add([record(last + 1)])
+        if last < 2:
+            inbox.add([record(last + 1)])
+        else:
+            stop.set()
 
     IngestJob(inbox.stream(), plain(table, on_commit=[send_next])).run_until(stop)
     assert offsets_in(table) == [0, 1, 2]
@@ -219,7 +224,8 @@ def test_starting_offsets_apply_to_a_new_writer_only(inbox, existing, mode):
 
 
 def test_sequence_numbers_resume_across_a_change_of_length(spark, table):
-    records = frame(spark, map(record, (98, 99, 100, 101))).withColumn("msg_offset", F.col("msg_offset").cast("string"))
+    numbered = frame(spark, map(record, (98, 99, 100, 101)))
+    records = numbered.withColumn("msg_offset", F.col("msg_offset").cast("string"))
     landing = plain(table)
     landing.open(records)
     landing.store(records.where("length(msg_offset) = 2"))

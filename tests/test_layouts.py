@@ -48,7 +48,8 @@ def test_parts_of_the_record_fill_columns_of_any_name(spark):
 
 
 def test_offset_beyond_its_declared_type_is_rejected_rather_than_fatal(spark):
-    judged = DeclaredLayout([declare("kafka_offset", "int32")]).judge(frame(spark, [record(1), record(2**31)]))
+    layout = DeclaredLayout([declare("kafka_offset", "int32")])
+    judged = layout.judge(frame(spark, [record(1), record(2**31)]))
     assert tuples(judged.select("reason")) == [(None,), ("misfit_kafka_offset",)]
 
 

@@ -79,7 +79,8 @@ def test_upsert_replaces_all_copies_and_leaves_other_folders_alone(table, rows):
 
 def test_rehoming_rewrites_only_the_folders_that_rows_leave(table, rows):
     at_home, strayed, without_key = ('{"zone": "a"}', "a"), ('{"zone": 7}', "b"), ("{}", "b")
-    table.append(rows(at_home, strayed, without_key, schema="payload string, zone string"), partition_by=["zone"])
+    stored = rows(at_home, strayed, without_key, schema="payload string, zone string")
+    table.append(stored, partition_by=["zone"])
     untouched = files_of(table, "a")
     assert_same_rows(rehome(table), [(strayed[0], "7", ["b"])])
     assert_same_rows(table.read(), [at_home, (strayed[0], "7"), without_key])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from random import Random
 
@@ -23,22 +24,24 @@ from tests.support.plans import plan_of
 from tests.support.tables import NOON, assert_same_rows, frame, named_rows, record
 
 groups = st.sampled_from(["hot", "hot", "cold", None])
-entries = st.dictionaries(st.tuples(groups, st.integers(-30, 30)), st.none() | st.integers(-9, 9), min_size=20)
+places = st.tuples(groups, st.integers(-30, 30))
+entries = st.dictionaries(places, st.none() | st.integers(-9, 9), min_size=20)
 
 
 def as_frame(spark, values: dict):
     return local_rows(spark, [(*key, value) for key, value in values.items()], "g string, at long, v long")
 
 
-def values_until(values: dict, group: str | None, last: int) -> list[int]:
-    return [value for (g, at), value in values.items() if g == group and at <= last and value is not None]
+def so_far(extreme: Callable, values: dict, group: str | None, last: int) -> int | None:
+    earlier = (value for (g, at), value in values.items() if g == group and at <= last)
+    return extreme((value for value in earlier if value is not None), default=None)
 
 
 @given(values=entries)
 def test_running_aggregates_carry_across_blocks(spark, values):
     outputs = {"low": Running(F.min, F.col("v")), "high_before": Running(F.max, F.col("v"), inclusive=False)}
     expected = [
-        (g, at, v, min(values_until(values, g, at), default=None), max(values_until(values, g, at - 1), default=None))
+        (g, at, v, so_far(min, values, g, at), so_far(max, values, g, at - 1))
         for (g, at), v in values.items()
     ]
     assert_same_rows(with_running(as_frame(spark, values), ["g"], F.col("at"), width=4, **outputs), expected)
@@ -47,8 +50,9 @@ def test_running_aggregates_carry_across_blocks(spark, values):
 @given(rows=entries, facts=entries)
 def test_as_of_join_sees_facts_at_or_before_each_row(spark, rows, facts):
     at, best = F.col("at"), Running(F.max, F.col("v"))
-    joined = with_facts_so_far(as_frame(spark, rows), as_frame(spark, facts), ["g"], at, at, width=4, best=best)
-    assert_same_rows(joined, [(*key, v, max(values_until(facts, *key), default=None)) for key, v in rows.items()])
+    left, right = as_frame(spark, rows), as_frame(spark, facts)
+    joined = with_facts_so_far(left, right, ["g"], at, at, width=4, best=best)
+    assert_same_rows(joined, [(*key, v, so_far(max, facts, *key)) for key, v in rows.items()])
 
 
 def test_rows_are_numbered_across_slices(spark):
@@ -56,7 +60,8 @@ def test_rows_are_numbered_across_slices(spark):
     with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, ["g"], [F.desc("id")], "place")
     members = {g: [n for n in reversed(range(3000)) if min(n % 10, 2) == g] for g in range(3)}
-    assert_same_rows(numbered, [(g, n, place) for g in members for place, n in enumerate(members[g], start=1)])
+    expected = [(g, n, place) for g in members for place, n in enumerate(members[g], start=1)]
+    assert_same_rows(numbered, expected)
 
 
 def test_first_rows_follow_each_groups_own_limit(spark):

@@ -26,7 +26,8 @@ def folder(tmp_path_factory):
     "name", ["consumer_lag", "start_positions", "topic_health_check", "late_message_report", "audit_delivery"]
 )
 def test_jobs_on_positions_never_read_payloads(spark, folder, name):
-    assert not any("payload" in read for read in re.findall(r"ReadSchema: .*", plan_of(JOBS[name](spark, folder))))
+    reads = re.findall(r"ReadSchema: .*", plan_of(JOBS[name](spark, folder)))
+    assert reads and not any("payload" in read for read in reads)
 
 
 @pytest.mark.parametrize("name", ["decode_envelope", "neutral_envelope"])
@@ -49,4 +50,5 @@ def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/nfs/"})) == "/nfs"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/nfs/"})
+    assert shared_root(configured) == "/nfs"

@@ -130,7 +130,15 @@ def test_text_mapping_and_tag_spell_the_same_type():
 
 @pytest.mark.parametrize(
     "declared",
-    ["text", "list<>", "decimal128(39,0)", "decimal128(5,-1)", "map<list<int>,int>", "struct<a:int,A:int>", 7],
+    [
+        7,
+        "text",
+        "list<>",
+        "decimal128(39,0)",
+        "decimal128(5,-1)",
+        "map<list<int>,int>",
+        "struct<a:int,A:int>",
+    ],
 )
 def test_impossible_types_are_refused(declared):
     with pytest.raises(ConfigError):

@@ -22,7 +22,12 @@ from tests.support.tables import assert_same_rows, frame, record, tuples, write_
 from tests.support.verdicts import assert_right
 
 FIVE_MINUTES = timedelta(minutes=5)
-ALERT_RULE = {"window": timedelta(hours=1), "slide": timedelta(minutes=15), "min_messages": 20, "max_share": 0.1}
+ALERT_RULE = {
+    "window": timedelta(hours=1),
+    "slide": timedelta(minutes=15),
+    "min_messages": 20,
+    "max_share": 0.1,
+}
 
 # By the job whose result they must give: the table and topics that a monitor follows, and the monitor.
 MONITORS = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime
 from functools import partial
 from itertools import repeat
@@ -87,7 +88,7 @@ def test_partition_values_come_back_exactly_by_path_and_by_name(spark, table, ro
 
 def test_filter_on_a_partition_column_prunes_folders(table, rows):
     table.append(rows((1, "north"), (2, "south")), partition_by=["zone"])
-    filters = [line for line in plan_of(table.read().where("zone = 'north'")).splitlines() if "PartitionFilters" in line]
+    filters = re.findall(r"PartitionFilters: .*", plan_of(table.read().where("zone = 'north'")))
     assert "= north" in filters[0]
 
 
@@ -145,8 +146,9 @@ def test_merging_adds_nested_fields_without_rewriting(table, rows):
     [("id long, a int, b int", False), ("id long", False), ("a int", True), ("id string, a int", True)],
 )
 def test_incompatible_schemas_are_refused(spark, incoming, merge):
+    stored = StructType.fromDDL("id long not null, a int")
     with pytest.raises(SchemaMismatch):
-        schema_after_append(StructType.fromDDL("id long not null, a int"), StructType.fromDDL(incoming), merge)
+        schema_after_append(stored, StructType.fromDDL(incoming), merge)
 
 
 def test_large_folder_is_written_by_several_tasks_in_few_files(spark, tmp_path):
