@@ -23,10 +23,13 @@ _GUARD = uuid.uuid4().hex
 _MAY_BE_JSON = r'\A\s*+(?:[{\["]|[\w.+-]++\s*+\z)'
 
 
-def with_validity(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``is_json``: whether ``text`` is exactly one JSON value. Null text is not."""
+def with_validity(rows: DataFrame, column: str = "payload") -> DataFrame:
+    """Add ``is_json``: whether the text or bytes in ``column`` are exactly one JSON value.
+
+    Null is not. Malformed UTF-8 counts as U+FFFD, which the parser sees to without a pass of ours.
+    """
     _let_last_key_win(rows)
-    return rows.withColumn("is_json", _is_intact(_parse_guarded(text)))
+    return rows.withColumn("is_json", _is_intact(_parse_guarded(F.col(column).cast("string"))))
 
 
 def with_members(rows: DataFrame, text: Column, keys: Iterable[str]) -> DataFrame:

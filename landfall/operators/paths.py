@@ -37,7 +37,7 @@ def path_profile(records: DataFrame) -> DataFrame:
     Paths are JSON Pointers with ``*`` for every array index. Only objects are examined.
     """
     text = lossy_text("payload")
-    objects = with_validity(records, text).where(F.col("is_json") & (root_kind(text) == "object"))
+    objects = with_validity(records).where(F.col("is_json") & (root_kind(text) == "object"))
     shape = F.regexp_replace(text, _KEY_STRING_OR_NUMBER, f"$1$2$3{_MARK}").alias("shape")
     shapes = Tally(["topic", "shape"], holders=messages())(objects.select(*POSITION, shape))
     walk = F.pandas_udf(_walk_shapes, "array<struct<json_path string, json_kind string, times long>>")

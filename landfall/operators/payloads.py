@@ -43,7 +43,7 @@ def json_kinds(records: DataFrame) -> DataFrame:
         .when(F.col("is_json"), root_kind(F.col("payload").cast("string")))
         .otherwise("invalid")
     )
-    checked = with_validity(records, lossy_text("payload"))
+    checked = with_validity(records)
     return checked.select(*POSITION, kind.alias("json_kind")).distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import at_least_zero, floor_div, or_zero
-from landfall.functions.records import PARTITION, POSITION, byte_count, is_tombstone, lossy_text
+from landfall.functions.records import PARTITION, POSITION, byte_count, is_tombstone
 from landfall.functions.strict_json import with_validity
 from landfall.functions.times import utc_day
 from landfall.operators.joins import stack
@@ -102,7 +102,7 @@ def ingest_counters(records: DataFrame, batch_size: int) -> DataFrame:
 
     Every batch is committed, but only one that holds a valid payload is written.
     """
-    checked = with_validity(records, lossy_text("payload"))
+    checked = with_validity(records)
     per_message = checked.groupBy(*POSITION).agg(
         F.count("*").alias("copies"),
         F.bool_or("is_json").alias("is_json"),

@@ -66,6 +66,18 @@ def reader_options(source: SourceSettings) -> dict[str, str]:
     }
 
 
+def pull_options(source: SourceSettings, ranges: Mapping[int, range]) -> dict[str, str]:
+    """The connector's options for a bounded read of some offsets of some partitions."""
+    bounds = {
+        "assign": list(ranges),
+        "startingOffsets": {partition: offsets.start for partition, offsets in ranges.items()},
+        "endingOffsets": {partition: offsets.stop for partition, offsets in ranges.items()},
+    }
+    options = reader_options(source)
+    del options["subscribe"]
+    return options | {name: json.dumps({source.topic: bound}) for name, bound in bounds.items()}
+
+
 def admission_options(processing: ProcessingSettings) -> dict[str, str]:
     """Let messages gather on the broker until a batch is large or old enough, and cap its size."""
     return {
@@ -130,13 +142,7 @@ class KafkaTopic:
 
     def pull(self, ranges: Mapping[int, range]) -> DataFrame:
         """A bounded read of the given offsets of the given partitions."""
-        topic = self._source.topic
-        options = reader_options(self._source) | {
-            "assign": json.dumps({topic: list(ranges)}),
-            "startingOffsets": json.dumps({topic: {p: span.start for p, span in ranges.items()}}),
-            "endingOffsets": json.dumps({topic: {p: span.stop for p, span in ranges.items()}}),
-        }
-        del options["subscribe"]
+        options = pull_options(self._source, ranges)
         return from_connector(self._spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, topic: str) -> None:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, asdict, dataclass, replace
+from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.config.settings import WriteMode
 from landfall.errors import StaleWrite, TableExists
@@ -63,6 +64,7 @@ class Landing:
     deduplicate: bool = True
     on_reject: Sequence[Callable[[DataFrame], None]] = ()
     on_commit: Sequence[Callable[[Progress], None]] = ()
+    _schema: StructType = field(init=False, repr=False)
 
     @cached_property
     def quarantine(self) -> Table:
@@ -98,7 +100,7 @@ class Landing:
         return outcome
 
     def store(self, batch: DataFrame) -> None:
-        """Land what is new in ``batch``."""
+        """Land what is new in ``batch``. The landing must have been opened."""
         while True:
             try:
                 return self._store_after(batch, self.offsets())

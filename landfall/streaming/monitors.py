@@ -80,7 +80,7 @@ def reject_alerts(
 
     State is kept per ``slide``, which must divide ``window``, so a message is stored only once.
     """
-    checked = with_validity(records.dropna(subset=["payload", "msg_ts"]), lossy_text("payload"))
+    checked = with_validity(records.dropna(subset=["payload", "msg_ts"]))
     tally = Tally(["topic", "pane"], seen=messages(), invalid=messages(~F.col("is_json")))
     sliding = F.window("pane", f"{micros(window)} microseconds", f"{micros(slide)} microseconds")
 
@@ -107,7 +107,7 @@ def producer_faults(records: DataFrame, path: str) -> Monitor:
         first_invalid=least(invalid_at),
         last_invalid=greatest(invalid_at),
     )
-    checked = with_validity(records, lossy_text("payload"))
+    checked = with_validity(records)
     attributed = checked.withColumn("producer", lossy_text(header_value("producer")))
     return _tallying(tally, attributed, path, tally.fold)
 

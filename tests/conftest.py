@@ -21,11 +21,11 @@ settings.load_profile("tables")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in an unusual time zone, so that anything which assumes UTC shows up."""
+    """A session that retries a failed task, in a time zone that exposes anything which assumes UTC."""
     session = build_session(
         "landfall-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -34,6 +34,7 @@ json_values = st.recursive(
     max_leaves=6,
 )
 noise = st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join)
+malformed = st.lists(st.sampled_from(UTF8_EDGES), max_size=6).map(b"".join)
 
 
 @st.composite
@@ -49,7 +50,7 @@ def column_of(spark, values, data_type: str = "string"):
 
 def judge_kinds(spark, texts):
     kind = F.when(F.col("is_json"), strict_json.root_kind(F.col(TEXT))).otherwise("invalid")
-    return tuples(strict_json.with_validity(column_of(spark, texts), F.col(TEXT)).select(TEXT, kind))
+    return tuples(strict_json.with_validity(column_of(spark, texts), TEXT).select(TEXT, kind))
 
 
 def under_key(spark, literals):
@@ -68,12 +69,19 @@ def test_validity_agrees_with_python(spark, texts):
     assert judge_kinds(spark, texts) == [(text, plain_json.kind(plain_json.parse(text))) for text in texts]
 
 
-@given(values=st.lists(st.lists(st.sampled_from(UTF8_EDGES), max_size=6).map(b"".join), min_size=200))
+@given(values=st.lists(malformed, min_size=200))
 def test_lossy_text_agrees_with_python(spark, values):
     decoded = column_of(spark, values, "binary").select(lossy_text(TEXT))
     assert tuples(decoded) == [(value.decode(errors="replace"),) for value in values]
 
 
+@given(values=st.lists(malformed, min_size=100))
+def test_malformed_bytes_are_valid_inside_strings_only(spark, values):
+    payloads = [shape % value for value in values for shape in (b'{"a":"%b"}', b"[1]%b")]
+    checked = strict_json.with_validity(column_of(spark, payloads, "binary"), TEXT)
+    assert tuples(checked) == [(raw, plain_json.parse(raw) is not plain_json.INVALID) for raw in payloads]
+
+
 def test_keys_are_literal_and_the_last_repeat_wins(spark):
     keys = ["a", "A", "a.b", "", "it's `\"?\"`", "absent"]
     text = '{"a": 1, "A": 2, "a.b": 3, "": 4, "it\'s `\\"?\\"`": null, "\\u0061": {"b": 5}}'

@@ -63,6 +63,13 @@ def test_password_needs_a_mechanism_that_takes_one():
         kafka.client_properties(replace(SOURCE, sasl_mechanisms="GSSAPI", sasl_username="nobody"))
 
 
+def test_bounded_pull_names_its_partitions_instead_of_subscribing():
+    options = kafka.pull_options(SOURCE, {2: range(5, 9)})
+    assert "subscribe" not in options
+    bounds = [json.loads(options[name])["events"] for name in ("assign", "startingOffsets", "endingOffsets")]
+    assert bounds == [[2], {"2": 5}, {"2": 9}]
+
+
 def test_batches_gather_by_size_and_age():
     processing = ProcessingSettings(batch_size=500, batch_timeout_ms=20_000, max_batch_size=9000)
     assert kafka.admission_options(processing) == {

@@ -6,6 +6,7 @@ import threading
 from itertools import repeat
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from landfall.config.settings import WriteMode
@@ -111,6 +112,22 @@ def test_crash_after_the_commit_repeats_no_row_and_makes_up_for_the_hooks(inbox,
     assert [progress.offsets for progress in told] == [{PARTITION: 0}]
 
 
+@pytest.mark.parametrize("deduplicate", [True, False])
+def test_tasks_that_die_halfway_repeat_no_row_and_no_count(spark, table, deduplicate):
+    @F.udf("long")
+    def dying_once(offset):
+        if offset % 50 == 49 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned loss of a task")
+        return offset
+
+    batch = frame(spark, map(record, range(400)))
+    layout = Projection(dying_once("msg_offset").alias("msg_offset"), "topic", partition_by=["topic"])
+    landing = Landing(table, layout, "writer", deduplicate=deduplicate)
+    landing.open(batch)
+    landing.store(batch)
+    assert (offsets_in(table), landing.counters().total_messages) == (list(range(400)), 400)
+
+
 def test_batch_is_redone_when_another_consumer_stored_part_of_it_first(spark, table):
     batch = frame(spark, map(record, range(4)))
 
