@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         help="land what is waiting and exit (default: only on a scheduled compute backend)",
     )
     add("status", partial(_for_each_stream, runner.status), "show stored offsets and counters")
+    add("lag", partial(_for_each_stream, runner.lag), "show how far each table trails its source")
     add("compact", partial(_for_each_stream, runner.compact_table), "merge the tables' small files")
     add("unused", partial(_for_each_stream, runner.list_unused), "list directories that are safe to delete")
     add("jobs", _list_jobs, "list the ready-made jobs", takes_settings=False)

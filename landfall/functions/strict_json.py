@@ -109,7 +109,8 @@ def plainly_holds(text: Column, key: str, string: Column) -> Column:
     mention, rest = f'"{key}"', text
     for colon in (":", ": "):
         rest = F.replace(rest, F.concat(F.lit(f'{mention}{colon}"'), string, F.lit('"')), F.lit(" "))
-    return (text.contains("\\") | string.contains('"') | rest.contains(mention)).eqNullSafe(False)
+    unescaped = ~text.contains("\\") & ~string.contains('"')
+    return (unescaped & (rest != text) & ~rest.contains(mention)).eqNullSafe(True)
 
 
 def _with_parsed(rows: DataFrame, text: Column, name: str, part: Column) -> DataFrame:

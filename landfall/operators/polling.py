@@ -11,7 +11,6 @@ from landfall.functions.columns import floor_div, or_zero
 from landfall.functions.records import PARTITION, POSITION, is_tombstone
 from landfall.operators.consumers import ASSIGNMENT, latest_commits
 from landfall.operators.joins import join_lookup
-from landfall.operators.offsets import distinct_messages
 from landfall.operators.table_logs import stream_progress
 from landfall.operators.tally import Tally, greatest, least, messages
 
@@ -105,7 +104,7 @@ def pull(records: DataFrame, ranges: DataFrame) -> DataFrame:
     wanted = records.select(*POSITION, "msg_ts", "payload")
     bounded = join_lookup(wanted, ranges, PARTITION, spread="msg_offset")
     inside = bounded.where("msg_offset >= first AND (beyond IS NULL OR msg_offset < beyond)")
-    return distinct_messages(inside.drop("first", "beyond"))
+    return inside.dropDuplicates([*ranges.columns, "msg_offset"]).drop("first", "beyond")
 
 
 def unstored_messages(

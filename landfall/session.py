@@ -21,6 +21,13 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For steps that parse payloads or create many files, and so are worth all cores even with few bytes.
+# Adaptive execution then makes about one task per core of a small shuffle, also of one that is cached.
+TASK_PER_CORE = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # How many running blocks rely on each default that ``defaults`` has applied to a session.
 _relying: Counter[tuple[SparkSession, str]] = Counter()
 _relying_lock = threading.Lock()
@@ -32,6 +39,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=wanted).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the user has not set, until the last block that wants them ends."""

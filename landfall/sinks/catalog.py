@@ -16,6 +16,7 @@ from landfall.sinks.delta import DeltaTable
 from landfall.sinks.folders import NULL_LABEL, WRITE_ID, parse_directory
 from landfall.sinks.snapshot import Snapshot
 from landfall.sinks.table import Table
+from landfall.storage import Store
 
 CONFIGURED_NAME = "landfall.configured_name"
 _FILES = "landfall.files"
@@ -55,6 +56,7 @@ def register(table: Table, database: str, name: str) -> str:
     else:
         known = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name}")
+        Store(spark, table.path).make_folder(table.data_path)
         spark.sql(_create_files_table(files, table.data_path, snapshot))
     added = replace(snapshot, directories=tuple(set(snapshot.directories) - known))
     for leaves in batched(table.leaves(added), _PARTITIONS_PER_STATEMENT):

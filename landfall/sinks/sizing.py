@@ -15,9 +15,6 @@ from landfall.operators.joins import join_lookup
 _MIN_TASK_BYTES = 8 << 20
 _ROW_BYTES = 64
 
-# Creating a file takes time however small it is, so a small write to many folders should use all cores.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-
 
 def merge_small_tasks(rows: DataFrame, row_count: int, payload_bytes: int) -> DataFrame:
     """Let a small batch make few files, however many pieces it was read in. Needs no shuffle."""

@@ -26,11 +26,11 @@ from pyspark.sql.types import StructType
 from landfall.errors import CommitConflict, SchemaMismatch, StaleWrite, TableMissing
 from landfall.functions.columns import named
 from landfall.operators.joins import stack
-from landfall.session import defaults
+from landfall.session import TASK_PER_CORE, defaults
 from landfall.sinks.folders import WRITE_ID, Folder, parse_directory
 from landfall.sinks.retry import Backoff
 from landfall.sinks.schemas import schema_after_append
-from landfall.sinks.sizing import WRITE_SETTINGS, distribute
+from landfall.sinks.sizing import distribute
 from landfall.sinks.snapshot import Advance, Progress, Snapshot
 from landfall.storage import Store
 
@@ -237,7 +237,7 @@ class Table:
         arranged = distribute(stored, target.partition_by, self.target_file_rows).drop("stored_in")
         options = {"compression": self.compression, "maxRecordsPerFile": self.target_file_rows or 0}
         writer = arranged.write.partitionBy(*target.partition_by).options(**options)
-        with defaults(rows.sparkSession, WRITE_SETTINGS if target.partition_by else {}):
+        with defaults(rows.sparkSession, TASK_PER_CORE if target.partition_by else {}):
             writer.parquet(f"{self.data_path}/{directory}")
         return (directory,)
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.config.settings import SourceSettings
+from landfall.config.settings import ProcessingSettings, SourceSettings
 from landfall.errors import SourceUnavailable
 from landfall.operators.offsets import Offsets, last_offsets
 from landfall.sources.shards import as_records
@@ -88,23 +88,32 @@ class Archive:
 
 
 class ArchivedTopic:
-    """A configured source of type ``files`` or ``shard_files``."""
+    """A ``Source`` of type ``files`` or ``shard_files``."""
+
+    repeats = True
 
     def __init__(self, spark: SparkSession, source: SourceSettings) -> None:
         self._spark = spark
         self._source = source
         self._table = "shard_records" if source.type == "shard_files" else "kafka_records"
 
-    def stream(self) -> DataFrame:
+    def check(self) -> dict:
+        _require_archive(self._spark, self._source.path)
+        return {"path": self._source.path}
+
+    def stream(self, processing: ProcessingSettings, stored: Offsets) -> DataFrame:
         source = self._source
         return self._records(stream_files(self._spark, source.path, self._table, source.max_batch_files))
 
-    def skipped_at_start(self) -> Offsets:
-        """What a new consumer passes over: with the reset rule ``latest``, all that is there now."""
-        if self._source.auto_offset_reset != "latest":
-            return {}
+    def last_offsets(self) -> Offsets:
         return last_offsets(self._records(read_files(self._spark, self._source.path, self._table)))
 
+    def skipped_at_start(self) -> Offsets:
+        return self.last_offsets() if self._source.auto_offset_reset == "latest" else {}
+
+    def commit(self, stored: Offsets) -> None:
+        """An archive keeps no record of its readers."""
+
     def _records(self, rows: DataFrame) -> DataFrame:
         return of_topics(as_records(rows) if self._table == "shard_records" else rows, self._source.topic)
 
@@ -119,7 +128,7 @@ def stream_files(spark: SparkSession, path: str, table: str, max_files: int | No
     A batch takes all files that are waiting, or the oldest ``max_files``. Order within a batch does
     not matter, but a later batch must not hold lower offsets, except as redeliveries.
     """
-    require_archive(spark, path)
+    _require_archive(spark, path)
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark refuses to stream a single file unless it is named by a pattern.
     pattern = path if re.search(r"[*?{\[]", path) else f"{parent}{slash}{{{name}}}"
@@ -127,7 +136,7 @@ def stream_files(spark: SparkSession, path: str, table: str, max_files: int | No
     return spark.readStream.schema(SCHEMAS[table]).options(**admission).parquet(pattern)
 
 
-def require_archive(spark: SparkSession, path: str) -> None:
+def _require_archive(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` names something, since a stream over nothing would look merely idle."""
     if not Store(spark, path).matches(path):
         raise SourceUnavailable(f"there is nothing at {path}")

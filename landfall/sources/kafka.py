@@ -126,13 +126,24 @@ def to_connector(messages: DataFrame) -> DataFrame:
     return messages.select(key, value, _headers("key", "value"))
 
 
+def send(messages: DataFrame, broker: SourceSettings, topic: str) -> None:
+    """Send messages to a topic on the broker of a source, at least once."""
+    options = _for_connector(client_properties(broker))
+    to_connector(messages).write.format("kafka").options(**options, topic=topic).save()
+
+
 class KafkaTopic:
-    """Reads a topic, and tells its consumer group how far the table has got."""
+    """A ``Source`` that reads a live topic, and tells its consumer group how far the table has got."""
+
+    repeats = False
 
     def __init__(self, spark: SparkSession, source: SourceSettings) -> None:
         self._spark = spark
         self._source = source
 
+    def check(self) -> dict:
+        return {"partitions": sorted(self.partitions())}
+
     def stream(self, processing: ProcessingSettings, stored: Offsets) -> DataFrame:
         """The topic's records from where the table's ``stored`` offsets leave off."""
         start = starting_offsets(self._source, self.held(), stored, self.committed())
@@ -140,16 +151,18 @@ class KafkaTopic:
         reader = self._spark.readStream.format("kafka").options(**options, startingOffsets=start)
         return from_connector(reader.load())
 
+    def last_offsets(self) -> Offsets:
+        return {(self._source.topic, part): offsets[-1] for part, offsets in self.held().items() if offsets}
+
+    def skipped_at_start(self) -> Offsets:
+        """Nothing, since the connector follows the reset rule."""
+        return {}
+
     def pull(self, ranges: Mapping[int, range]) -> DataFrame:
         """A bounded read of the given offsets of the given partitions."""
         options = pull_options(self._source, ranges)
         return from_connector(self._spark.read.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
-        """Send messages to another topic of the same broker, at least once."""
-        options = _for_connector(client_properties(self._source))
-        to_connector(messages).write.format("kafka").options(**options, topic=topic).save()
-
     def partitions(self) -> list[int]:
         """The topic's partitions. As a health check, this raises if there are none."""
         topic = self._source.topic

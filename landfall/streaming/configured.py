@@ -16,8 +16,8 @@ from landfall.sinks.delta import DeltaTable
 from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
-from landfall.sources.archive import ArchivedTopic
-from landfall.sources.kafka import KafkaTopic
+from landfall.sources.kafka import send
+from landfall.sources.source import open_source
 from landfall.storage import reach_bucket
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
@@ -29,20 +29,14 @@ log = logging.getLogger(__name__)
 def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
     """The job that ``stream`` describes. Nothing is read or written until it is run."""
     source, processing, sink = stream.source, stream.processing, stream.sink
-    table = open_table(spark, stream)
-    on_commit, on_reject = [lambda _progress: publish(table, sink)], []
+    topic, table = open_source(spark, source), open_table(spark, stream)
+    stored = table.progress(source.consumer_group) or Progress()
+    on_commit = [lambda _progress: publish(table, sink), lambda progress: topic.commit(progress.offsets)]
     if processing.enable_metrics:
         on_commit.append(partial(_log_counters, stream.name))
-    if source.type == "kafka":
-        topic = KafkaTopic(spark, source)
-        stored = table.progress(source.consumer_group) or Progress()
-        records, start_after = topic.stream(processing, stored.offsets), dict
-        on_commit.append(lambda progress: topic.commit(progress.offsets))
-        if letter_topic := processing.dead_letter_topic:
-            on_reject.append(lambda rejected: topic.publish(as_letters(rejected), letter_topic))
-    else:
-        archived = ArchivedTopic(spark, source)
-        records, start_after = archived.stream(), archived.skipped_at_start
+    on_reject = []
+    if letter_topic := processing.dead_letter_topic:
+        on_reject.append(lambda rejected: send(as_letters(rejected), source, letter_topic))
     landing = Landing(
         table,
         DeclaredLayout(sink.table_schema, sink.partition_columns),
@@ -50,13 +44,13 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
         mode=sink.write_mode,
         merge_schema=sink.merge_schema,
         overwrite_schema=sink.overwrite_schema,
-        start_after=start_after,
-        deduplicate=source.type != "kafka",
+        start_after=topic.skipped_at_start,
+        deduplicate=topic.repeats,
         on_reject=on_reject,
         on_commit=on_commit,
     )
     return IngestJob(
-        records,
+        topic.stream(processing, stored.offsets),
         landing,
         name=stream.name,
         interval_ms=processing.checkpoint_interval_ms,

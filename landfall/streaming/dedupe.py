@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.records import PARTITION, POSITION
 from landfall.operators.joins import broadcast_if_small
-from landfall.operators.offsets import Offsets, distinct_messages, resume_after, up_to
+from landfall.operators.offsets import Offsets, distinct_messages, up_to
+from landfall.session import TASK_PER_CORE, defaults
 from landfall.sinks.snapshot import Advance, Progress, Snapshot
 from landfall.sinks.table import Table
 from landfall.streaming.state import start_query
@@ -50,15 +51,18 @@ class FirstDeliveries:
         """Append the messages of ``batch`` that the table does not hold yet."""
         seen = self.table.snapshot()
         stored = _highest_offsets(seen)
-        unique = distinct_messages(batch).persist()
+        unique = distinct_messages(batch)
         try:
-            spans = unique.groupBy(*PARTITION).agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+            with defaults(batch.sparkSession, TASK_PER_CORE):
+                partitions = unique.persist().groupBy(*PARTITION)
+                spans = partitions.agg(F.min("msg_offset"), F.max("msg_offset")).collect()
             lowest = {(topic, partition): low for topic, partition, low, _ in spans}
             highest = {(topic, partition): high for topic, partition, _, high in spans}
             fresh = unique
             if _overlap(stored, lowest):
-                unseen = _absent_from(self._rows_from(lowest, seen), up_to(unique, stored))
-                fresh = resume_after(unique, stored).unionByName(unseen)
+                doubtful = broadcast_if_small(up_to(unique.select(POSITION), stored))
+                passed = self._rows_from(lowest, seen).select(POSITION).join(doubtful, POSITION, "left_semi")
+                fresh = unique.join(passed, POSITION, "left_anti")
             if spans:
                 self.table.append(fresh, advance=Advance(_WRITER, stored, highest))
         finally:
@@ -74,13 +78,6 @@ class FirstDeliveries:
         return self.table.read_since(below) if below.rewrites == seen.rewrites else self.table.read(seen)
 
 
-def _absent_from(stored_rows: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """The doubtful messages that are not stored. Unless they are many, the table is not shuffled."""
-    wanted = broadcast_if_small(doubtful.select(POSITION))
-    passed = stored_rows.select(POSITION).join(wanted, POSITION, "left_semi")
-    return doubtful.join(passed, POSITION, "left_anti")
-
-
 def _highest_offsets(snapshot: Snapshot) -> Offsets:
     return snapshot.writers.get(_WRITER, Progress()).offsets
 

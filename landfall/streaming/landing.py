@@ -17,6 +17,7 @@ from landfall.errors import StaleWrite, TableExists
 from landfall.functions.records import PARTITION, POSITION, byte_count
 from landfall.operators.layouts import Layout
 from landfall.operators.offsets import Offsets, distinct_messages, last_offset, resume_after
+from landfall.session import TASK_PER_CORE, defaults
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.sizing import merge_small_tasks
 from landfall.sinks.snapshot import Advance, Progress
@@ -138,9 +139,9 @@ class Landing:
         judged = self.layout.judge(fresh).select(
             *POSITION, byte_count().alias("bytes"), "row", letter.alias("letter")
         )
-        judged.persist()
         try:
-            reached, counters = _take_stock(judged)
+            with defaults(judged.sparkSession, TASK_PER_CORE):
+                reached, counters = _take_stock(judged.persist())
             if not reached:
                 return
             if counters.failed_messages:

@@ -16,8 +16,7 @@ from landfall.maintenance.compaction import compact
 from landfall.maintenance.vacuum import unused_directories
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.snapshot import Progress
-from landfall.sources.archive import require_archive
-from landfall.sources.kafka import KafkaTopic
+from landfall.sources.source import open_source
 from landfall.streaming.configured import build_job, open_table, publish
 from landfall.streaming.job import side_by_side
 from landfall.streaming.metrics import IngestCounters
@@ -54,11 +53,17 @@ def status(spark: SparkSession, stream: StreamSettings) -> dict:
 
 def check_source(spark: SparkSession, stream: StreamSettings) -> dict:
     """Raise ``SourceUnavailable`` unless the stream's topic has partitions, or its archive exists."""
-    source = stream.source
-    if source.type == "kafka":
-        return {"partitions": sorted(KafkaTopic(spark, source).partitions())}
-    require_archive(spark, source.path)
-    return {"path": source.path}
+    return open_source(spark, stream.source).check()
+
+
+def lag(spark: SparkSession, stream: StreamSettings) -> dict:
+    """By how many offsets the table trails each partition; ``None`` where it has stored none."""
+    stored = status(spark, stream)["offsets"]
+    behind = {
+        partition: max(int(last) - int(stored[partition]), 0) if partition in stored else None
+        for (_, partition), last in sorted(open_source(spark, stream.source).last_offsets().items())
+    }
+    return {"lag": behind}
 
 
 def compact_table(spark: SparkSession, stream: StreamSettings) -> dict:

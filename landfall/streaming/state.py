@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from landfall.session import defaults
+from landfall.session import defaults, is_local
 from landfall.sinks.keyed import KeyedTable
 
 # State lives on the executors' disks rather than their heaps, and each batch uploads only changes.
@@ -30,7 +30,11 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
-    with defaults(stream.sparkSession, _DISK_STATE):
+    spark, settings = stream.sparkSession, dict(_DISK_STATE)
+    if is_local(spark):
+        # Every shuffle partition is a state store for good, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaults(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 

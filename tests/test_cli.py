@@ -67,6 +67,13 @@ def test_validate_check_run_compact_and_status(spark, landfall, settings, inbox)
     assert_same_rows(spark.table("cli.events_raw"), [("0",), ("1",), ("2",)])
 
 
+def test_lag_counts_the_offsets_that_are_not_stored(landfall, settings, inbox):
+    inbox.add([record(0)])
+    landfall("run", settings())
+    inbox.add([record(5), record(0, partition_id=1)])
+    assert landfall("lag", settings()) == [{"stream": "events", "lag": {"0": 5, "1": None}}]
+
+
 def test_latest_passes_over_what_was_there_at_the_first_start(landfall, settings, inbox, table):
     for offset in range(3):
         inbox.add([record(offset)])

@@ -102,21 +102,19 @@ def test_connector_rows_become_records_and_back(spark):
 def test_broker_hears_of_offsets_after_the_write_and_gets_the_dead_letters(spark, inbox, table, monkeypatch):
     heard = []
 
-    class StandInTopic:
-        def __init__(self, _spark, _source):
-            pass
+    def stream_from(_topic, _processing, stored):
+        heard.append(("start", dict(stored)))
+        return inbox.stream()
 
-        def stream(self, _processing, stored):
-            heard.append(("start", dict(stored)))
-            return inbox.stream()
+    def commit(_topic, stored):
+        heard.append(("commit", dict(stored), Table(spark, table.path).read().count()))
 
-        def publish(self, letters, topic):
-            heard.append((topic, tuples(letters.select("payload"))))
+    def send(letters, _broker, topic):
+        heard.append((topic, tuples(letters.select("payload"))))
 
-        def commit(self, stored):
-            heard.append(("commit", dict(stored), Table(spark, table.path).read().count()))
-
-    monkeypatch.setattr(configured, "KafkaTopic", StandInTopic)
+    monkeypatch.setattr(kafka.KafkaTopic, "stream", stream_from)
+    monkeypatch.setattr(kafka.KafkaTopic, "commit", commit)
+    monkeypatch.setattr(configured, "send", send)
     stream = StreamSettings(
         name="live",
         source=SOURCE,

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from landfall.errors import ConfigError
 from landfall.operators.layouts import RAW_TEXT_FIELDS, DeclaredLayout
+from landfall.session import defaults
 from landfall.sources.archive import Archive
 from landfall.workspace import shared_root
 from tests.support.odd_tables import odd_tables
@@ -52,3 +54,13 @@ def test_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/nfs/"})
     assert shared_root(configured) == "/nfs"
+
+
+def test_defaults_yield_to_the_user_and_last_until_the_final_block_ends(spark):
+    unset, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with ExitStack() as first:
+        first.enter_context(defaults(spark, {unset: "5", chosen: "5"}))
+        with defaults(spark, {unset: "5"}):
+            first.close()
+            assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", "8")
+    assert spark.conf.get(unset, None) is None
