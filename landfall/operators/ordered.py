@@ -16,7 +16,7 @@ from landfall.functions.columns import floor_div, or_zero
 from landfall.operators.joins import join_lookup, stack
 from landfall.workspace import materialize
 
-BLOCK_WIDTH = 65_536
+BLOCK_WIDTH = 16_384
 HEATS = 1024
 
 _BEFORE = (Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.records import PARTITION
@@ -21,6 +21,8 @@ from landfall.workspace import shared_root
 _CUT_ACCURACY = 200
 # A batch is split into files for parallel reading, but not into files smaller than this.
 _MIN_FILE_ROWS = 20_000
+# Files are handed over one by one, so only this many tasks write them, or one per core if that is more.
+_WRITING_TASKS = 1024
 
 
 @contextmanager
@@ -43,13 +45,14 @@ class Replay:
         self._store = store
         self._folder = folder
         self._inbox = f"{folder}/inbox"
+        self._cores = spark.sparkContext.defaultParallelism
         self._clock_ms = 0
         store.make_folder(self._inbox)
 
     def in_offset_order(self, records: DataFrame, polls: int, polls_per_batch: int = 1) -> DataFrame:
         """Stream ``records`` like a broker: all partitions advance together, each in order."""
         draft = self._new_path()
-        _with_poll(records, polls).write.partitionBy("_poll").parquet(draft)
+        self._writer(_with_poll(records, polls)).partitionBy("_poll").parquet(draft)
         folders = (f"{draft}/_poll={poll}" for poll in range(polls))
         files_by_poll = [self._files_in(folder) for folder in folders if self._store.exists(folder)]
         files_per_poll = max(map(len, files_by_poll), default=1)
@@ -79,16 +82,19 @@ class Replay:
         return self._stream(rows, max_batch_rows // file_rows)
 
     def _file_rows(self, batch_rows: int) -> int:
-        files = min(self._spark.sparkContext.defaultParallelism, batch_rows // _MIN_FILE_ROWS)
+        files = min(self._cores, batch_rows // _MIN_FILE_ROWS)
         return max(batch_rows // max(files, 1), 1)
 
     def _new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.coalesce(max(self._cores, _WRITING_TASKS)).write
+
     def _write(self, rows: DataFrame, file_rows: int) -> list[str]:
         """Write ``rows`` outside the inbox and return their files in order."""
         draft = self._new_path()
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
+        self._writer(rows).option("maxRecordsPerFile", file_rows).parquet(draft)
         return self._files_in(draft)
 
     def _files_in(self, folder: str) -> list[str]:
