@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 from landfall.config.loader import SETTINGS_VARIABLE, load_settings
 from landfall.config.settings import StreamSettings
-from landfall.errors import IngestError
-from landfall.plans import all_jobs
+from landfall.errors import ConfigError, IngestError
+from landfall.plans import Job, all_jobs, options_of
 from landfall.session import build_session
 from landfall.streaming import runner
 
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _run_job, "run a ready-made job on archived tables", takes_settings=False)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("data_dir", help="folder that holds the tables")
+    job.add_argument("options", nargs="*", metavar="option=value", help="as listed by the jobs command")
     job.add_argument("--output", help="new folder for the whole result as Parquet (default: show 20 rows)")
     return parser
 
@@ -96,17 +97,29 @@ def _for_each_stream(
 
 def _list_jobs(_arguments: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        options = "".join(f" [{option}={default}]" for option, default in options_of(job).items())
+        print(f"{name}: {job.__doc__.splitlines()[0]}{options}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.name](build_session(arguments.name), arguments.data_dir)
+    job = all_jobs()[arguments.name]
+    options = dict(_parse_option(job, text) for text in arguments.options)
+    result = job(build_session(arguments.name), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=40)
 
 
+def _parse_option(job: Job, text: str) -> tuple[str, object]:
+    """Split ``option=value``, giving the value the type of the option's default."""
+    name, _, value = text.partition("=")
+    try:
+        return name, type(options_of(job)[name])(value)
+    except (KeyError, ValueError):
+        raise ConfigError(f"{job.__name__} does not take {text}") from None
+
+
 @contextmanager
 def _stop_on_signal() -> Iterator[threading.Event]:
     """An event that SIGTERM and SIGINT set, for the length of the block."""

@@ -1,8 +1,9 @@
 """Ready-made jobs over a folder of archived tables.
 
-Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes does so
-in a new folder below ``spark.checkpoint.dir``. Where plain SQL can state a job's result, a DuckDB
-statement of the same name lies beside it, and the tests hold the job to it.
+Every job is a function of ``(spark, data_dir)`` that returns a DataFrame; its keyword arguments
+are its options. A job that writes does so in a new folder below ``spark.checkpoint.dir``. Where plain
+SQL can state a job's result for the default options, a DuckDB statement of the same name lies beside
+it, and the tests hold the job to it.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def options_of(job: Job) -> dict[str, object]:
+    """The job's options with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in parameters if option.kind is option.KEYWORD_ONLY}
+
+
 def expected_sql(job: Job) -> str | None:
     """The statement that says what ``job`` returns, if there is one."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"

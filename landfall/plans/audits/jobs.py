@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.operators import consumers, delivery, table_logs
 from landfall.sources.archive import Archive
@@ -52,11 +53,13 @@ def audit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.repeats_and_gaps(Archive(spark, data_dir).table("landed_rows"))
 
 
-def reconcile_source_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every payment: landed once, duplicated, altered, parked, pending or lost."""
+def reconcile_source_and_table(
+    spark: SparkSession, data_dir: str, *, topic: str = "payments", letter_topic: str = "payments.dead"
+) -> DataFrame:
+    """Account for every message of a topic: landed once, duplicated, altered, parked, pending or lost."""
     archive = Archive(spark, data_dir)
-    landed = archive.table("landed_rows").where("kafka_topic = 'payments'")
-    verdicts = delivery.compare(archive.records("payments"), landed, archive.records("payments.dead"))
+    landed = archive.table("landed_rows").where(F.col("kafka_topic") == topic)
+    verdicts = delivery.compare(archive.records(topic), landed, archive.records(letter_topic))
     return verdicts.drop("topic")
 
 

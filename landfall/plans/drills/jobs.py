@@ -101,14 +101,14 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(Table(spark, path), [*PARTITION, "writer"])
 
 
-def write_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the application logs against no fault, two conflicts, endless conflicts and a crash.
+def write_with_retry(spark: SparkSession, data_dir: str, *, topic: str = "applogs") -> DataFrame:
+    """Commit a topic's messages against no fault, two conflicts, endless conflicts and a crash.
 
     Each scenario's row gives the attempts, the waits and what a reader of its table then sees.
     """
-    logs = Archive(spark, data_dir).records("applogs").where(~is_tombstone())
-    batch = materialize(distinct_messages(logs.select(_PAYLOADS)))
-    step = Advance("lake-applogs", after=last_offsets(batch))
+    payloads = Archive(spark, data_dir).records(topic).where(~is_tombstone())
+    batch = materialize(distinct_messages(payloads.select(_PAYLOADS)))
+    step = Advance("retry-drill", after=last_offsets(batch))
     scenarios = {
         "clean": [],
         "conflict_twice": [rival_commit, rival_commit],

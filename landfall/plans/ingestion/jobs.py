@@ -102,14 +102,16 @@ def scheduled_run_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def continuous_run_graceful_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the telemetry with a long-running job that is stopped mid-backlog and started again.
+def continuous_run_graceful_stop(
+    spark: SparkSession, data_dir: str, *, topic: str = "telemetry"
+) -> DataFrame:
+    """Land a topic with a long-running job that is stopped mid-backlog and started again.
 
     The stop comes with the first stored rows, and the topic's last message arrives while the job is
     down. ``run_no`` says on which side of the restart a row was written.
     """
-    records = Archive(spark, data_dir).records("telemetry").select(MESSAGE)
-    table, stop = new_table(spark, "telemetry-raw"), threading.Event()
+    records = Archive(spark, data_dir).records(topic).select(MESSAGE)
+    table, stop = new_table(spark, "continuous"), threading.Event()
     last = records.where(~is_tombstone()).agg(F.max(F.struct(*POSITION))).first()[0]
     comes_later = F.lit(False)
     if last:
@@ -124,10 +126,10 @@ def continuous_run_graceful_stop(spark: SparkSession, data_dir: str) -> DataFram
         stream = replay.in_offset_order(backlog, polls=3)
         if backlog.where(~is_tombstone()).isEmpty():
             stop.set()
-        first = Landing(table, _text_of_run(1), "lake-telemetry", on_commit=[stop_once_rows_are_stored])
+        first = Landing(table, _text_of_run(1), "lake", on_commit=[stop_once_rows_are_stored])
         IngestJob(stream, first).run_until(stop)
         replay.in_offset_order(records.where(comes_later), polls=1)
-        IngestJob(stream, Landing(table, _text_of_run(2), "lake-telemetry")).run_once()
+        IngestJob(stream, Landing(table, _text_of_run(2), "lake")).run_once()
     return table.read()
 
 
@@ -182,10 +184,10 @@ def buffered_large_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_files(table, payload_bytes=byte_count())
 
 
-def upsert_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current profile of every key from its change log, across batches and a restart."""
-    changes = Archive(spark, data_dir).records("profiles").select(*MESSAGE, "msg_key")
-    current = LatestByKey(spark, new_workspace(spark, "profiles-current"))
+def upsert_latest_by_key(spark: SparkSession, data_dir: str, *, topic: str = "profiles") -> DataFrame:
+    """Keep the current value of every key of a change topic, across batches and a restart."""
+    changes = Archive(spark, data_dir).records(topic).select(*MESSAGE, "msg_key")
+    current = LatestByKey(spark, new_workspace(spark, "current"))
     _run_with_restart(changes, current.start)
     current.table.fold()
     return current.read().select("partition_id", "msg_key", "msg_offset", "msg_ts", payload_text())
@@ -199,16 +201,18 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def forward_without_recent_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward the profiles to plain Parquet files, dropping copies read within a day of the first.
+def forward_without_recent_repeats(
+    spark: SparkSession, data_dir: str, *, topic: str = "profiles", remember: str = "1 day"
+) -> DataFrame:
+    """Forward a topic to plain Parquet files, dropping copies that are read soon after the first.
 
     Unlike ``dedupe_redeliveries``, this remembers positions in Spark's own state, so it suits any sink.
     """
-    records = Archive(spark, data_dir).records("profiles").select(*POSITION, "msg_key", "payload", "msg_ts")
-    path = new_workspace(spark, "profiles-forwarded")
+    records = Archive(spark, data_dir).records(topic).select(*POSITION, "msg_key", "payload", "msg_ts")
+    path = new_workspace(spark, "forwarded")
 
     def forward(stream: DataFrame) -> StreamingQuery:
-        writer = drop_recent_repeats(stream, "1 day").writeStream.format("parquet").option("path", path)
+        writer = drop_recent_repeats(stream, remember).writeStream.format("parquet").option("path", path)
         return start_query(stream, writer, f"{path}/_checkpoint")
 
     _run_with_restart(records, forward)

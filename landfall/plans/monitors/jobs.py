@@ -40,21 +40,23 @@ def rate_limited_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame
     return monitors.batch_progress(totals)
 
 
-def windowed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count deliveries, messages, tombstones and bytes per topic in five-minute windows."""
+def windowed_throughput(spark: SparkSession, data_dir: str, *, window_minutes: int = 5) -> DataFrame:
+    """Count deliveries, messages, tombstones and bytes per topic in windows of message time."""
     records, path = Archive(spark, data_dir).record_stream(), new_workspace(spark, "throughput")
-    return monitors.throughput(records, path, timedelta(minutes=5)).catch_up()
+    return monitors.throughput(records, path, timedelta(minutes=window_minutes)).catch_up()
 
 
-def reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when over a tenth of a JSON topic's payloads in a sliding hour cannot be parsed."""
+def reject_rate_alerts(
+    spark: SparkSession, data_dir: str, *, min_messages: int = 20, max_share: float = 0.1
+) -> DataFrame:
+    """Alert when too large a share of a JSON topic's payloads in a sliding hour cannot be parsed."""
     return monitors.reject_alerts(
         Archive(spark, data_dir).record_stream(*JSON_TOPICS),
         new_workspace(spark, "reject-alerts"),
         window=timedelta(hours=1),
         slide=timedelta(minutes=15),
-        min_messages=20,
-        max_share=0.1,
+        min_messages=min_messages,
+        max_share=max_share,
     ).catch_up()
 
 
@@ -64,10 +66,10 @@ def faults_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.producer_faults(records, new_workspace(spark, "producer-faults")).catch_up()
 
 
-def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold errors that follow within five minutes into incidents, so an outage alerts once."""
+def failure_bursts(spark: SparkSession, data_dir: str, *, gap_minutes: int = 5) -> DataFrame:
+    """Fold errors that follow each other closely into incidents, so an outage alerts once."""
     errors, path = Archive(spark, data_dir).stream("ingest_errors"), new_workspace(spark, "incidents")
-    return monitors.incidents(errors, path, timedelta(minutes=5)).catch_up()
+    return monitors.incidents(errors, path, timedelta(minutes=gap_minutes)).catch_up()
 
 
 def table_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,21 @@ from landfall.workspace import materialize
 
 # Messages per second from which a topic needs a cluster rather than a scheduled runner.
 CLUSTER_RATE = 100
-# The models learn from runs started before this instant and are tried on the later ones.
-HELD_OUT_FROM = midnight("2025-03-13")
+# The models learn from runs started before this UTC day and are tried on the later ones.
+HELD_OUT_FROM = "2025-03-13"
 
 
-def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each topic's ingestion counters for batches of the default size."""
+def ingest_metrics(
+    spark: SparkSession, data_dir: str, *, batch_size: int = ProcessingSettings.batch_size
+) -> DataFrame:
+    """Compute each topic's ingestion counters for batches of the given size."""
     records = Archive(spark, data_dir).records_to_parse()
-    return traffic.ingest_counters(records, ProcessingSettings.batch_size)
+    return traffic.ingest_counters(records, batch_size)
 
 
-def backend_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def backend_choice(spark: SparkSession, data_dir: str, *, cluster_rate: int = CLUSTER_RATE) -> DataFrame:
     """Measure each topic's daily peak rate, to choose between a scheduled runner and a cluster."""
-    return traffic.daily_peaks(Archive(spark, data_dir).records(), CLUSTER_RATE)
+    return traffic.daily_peaks(Archive(spark, data_dir).records(), cluster_rate)
 
 
 def error_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,21 +48,25 @@ def runner_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.daily_metrics(archive.table("runner_runs"), archive.table("ingest_errors"))
 
 
-def memory_sizing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_sizing_model(
+    spark: SparkSession, data_dir: str, *, held_out_from: str = HELD_OUT_FROM
+) -> DataFrame:
     """Learn peak memory from volume and throughput; return held-out runs with the prediction."""
     measured = capacity.measured_runs(Archive(spark, data_dir).table("runner_runs"))
-    predicted = capacity.predict_memory(*_history_and_held_out(measured))
+    predicted = capacity.predict_memory(*_history_and_held_out(measured, held_out_from))
     return predicted.select("run_id", "peak_memory_mb", "predicted_mb")
 
 
-def run_overload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_overload_model(
+    spark: SparkSession, data_dir: str, *, held_out_from: str = HELD_OUT_FROM
+) -> DataFrame:
     """Learn which runs hit their time or memory limit; return held-out runs with their risk."""
     finished = capacity.with_overloaded(Archive(spark, data_dir).table("runner_runs"))
-    scored = capacity.predict_overload(*_history_and_held_out(finished))
+    scored = capacity.predict_overload(*_history_and_held_out(finished, held_out_from))
     return scored.select("run_id", "overloaded", "risk")
 
 
-def _history_and_held_out(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _history_and_held_out(reports: DataFrame, held_out_from: str) -> tuple[DataFrame, DataFrame]:
     unique = materialize(reports.dropDuplicates(["run_id"]))
-    is_history = F.col("started_at") < HELD_OUT_FROM
+    is_history = F.col("started_at") < midnight(held_out_from)
     return unique.where(is_history), unique.where(~is_history)

@@ -108,15 +108,15 @@ def overwrite_schema_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def compression_codecs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the telemetry under every compression setting; return each table's content and size."""
-    telemetry = Archive(spark, data_dir).records("telemetry").where(~is_tombstone())
-    rows = materialize(distinct_messages(telemetry.select(*POSITION, "payload")))
+def compression_codecs(spark: SparkSession, data_dir: str, *, topic: str = "telemetry") -> DataFrame:
+    """Write a topic under every compression setting; return each table's content and size."""
+    payloads = Archive(spark, data_dir).records(topic).where(~is_tombstone())
+    rows = materialize(distinct_messages(payloads.select(*POSITION, "payload")))
     settings = {codec: ProcessingSettings(compression_type=codec) for codec in CODECS}
     settings |= {"default": ProcessingSettings(), "off": ProcessingSettings(enable_compression=False)}
 
     def write(setting: str, processing: ProcessingSettings) -> DataFrame:
-        table = common.new_table(spark, f"telemetry-{setting}", compression=processing.codec)
+        table = common.new_table(spark, f"codec-{setting}", compression=processing.codec)
         table.append(rows)
         stored = table.read(located=True)
         codec = Store(spark, table.path).parquet_codec(unquote(max(stored.inputFiles())))

@@ -45,10 +45,12 @@ def next_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.next_poll(table("stream_specs"), table("offset_commits"), table("kafka_records"))
 
 
-def replay_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the messages for a backfill of 8 to 10 March, by the offsets those days span."""
+def replay_time_range(
+    spark: SparkSession, data_dir: str, *, from_day: str = "2025-03-08", until_day: str = "2025-03-11"
+) -> DataFrame:
+    """Pull the messages to backfill, by the offsets between the starts of two UTC days."""
     records = Archive(spark, data_dir).records()
-    return polling.time_range(records, midnight("2025-03-08"), midnight("2025-03-11"))
+    return polling.time_range(records, midnight(from_day), midnight(until_day))
 
 
 def pull_unstored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +61,11 @@ def pull_unstored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cut_batches_by_size_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each topic into write batches that close at 500 messages or after 20 seconds."""
-    return cut_batches(Archive(spark, data_dir).records(), 500, timedelta(seconds=20))
+def cut_batches_by_size_and_age(
+    spark: SparkSession, data_dir: str, *, max_messages: int = 500, max_age_seconds: int = 20
+) -> DataFrame:
+    """Cut each topic into write batches that close when they are full or old enough."""
+    return cut_batches(Archive(spark, data_dir).records(), max_messages, timedelta(seconds=max_age_seconds))
 
 
 def topic_health_check(spark: SparkSession, data_dir: str) -> DataFrame:

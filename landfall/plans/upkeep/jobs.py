@@ -19,9 +19,6 @@ from landfall.plans import common
 from landfall.plans.common import PAYMENT_FOLDERS
 from landfall.sources.archive import Archive
 
-RETENTION = timedelta(days=7)
-SMALL_FILE_BYTES = 16_384
-
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed payments into few large files; return each folder before and after."""
@@ -65,20 +62,22 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
-def dead_letter_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each dead payment through its failed retries to the message that started it."""
-    return trace_origins(Archive(spark, data_dir).records(), "payments.dead")
+def dead_letter_origins(
+    spark: SparkSession, data_dir: str, *, letter_topic: str = "payments.dead"
+) -> DataFrame:
+    """Trace each dead letter through its failed retries to the message that started it."""
+    return trace_origins(Archive(spark, data_dir).records(), letter_topic)
 
 
-def vacuum_unreferenced_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List stored files that have been unused for seven days, and live files that are gone."""
-    archive = Archive(spark, data_dir)
-    return table_files.vacuum_findings(archive.table("store_objects"), archive.table("log_files"), RETENTION)
+def vacuum_unreferenced_files(spark: SparkSession, data_dir: str, *, retention_days: int = 7) -> DataFrame:
+    """List stored files that have been unused for the retention, and live files that are gone."""
+    archive, retention = Archive(spark, data_dir), timedelta(days=retention_days)
+    return table_files.vacuum_findings(archive.table("store_objects"), archive.table("log_files"), retention)
 
 
-def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each table's folders by their live files under 16 KiB, to see where to compact first."""
-    return table_files.small_files(Archive(spark, data_dir).table("log_files"), SMALL_FILE_BYTES)
+def small_file_report(spark: SparkSession, data_dir: str, *, small_below_bytes: int = 16_384) -> DataFrame:
+    """Rank each table's folders by their small live files, to see where to compact first."""
+    return table_files.small_files(Archive(spark, data_dir).table("log_files"), small_below_bytes)
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,6 +180,8 @@ class Table:
         def base(newest: Snapshot | None) -> Snapshot:
             if newest is None:
                 return fresh
+            if advance and newest.writers.get(advance.writer, Progress()).offsets != advance.before:
+                raise StaleWrite(f"another writer named {advance.writer} has stored rows meanwhile")
             emptied = replace(fresh, writers=newest.writers, rewrites=newest.rewrites + 1)
             if overwrite_schema:
                 return emptied

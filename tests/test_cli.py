@@ -107,10 +107,17 @@ def test_errors_are_one_line_and_exit_code_one(landfall, settings, tmp_path, cap
     ]
 
 
-def test_ready_made_job_writes_its_result(spark, landfall, tmp_path):
-    write_tables(tmp_path, {"kafka_records": [record(0, b"[]")]})
-    landfall("job", "parse_status", tmp_path, "--output", tmp_path / "result")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [("events", 0, 0, "array")])
+def test_ready_made_job_takes_options_and_writes_its_result(spark, landfall, tmp_path):
+    write_tables(tmp_path, {"kafka_records": map(record, range(5))})
+    landfall("job", "ingest_metrics", tmp_path, "batch_size=2", "--output", tmp_path / "result")
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(result.select("topic", "total_messages", "batches_processed"), [("events", 5, 3)])
+
+
+@pytest.mark.parametrize("option", ["batch_size=many", "size=2"])
+def test_bad_job_option_is_refused(capsys, option):
+    assert cli.main(["job", "ingest_metrics", "anywhere", option]) == 1
+    assert f"does not take {option}" in capsys.readouterr().err
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

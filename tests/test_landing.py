@@ -223,6 +223,18 @@ def test_overwrite_keeps_the_old_rows_until_new_ones_are_committed(spark, inbox,
     assert offsets_in(existing) == [OLD_ROW]
 
 
+def test_consumers_of_one_group_overwrite_only_once_between_them(spark, existing):
+    batches = [frame(spark, [record(partition, partition_id=partition)]) for partition in range(2)]
+
+    def land(table, batch):
+        landing = plain(table, mode=WriteMode.OVERWRITE)
+        landing.open(batch)
+        landing.store(batch)
+
+    land(FaultyTable(spark, existing.path, [lambda _table: land(existing, batches[0])]), batches[1])
+    assert offsets_in(existing) == [0, 1]
+
+
 def test_overwrite_from_an_empty_topic_empties_the_table(inbox, existing):
     IngestJob(inbox.stream(), plain(existing, mode=WriteMode.OVERWRITE)).run_once()
     assert offsets_in(existing) == []
