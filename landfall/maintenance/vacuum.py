@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from landfall.sinks.folders import parse_directory
+from landfall.sinks.snapshot import Snapshot
 from landfall.sinks.table import Table
 from landfall.storage import Store
 
@@ -16,14 +17,27 @@ def unused_directories(table: Table, retention: timedelta) -> list[str]:
     Nothing is deleted: that is for the storage's own tools.
     """
     store, cutoff = Store(table.spark, table.path), datetime.now(UTC) - retention
-    snapshots = filter(None, (table.snapshot_at(cutoff), table.snapshot()))
-    needed = {parse_directory(directory)[0] for snapshot in snapshots for directory in snapshot.directories}
-    names = store.children(table.data_path) if store.exists(table.data_path) else []
-    unneeded = (f"{table.data_path}/{name}" for name in names if parse_directory(name)[0] not in needed)
-    return [path for path in unneeded if store.modified_at(_last_written(store, path)) < cutoff]
+    then = table.snapshot_at(cutoff)
+    if then is None or not store.exists(table.data_path):
+        return []
+    unneeded = set(store.children(table.data_path)) - _writes(then) - _writes(table.snapshot())
+    abandoned = [name for name in unneeded if _written_at(store, f"{table.data_path}/{name}") < cutoff]
+    return sorted(f"{table.data_path}/{name}" for name in [*abandoned, *_replaced_leaves(table, then)])
 
 
-def _last_written(store: Store, directory: str) -> str:
+def _writes(snapshot: Snapshot) -> set[str]:
+    """The top directories of all writes of which ``snapshot`` uses any part."""
+    return {directory.partition("/")[0] for directory in snapshot.directories}
+
+
+def _replaced_leaves(table: Table, snapshot: Snapshot) -> set[str]:
+    """The folders that rewrites have taken out of writes which are otherwise still in use."""
+    used = set(snapshot.directories)
+    partly_used = replace(snapshot, directories=tuple(_writes(snapshot) - used))
+    return set(table.leaves(partly_used)) - used
+
+
+def _written_at(store: Store, directory: str) -> datetime:
     """Object stores date files only, so Spark's closing marker stands for its directory."""
     marker = f"{directory}/_SUCCESS"
-    return marker if store.exists(marker) else directory
+    return store.modified_at(marker if store.exists(marker) else directory)

@@ -41,17 +41,18 @@ def register(table: Table, database: str, name: str) -> str:
     spark, snapshot = table.spark, table.snapshot()
     schema_name = quoted(identifier(database))
     view = f"{schema_name}.{quoted(identifier(name))}"
-    shape = f"{table.path} {snapshot.schema.json()} {snapshot.partition_by}"
+    created_at = table.snapshot(1).committed_at
+    shape = f"{table.path} {created_at} {snapshot.schema.json()} {snapshot.partition_by}"
     suffix = hashlib.sha256(shape.encode()).hexdigest()[:12]
     files = f"{schema_name}.{quoted(f'{identifier(name)}__files_{suffix}')}"
     wanted = {CONFIGURED_NAME: name, _FILES: files, _VERSION: str(snapshot.version)}
 
     present = properties(spark, view)
-    if wanted.items() <= present.items():
-        return view
     if present.get(CONFIGURED_NAME, name) != name:
         raise ConfigError(f"{view} already stands for the table {present[CONFIGURED_NAME]}")
     if present.get(_FILES) == files:
+        if int(present[_VERSION]) >= snapshot.version:
+            return view
         known = set(table.snapshot(int(present[_VERSION])).directories)
     else:
         known = set()

@@ -96,3 +96,11 @@ def test_leftovers_are_listed_once_the_retention_has_passed(spark, table, rows):
     unused = {path.rpartition("/")[2] for path in unused_directories(table, timedelta(0))}
     assert len(unused) == 2
     assert replaced in unused and live not in unused
+
+
+def test_partly_replaced_write_is_listed_folder_by_folder(scattered):
+    compact(scattered, where=F.col("zone") == "a")
+    unused = unused_directories(scattered, timedelta(0))
+    assert [path.rpartition("/")[2] for path in unused] == ["zone=a"] * 3
+    live = {f"{scattered.data_path}/{leaf}" for leaf in scattered.leaves(scattered.snapshot())}
+    assert live.isdisjoint(unused)

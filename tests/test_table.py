@@ -173,6 +173,16 @@ def test_registered_name_shows_committed_rows_only(spark, table, rows):
     assert properties(spark, name)[CONFIGURED_NAME] == "my-table"
 
 
+def test_name_follows_a_table_that_is_made_anew_at_the_same_path(spark, table, rows, tmp_path):
+    for n in range(2):
+        table.append(rows((n, "old")))
+    register(table, "tests", "renewed")
+    (tmp_path / "table").rename(tmp_path / "retired")
+    renewed = Table(spark, table.path)
+    renewed.append(rows((0, "new")))
+    assert_same_rows(spark.table(register(renewed, "tests", "renewed")), [(0, "new")])
+
+
 def test_two_configured_names_cannot_share_a_catalog_name(table, rows):
     table.append(rows((1, "a")))
     register(table, "tests", "same-name")
