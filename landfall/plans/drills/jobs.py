@@ -40,16 +40,18 @@ def crash_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all topics through a crash and a lost checkpoint; return totals and offsets per partition.
 
     The job dies between writing and committing its second batch and is restarted. Once it is done,
-    it is offered everything again without its checkpoint.
+    it is offered everything again, all at once and without its checkpoint.
     """
-    records = Archive(spark, data_dir).records().select(_PAYLOADS)
+    archive = Archive(spark, data_dir)
+    records = archive.records().select(_PAYLOADS)
     at_creation_and_batches = [no_fault, no_fault, crash]
     table = FaultyTable(spark, new_workspace(spark, "crash-drill"), at_creation_and_batches)
     landing = Landing(table, Projection(*_PAYLOADS), "lake-topics")
     with open_replay(spark) as replay:
         stream = replay.in_offset_order(records, polls=3)
         IngestJob(stream, landing, max_retries=1, retry_delay_ms=0).run_once()
-        common.confirm_idempotent(table, common.without_checkpoint(stream, landing).run_once)
+    again = common.without_checkpoint(archive.record_stream().select(_PAYLOADS), landing)
+    common.confirm_idempotent(table, again.run_once)
     progress = offsets_frame(records, landing.offsets()).withColumnRenamed("last_offset", "txn_version")
     return progress.join(_totals(table, PARTITION), PARTITION, "left").select(
         *PARTITION,

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
-    """The job that ``stream`` describes. Nothing is read or written until it is run."""
+    """The job that ``stream`` describes. Its source is checked now; nothing is written until it runs."""
     source, processing, sink = stream.source, stream.processing, stream.sink
     topic, table = open_source(spark, source), open_table(spark, stream)
     stored = table.progress(source.consumer_group) or Progress()
