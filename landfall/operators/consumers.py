@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import at_least_zero
+from landfall.functions.columns import at_least_zero, or_zero
 from landfall.functions.records import PARTITION, POSITION
 from landfall.functions.times import period_start
-from landfall.operators.joins import join_lookup, stack
+from landfall.operators.joins import Lookup, join_lookup, stack
 from landfall.operators.ordered import Running, with_running
 from landfall.operators.tally import Tally, greatest, least, messages
 
@@ -23,20 +23,38 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*ASSIGNMENT).agg(newest)
 
 
-def lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """How far each group trails each partition of its topics, in offsets, messages and time."""
-    offered = join_lookup(records.select(*POSITION, "msg_ts"), _subscriptions(commits), ["topic"])
-    placed = join_lookup(offered, latest_commits(commits), ASSIGNMENT, "left")
+def stretches(records: DataFrame, committed: DataFrame) -> DataFrame:
+    """Cut every partition at its groups' ``committed`` offsets, and sum up each stretch.
+
+    A group has read a stretch wholly or not at all, so the records are counted once for any number
+    of groups. A stretch has its ``first_offset``, ``end_offset``, ``messages`` and ``oldest_ts``.
+    """
     offset = F.col("msg_offset")
-    unread = offset >= F.coalesce("committed_offset", offset)
+    cuts = committed.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
+    marked = join_lookup(records.select(*POSITION, "msg_ts"), cuts, PARTITION, "left")
     tally = Tally(
-        [*ASSIGNMENT, "committed_offset"],
+        [*PARTITION, "stretch"],
         first_offset=least(offset),
         end_offset=greatest(offset + 1),
-        unread_messages=messages(unread),
-        oldest_unread_ts=least(F.when(unread, F.col("msg_ts"))),
+        messages=messages(),
+        oldest_ts=least("msg_ts"),
+    )
+    cuts_passed = F.array_size(F.filter("cuts", lambda cut: cut <= offset))
+    return tally(marked.withColumn("stretch", cuts_passed)).drop("stretch")
+
+
+def lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each group trails each partition of its topics, in offsets, messages and time."""
+    committed = Lookup(latest_commits(commits))
+    offered = stretches(records, committed.rows).join(_subscriptions(committed.rows), "topic")
+    is_unread = F.col("first_offset") >= F.coalesce("committed_offset", "first_offset")
+    partitions = committed.join(offered, ASSIGNMENT, "left").groupBy(*ASSIGNMENT, "committed_offset").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("end_offset").alias("end_offset"),
+        or_zero(F.sum(F.when(is_unread, F.col("messages")))).alias("unread_messages"),
+        F.min(F.when(is_unread, F.col("oldest_ts"))).alias("oldest_unread_ts"),
     )
-    return tally(placed).select(
+    return partitions.select(
         *ASSIGNMENT,
         "end_offset",
         "committed_offset",

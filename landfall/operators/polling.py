@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import floor_div, or_zero
 from landfall.functions.records import PARTITION, POSITION, is_tombstone
-from landfall.operators.consumers import ASSIGNMENT, latest_commits
-from landfall.operators.joins import join_lookup
+from landfall.operators.consumers import ASSIGNMENT, latest_commits, stretches
+from landfall.operators.joins import Lookup, join_lookup
 from landfall.operators.table_logs import stream_progress
 from landfall.operators.tally import Tally, greatest, least, messages
 
@@ -28,19 +28,17 @@ def start_positions(
     The group's last commit counts if it lies within the partition's range. Otherwise the stream's
     reset rule decides between the earliest and the latest position.
     """
-    slots = (
-        streams.select("stream_id", "topic", "consumer_group", "auto_offset_reset")
-        .join(topic_partitions.select(*PARTITION).dropna(), "topic")
-        .join(latest_commits(commits), ASSIGNMENT, "left")
+    last_commits = Lookup(latest_commits(commits))
+    readers = streams.select("stream_id", "topic", "consumer_group", "auto_offset_reset")
+    listed = readers.join(topic_partitions.select(*PARTITION).dropna(), "topic")
+    slots = last_commits.join(listed, ASSIGNMENT, "left")
+    committed, held = F.col("committed_offset"), F.col("messages")
+    stock = slots.join(stretches(records, last_commits.rows), PARTITION, "left").groupBy(*slots.columns).agg(
+        F.min("first_offset").alias("earliest"),
+        F.max("end_offset").alias("latest"),
+        F.sum(held).alias("held"),
+        F.sum(F.when(F.col("first_offset") >= committed, held)).alias("uncommitted"),
     )
-    offset, committed = F.col("msg_offset"), F.col("committed_offset")
-    stock = Tally(
-        _SLOT,
-        earliest=least(offset),
-        latest=greatest(offset + 1),
-        held=messages(),
-        uncommitted=messages(offset >= committed),
-    )(join_lookup(records.select(*POSITION), slots, PARTITION))
     earliest, latest = or_zero("earliest"), or_zero("latest")
 
     def start(basis: str, position: Column, pending: Column | str) -> Column:
@@ -55,7 +53,7 @@ def start_positions(
         .when(F.col("auto_offset_reset") == "latest", start("latest", latest, F.lit(0)))
         .otherwise(start("earliest", earliest, "held"))
     )
-    return slots.join(stock, _SLOT, "left").withColumn("start", chosen).select(*_SLOT, "start.*")
+    return stock.withColumn("start", chosen).select(*_SLOT, "start.*")
 
 
 def next_poll(streams: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import at_least_zero, floor_div, or_zero
-from landfall.functions.records import PARTITION, byte_count, header_value, is_tombstone, lossy_text
+from landfall.functions.records import PARTITION, POSITION, byte_count, header_value, is_tombstone, lossy_text
 from landfall.functions.strict_json import with_validity
 from landfall.functions.times import micros, period_start
 from landfall.operators.joins import join_lookup, stack
@@ -154,25 +154,28 @@ def incidents(errors: DataFrame, path: str, gap: timedelta) -> Monitor:
 def table_freshness(records: DataFrame, txns: DataFrame, streams: DataFrame, path: str) -> Monitor:
     """How far each stream's table trails its topic, from a stream of records and one of log entries.
 
-    The two streams are stacked rather than joined, so the state is one row per stream and partition.
+    The two streams are stacked rather than joined, so the state is one row per partition and one per
+    application id. They meet only in the report, where ``streams`` says which belong together.
     """
-    slot = ["stream_id", "partition_id"]
-    readers = streams.select("stream_id", "topic")
-    arrivals = join_lookup(records, readers, ["topic"], spread="msg_offset")
-    commits = stream_progress(txns, streams).select(*slot, "table_version", "txn_version", "committed_at")
-    fronts = stack(arrivals.select(*slot, "msg_offset", "msg_ts"), commits).groupBy(*slot).agg(
+    key, slot = [*PARTITION, "sink_table", "app_id"], ["stream_id", "partition_id"]
+    fronts = stack(records.select(*POSITION, "msg_ts"), txns).groupBy(*key).agg(
         F.max("msg_offset").alias("head_offset"),
         F.max("msg_ts").alias("newest_ts"),
         F.max_by("txn_version", "table_version").alias("stored_offset"),
         F.max_by("committed_at", "table_version").alias("stored_at"),
     )
-    wait = F.unix_micros("newest_ts") - F.unix_micros("stored_at")
-    distances = {
-        "behind_offsets": at_least_zero(F.col("head_offset") - F.col("stored_offset")),
-        "behind_seconds": at_least_zero(floor_div(wait, 10**6)),
-    }
-    state = StateTable(fronts, slot, path)
-    return Monitor(state, lambda rows: rows.dropna(subset="head_offset").withColumns(distances))
+
+    def distances(state: DataFrame) -> DataFrame:
+        heads = state.join(streams.select("stream_id", "topic"), "topic")
+        stored = stream_progress(state.drop(*PARTITION), streams).select(*slot, "stored_offset", "stored_at")
+        wait = F.unix_micros("newest_ts") - F.unix_micros("stored_at")
+        return heads.select(*slot, "head_offset", "newest_ts").join(stored, slot, "left").select(
+            "*",
+            at_least_zero(F.col("head_offset") - F.col("stored_offset")).alias("behind_offsets"),
+            at_least_zero(floor_div(wait, 10**6)).alias("behind_seconds"),
+        )
+
+    return Monitor(StateTable(fronts, key, path), distances)
 
 
 def running_totals(records: DataFrame, path: str) -> StateTable:

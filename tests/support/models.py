@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import batched
 from types import SimpleNamespace as Row
 
+from landfall.config.types import Field, declare
 from tests.support import plain_json as js
 from tests.support.plain_json import EPOCH, INVALID, parse, parse_object, text_of
 from tests.support.tables import Tables, grouped, position
@@ -110,6 +111,53 @@ def ingest_configured_streams(tables: Tables) -> Iterator[tuple]:
         yield stream.stream_id, "ran", landed, len(payloads) - landed, len(messages) - len(payloads)
 
 
+def from_record(field: Field) -> bool:
+    return field.name == "payload" or field.name.startswith("kafka_")
+
+
+def is_filled(message: Row, members: dict, field: Field) -> bool:
+    if from_record(field):
+        return field.name != "kafka_timestamp" or message.msg_ts is not None
+    return members.get(field.name) is not None
+
+
+def faults(message: Row, fields: Sequence[Field], keys: Sequence[str]) -> list[str | None]:
+    """The columns to blame for rejecting a message, in order; ``None`` stands for the whole payload."""
+    typed = [field for field in fields if not from_record(field)]
+    value = parse(message.payload) if typed or keys else {}
+    if value is INVALID:
+        return [None]
+    if not isinstance(value, dict):
+        return [*keys, None]
+    return (
+        [key for key in keys if key not in value]
+        + [field.name for field in typed if not js.fits(value.get(field.name), field.type)]
+        + [field.name for field in fields if not field.nullable and not is_filled(message, value, field)]
+    )
+
+
+def typed_columns(messages: list[Row], fields: Sequence[Field], keys: Sequence[str]) -> Iterator[tuple]:
+    judged = [(m, faults(m, fields, keys)) for m in messages if m.payload is not None]
+    landed = [(m, parse_object(m.payload)) for m, found in judged if not found]
+    blamed = Counter(found[0] for _, found in judged if found)
+    for field in fields:
+        filled = sum(is_filled(m, members, field) for m, members in landed)
+        yield field.name, field.type.storage().simpleString(), len(landed), filled, blamed[field.name]
+    for key in set(keys) - {field.name for field in fields}:
+        yield key, "string", len(landed), len(landed), blamed[key]
+
+
+@model
+def ingest_any_declared_schema(tables: Tables) -> Iterator[tuple]:
+    for spec in tables.rows("stream_specs"):
+        is_complete = all(entry and entry["field_name"] and entry["data_type"] for entry in spec.table_schema)
+        if is_complete and not is_refused(tables, spec):
+            entries = (entry.values() for entry in spec.table_schema)
+            fields = [declare(name, kind, nullable is not False) for name, kind, nullable in entries]
+            columns = typed_columns(tables.messages(spec.topic), fields, partition_keys(spec))
+            yield from ((spec.stream_id, *column) for column in columns)
+
+
 @model
 def scheduled_run_once(tables: Tables) -> Iterator[tuple]:
     messages = tables.messages("applogs")

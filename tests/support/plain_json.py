@@ -11,6 +11,8 @@ from functools import partial
 
 import numpy as np
 
+from landfall.config.types import DecimalOf, DeclaredType, ListOf, MapOf, StructOf
+
 INVALID = object()
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -87,3 +89,37 @@ def instant(value: object, per_second: int, years: range) -> datetime | None:
     except (TypeError, OverflowError):
         return None
     return moment if moment.year in years else None
+
+
+_ANY_YEAR = range(1, 10_000)
+_TICKS = {"second": 1, "millisecond": 10**3, "microsecond": 10**6, "nanosecond": 10**9}
+_READERS = {
+    "boolean": boolean,
+    "float32": single,
+    "float64": double,
+    "utf8": string,
+    "binary": string,
+    "date32": day,
+    "date64": partial(instant, per_second=1000, years=_ANY_YEAR),
+    "time32_millisecond": partial(integer, low=0, beyond=86_400 * 10**3),
+    "time64_microsecond": partial(integer, low=0, beyond=86_400 * 10**6),
+    **{f"timestamp_{unit}": partial(instant, per_second=n, years=_ANY_YEAR) for unit, n in _TICKS.items()},
+    **{f"int{n}": partial(integer, low=-(2 ** (n - 1)), beyond=2 ** (n - 1)) for n in (8, 16, 32, 64)},
+    **{f"u_int{n}": partial(integer, low=0, beyond=2**n) for n in (8, 16, 32, 64)},
+}
+
+
+def fits(value: object, declared: DeclaredType) -> bool:
+    """Whether a value is null or can be stored whole as ``declared``, whose maps have text keys."""
+    if value is None:
+        return True
+    match declared:
+        case ListOf(element):
+            return isinstance(value, list) and all(fits(item, element) for item in value)
+        case MapOf(_, element):
+            return isinstance(value, dict) and all(fits(item, element) for item in value.values())
+        case StructOf(fields):
+            return isinstance(value, dict) and all(fits(value.get(f.name), f.type) for f in fields)
+        case DecimalOf(precision, scale):
+            return decimal(value, precision, scale) is not None
+    return _READERS[declared.name](value) is not None

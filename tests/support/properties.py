@@ -10,7 +10,7 @@ from itertools import accumulate, product
 from types import SimpleNamespace as Row
 
 from landfall.config.types import parse_type
-from tests.support.models import is_refused, march, objects
+from tests.support.models import march, objects
 from tests.support.plain_json import boolean, double, folder_text, integer, string, text_of
 from tests.support.tables import Tables, grouped
 
@@ -77,20 +77,6 @@ def compression_codecs(result: list[Row], tables: Tables) -> None:
     assert not sizes or 0 < stored["zstd"] < stored["snappy"] < stored["off"]
 
 
-@holds_for
-def ingest_any_declared_schema(result: list[Row], tables: Tables) -> None:
-    streams = {stream.stream_id: stream for stream in tables.rows("stream_specs")}
-    assert bool(result) == bool(streams)
-    for stream_id, columns in grouped(result, lambda r: r.stream_id).items():
-        stream, filled = streams[stream_id], {r.column_name: r.filled_rows for r in columns}
-        (landed,) = {r.landed_rows for r in columns}
-        payloads = [m for m in tables.messages(stream.topic) if m.payload is not None]
-        assert not is_refused(tables, stream)
-        assert len(objects(payloads)) <= landed + sum(r.rejected_rows for r in columns) <= len(payloads)
-        for field in stream.table_schema:
-            assert filled[field["field_name"]] == landed or field["is_nullable"] is not False
-
-
 @holds_for
 def rate_limited_batch_progress(result: list[Row], tables: Tables) -> None:
     sizes = [len(r.payload or b"") for r in tables.rows("kafka_records")]
