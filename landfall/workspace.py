@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import ConfigError
-from landfall.session import is_local
+from landfall.session import defaults, is_local
+from landfall.storage import Store
+
+Save = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a step's shuffle files once its rows are stored. A hot join key is split over
+# several tasks even where that costs the next operator another shuffle.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +42,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result survives lost executors."""
-    path = new_workspace(rows.sparkSession, "step")
+    return _store(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def saved_steps(spark: SparkSession) -> Iterator[Save]:
+    """A ``materialize`` for intermediate results, which are removed again after the block."""
+    root = shared_root(spark)
+    with Store(spark, root).scratch_folder(root) as folder, defaults(spark, _STEP_SETTINGS):
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex[:16]}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
