@@ -57,7 +57,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10, *, segments
         index = items.where(length == n_bytes).select(_segments(bounds).alias("parts"), F.col("best.id").alias("ids"))
         index = save(index).select("*", F.posexplode("parts").alias("segment", "value"))
 
-        queries = save(queries.where(length == n_bytes))
+        queries = save(queries.where(length == n_bytes).distinct())
         nothing = F.array().cast("array<struct<distance: int, id: bigint>>")
         searching, finished = queries.select("code").distinct().withColumn("best", nothing), []
         for radius in count():

@@ -1,7 +1,7 @@
 """Ready-made reports: each applies one operator to a whole table in a folder of Parquet tables.
 
-Texts and ids are reported as digests, so that two runs can be compared. Where SQL can state a report, a
-DuckDB statement of the same name lies beside this module.
+Texts and ids are reported as digests, so that two runs can be compared. Where SQL can state a report or
+its statistics, a DuckDB statement lies beside this module.
 """
 
 from __future__ import annotations
