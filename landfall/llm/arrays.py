@@ -40,6 +40,16 @@ def with_positions(hashes: np.ndarray) -> np.ndarray:
     return (hashes & ~POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
 
 
+def sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The least of the ``length`` values from each position on. This overwrites ``values``."""
+    spare, reach = np.empty_like(values), 1
+    while step := min(reach, length - reach):
+        np.minimum(values[:-step], values[step:], out=spare[:-step])
+        spare[-step:] = values[-step:]
+        values, spare, reach = spare, values, reach + step
+    return values
+
+
 def rolling_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` symbols from each position on, with zeros assumed past the end."""
     symbols = symbols.astype(np.uint64, copy=False)
@@ -97,6 +107,18 @@ def changes(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned keys. Sorting them with their position in spare bits is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys, kind="stable")
+    packed = keys << np.uint64(bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << bits) - 1)
+    return packed.view(np.int64)
+
+
 def slices(sizes: np.ndarray | pa.Array, budget: int) -> Iterator[slice]:
     """Cut rows into consecutive slices that exceed ``budget`` by less than their last row."""
     firsts = np.flatnonzero(changes(offsets_of(np.asarray(sizes))[:-1] // budget))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from landfall.llm.arrays import POSITION_MASK, permutations, with_positions
+from landfall.llm.arrays import POSITION_MASK, permutations, sliding_minima, sort_order, with_positions
 
 
 class CompactWindows(NamedTuple):
@@ -31,28 +31,29 @@ def compact_windows(
 ) -> CompactWindows:
     """Group the subsequences of ``length`` tokens that lie between any ``left`` and its ``right``."""
     hashes = (permutations(functions)[:, None] * tokens).ravel()
-    minima = _range_minima(with_positions(hashes), int(max(np.max(rights - lefts), 1)))
+    minima = _range_minima(with_positions(hashes), length, int(np.max(rights - lefts)))
     lanes = np.arange(functions)[:, None] * len(tokens)
     left, right = (lanes + lefts).ravel(), (lanes + rights).ravel()
-    nodes = []
-    while len(left):
-        left, right = left[right - left >= length], right[right - left >= length]
-        level = np.frexp(right - left)[1] - 1
-        least = np.minimum(minima[level, left], minima[level, right - (1 << level)])
-        root = (least & POSITION_MASK).astype(np.int64)
-        nodes.append([root, np.maximum(left, root - length + 1), np.minimum(root, right - length) + 1])
+    nodes = [np.empty((3, 0), np.int64)]
+    while len(wide := np.flatnonzero(right - left >= length)):
+        left, right = left[wide], right[wide]
+        level = np.frexp((right - left) // length)[1] - 1
+        least = np.minimum(minima[level, left], minima[level, right - (length << level)])
+        root = (least & POSITION_MASK).view(np.int64)
+        nodes.append((root, left, right))
         left, right = np.concatenate([left, root + 1]), np.concatenate([root, right])
     nodes = np.concatenate(nodes, axis=1)
-    nodes = nodes[:, np.argsort(nodes[0])]
-    function = nodes[0] // len(tokens)
-    return CompactWindows(function, hashes[nodes[0]], *(nodes - function * len(tokens)))
+    root, left, right = nodes.take(sort_order(nodes[0].view(np.uint64)), axis=1)
+    function = root // len(tokens)
+    places = (root, np.maximum(left, root - length + 1), np.minimum(root, right - length) + 1)
+    return CompactWindows(function, hashes[root], *(place - function * len(tokens) for place in places))
 
 
-def _range_minima(values: np.ndarray, longest: int) -> np.ndarray:
-    """A sparse table: row ``n`` holds the least of the ``2 ** n`` values from each position on."""
-    table = np.empty((longest.bit_length(), len(values)), values.dtype)
-    table[0] = values
+def _range_minima(values: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """A sparse table: row ``n`` holds the least of the ``shortest * 2 ** n`` values from each position on."""
+    table = np.empty((max(longest // shortest, 1).bit_length(), len(values)), values.dtype)
+    table[0] = sliding_minima(values, shortest)
     for level in range(1, len(table)):
-        half = 1 << (level - 1)
+        half = shortest << (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     return table
