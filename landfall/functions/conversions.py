@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.config.types import DecimalOf, DeclaredType, Field, ListOf, MapOf, Scalar, StructOf
 from landfall.functions.columns import floor_div
-from landfall.functions.strict_json import ELEMENTS, ENTRIES, has_content, wide_integer
+from landfall.functions.strict_json import ELEMENTS, ENTRIES, has_content, number_literal, wide_integer
 
 ALL_YEARS = range(1, 10_000)
 
@@ -35,7 +35,7 @@ def convert(value: Column, declared: DeclaredType, years: range = ALL_YEARS) ->
         case Scalar(name):
             return _PLAIN_READERS[name](value).cast(declared.storage())
         case DecimalOf():
-            return _number(value, declared.storage().simpleString())
+            return _decimal(value, declared.storage().simpleString())
         case ListOf(element):
             return F.transform(_as(value, ELEMENTS), lambda item: convert(item, element, years))
         case StructOf(fields):
@@ -45,6 +45,16 @@ def convert(value: Column, declared: DeclaredType, years: range = ALL_YEARS) ->
     raise TypeError(f"not a declared type: {declared!r}")
 
 
+def needs_exact_numbers(declared: DeclaredType) -> bool:
+    """Whether values for ``declared`` must come from an ``exact`` parse."""
+    match declared:
+        case ListOf(inner) | MapOf(_, inner):
+            return needs_exact_numbers(inner)
+        case StructOf(fields):
+            return any(needs_exact_numbers(field.type) for field in fields)
+    return isinstance(declared, DecimalOf) or declared == Scalar("u_int64")
+
+
 def is_misfit(value: Column, converted: Column, declared: DeclaredType) -> Column:
     """Whether ``converted`` lost any part of ``value``, or lacks a required nested field."""
     match declared:
@@ -73,8 +83,21 @@ def _number(value: Column, spark_type: str) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), _as(value, spark_type))
 
 
+def _string(value: Column) -> Column:
+    return F.when(number_literal(value).isNull(), _exactly(value, "STRING"))
+
+
+def _decimal(value: Column, spark_type: str) -> Column:
+    """A number rounded from its own digits. An absurd exponent is settled without spelling it out."""
+    literal = number_literal(value)
+    size = F.abs(literal.cast("double"))
+    digits = F.when(size < 1e-50, "0").when(size < 1e50, literal)
+    return F.coalesce(_number(value, spark_type), digits.try_cast(spark_type))
+
+
 def _finite(value: Column, spark_type: str) -> Column:
-    return F.when(F.abs(_as(value, spark_type)) < float("inf"), _number(value, spark_type))
+    number = F.coalesce(_number(value, spark_type), number_literal(value).cast(spark_type))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def _integer(value: Column, allowed: range) -> Column:
@@ -128,8 +151,8 @@ _PLAIN_READERS: dict[str, Callable[[Column], Column]] = {
     "u_int64": _unsigned_64,
     "float32": partial(_finite, spark_type="float"),
     "float64": partial(_finite, spark_type="double"),
-    "utf8": partial(_exactly, spark_type="STRING"),
-    "binary": partial(_exactly, spark_type="STRING"),
+    "utf8": _string,
+    "binary": _string,
     "time32_millisecond": partial(_integer, allowed=range(_SECONDS_PER_DAY * 10**3)),
     "time64_microsecond": partial(_integer, allowed=range(_SECONDS_PER_DAY * 10**6)),
 }

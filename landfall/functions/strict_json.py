@@ -3,6 +3,9 @@
 Spark's parser is strict except that it stops after the first value and ignores what follows. Each
 text is therefore parsed as ``[<text>,"<guard>"]``. The guard is a random string that no payload can
 know, and it ends up as the second element only if the text was exactly one value.
+
+The parser also refuses very long numbers and keys, and turns some literals into doubles. Such
+tokens are rewritten beforehand, by patterns that step over strings and never make a text valid.
 """
 
 from __future__ import annotations
@@ -22,6 +25,16 @@ _GUARD = uuid.uuid4().hex
 # All JSON opens a container or a string, or is a single token.
 _MAY_BE_JSON = r'\A\s*+(?:[{\["]|[\w.+-]++\s*+\z)'
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+(?:[,\]}]|\z))"
+# Numbers that the parser would not keep as written: those with an exponent, with more digits than a
+# decimal, or too large for a bigint and with a fraction, which it forgets if that is zero.
+_INEXACT = rf"(?=-?(?:[\d.]++[eE]|[\d.]{{39}}|\d{{19,}}+\.)){_NUMBER}"
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+# What is kept of a fraction and of a key that would exceed the parser's limits.
+_FRACTION_DIGITS, _KEY_CHARACTERS = 500, 24_000
+_LONG_FRACTION = rf"(-?\d++\.\d{{{_FRACTION_DIGITS}}})\d++"
+_LONG_KEY = rf'("{_CHARACTER}{{{_KEY_CHARACTERS}}}+){_CHARACTER}++"(?=\s*+:)'
+
 
 def with_validity(rows: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``is_json``: whether the text or bytes in ``column`` are exactly one JSON value.
@@ -32,14 +45,21 @@ def with_validity(rows: DataFrame, column: str = "payload") -> DataFrame:
     return rows.withColumn("is_json", _is_intact(_parse_guarded(F.col(column).cast("string"))))
 
 
-def with_members(rows: DataFrame, text: Column, keys: Iterable[str]) -> DataFrame:
+def with_members(rows: DataFrame, text: Column, keys: Iterable[str], *, exact: bool = False) -> DataFrame:
     """Add ``is_json`` and ``members``, from which ``member`` gives the values under ``keys``.
 
     ``members`` is null unless the text is an object. Values under other keys are not extracted.
+    With ``exact``, numbers that the parser would alter are kept as written; see ``number_literal``.
     """
     keys = list(dict.fromkeys(keys))
     members = _root(_variant_struct(keys)).cast(_variant_struct(map(_slot, keys)))
-    return _with_parsed(rows, text, "members", members)
+    return _with_parsed(rows, text, "members", members, exact)
+
+
+def number_literal(value: Column) -> Column:
+    """The text of a number that was kept as written, as a string that begins with the guard; else null."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.startswith(_GUARD), F.substr(text, F.lit(len(_GUARD) + 1)))
 
 
 def member(key: str) -> Column:
@@ -73,7 +93,7 @@ def value_kind(value: Column) -> Column:
 def wide_integer(value: Column) -> Column:
     """An integer that fits 64 bits, signed or unsigned, as ``decimal(20,0)``; else null.
 
-    Above the signed range Spark does not keep whether a whole number was written with ``.0``.
+    Above the signed range, only an ``exact`` parse tells a whole number from one written with ``.0``.
     """
     kind = F.schema_of_variant(value)
     number = F.try_variant_get(value, "$", "decimal(20,0)")
@@ -87,12 +107,15 @@ def loose_text(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(value.cast("string"), F.lit("null")))
 
 
-def value_text(value: Column) -> Column:
+def value_text(value: Column, *, exact: bool = False) -> Column:
     """A string's content, or compact JSON with sorted keys for any other value; null if absent.
 
     Integers keep their digits. Other numbers are printed as doubles, so ``2.0`` stays apart from
-    ``2``.
+    ``2``. Say if the value comes from an ``exact`` parse.
     """
+    if exact:
+        unquoted = F.regexp_replace(value_text(value), f'"{_GUARD}([^"]*)"', "$1")
+        return F.coalesce(number_literal(value).cast("double").cast("string"), unquoted)
     is_decimal_or_double = F.schema_of_variant(value).startswith("D")
     number = F.coalesce(wide_integer(value).cast("string"), value.cast("double").cast("string"))
     return F.when(is_decimal_or_double, number).otherwise(loose_text(value))
@@ -113,9 +136,9 @@ def plainly_holds(text: Column, key: str, string: Column) -> Column:
     return (unescaped & (rest != text) & ~rest.contains(mention)).eqNullSafe(True)
 
 
-def _with_parsed(rows: DataFrame, text: Column, name: str, part: Column) -> DataFrame:
+def _with_parsed(rows: DataFrame, text: Column, name: str, part: Column, exact: bool = False) -> DataFrame:
     _let_last_key_win(rows)
-    parsed = with_computed_once(rows, "_parsed", _parse_guarded(text))
+    parsed = with_computed_once(rows, "_parsed", _parse_guarded(text, exact))
     checked = parsed.withColumn("is_json", _is_intact(F.col("_parsed")))
     return with_computed_once(checked, name, part).drop("_parsed")
 
@@ -138,12 +161,24 @@ def _let_last_key_win(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse_guarded(text: Column) -> Column:
+def _parse_guarded(text: Column, exact: bool = False) -> Column:
     """Plain text and binary are kept from the parser, whose failures cost an exception each."""
-    guarded = F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]'))
+    size = F.octet_length(text)
+    is_oversized = (size > _FRACTION_DIGITS) & ((size > _KEY_CHARACTERS) | text.rlike(r"\.\d{400}"))
+    shortened = _rewritten(_rewritten(text, _LONG_FRACTION, "$3"), _LONG_KEY, '$3"')
+    value = F.when(is_oversized, shortened).otherwise(text)
+    if exact:
+        value = _rewritten(value, f"({_INEXACT})", f'"{_GUARD}$3"')
+    guarded = F.concat(F.lit("["), value, F.lit(f',"{_GUARD}"]'))
     return F.when(text.startswith("{") | text.rlike(_MAY_BE_JSON), F.try_parse_json(guarded))
 
 
+def _rewritten(text: Column, token: str, replacement: str) -> Column:
+    """Replace each ``token`` that does not lie within a string. Its one group is ``$3``."""
+    other = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++'
+    return F.regexp_replace(text, rf'\G((?:[^"\w.+-]++|(?!{token})(?:{other}))*+){token}', f"$1{replacement}")
+
+
 def _is_intact(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_GUARD)
 

@@ -12,9 +12,9 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, St
 
 from landfall.config.types import Field, Scalar, build_schema, declare
 from landfall.errors import ConfigError
-from landfall.functions.conversions import convert, is_misfit
+from landfall.functions.conversions import convert, is_misfit, needs_exact_numbers
 from landfall.functions.records import decoded_headers, is_tombstone, lossy_text
-from landfall.functions.strict_json import member, value_text, with_members
+from landfall.functions.strict_json import member, value_text, with_members, with_validity
 
 # Fields with these names, or with one of them as their ``record_part`` metadata, are filled from
 # the record itself. All other fields are read from the payload.
@@ -57,12 +57,14 @@ class Layout(Protocol):
 
 
 class Projection:
-    """A layout of plain expressions over the record. It accepts every payload."""
+    """A layout of plain expressions. It accepts every payload and, if asked to, ``tombstones``."""
 
     can_reject = False
 
-    def __init__(self, *columns: Column | str, partition_by: Sequence[str] = ()) -> None:
-        self._row = F.when(~is_tombstone(), F.struct(*columns))
+    def __init__(
+        self, *columns: Column | str, partition_by: Sequence[str] = (), tombstones: bool = False
+    ) -> None:
+        self._row = F.when(~is_tombstone() | tombstones, F.struct(*columns))
         self.partition_by = tuple(partition_by)
 
     def schema(self, records: DataFrame) -> StructType:
@@ -72,6 +74,17 @@ class Projection:
         return records.withColumns({"row": self._row, "reason": F.lit(None).cast("string")})
 
 
+class ValidJson(Projection):
+    """Like ``Projection``, but a payload that is not one JSON value is rejected as ``invalid_json``."""
+
+    can_reject = True
+
+    def judge(self, records: DataFrame) -> DataFrame:
+        is_json = F.col("is_json")
+        verdict = {"row": F.when(is_json, self._row), "reason": F.when(~is_tombstone() & ~is_json, "invalid_json")}
+        return with_validity(records).withColumns(verdict).drop("is_json")
+
+
 def raw_bytes_layout() -> Projection:
     """The fixed schema that fits every source and payload, so that no write can fail on content."""
     return Projection(
@@ -103,6 +116,7 @@ class DeclaredLayout:
         _require_folder_names(fields, partition_columns)
         self._fields = tuple(fields)
         self._from_payload = [field for field in fields if _record_part(field) is None]
+        self._exact = any(needs_exact_numbers(field.type) for field in self._from_payload)
         from_record = {field.name for field in fields if _record_part(field)}
         self._required_keys = [key for key in partition_columns if key not in from_record]
         self._text_columns = _name_text_columns(partition_columns, [f.name for f in fields])
@@ -114,7 +128,7 @@ class DeclaredLayout:
 
     def judge(self, records: DataFrame) -> DataFrame:
         if self._payload_keys:
-            records = with_members(records, lossy_text("payload"), self._payload_keys)
+            records = with_members(records, lossy_text("payload"), self._payload_keys, exact=self._exact)
         filled = records.withColumns(self._values).withColumn("reason", self._reason)
         row = F.struct(*(F.col(slot).alias(f.name) for slot, f in zip(self._values, self.schema())))
         accepted = ~is_tombstone() & F.col("reason").isNull()
@@ -129,7 +143,7 @@ class DeclaredLayout:
     def _values(self) -> Mapping[str, Column]:
         """Every column's value, under a name that cannot clash with the record's own columns."""
         values = [field_value(field) for field in self._fields]
-        values += [value_text(member(key)) for key in self._text_columns]
+        values += [value_text(member(key), exact=self._exact) for key in self._text_columns]
         return {f"_value_{index}": value for index, value in enumerate(values)}
 
     @cached_property

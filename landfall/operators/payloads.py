@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.config.types import Field
 from landfall.functions.columns import named, with_computed_once
-from landfall.functions.conversions import ALL_YEARS, convert, is_misfit
+from landfall.functions.conversions import ALL_YEARS, convert, is_misfit, needs_exact_numbers
 from landfall.functions.records import PARTITION, POSITION, is_tombstone, lossy_text
 from landfall.functions.strict_json import (
     member,
@@ -81,7 +81,8 @@ def typed_values(
         for field in sorted(fields, key=lambda field: field.name)
     )
     misfits = F.array_compact(F.array(*flags)).alias("misfits")
-    objects = with_members(records, lossy_text("payload"), values).dropna(subset="members")
+    exact = any(needs_exact_numbers(field.type) for field in fields)
+    objects = with_members(records, lossy_text("payload"), values, exact=exact).dropna(subset="members")
     typed = objects.withColumns(values).select(*POSITION, *keep, *map(named, values), misfits)
     # Spark sorts by these columns, which is fastest if the first one tells rows apart.
     return typed.dropDuplicates(["msg_offset", *PARTITION])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landfall.config.types import Field, StructOf, parse_type
 from landfall.functions import strict_json
 from landfall.functions.columns import floor_div
-from landfall.functions.conversions import convert, is_misfit
+from landfall.functions.conversions import convert, is_misfit, needs_exact_numbers
 from landfall.functions.records import lossy_text, parse_address
 from landfall.functions.strict_json import member, with_members
 from landfall.functions.times import period_start, utc_day
@@ -53,8 +53,9 @@ def judge_kinds(spark, texts):
     return tuples(strict_json.with_validity(column_of(spark, texts), TEXT).select(TEXT, kind))
 
 
-def under_key(spark, literals):
-    return with_members(column_of(spark, [f'{{"v": {text}}}' for text in literals]), F.col(TEXT), ["v"])
+def under_key(spark, literals, exact: bool = False):
+    objects = column_of(spark, [f'{{"v": {text}}}' for text in literals])
+    return with_members(objects, F.col(TEXT), ["v"], exact=exact)
 
 
 def test_only_one_strict_value_is_json(spark):
@@ -69,6 +70,21 @@ def test_validity_agrees_with_python(spark, texts):
     assert judge_kinds(spark, texts) == [(text, plain_json.kind(plain_json.parse(text))) for text in texts]
 
 
+@given(texts=st.lists(nearly_json() | noise, min_size=60, max_size=60))
+def test_keeping_numbers_as_written_changes_no_verdict(spark, texts):
+    texts = [*texts, "{1e5: 2}", "{1e5}", "[01e5]", "[1e5.0]", "[1e5 1e5]", "1e5", '["1e5, 1e5]']
+    checked = with_members(column_of(spark, texts), F.col(TEXT), ["v"], exact=True).select(TEXT, "is_json")
+    assert tuples(checked) == [(text, plain_json.parse(text) is not plain_json.INVALID) for text in texts]
+
+
+def test_very_long_fractions_and_keys_are_judged_like_short_ones(spark):
+    fraction, key = "0." + "1" * 1200, "k" * 60_000
+    texts = [f"[{fraction}e2]", f"[{fraction}.5]", f'{{"{key}": 1}}', f'{{"{key}\\x": 1}}', f'{{"{key}\t": 1}}']
+    assert [kind for _, kind in judge_kinds(spark, texts)] == ["array", "invalid", "object", "invalid", "invalid"]
+    strings = under_key(spark, [f'"{fraction}"', f'"{key}", "{key}": 0']).select(member("v").cast("string"))
+    assert tuples(strings) == [(fraction,), (key,)]
+
+
 @given(values=st.lists(malformed, min_size=200))
 def test_lossy_text_agrees_with_python(spark, values):
     decoded = column_of(spark, values, "binary").select(lossy_text(TEXT))
@@ -90,7 +106,8 @@ def test_keys_are_literal_and_the_last_repeat_wins(spark):
     assert tuples(found) == [(['{"b":5}', "2", "3", "4", "null", None],)]
 
 
-def test_value_text_keeps_kinds_of_numbers_apart(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_value_text_keeps_kinds_of_numbers_apart(spark, exact):
     expected = {
         '" a "': " a ",
         "2": "2",
@@ -100,7 +117,7 @@ def test_value_text_keeps_kinds_of_numbers_apart(spark):
         "18446744073709551615": "18446744073709551615",
         '{"b": [1, "x"], "a": true}': '{"a":true,"b":[1,"x"]}',
     }
-    texts = under_key(spark, expected).select(strict_json.value_text(member("v")))
+    texts = under_key(spark, expected, exact).select(strict_json.value_text(member("v"), exact=exact))
     assert tuples(texts) == [(text,) for text in expected.values()]
 
 
@@ -124,9 +141,26 @@ def test_search_without_a_parse_says_yes_only_when_sure(spark):
         ("int8", {"-128": -128, "127": 127}, ["128", "1.0", "1e0", '"1"', "true"]),
         ("u_int16", {"0": 0, "65535": 65535}, ["-1", "65536"]),
         ("int64", {str(2**63 - 1): 2**63 - 1}, [str(2**63)]),
-        ("u_int64", {str(2**64 - 1): 2**64 - 1}, [str(2**64), "-1", "1e19"]),
+        ("u_int64", {str(2**64 - 1): 2**64 - 1}, [str(2**64), "-1", "1e19", "10000000000000000000.0"]),
         ("float32", {"0.5": 0.5, "3": 3.0}, ["3.5e38", '"NaN"']),
         ("decimal128(4,2)", {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01")}, ["99.995", '"1"']),
+        (
+            "decimal128(18,2)",
+            {
+                "1.23456789012345678e15": Decimal("1234567890123456.78"),
+                "9999999999999999.99e0": Decimal("9999999999999999.99"),
+                "-5E-3": Decimal("-0.01"),
+                "1e-999999999": Decimal(0),
+                "0." + "3" * 1200: Decimal("0.33"),
+            },
+            ["1e16", "1e999999999", '"1e3"'],
+        ),
+        ("decimal128(10,3)", {"0.0004" + "9" * 40: Decimal(0)}, ["9" * 40]),
+        (
+            "struct<a:list<decimal128(3,1)>,b:float32,c:utf8>",
+            {'{"c":"\\" 1e1,","a":[1e1,25e-2],"b":5e-1}': {"a": [10, Decimal("0.3")], "b": 0.5, "c": '" 1e1,'}},
+            ['{"c":1e1}', '{"b":1e39}'],
+        ),
         ("binary", {'"é"': "é".encode()}, ["7", "[]"]),
         ("date32", {'"2024-02-29"': date(2024, 2, 29)}, ['"2025-02-29"', '"2025-3-5"', "20000"]),
         ("date64", {"-1": date(1969, 12, 31)}, [str(2**62)]),
@@ -141,7 +175,8 @@ def test_search_without_a_parse_says_yes_only_when_sure(spark):
 )
 def test_conversion_takes_what_fits_and_flags_the_rest(spark, declared, fitting, misfitting):
     data_type = parse_type(declared)
-    converted = under_key(spark, [*fitting, *misfitting]).withColumn("value", convert(member("v"), data_type))
+    parsed = under_key(spark, [*fitting, *misfitting], needs_exact_numbers(data_type))
+    converted = parsed.withColumn("value", convert(member("v"), data_type))
     is_flagged = is_misfit(member("v"), F.col("value"), data_type).eqNullSafe(True)
     rows = tuples(converted.select("value", is_flagged))
     assert rows[: len(fitting)] == [(value, False) for value in fitting.values()]
