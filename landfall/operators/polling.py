@@ -108,16 +108,23 @@ def pull(records: DataFrame, ranges: DataFrame) -> DataFrame:
 def unstored_messages(
     streams: DataFrame, txns: DataFrame, commits: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """The messages after the offset that each stream last stored in its table's log.
+    """The messages after the offset that each stream last stored in its table's log; all, if it has none.
 
     ``is_skipped`` marks those that the consumer group has already committed: a consumer that
     resumes from the group rather than from the table would never read them.
     """
-    stored = stream_progress(txns, streams).groupBy("stream_id", *ASSIGNMENT).agg(
-        (F.max_by("txn_version", "table_version") + 1).alias("first"),
+    stored = stream_progress(txns, streams).groupBy(*_SLOT).agg(
+        (F.max_by("txn_version", "table_version") + 1).alias("first")
+    )
+    slots = records.select(PARTITION).distinct().join(streams, "topic")
+    ranges = slots.join(stored, _SLOT, "left").join(latest_commits(commits), ASSIGNMENT, "left").select(
+        "stream_id",
+        *PARTITION,
+        "committed_offset",
+        or_zero("first").alias("first"),
         F.lit(None).cast("long").alias("beyond"),
     )
-    pulled = pull(records, stored.join(latest_commits(commits), ASSIGNMENT, "left").drop("consumer_group"))
+    pulled = pull(records, ranges)
     is_skipped = (F.col("msg_offset") < F.col("committed_offset")).eqNullSafe(True)
     return pulled.select(*_SLOT, "msg_offset", "msg_ts", "payload", is_skipped.alias("is_skipped"))
 

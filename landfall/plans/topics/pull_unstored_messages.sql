@@ -16,7 +16,7 @@ SELECT DISTINCT
     coalesce(msg_offset < committed, false) AS is_skipped
 FROM stream_specs
 JOIN kafka_records USING (topic)
-JOIN stored
+LEFT JOIN stored
     ON stored.sink_table = stream_specs.sink_table AND app_id = consumer_group || '-' || partition_id
 LEFT JOIN commits USING (consumer_group, topic, partition_id)
-WHERE msg_offset > last_offset
+WHERE last_offset IS NULL OR msg_offset > last_offset
