@@ -44,15 +44,12 @@ def cut_batches(records: DataFrame, max_messages: int, max_age: timedelta) -> Da
     )
     ranked = number_rows(timed.distinct(), ["topic"], ["time", "partition_id", "msg_offset"], "place")
     blocks = _blocks_with_overhang(ranked, rule)
-    longest = ranked.agg(F.max("place")).first()[0] or 0
-    if longest <= rule.block_rows:
-        entered = blocks.withColumn("state", F.lit(0))
-    else:
-        steps = blocks.groupBy("topic", "block").applyInPandas(
-            lambda block: rule.steps(block), "topic string, block long, steps array<long>"
-        )
-        states = _entry_states(materialize(steps), (longest - 1) // rule.block_rows, max_messages)
-        entered = blocks.join(broadcast_if_small(states), ["topic", "block"])
+    last_block = ((ranked.agg(F.max("place")).first()[0] or 1) - 1) // rule.block_rows
+    steps = blocks.groupBy("topic", "block").applyInPandas(
+        lambda block: rule.steps(block), "topic string, block long, steps array<long>"
+    )
+    states = _entry_states(materialize(steps), last_block, max_messages)
+    entered = blocks.join(broadcast_if_small(states), ["topic", "block"])
     batches = entered.groupBy("topic", "block").applyInPandas(
         lambda block: rule.batches(block),
         "topic string, batch_no long, opened_at long, last_at long, messages long, "

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import named
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
@@ -49,10 +51,17 @@ def join_lookup(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A broadcast copy of ``rows`` if they keep within both bounds, else ``rows`` itself."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """A broadcast copy of ``rows`` if they keep within both bounds, else ``rows`` itself.
+
+    An executor measures them. If they are too many or too large, only empty rows are fetched.
+    """
+    row, whole = F.struct(*map(named, rows.columns)), Window.partitionBy(F.spark_partition_id())
+    size = F.sum(F.octet_length(row.cast("string"))).over(whole)
+    fits = (F.count("*").over(whole) <= MAX_BROADCAST_ROWS) & (size <= MAX_BROADCAST_BYTES)
+    measured = rows.limit(MAX_BROADCAST_ROWS + 1).select(F.when(fits, row).alias("row")).toArrow()
+    if measured["row"].null_count:
         return rows
+    head = measured.flatten().rename_columns(rows.columns)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

@@ -47,13 +47,13 @@ TELEMETRY_YEARS = range(1900, 2201)
 
 def parse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every payload as strict JSON and say what kind of value it holds."""
-    return payloads.json_kinds(Archive(spark, data_dir).records_to_parse())
+    return payloads.json_kinds(Archive(spark, data_dir).records())
 
 
 def partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each message's folder for each listed stream, or name the first missing column."""
     archive = Archive(spark, data_dir)
-    return payloads.partition_values(archive.table("stream_specs"), archive.records_to_parse())
+    return payloads.partition_values(archive.table("stream_specs"), archive.records())
 
 
 def typed_parse_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,31 +75,31 @@ def typed_parse_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per listed stream and required field, the messages that would break the rule."""
     archive = Archive(spark, data_dir)
-    return profiling.not_null_violations(archive.table("stream_specs"), archive.records_to_parse())
+    return profiling.not_null_violations(archive.table("stream_specs"), archive.records())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payload fields that a stream's schema lacks or types differently, and since when."""
     archive = Archive(spark, data_dir)
-    return profiling.schema_drift(archive.table("stream_specs"), archive.records_to_parse())
+    return profiling.schema_drift(archive.table("stream_specs"), archive.records())
 
 
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every nested path and kind of value in each topic, as a basis for declaring a schema."""
-    return paths.path_profile(Archive(spark, data_dir).records_to_parse())
+    return paths.path_profile(Archive(spark, data_dir).records())
 
 
 def propose_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a type and nullability for every payload field, ready for a ``table_schema``."""
-    return inference.propose_schema(Archive(spark, data_dir).records_to_parse())
+    return inference.propose_schema(Archive(spark, data_dir).records())
 
 
 def partition_column_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the folders that each payload field would make, and count the rows that lack it."""
-    return sketches.partition_candidates(Archive(spark, data_dir).records_to_parse())
+    return sketches.partition_candidates(Archive(spark, data_dir).records())
 
 
 def _telemetry(spark: SparkSession, data_dir: str, types: Mapping[str, str]) -> DataFrame:
     fields = [declare(name, data_type) for name, data_type in types.items()]
-    records = Archive(spark, data_dir).records_to_parse("telemetry")
+    records = Archive(spark, data_dir).records("telemetry")
     return payloads.typed_values(records, fields, years=TELEMETRY_YEARS).drop("topic")
