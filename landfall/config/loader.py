@@ -18,6 +18,7 @@ from landfall.config.settings import (
     SinkSettings,
     SourceSettings,
     StreamSettings,
+    TakeOverSettings,
     WriteMode,
 )
 from landfall.config.types import parse_field
@@ -115,6 +116,8 @@ def _problems(stream: StreamSettings) -> Iterator[str]:
         yield "overwrite_schema needs write_mode overwrite"
     if processing.batch_size > processing.max_batch_size:
         yield "batch_size exceeds max_batch_size"
+    if not source.max_batch_bytes:
+        yield "max_batch_bytes must be positive"
     if processing.dead_letter_topic and source.type != "kafka":
         yield "dead_letter_topic needs a kafka source"
     if (source.sasl_username is None) != (source.sasl_password is None):
@@ -129,6 +132,8 @@ def _stream(entry: object) -> StreamSettings:
         "processing": _build(ProcessingSettings, processing),
         "sink": _sink(_typed_options(entry.get("sink"), "sink")),
     }
+    if "take_over" in entry:
+        parts["take_over"] = _build(TakeOverSettings, _mapping(entry["take_over"], "take_over"))
     return _build(StreamSettings, entry | parts)
 
 

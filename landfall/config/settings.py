@@ -10,6 +10,7 @@ from landfall.config.types import Field
 CODECS = ("gzip", "snappy", "lz4", "zstd")
 # Compute backends that start a run on a schedule. On any other, a run lasts until it is stopped.
 SCHEDULED_BACKENDS = ("scheduled", "lambda")
+MAX_BATCH_BYTES = 8 << 30
 
 
 class WriteMode(StrEnum):
@@ -25,8 +26,8 @@ class WriteMode(StrEnum):
 class SourceSettings:
     """A topic on a broker (``kafka``), or archived below ``path`` (``files``, ``shard_files``).
 
-    A batch from an archive takes all waiting files. If the files' ages follow their offsets,
-    ``max_batch_files`` can cut a backlog into several batches.
+    A batch from an archive takes waiting files of at most ``max_batch_bytes`` together or, if that is
+    given, ``max_batch_files``. The files may hold their records in any order.
     """
 
     type: str = "kafka"
@@ -44,6 +45,7 @@ class SourceSettings:
     heartbeat_interval_ms: int | None = None
     max_poll_records: int | None = None
     max_batch_files: int | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,12 +94,26 @@ class SinkSettings:
     target_file_rows: int | None = None
 
 
+@dataclass(frozen=True, kw_only=True)
+class TakeOverSettings:
+    """An earlier writer of the table, whose offsets a stream inherits when it first starts.
+
+    ``log_path`` holds the transaction entries of the old log, in which ``writer`` stored each partition's
+    last offset as ``<writer>-<partition>``. The names default to the stream's table and consumer group.
+    """
+
+    log_path: str
+    table: str | None = None
+    writer: str | None = None
+
+
 @dataclass(frozen=True, kw_only=True)
 class StreamSettings:
     name: str
     source: SourceSettings
     sink: SinkSettings
     processing: ProcessingSettings = ProcessingSettings()
+    take_over: TakeOverSettings | None = None
 
     def blank_essentials(self) -> list[str]:
         """Names of the settings that no stream can run without, as far as they are empty."""

@@ -1,9 +1,14 @@
-"""Errors raised while configuring and running streams."""
+"""Errors raised while configuring and running streams.
+
+An error's ``kind`` tells a running job what to do about it; see ``functions.error_policy``.
+"""
 
 
 class IngestError(Exception):
     """Base of this library's errors. Running the same job again will not cure one by itself."""
 
+    kind = "config.invalid"
+
 
 class ConfigError(IngestError):
     """The settings cannot be loaded or make no sense."""
@@ -25,13 +30,27 @@ class SchemaMismatch(IngestError):
     """The rows' columns or partitioning differ from the table's in a way that is not allowed."""
 
 
+class OffsetsExpired(IngestError):
+    """A table knows a writer, but no longer keeps the commit that held its offsets."""
+
+
 class VerificationFailed(IngestError):
     """A job checked its own effect and found it wrong."""
 
 
+class StreamFault(Exception):
+    """A source or a table failed in a way that the error policy knows by its ``kind``."""
+
+    def __init__(self, kind: str, detail: object) -> None:
+        super().__init__(f"{kind}: {detail}")
+        self.kind = kind
+
+
 class Contention(Exception):
     """Base of the errors caused by another writer. Trying again can succeed."""
 
+    kind = "delta.write"
+
 
 class CommitConflict(Contention):
     """Another writer took the table version first. The same files can be committed again."""

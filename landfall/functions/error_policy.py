@@ -14,6 +14,13 @@ RETRY_DELAYS_MS = {"kafka.": 1000, "delta.": 2000}
 DEFAULT_RETRY_DELAY_MS = 5000
 
 
+def wait_before_retry_ms(kind: str) -> int | None:
+    """How long a job waits after an error before it tries again; ``None`` if it must stop."""
+    if kind.startswith(UNRETRYABLE_FAMILIES):
+        return None
+    return RETRY_DELAYS_MS.get(kind[: kind.find(".") + 1], DEFAULT_RETRY_DELAY_MS)
+
+
 def is_retryable(kind: Column) -> Column:
     return ~_family(kind).isin(*UNRETRYABLE_FAMILIES)
 

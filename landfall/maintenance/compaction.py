@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import AtomicType, StructField
 
 from landfall.errors import ConfigError, VerificationFailed
 from landfall.functions.columns import named
+from landfall.sinks.folders import parse_directory
 from landfall.sinks.snapshot import Snapshot
 from landfall.sinks.table import Table
 
@@ -31,9 +34,12 @@ def folder_files(table: Table, snapshot: Snapshot | None = None, **sums: Column)
 def compact(table: Table, where: Column | None = None) -> int:
     """Rewrite the folders whose files miss the table's ``target_file_rows``; return their number.
 
-    A folder is rewritten if a file is too large or if it has at least twice the files it needs.
-    ``where`` limits the work to some folders. The new files replace the old ones in one commit, and
-    only if they hold the same rows, so an interrupted run leaves the table as it was.
+    A folder is rewritten if a file is too large or if it has at least twice the files it needs. The
+    writes that it came from are retired whole: their other leaves move along, unless they fill a file.
+    So the table's list of directories shrinks. ``where`` limits all this to some folders.
+
+    The new files replace the old ones in one commit, and only if they hold the same rows, so an
+    interrupted run leaves the table as it was.
     """
     target = table.target_file_rows
     if not target:
@@ -43,9 +49,11 @@ def compact(table: Table, where: Column | None = None) -> int:
     untidy = folder_files(table, seen).where(scattered | (F.col("largest_file_rows") > target))
     folders = seen.partitioning.folders_of(untidy if where is None else untidy.where(where))
     if folders:
-        old = table.read(seen, folders, located=True)
+        leaves = {leaf for leaf in table.leaves(seen) if parse_directory(leaf)[1] in folders}
+        leaves |= _small_leaves(table, seen, {parse_directory(leaf)[0] for leaf in leaves}, where)
+        old = table.read(replace(seen, directories=tuple(sorted(leaves))), located=True)
         before = old.drop("stored_in")
-        table.replace_folders(seen, folders, old, check=lambda new: require_same_rows(before, new))
+        table.replace_leaves(seen, leaves, old, check=lambda new: require_same_rows(before, new))
     return len(folders)
 
 
@@ -54,7 +62,7 @@ def compact_into(table: Table, rows: DataFrame, partition_by: Sequence[str]) ->
     empty = table.append(None, schema=rows.schema.toNullable(), partition_by=partition_by)
     # Tells equal rows apart, so that any number of them can be dealt to several tasks.
     located = rows.withColumn("stored_in", F.monotonically_increasing_id())
-    table.replace_folders(empty, (), located, check=lambda new: require_same_rows(rows, new))
+    table.replace_leaves(empty, (), located, check=lambda new: require_same_rows(rows, new))
 
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -69,6 +77,17 @@ def require_same_rows(old: DataFrame, new: DataFrame) -> None:
         raise VerificationFailed(f"the rewritten rows differ from the old ones ({rows:+d} rows)")
 
 
+def _small_leaves(table: Table, seen: Snapshot, writes: set[str], where: Column | None) -> set[str]:
+    """The leaves of ``writes`` that hold less than one file's worth of rows."""
+    directories = tuple(d for d in seen.directories if parse_directory(d)[0] in writes)
+    rows = table.read(replace(seen, directories=directories), located=True)
+    parent = F.regexp_replace("file_path", "/[^/]*$", "")
+    leaf = F.substring_index(parent, "/", -len(seen.partition_by) - 1)
+    files = (rows if where is None else rows.where(where)).groupBy("stored_in.file_path").count()
+    sizes = files.groupBy(leaf).agg(F.sum("count").alias("count"))
+    return {unquote(path) for path, _ in sizes.where(F.col("count") < table.target_file_rows).collect()}
+
+
 def _hashable(field: StructField) -> Column:
     if isinstance(field.dataType, AtomicType):
         return named(field.name)

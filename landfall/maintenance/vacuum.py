@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from landfall.sinks.snapshot import Snapshot
+from landfall.sinks.snapshot import RECEIPTS_FOLDER, Snapshot
 from landfall.sinks.table import Table
 from landfall.storage import Store
 
@@ -18,11 +18,19 @@ def unused_directories(table: Table, retention: timedelta) -> list[str]:
     """
     store, cutoff = Store(table.spark, table.path), datetime.now(UTC) - retention
     then = table.snapshot_at(cutoff)
-    if then is None or not store.exists(table.data_path):
+    if then is None:
         return []
-    unneeded = set(store.children(table.data_path)) - _writes(then) - _writes(table.snapshot())
-    abandoned = [name for name in unneeded if _written_at(store, f"{table.data_path}/{name}") < cutoff]
-    return sorted(f"{table.data_path}/{name}" for name in [*abandoned, *_replaced_leaves(table, then)])
+    unused = [f"{table.data_path}/{leaf}" for leaf in _replaced_leaves(table, then)]
+    for folder, used in ((table.data_path, _writes), (f"{table.path}/{RECEIPTS_FOLDER}", _receipts)):
+        if store.exists(folder):
+            unneeded = set(store.children(folder)) - used(then) - used(table.snapshot())
+            paths = (f"{folder}/{name}" for name in unneeded)
+            unused += [path for path in paths if _written_at(store, path) < cutoff]
+    return sorted(unused)
+
+
+def _receipts(snapshot: Snapshot) -> set[str]:
+    return {name for progress in snapshot.writers.values() for name in progress.receipts.files}
 
 
 def _writes(snapshot: Snapshot) -> set[str]:

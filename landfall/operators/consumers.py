@@ -97,7 +97,7 @@ def tenures(commits: DataFrame) -> DataFrame:
     """One row per unbroken run of commits by the same member in a partition, with its rewinds."""
     order = F.col("commit_id")
     before = Running(F.max, F.struct("commit_id", "member_id", "next_offset"), inclusive=False)
-    paired = with_running(commits, ASSIGNMENT, order, before=before)
+    paired = with_running(commits.repartition(order), ASSIGNMENT, order, before=before)
     takes_over = F.col("before").isNull() | ~F.col("before.member_id").eqNullSafe(F.col("member_id"))
     opening = Running(F.max, F.when(takes_over, order))
     labelled = with_running(paired, ASSIGNMENT, order, first_commit_id=opening)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import floor_div, or_zero
+from landfall.functions.columns import floor_div, named, or_zero
 from landfall.operators.joins import join_lookup, stack
 from landfall.workspace import materialize
 
@@ -46,24 +46,30 @@ def with_running(
     A group is cut into blocks of ``width`` order values. Each block is reduced to one row, a window
     over those rows finds what precedes every block, and that carry is placed in front of the block
     as a seed row. The window over the data is then partitioned by block.
+
+    Seeds have all columns of the rows. Both branches of the plan thus ask for the same input, and
+    if that comes from a shuffle, Spark computes it once and reads it twice.
     """
     inputs = rows.withColumns(
         {name: output.value for name, output in outputs.items()}
         | {"_order": order, "_block": floor_div(order, width or BLOCK_WIDTH)}
     )
+    others = [name for name in inputs.columns if name not in (*group, "_block", *outputs)]
     totals = inputs.groupBy(*group, "_block").agg(
-        *(output.combine(name).alias(name) for name, output in outputs.items())
+        *(output.combine(name).alias(name) for name, output in outputs.items()),
+        *(F.first(named(name)).alias(name) for name in others),
+        F.lit(True).alias("_is_seed"),
     )
     earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(*_BEFORE)
     seeds = totals.withColumns(
         {name: output.combine(name).over(earlier_blocks) for name, output in outputs.items()}
     )
-    block = Window.partitionBy(*group, "_block").orderBy(F.asc_nulls_first("_order"), *ties)
+    block = Window.partitionBy(*group, "_block").orderBy(F.asc_nulls_last("_is_seed"), "_order", *ties)
     frames = {True: block.rowsBetween(*_THROUGH), False: block.rowsBetween(*_BEFORE)}
     scanned = stack(inputs, seeds).withColumns(
         {name: output.combine(name).over(frames[output.inclusive]) for name, output in outputs.items()}
     )
-    return scanned.where(F.col("_order").isNotNull()).drop("_order", "_block")
+    return scanned.where(F.col("_is_seed").isNull()).drop("_order", "_block", "_is_seed")
 
 
 def with_facts_so_far(

@@ -1,13 +1,16 @@
-"""A table whose commits meet planned faults."""
+"""Tables and landings that meet planned faults."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from landfall.errors import CommitConflict, VerificationFailed
 from landfall.sinks.snapshot import Advance, Snapshot
 from landfall.sinks.table import Table
+from landfall.streaming.landing import Landing, Outcome
 
 Fault = Callable[[Table], object]
 
@@ -23,11 +26,43 @@ class FaultyTable(Table):
         super().__init__(spark, path, **options)
         self._faults = iter(faults)
         self.attempts = 0
+        self.conflicts = 0
 
     def _publish(self, snapshot: Snapshot) -> None:
         self.attempts += 1
         next(self._faults, no_fault)(self)
-        super()._publish(snapshot)
+        try:
+            super()._publish(snapshot)
+        except CommitConflict:
+            self.conflicts += 1
+            raise
+
+
+@dataclass(kw_only=True)
+class FaultyLanding(Landing):
+    """Raises the next of some errors when a run opens the table, and of others when it has stored all."""
+
+    on_open: Iterator[Exception]
+    on_finish: Iterator[Exception]
+
+    def open(self, records: DataFrame) -> Outcome:
+        raise_next(self.on_open)
+        return super().open(records)
+
+    def finish(self) -> None:
+        super().finish()
+        raise_next(self.on_finish)
+
+
+def raise_next(errors: Iterator[Exception]) -> None:
+    if error := next(errors, None):
+        raise error
+
+
+def require_struck(fault: str, struck: object) -> None:
+    """A drill whose fault never struck has shown nothing."""
+    if not struck:
+        raise VerificationFailed(f"the planned {fault} did not happen")
 
 
 def no_fault(_table: Table) -> None:

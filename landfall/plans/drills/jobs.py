@@ -5,28 +5,38 @@ from __future__ import annotations
 import logging
 import threading
 import time
+from collections import defaultdict
 from collections.abc import Iterable
-from contextlib import suppress
 from functools import partial
 from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.errors import CommitConflict
+from landfall.errors import CommitConflict, StreamFault
 from landfall.functions.columns import or_zero
 from landfall.functions.records import PARTITION, POSITION, app_id, byte_count, is_tombstone
 from landfall.operators.joins import stack
-from landfall.operators.layouts import Projection
+from landfall.operators.layouts import Projection, ValidJson
 from landfall.operators.offsets import distinct_messages, held_at, last_offsets, offsets_frame
 from landfall.operators.tally import Tally, greatest, messages, total
 from landfall.plans import common
-from landfall.plans.drills.faults import Fault, FaultyTable, PlannedCrash, crash, no_fault, rival_commit
+from landfall.plans.drills.faults import (
+    Fault,
+    FaultyLanding,
+    FaultyTable,
+    PlannedCrash,
+    crash,
+    no_fault,
+    raise_next,
+    require_struck,
+    rival_commit,
+)
 from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Advance
 from landfall.sinks.table import Table
 from landfall.sources.archive import Archive
-from landfall.sources.replay import open_replay
+from landfall.sources.staging import in_offset_order, staged_polls
 from landfall.streaming.job import IngestJob, side_by_side
 from landfall.streaming.landing import Landing
 from landfall.workspace import materialize, new_workspace
@@ -35,21 +45,34 @@ log = logging.getLogger(__name__)
 
 _PAYLOADS = [*POSITION, "payload"]
 
+MAX_RETRIES = 3
+# By the kind of error: where it strikes a run, and how many times in a row.
+POLICY_SCENARIOS = {
+    "kafka.health_check": ("source", 1),
+    "source.transient": ("source", 2),
+    "config.invalid": ("source", 1),
+    "delta.table_load": ("open", MAX_RETRIES + 1),
+    "kafka.offset_commit": ("finish", 1),
+}
+
 
 def crash_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all topics through a crash and a lost checkpoint; return totals and offsets per partition.
 
-    The job dies between writing and committing its second batch and is restarted. Once it is done,
-    it is offered everything again, all at once and without its checkpoint.
+    The job dies between writing and committing its second batch (or its only one) and is restarted.
+    Once it is done, it is offered everything again, all at once and without its checkpoint.
     """
     archive = Archive(spark, data_dir)
     records = archive.records().select(_PAYLOADS)
-    at_creation_and_batches = [no_fault, no_fault, crash]
-    table = FaultyTable(spark, new_workspace(spark, "crash-drill"), at_creation_and_batches)
-    landing = Landing(table, Projection(*_PAYLOADS), "lake-topics")
-    with open_replay(spark) as replay:
-        stream = replay.in_offset_order(records, polls=3)
-        IngestJob(stream, landing, max_retries=1, retry_delay_ms=0).run_once()
+    with staged_polls(in_offset_order(records, polls=3)) as polls:
+        batches = len(polls.waiting)
+        at_creation_and_batches = [no_fault, no_fault, crash] if batches > 1 else [no_fault, crash]
+        table = FaultyTable(spark, new_workspace(spark, "crash-drill"), at_creation_and_batches)
+        landing = Landing(table, Projection(*_PAYLOADS), "lake-topics")
+        job = IngestJob(polls.stream, landing, max_retries=1, retry_delay_ms=0)
+        for _ in polls.arrivals():
+            job.run_once()
+    require_struck("crash", job.retries or not batches)
     again = common.without_checkpoint(archive.record_stream().select(_PAYLOADS), landing)
     common.confirm_idempotent(table, again.run_once)
     progress = offsets_frame(records, landing.offsets()).withColumnRenamed("last_offset", "txn_version")
@@ -77,8 +100,12 @@ def rebalance_handover(spark: SparkSession, data_dir: str) -> DataFrame:
         common.without_checkpoint(assigned, landing).run_once()
 
     consume("a", held_at(topic, archive.records("profiles"), common.midnight("2025-03-10")))
-    with suppress(PlannedCrash):
+    before_handover = Table(spark, path).snapshot()
+    try:
         consume("a", topic, [crash])
+    except PlannedCrash:
+        log.warning("a has lost partitions before its commit, and its batch is discarded")
+    require_struck("reassignment", Table(spark, path).snapshot() == before_handover)
     even, odd = _even_and_odd(topic)
     side_by_side([partial(consume, "a", even), partial(consume, "b", odd)])
     return Table(spark, path).read()
@@ -91,15 +118,17 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path, together = new_workspace(spark, "race-drill"), threading.Barrier(2)
 
-    def write(writer: str, assigned: DataFrame) -> None:
+    def writing(writer: str, assigned: DataFrame) -> IngestJob:
         table = FaultyTable(spark, path, [lambda _table: together.wait(timeout=600)])
         layout = Projection(*_PAYLOADS, F.lit(writer).alias("writer"), partition_by=["topic"])
-        IngestJob(assigned, Landing(table, layout, writer)).run_once()
-
-    with open_replay(spark) as replay:
-        records = Archive(spark, data_dir).records().select(_PAYLOADS)
-        even, odd = _even_and_odd(replay.in_offset_order(records, polls=3))
-        side_by_side([partial(write, "even", even), partial(write, "odd", odd)])
+        return IngestJob(assigned, Landing(table, layout, writer))
+
+    records = Archive(spark, data_dir).records().select(_PAYLOADS)
+    with staged_polls(in_offset_order(records, polls=3)) as polls:
+        jobs = list(map(writing, ("even", "odd"), _even_and_odd(polls.stream)))
+        for _ in polls.arrivals():
+            side_by_side([job.run_once for job in jobs])
+    require_struck("conflict", any(job.landing.table.conflicts for job in jobs))
     return _totals(Table(spark, path), [*PARTITION, "writer"])
 
 
@@ -120,6 +149,46 @@ def write_with_retry(spark: SparkSession, data_dir: str, *, topic: str = "applog
     return stack(*side_by_side([partial(_attempt, batch, step, *item) for item in scenarios.items()]))
 
 
+def run_under_error_policy(spark: SparkSession, data_dir: str, *, time_scale: float = 0.01) -> DataFrame:
+    """Land the profiles in two cycles, the second of which meets an error; one row per kind of error.
+
+    The job itself decides by the kind whether to stop or to wait and carry on. ``wait_ms`` adds up the
+    prescribed waits, of which the drill really sleeps the share ``time_scale``.
+    """
+    archive = Archive(spark, data_dir)
+    topic = archive.record_stream("profiles")
+    first_cycle = held_at(topic, archive.records("profiles"), common.midnight("2025-03-10"))
+
+    def run(kind: str, place: str, times: int) -> DataFrame:
+        errors = defaultdict(lambda: iter(()), {place: repeat(StreamFault(kind, "planned fault"), times)})
+
+        def open_topic() -> DataFrame:
+            raise_next(errors["source"])
+            return topic
+
+        sink = (common.new_table(spark, "policy-drill"), ValidJson(*_PAYLOADS), "lake-profiles")
+        common.without_checkpoint(first_cycle, Landing(*sink)).run_once()
+        landing = FaultyLanding(*sink, on_open=errors["open"], on_finish=errors["finish"])
+        job = IngestJob(open_topic, landing, max_retries=MAX_RETRIES, sleep=lambda s: time.sleep(s * time_scale))
+        try:
+            job.run_once()
+            outcome = "completed"
+        except StreamFault as error:
+            outcome = "exhausted" if job.retries else "fatal"
+            log.warning("gave up after %d retries: %s", job.retries, error)
+        stored = landing.table.read().select(F.lit(True).alias("is_landed"))
+        return stored.union(landing.quarantine.read().select(F.lit(False))).select(
+            F.lit(kind).alias("scenario"),
+            F.lit(outcome).alias("outcome"),
+            F.lit(job.retries).alias("retries"),
+            F.lit(job.waited_ms).cast("long").alias("wait_ms"),
+            F.count_if("is_landed").alias("landed"),
+            F.count_if(~F.col("is_landed")).alias("quarantined"),
+        )
+
+    return stack(*side_by_side([partial(run, kind, *plan) for kind, plan in POLICY_SCENARIOS.items()]))
+
+
 def _attempt(batch: DataFrame, step: Advance, scenario: str, faults: Iterable[Fault]) -> DataFrame:
     spark, waits = batch.sparkSession, []
 
@@ -129,7 +198,7 @@ def _attempt(batch: DataFrame, step: Advance, scenario: str, faults: Iterable[Fa
 
     reader = common.new_table(spark, f"retry-drill-{scenario}")
     reader.append(None, schema=batch.schema)
-    writer = FaultyTable(spark, reader.path, faults, backoff=Backoff(max_retries=3, sleep=wait))
+    writer = FaultyTable(spark, reader.path, faults, backoff=Backoff(MAX_RETRIES, sleep=wait))
     try:
         writer.append(batch, advance=step)
     except (CommitConflict, PlannedCrash) as error:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable
-from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.config.loader import load_settings
+from landfall.config.types import declare
 from landfall.functions.records import POSITION, byte_count, header_value, is_tombstone, lossy_text
 from landfall.functions.times import utc_day
 from landfall.maintenance.compaction import compact, folder_files
 from landfall.operators.dead_letters import REASON_HEADER, as_letters, origin_text
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_lookup, stack
 from landfall.operators.layouts import Projection, raw_bytes_layout
 from landfall.operators.offsets import held_at, offsets_frame
-from landfall.operators.table_logs import stored_offsets
 from landfall.plans import common
 from landfall.plans.common import MESSAGE, midnight, new_table, payload_text, without_checkpoint
 from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
 from landfall.sources.archive import Archive
-from landfall.sources.replay import open_replay
 from landfall.sources.shards import as_records
+from landfall.sources.staging import POLL, in_any_order, in_offset_order, rate_limited, staged_polls
 from landfall.streaming.configured import build_job
 from landfall.streaming.dedupe import FirstDeliveries, drop_recent_repeats
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
 from landfall.streaming.latest import LatestByKey
+from landfall.streaming.refinery import Refinery
 from landfall.streaming.state import start_query
 from landfall.workspace import new_workspace
 
+PAYMENT_FIELDS = (
+    declare("payment_id", "int64", nullable=False),
+    declare("transaction_date", "date32", nullable=False),
+    declare("currency", "utf8", nullable=False),
+    declare("amount", "decimal128(18,2)", nullable=False),
+)
+
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the payments once each, as text, in folders by their transaction date and currency.
@@ -65,7 +73,7 @@ def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(new_table(spark, "payments-raw"), common.raw_payments_layout(), "lake-payments")
     job = IngestJob(Archive(spark, data_dir).record_stream("payments"), landing)
     job.run_once()
-    common.confirm_idempotent(landing.quarantine, without_checkpoint(job.records, landing).run_once)
+    common.confirm_idempotent(landing.quarantine, job.run_once)
     letters = landing.quarantine.read()
     return letters.select("partition_id", "msg_offset", "msg_key", "payload", "msg_ts", "reason")
 
@@ -75,17 +83,10 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each letter keeps its key and payload, and names the rejected message and the reason.
     """
-    outbox, records = new_table(spark, "payments-outbox"), Archive(spark, data_dir).record_stream("payments")
-    outbox.append(None, schema=as_letters(records.withColumn("reason", F.lit(""))).schema.toNullable())
-    landing = Landing(
-        new_table(spark, "payments-raw"),
-        common.raw_payments_layout(),
-        "lake-payments",
-        on_reject=[lambda rejected: outbox.append(as_letters(rejected))],
-    )
-    IngestJob(records, landing).run_once()
-    reason = lossy_text(header_value(REASON_HEADER)).alias("reason")
-    return outbox.read().select(origin_text().alias("origin"), reason, "msg_key", "payload")
+    landing = Landing(new_table(spark, "payments-raw"), common.raw_payments_layout(), "lake-payments")
+    IngestJob(Archive(spark, data_dir).record_stream("payments"), landing).run_once()
+    letters, reason = as_letters(landing.quarantine.read()), lossy_text(header_value(REASON_HEADER))
+    return letters.select(origin_text().alias("origin"), reason.alias("reason"), "msg_key", "payload")
 
 
 def scheduled_run_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,33 +117,60 @@ def continuous_run_graceful_stop(
     comes_later = F.lit(False)
     if last:
         comes_later = (records.partition_id == last.partition_id) & (records.msg_offset >= last.msg_offset)
+    backlog, latecomers = records.where(~comes_later), records.where(comes_later).withColumn(POLL, F.lit(3))
+    if backlog.where(~is_tombstone()).isEmpty():
+        stop.set()
+
+    with staged_polls(stack(in_offset_order(backlog, polls=3), latecomers)) as polls:
+
+        def poll_until_rows_are_stored(progress: Progress) -> None:
+            if progress.counters["successful_messages"]:
+                stop.set()
+            polls.deliver()
+
+        first = Landing(table, _text_of_run(1), "lake", on_commit=[poll_until_rows_are_stored])
+        IngestJob(polls.stream, first).run_until(stop)
+        for stream in polls.arrivals():
+            IngestJob(stream, Landing(table, _text_of_run(2), "lake")).run_once()
+    return table.read()
 
-    def stop_once_rows_are_stored(progress: Progress) -> None:
-        if progress.counters["successful_messages"]:
-            stop.set()
-
-    with open_replay(spark) as replay:
-        backlog = records.where(~comes_later)
-        stream = replay.in_offset_order(backlog, polls=3)
-        if backlog.where(~is_tombstone()).isEmpty():
-            stop.set()
-        first = Landing(table, _text_of_run(1), "lake", on_commit=[stop_once_rows_are_stored])
-        IngestJob(stream, first).run_until(stop)
-        replay.in_offset_order(records.where(comes_later), polls=1)
-        IngestJob(stream, Landing(table, _text_of_run(2), "lake")).run_once()
+
+def backfill_unordered_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill all topics from overlapping deliveries, newest first; ``run_no`` says which run stored a row.
+
+    The runs are offered the days since 12 March, then 7 to 12 March, then everything. Each takes at most
+    half its rows in a batch, and knows what has landed from the table alone.
+    """
+    records, table = Archive(spark, data_dir).records().select(MESSAGE), new_table(spark, "backfill")
+    day = utc_day("msg_ts")
+    deliveries = (day >= "2025-03-12", day.between("2025-03-07", "2025-03-12"), F.lit(True))
+    for run_no, is_offered in enumerate(deliveries, start=1):
+        offered = records.where(is_offered)
+        landing = Landing(table, Projection(*MESSAGE, F.lit(run_no).alias("run_no")), "backfill")
+        with rate_limited(offered, math.ceil(offered.count() / 2)) as stream:
+            without_checkpoint(stream, landing).run_once()
+    everything = Archive(spark, data_dir).record_stream().select(MESSAGE)
+    common.confirm_idempotent(table, without_checkpoint(everything, landing).run_once)
     return table.read()
 
 
+def refine_raw_table(spark: SparkSession, data_dir: str, *, appends: int = 3) -> DataFrame:
+    """Grow the raw payments table in several appends, keeping a typed table with each payment once."""
+    landed, raw = Archive(spark, data_dir).table("landed_rows"), new_table(spark, "payments-raw")
+    refinery = Refinery(raw, new_workspace(spark, "payments-refined"), PAYMENT_FIELDS, ["payment_id"])
+    for number in range(appends):
+        raw.append(landed.where(F.pmod(F.hash("file_path"), F.lit(appends)) == number).drop("file_path"))
+        refinery.start().awaitTermination()
+    common.confirm_idempotent(refinery.quarantine, refinery.catch_up)
+    refinery.typed.fold()
+    return refinery.read()
+
+
 def resume_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over the payments table from the offsets in its old log; ``is_new`` marks added rows."""
-    archive, writer = Archive(spark, data_dir), "lake-payments"
+    """Take over the payments table as ``payments_taken_over.yaml`` says; ``is_new`` marks added rows."""
     table = common.stored_payments(spark, data_dir)
     taken_over = table.snapshot()
-    from_old_log = partial(stored_offsets, archive.table("log_txns"), "payments-raw", writer, "payments")
-    landing = Landing(table, common.raw_payments_layout(), writer, start_after=from_old_log)
-    job = IngestJob(archive.record_stream("payments"), landing)
-    job.run_once()
-    common.confirm_idempotent(table, job.run_once)
+    _run_settings(spark, data_dir, "payments_taken_over.yaml", table.path)
     old = table.read(taken_over).withColumn("is_new", F.lit(False))
     new = table.read_since(taken_over).withColumn("is_new", F.lit(True))
     return old.union(new).select(
@@ -177,9 +205,9 @@ def buffered_large_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Archive(spark, data_dir).records().select(MESSAGE)
     table = new_table(spark, "topics-by-day", target_file_rows=common.file_target(records))
     layout = Projection(*MESSAGE, utc_day("msg_ts").alias("msg_day"), partition_by=["topic", "msg_day"])
-    with open_replay(spark) as replay:
-        stream = replay.in_offset_order(records, polls=8, polls_per_batch=5)
-        IngestJob(stream, Landing(table, layout, "lake-topics")).run_once()
+    with staged_polls(in_offset_order(records, polls=8)) as polls:
+        for stream in polls.arrivals(5):
+            IngestJob(stream, Landing(table, layout, "lake-topics")).run_once()
     compact(table)
     return folder_files(table, payload_bytes=byte_count())
 
@@ -219,11 +247,12 @@ def forward_without_recent_repeats(
     return spark.read.schema(records.schema).parquet(path)
 
 
-def _run_settings(spark: SparkSession, data_dir: str, file_name: str) -> Table:
+def _run_settings(spark: SparkSession, data_dir: str, file_name: str, table_path: str | None = None) -> Table:
     """Run the stream of a bundled settings file, and once more to see that nothing is added."""
     variables = {
         "RECORDS_PATH": Archive(spark, data_dir).path("kafka_records"),
-        "TABLE_PATH": new_workspace(spark, file_name.removesuffix(".yaml")),
+        "LOG_PATH": Archive(spark, data_dir).path("log_txns"),
+        "TABLE_PATH": table_path or new_workspace(spark, file_name.removesuffix(".yaml")),
     }
     with resources.as_file(resources.files(__package__) / file_name) as path:
         (stream,) = load_settings(path, variables).streams
@@ -239,7 +268,7 @@ def _text_of_run(run_no: int) -> Projection:
 
 
 def _run_with_restart(records: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Replay ``records`` in their archived order, in three batches with a restart before the last."""
-    with open_replay(records.sparkSession) as replay:
-        for stream in replay.in_runs(records, batches_per_run=(2, 1)):
+    """Offer ``records`` in three batches and in no order, with a restart before each."""
+    with staged_polls(in_any_order(records, polls=3)) as polls:
+        for stream in polls.arrivals():
             start(stream).awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config.listed import ListedStream, list_streams
+from landfall.config.settings import StreamSettings, TakeOverSettings, WriteMode
 from landfall.config.types import Field
-from landfall.errors import ConfigError
+from landfall.errors import ConfigError, VerificationFailed
 from landfall.functions.columns import named, or_zero
 from landfall.operators.joins import stack
 from landfall.sinks.catalog import identifier
@@ -21,6 +23,7 @@ from landfall.sources.local import local_rows
 from landfall.streaming.configured import build_job
 from landfall.streaming.job import side_by_side
 from landfall.streaming.landing import Landing
+from landfall.streaming.runner import run_streams
 from landfall.workspace import new_workspace
 
 STREAMS_AT_ONCE = 16
@@ -60,32 +63,96 @@ def ingest_any_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every valid stream in a table typed by its own schema; return one row per column.
 
     A row gives the column's ``stored_type``, the table's ``landed_rows``, the ``filled_rows`` in
-    which the column is not null, and the ``rejected_rows`` quarantined because of this column.
+    which the column is not null, and the ``rejected_rows`` quarantined because of this column. Every
+    listed stream also has a row without a column name, for the rejections that blame the whole payload.
+    Its ``status`` is ``ran``, ``refused`` (with its file) or ``unusable_schema``.
     """
-    archive, runnable = Archive(spark, data_dir), []
+    archive, runnable, statuses = Archive(spark, data_dir), [], []
     for stream in list_streams(archive.table("stream_specs")):
+        status = "refused" if stream.refused else "ran"
         try:
             if not stream.refused:
                 runnable.append((stream, stream.declared_fields()))
         except ConfigError as error:
             log.warning("stream %d is not run: %s", stream.spec.stream_id, error)
+            status = "unusable_schema"
+        statuses.append((stream.spec.stream_id, None, None, None, None, None, status))
     landings = _run_all(archive, "landed_typed", runnable)
-    nothing = local_rows(
+    streams = local_rows(
         spark,
-        [],
+        statuses,
         "stream_id long, column_name string, stored_type string, landed_rows long, "
-        "filled_rows long, rejected_rows long",
+        "filled_rows long, rejected_rows long, status string",
     )
     figures = (
         part.withColumn("stream_id", F.lit(number))
         for number, landing in landings.items()
         for part in (_filled_columns(landing), _blamed_columns(landing))
     )
-    columns = stack(nothing, *figures).groupBy("stream_id", "column_name").agg(
+    return stack(streams, *figures).groupBy("stream_id", "column_name").agg(
         *(F.max(name).alias(name) for name in ("stored_type", "landed_rows", "filled_rows")),
         or_zero(F.sum("rejected_rows")).alias("rejected_rows"),
+        F.max("status").alias("status"),
     )
-    return columns.dropna(subset="stored_type")
+
+
+def take_over_configured_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every stream whose table has an old log carry on from its old writer's offsets.
+
+    Returns, per stream and partition with messages, the ``inherited_offset``, what became of the messages
+    above it, and the ``stored_offset`` at the end. Everything is read back from the new tables.
+    """
+    archive, folder = Archive(spark, data_dir), new_workspace(spark, "taken-over")
+    specs = archive.table("stream_specs")
+    logged = specs.join(archive.table("log_txns").select("sink_table").distinct(), "sink_table")
+    streams = {s.spec.stream_id: _taking_over(s, archive, folder) for s in list_streams(logged)}
+    landings = {number: build_job(spark, stream).landing for number, stream in streams.items()}
+
+    def versions_after_run() -> list[int]:
+        run_streams(spark, list(streams.values()), threading.Event(), once=True)
+        return [landing.table.snapshot().version for landing in landings.values()]
+
+    if versions_after_run() != versions_after_run():
+        raise VerificationFailed(f"a second run changed a table in {folder}")
+    offsets = [
+        (number, key[1], progress.floor.get(key), progress.receipts.counts.get(key, 0), last, None)
+        for number, landing in landings.items()
+        for progress in [landing.table.progress(landing.writer)]
+        for key, last in progress.offsets.items()
+    ]
+    slot = ["stream_id", "partition_id"]
+    stored = (
+        table.read().select(F.lit(number), named(partition), F.lit(place)).toDF(*slot, "lies_in")
+        for number, landing in landings.items()
+        for place, table, partition in (
+            ("landed", landing.table, _partition_column(streams[number])),
+            ("rejected", landing.quarantine, "partition_id"),
+        )
+    )
+    schema = "stream_id long, partition_id int, inherited long, taken long, stored long, lies_in string"
+    held = archive.records().select("topic", "partition_id").distinct().join(specs, "topic")
+    figures = stack(local_rows(spark, offsets, schema), *stored).groupBy(*slot).agg(
+        F.max("inherited").alias("inherited_offset"),
+        *(F.count_if(F.col("lies_in") == place).alias(place) for place in ("landed", "rejected")),
+        (F.max("taken") - F.count("lies_in")).alias("skipped"),
+        F.max("stored").alias("stored_offset"),
+    )
+    return figures.join(held, slot, "left_semi")
+
+
+def _taking_over(stream: ListedStream, archive: Archive, folder: str) -> StreamSettings:
+    number = stream.spec.stream_id
+    settings = stream.over_archive(archive.path("kafka_records"), f"{folder}/{number}", stream.raw_fields())
+    return replace(
+        settings,
+        name=f"taken-over-{number}",
+        sink=replace(settings.sink, write_mode=WriteMode.APPEND),
+        take_over=TakeOverSettings(log_path=archive.path("log_txns")),
+    )
+
+
+def _partition_column(stream: StreamSettings) -> str:
+    return next(f.name for f in stream.sink.table_schema if f.metadata["record_part"] == "kafka_partition")
 
 
 def _run_all(
@@ -122,5 +189,7 @@ def _filled_columns(landing: Landing) -> DataFrame:
 def _blamed_columns(landing: Landing) -> DataFrame:
     reason = F.col("reason")
     blamed = F.regexp_extract(reason, r"(?s)\A(?:missing|misfit|null)_(.*)", 1)
-    column = F.when(reason == "null_timestamp", "kafka_timestamp").otherwise(blamed)
+    columns = landing.table.snapshot().schema.names
+    spellings = (blamed, F.concat(F.lit("kafka_"), blamed))
+    column = F.coalesce(*(F.when(spelling.isin(columns), spelling) for spelling in spellings))
     return landing.quarantine.read().select(column.alias("column_name"), F.lit(1).alias("rejected_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.records import POSITION
 from landfall.sources.archive import Archive
-from landfall.sources.replay import open_replay
+from landfall.sources.staging import in_any_order, rate_limited, staged_polls
 from landfall.streaming import monitors
 from landfall.workspace import new_workspace
 
@@ -24,17 +24,18 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_range_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the offset ranges received from batch to batch, so that holes show and close."""
-    positions = Archive(spark, data_dir).records().select(POSITION)
-    with open_replay(spark) as replay:
-        stream = replay.as_archived(positions, batches=3)
-        return monitors.received_ranges(stream, new_workspace(spark, "offset-ranges")).catch_up()
+    positions, path = Archive(spark, data_dir).records().select(POSITION), new_workspace(spark, "ranges")
+    with staged_polls(in_any_order(positions, polls=3)) as polls:
+        tracker = monitors.received_ranges(polls.stream, path)
+        for _ in polls.arrivals():
+            tracker.state.start().awaitTermination()
+    return tracker.report()
 
 
 def rate_limited_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog, at most a quarter per batch, and return the counters of every batch."""
     payloads = Archive(spark, data_dir).records().select("payload")
-    with open_replay(spark) as replay:
-        stream = replay.rate_limited(payloads, math.ceil(payloads.count() / 4))
+    with rate_limited(payloads, math.ceil(payloads.count() / 4)) as stream:
         totals = monitors.running_totals(stream, new_workspace(spark, "batch-progress"))
         totals.start().awaitTermination()
     return monitors.batch_progress(totals)

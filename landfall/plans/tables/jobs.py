@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from urllib.parse import unquote
 
@@ -25,7 +26,7 @@ from landfall.operators.tally import Tally, greatest, least, messages, total
 from landfall.plans import common
 from landfall.sinks.catalog import properties, register
 from landfall.sources.archive import Archive
-from landfall.sources.replay import open_replay
+from landfall.sources.staging import rate_limited
 from landfall.storage import Store
 from landfall.streaming.job import IngestJob, side_by_side
 from landfall.streaming.landing import Landing
@@ -55,9 +56,8 @@ def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(*LANDED_POSITION).alias("distinct_messages"),
         )
 
-    with open_replay(spark) as replay:
-        timed = archive.records("payments").dropna(subset="msg_ts").select(*common.MESSAGE, "ts_type")
-        stream = replay.in_offset_order(timed, polls=3)
+    timed = archive.records("payments").dropna(subset="msg_ts").select(*common.MESSAGE, "ts_type")
+    with rate_limited(timed, math.ceil(timed.count() * 0.6)) as stream:
         return stack(*side_by_side([partial(start_in, mode, stream) for mode in WriteMode]))
 
 
@@ -119,7 +119,8 @@ def compression_codecs(spark: SparkSession, data_dir: str, *, topic: str = "tele
         table = common.new_table(spark, f"codec-{setting}", compression=processing.codec)
         table.append(rows)
         stored = table.read(located=True)
-        codec = Store(spark, table.path).parquet_codec(unquote(max(stored.inputFiles())))
+        file = stored.select("stored_in.file_path").first()
+        codec = file and Store(spark, table.path).parquet_codec(unquote(file.file_path))
         once_per_file = F.when(F.col("stored_in.row_index") == 0, F.col("stored_in.file_size"))
         return stored.select(
             F.lit(setting).alias("setting"),

@@ -21,12 +21,12 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# For steps that parse payloads or create many files, and so are worth all cores even with few bytes.
-# Adaptive execution then makes about one task per core of a small shuffle, also of one that is cached.
-TASK_PER_CORE = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# For steps that create many files, and so are worth all cores even with few bytes.
+# Adaptive execution then makes about one task per core of a small shuffle.
+TASK_PER_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+# Lets adaptive execution merge the tasks of a small shuffle although its result is cached.
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # How many running blocks rely on each default that ``defaults`` has applied to a session.
 _relying: Counter[tuple[SparkSession, str]] = Counter()

@@ -35,10 +35,11 @@ def register(table: Table, database: str, name: str) -> str:
 
     An external table holds the directories as partitions, so queries prune without listing. The
     name itself is a view that admits only committed directories, and replacing it switches readers
-    to a new version at once. The configured ``name`` is kept as a property of the view. Call this
-    after every commit; if nothing has changed, it does nothing.
+    to a new version at once. Partitions that the new version lacks then leave the catalog; their files
+    stay. The configured ``name`` is kept as a property of the view, and a table or view without that
+    property is never replaced. Call this after every commit; if nothing has changed, it does nothing.
     """
-    spark, snapshot = table.spark, table.snapshot()
+    spark, snapshot, data = table.spark, table.snapshot(), table.data_path
     schema_name = quoted(identifier(database))
     view = f"{schema_name}.{quoted(identifier(name))}"
     created_at = table.snapshot(1).committed_at
@@ -48,6 +49,8 @@ def register(table: Table, database: str, name: str) -> str:
     wanted = {CONFIGURED_NAME: name, _FILES: files, _VERSION: str(snapshot.version)}
 
     present = properties(spark, view)
+    if CONFIGURED_NAME not in present and spark.catalog.tableExists(view):
+        raise ConfigError(f"{view} is taken by a table or view that was not registered from here")
     if present.get(CONFIGURED_NAME, name) != name:
         raise ConfigError(f"{view} already stands for the table {present[CONFIGURED_NAME]}")
     if present.get(_FILES) == files:
@@ -57,14 +60,21 @@ def register(table: Table, database: str, name: str) -> str:
     else:
         known = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name}")
-        Store(spark, table.path).make_folder(table.data_path)
-        spark.sql(_create_files_table(files, table.data_path, snapshot))
-    added = replace(snapshot, directories=tuple(set(snapshot.directories) - known))
-    for leaves in batched(table.leaves(added), _PARTITIONS_PER_STATEMENT):
-        partitions = " ".join(_partition(leaf, table.data_path, snapshot) for leaf in leaves)
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        Store(spark, table.path).make_folder(data)
+        spark.sql(_create_files_table(files, data, snapshot))
+    listed = set(snapshot.directories)
+    added, removed = (
+        set(table.leaves(replace(snapshot, directories=tuple(changed))))
+        for changed in (listed - known, known - listed)
+    )
+    for leaves in batched(sorted(added - removed), _PARTITIONS_PER_STATEMENT):
+        locations = (f"{_partition(leaf, snapshot)} LOCATION {_literal(f'{data}/{leaf}')}" for leaf in leaves)
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(locations)}")
     settings = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.items())
     spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({settings}) AS {_query(files, snapshot)}")
+    for leaves in batched(sorted(removed - added), _PARTITIONS_PER_STATEMENT):
+        partitions = ", ".join(_partition(leaf, snapshot) for leaf in leaves)
+        spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {partitions}")
     return view
 
 
@@ -100,13 +110,13 @@ def _create_files_table(files: str, location: str, snapshot: Snapshot) -> str:
     )
 
 
-def _partition(leaf: str, data_path: str, snapshot: Snapshot) -> str:
+def _partition(leaf: str, snapshot: Snapshot) -> str:
     write_id, folder = parse_directory(leaf)
     values = ", ".join(
         f"{quoted(column)} = {'null' if label == NULL_LABEL else _literal(label)}"
         for column, label in zip((WRITE_ID, *snapshot.partition_by), (write_id, *folder))
     )
-    return f"PARTITION ({values}) LOCATION {_literal(f'{data_path}/{leaf}')}"
+    return f"PARTITION ({values})"
 
 
 def _query(files: str, snapshot: Snapshot) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.errors import CommitConflict, ConfigError, StaleWrite
+from landfall.errors import CommitConflict, ConfigError, OffsetsExpired, StaleWrite
 from landfall.functions.columns import quoted
 from landfall.sinks.retry import Backoff
 from landfall.sinks.sizing import distribute
@@ -138,7 +138,13 @@ class DeltaTable:
         finally:
             del self._notes[note.writer]
         # Delta silently skips a transaction number that is taken, so only the history can tell.
-        if self._note(note.writer) != note:
+        newest = self._note(note.writer)
+        if newest is None:
+            raise OffsetsExpired(
+                f"the history of {self.path} no longer holds the offsets of {note.writer}; "
+                "start a new consumer group where the stored rows end"
+            )
+        if newest != note:
             raise StaleWrite(f"another writer named {note.writer} has committed to {self.path}")
 
     def _attempt(self, rows: DataFrame, partition_by: Sequence[str], mode: str, options: Mapping) -> None:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,15 +21,28 @@ _LAST_BATCH = ("batches", 0)
 class KeyedTable:
     """Keeps for every ``key`` the row with the highest value in the column ``order``.
 
+    With ``F.min_by`` as ``pick``, the lowest wins. Columns in ``sums`` add up over all rows of the key.
+
     A batch of changes is appended, and readers pick the winners. Once the changes outweigh the rows
     they apply to, they are folded in. So the table is rewritten only as often as it doubles, and
     readers scan at most about twice what they need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        order: str,
+        *,
+        pick: Callable[[Column, str], Column] = F.max_by,
+        sums: Sequence[str] = (),
+    ) -> None:
         self._table = Table(spark, path)
         self._key = list(key)
         self._order = order
+        self._pick = pick
+        self._sums = list(sums)
         self._stored_bytes = cache(self._table.stored_bytes)
         self.checkpoint = f"{self._table.path}/_checkpoint"
 
@@ -42,10 +55,15 @@ class KeyedTable:
         return self._table.snapshot().version
 
     def winners(self, rows: DataFrame) -> DataFrame:
-        """Each key's newest row. Tasks reduce their own rows first, so a hot key does no harm."""
-        values = [name for name in rows.columns if name not in self._key]
-        winner = F.max_by(F.struct(*values), self._order).alias("winner")
-        return rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")
+        """Each key's winning row. Tasks reduce their own rows first, so a hot key does no harm."""
+        values = [name for name in rows.columns if name not in self._key + self._sums]
+        winner = self._pick(F.struct(*values), self._order).alias("winner")
+        sums = (F.sum(name).alias(name) for name in self._sums)
+        return rows.groupBy(*self._key).agg(winner, *sums).select(*self._key, "winner.*", *self._sums)
+
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch that ``source`` has merged."""
+        return (self._table.progress(source) or Progress()).offsets.get(_LAST_BATCH)
 
     def merge(self, changes: DataFrame, source: str, batch_id: int) -> bool:
         """Apply a batch with at most one row per key; false if ``source`` has sent it before."""

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from landfall.errors import CommitConflict
+from landfall.errors import CommitConflict, Contention
 
 Result = TypeVar("Result")
 
@@ -24,12 +24,12 @@ class Backoff:
     max_wait_ms: int = 60_000
     sleep: Callable[[float], None] = time.sleep
 
-    def run(self, attempt: Callable[[], Result]) -> Result:
-        """Call ``attempt`` until it has no conflict. Any other error, or the last one, is raised."""
+    def run(self, attempt: Callable[[], Result], curable: type[Contention] = CommitConflict) -> Result:
+        """Call ``attempt`` until nothing ``curable`` happens. Any other error, or the last one, is raised."""
         for retry in range(self.max_retries):
             try:
                 return attempt()
-            except CommitConflict as conflict:
+            except curable as conflict:
                 wait_ms = min(self.first_wait_ms << retry, self.max_wait_ms)
                 log.info("%s; trying again in %d ms", conflict, wait_ms)
                 self.sleep(wait_ms / 1000)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
@@ -13,15 +13,51 @@ from landfall.errors import StaleWrite
 from landfall.operators.offsets import Offsets
 from landfall.sinks.folders import Partitioning
 
+RECEIPTS_FOLDER = "_receipts"
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """Which messages a writer has taken from partitions that do not arrive in order.
+
+    In each partition of ``counts``, these are all up to its ``floor``, if it has one, and as many more as
+    the count says. Their positions are in ``files``, each given with its number of rows.
+    """
+
+    floor: Offsets = field(default_factory=dict)
+    counts: Mapping[tuple, int] = field(default_factory=dict)
+    files: Mapping[str, int] = field(default_factory=dict)
+
+    def plus(self, taken: Mapping[tuple, int]) -> Receipts:
+        return replace(self, counts=dict(Counter(self.counts) + Counter(taken)))
+
+    def without(self, partitions: Collection[tuple]) -> Receipts:
+        def rest(values: Mapping) -> dict:
+            return {key: value for key, value in values.items() if key not in partitions}
+
+        return Receipts(rest(self.floor), rest(self.counts), self.files)
+
+    def changed(self, partitions: Collection[tuple], before: Receipts, after: Receipts) -> Receipts:
+        """Apply a change to some ``partitions``, keeping what others have recorded meanwhile."""
+        counts = {key: after.counts[key] for key in partitions if key in after.counts}
+        floor = {key: after.floor[key] for key in counts if key in after.floor}
+        folded = before.files.keys() - (after.files.keys() & self.files.keys())
+        files = {name: size for name, size in {**self.files, **after.files}.items() if name not in folded}
+        return Receipts({**self.floor, **floor}, {**self.counts, **counts}, files)
+
 
 @dataclass(frozen=True)
 class Advance:
-    """The step a writer takes with a commit: from offsets ``before`` to ``after``."""
+    """The step a writer takes with a commit: from offsets ``before`` to ``after``.
+
+    It covers all lower offsets too, unless it names the ``receipts`` before and after it.
+    """
 
     writer: str
     before: Offsets = field(default_factory=dict)
     after: Offsets = field(default_factory=dict)
     counters: Mapping[str, int] = field(default_factory=dict)
+    receipts: tuple[Receipts, Receipts] | None = None
 
 
 @dataclass(frozen=True)
@@ -30,28 +66,56 @@ class Progress:
 
     offsets: Offsets = field(default_factory=dict)
     counters: Counter[str] = field(default_factory=Counter)
+    receipts: Receipts = field(default_factory=Receipts)
+
+    @property
+    def floor(self) -> Offsets:
+        """The offsets up to which every message counts as taken."""
+        ordered = {key: last for key, last in self.offsets.items() if key not in self.receipts.counts}
+        return {**ordered, **self.receipts.floor}
 
     def advanced(self, step: Advance) -> Progress:
         """Take ``step``, unless another holder of the same name has moved its partitions.
 
         An offset never moves back, also not when a replayed batch ends earlier than it did before.
         """
-        moved = [key for key in step.after if self.offsets.get(key) != step.before.get(key)]
+        counts = self.receipts.counts
+        seen = step.receipts[0].counts if step.receipts else counts
+        moved = [
+            key
+            for key in step.after
+            if self.offsets.get(key) != step.before.get(key) or counts.get(key) != seen.get(key)
+        ]
         if moved:
             raise StaleWrite(f"another writer named {step.writer} has advanced {moved}")
         offsets = dict(self.offsets)
         for key, offset in step.after.items():
-            offsets[key] = max(offset, offsets.get(key, offset), key=lambda n: (len(str(n)), n))
-        return Progress(offsets, self.counters + Counter(step.counters))
+            offsets[key] = max(offset, offsets.get(key, offset), key=_offset_rank)
+        receipts = self.receipts.without(step.after)
+        if step.receipts:
+            receipts = receipts.changed(step.after, *step.receipts)
+        return Progress(offsets, self.counters + Counter(step.counters), receipts)
 
     def to_plain(self) -> dict:
-        offsets = [[*key, offset] for key, offset in sorted(self.offsets.items())]
-        return {"offsets": offsets, "counters": self.counters}
+        receipts = self.receipts
+        by_partition = {"offsets": self.offsets, "floor": receipts.floor, "counts": receipts.counts}
+        listed = {
+            name: [[*key, value] for key, value in sorted(values.items())]
+            for name, values in by_partition.items()
+        }
+        return listed | {"counters": self.counters, "receipts": receipts.files}
 
     @classmethod
     def from_plain(cls, plain: dict) -> Progress:
-        offsets = {(topic, partition): offset for topic, partition, offset in plain["offsets"]}
-        return cls(offsets, Counter(plain["counters"]))
+        offsets, floor, counts = (
+            {(topic, partition): value for topic, partition, value in plain.get(name, ())}
+            for name in ("offsets", "floor", "counts")
+        )
+        return cls(offsets, Counter(plain["counters"]), Receipts(floor, counts, plain.get("receipts", {})))
+
+
+def _offset_rank(offset: int | str) -> tuple:
+    return (len(offset), offset) if isinstance(offset, str) else (0, offset)
 
 
 @dataclass(frozen=True)

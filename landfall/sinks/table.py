@@ -17,7 +17,6 @@ from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,25 +113,30 @@ class Table:
         """
         snapshot = snapshot or self.snapshot()
         if folders is not None:
-            chosen = [leaf for leaf in self.leaves(snapshot) if parse_directory(leaf)[1] in folders]
-            snapshot = replace(snapshot, directories=tuple(chosen))
+            snapshot = replace(snapshot, directories=self._leaves_in(snapshot, folders))
         stored, extras = self._scan(snapshot), [_LOCATION] if located else []
         selects = snapshot.partitioning.restoring_selects()
         parts = (stored.where(test).selectExpr(*columns, *extras) for columns, test in selects)
         return stack(*parts)
 
-    def read_since(self, earlier: Snapshot) -> DataFrame:
-        """The rows appended after ``earlier``."""
-        newest = self.snapshot()
-        if newest.rewrites != earlier.rewrites:
+    def read_since(self, earlier: Snapshot, later: Snapshot | None = None) -> DataFrame:
+        """The rows appended after ``earlier``, up to ``later`` or else the newest snapshot."""
+        later = later or self.snapshot()
+        if later.rewrites != earlier.rewrites:
             raise StaleWrite(f"{self.path} was rewritten after version {earlier.version}")
-        return self.read(replace(newest, directories=newest.directories[len(earlier.directories) :]))
+        return self.read(replace(later, directories=later.directories[len(earlier.directories) :]))
+
+    def commit_stream(self) -> DataFrame:
+        """A stream with one row per commit, for jobs that follow the table."""
+        return self.spark.readStream.text(f"{self.path}/_commits/*.json")
 
     def leaves(self, snapshot: Snapshot) -> list[str]:
-        """The innermost directories that hold the snapshot's files, relative to the data path."""
-        depth = len(snapshot.partition_by) + 1
-        files = self._scan(snapshot).inputFiles()
-        return sorted({unquote("/".join(file.split("/")[-depth - 1 : -1])) for file in files})
+        """The innermost directories of the snapshot, relative to the data path. No file is listed."""
+        depth, found = len(snapshot.partition_by) + 1, []
+        for directory in snapshot.directories:
+            below = "/*=*" * (depth - 1 - directory.count("/"))
+            found += self._store.find(f"{self.data_path}/{directory}{below}") if below else [directory]
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def stored_bytes(self, directory: str) -> int:
         """The size of one of a snapshot's directories."""
@@ -191,15 +195,19 @@ class Table:
 
         return self._commit(base, self._write(rows, base(self.latest())), advance)
 
-    def replace_folders(
+    def replace_folders(self, seen: Snapshot, folders: Collection[Folder], rows: DataFrame) -> Snapshot:
+        """Like ``replace_leaves``, for all that ``folders`` held in snapshot ``seen``."""
+        return self.replace_leaves(seen, self._leaves_in(seen, folders), rows)
+
+    def replace_leaves(
         self,
         seen: Snapshot,
-        folders: Collection[Folder],
+        leaves: Collection[str],
         rows: DataFrame,
         *,
         check: Callable[[DataFrame], None] | None = None,
     ) -> Snapshot:
-        """Swap what ``folders`` held in snapshot ``seen`` for ``rows``, which may lie anywhere.
+        """Swap some of the ``leaves`` of snapshot ``seen`` for ``rows``, which may lie anywhere.
 
         ``check`` gets the rows as read back from the new files and may raise to stop the swap.
         Rows appended since ``seen`` are kept; another rewrite since then raises ``StaleWrite``.
@@ -207,13 +215,9 @@ class Table:
         written = self._write(rows, seen)
         if check:
             check(self.read(replace(seen, directories=written)))
-        leaves = {leaf: parse_directory(leaf) for leaf in (self.leaves(seen) if folders else ())}
-        touched = {write_id for write_id, folder in leaves.values() if folder in folders}
-        spared = [
-            leaf
-            for leaf, (write_id, folder) in leaves.items()
-            if write_id in touched and folder not in folders
-        ]
+        touched = {parse_directory(leaf)[0] for leaf in leaves}
+        opened = tuple(d for d in seen.directories if parse_directory(d)[0] in touched)
+        spared = sorted(set(self.leaves(replace(seen, directories=opened))) - set(leaves))
 
         def base(newest: Snapshot | None) -> Snapshot:
             if newest.rewrites != seen.rewrites:
@@ -223,6 +227,10 @@ class Table:
 
         return self._commit(base, written, None)
 
+    def _leaves_in(self, snapshot: Snapshot, folders: Collection[Folder]) -> tuple[str, ...]:
+        leaves = self.leaves(snapshot) if folders else ()
+        return tuple(leaf for leaf in leaves if parse_directory(leaf)[1] in folders)
+
     def _scan(self, snapshot: Snapshot) -> DataFrame:
         reader = self.spark.read.schema(snapshot.partitioning.stored_schema())
         if snapshot.directories:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.config.settings import ProcessingSettings, SourceSettings
+from landfall.config.settings import MAX_BATCH_BYTES, ProcessingSettings, SourceSettings
 from landfall.errors import SourceUnavailable
 from landfall.operators.offsets import Offsets, last_offsets
 from landfall.sources.shards import as_records
@@ -54,8 +54,6 @@ SCHEMAS = {
         table_schema array<struct<field_name: string, data_type: string, is_nullable: boolean>>""",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class Archive:
     """A folder in which each table is a file or a directory named ``<table>.parquet``."""
@@ -80,17 +78,11 @@ class Archive:
     def record_stream(self, *topics: str) -> DataFrame:
         return of_topics(self.stream("kafka_records"), *topics)
 
-    def records_to_parse(self, *topics: str) -> DataFrame:
-        """Like ``records``, but dealt to all cores if the archive is too small for Spark to split."""
-        cores, path = self.spark.sparkContext.defaultParallelism, self.path("kafka_records")
-        is_small = Store(self.spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES
-        return self.records(*topics).repartition(cores) if is_small else self.records(*topics)
-
 
 class ArchivedTopic:
     """A ``Source`` of type ``files`` or ``shard_files``."""
 
-    repeats = True
+    in_order = False
 
     def __init__(self, spark: SparkSession, source: SourceSettings) -> None:
         self._spark = spark
@@ -103,9 +95,11 @@ class ArchivedTopic:
 
     def stream(self, processing: ProcessingSettings, stored: Offsets) -> DataFrame:
         source = self._source
-        return self._records(stream_files(self._spark, source.path, self._table, source.max_batch_files))
+        limits = (source.max_batch_files, source.max_batch_bytes)
+        return self._records(stream_files(self._spark, source.path, self._table, *limits))
 
     def last_offsets(self) -> Offsets:
+        self.check()
         return last_offsets(self._records(read_files(self._spark, self._source.path, self._table)))
 
     def skipped_at_start(self) -> Offsets:
@@ -122,17 +116,18 @@ def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def stream_files(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, table: str, max_files: int | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Stream a file, or a directory as it fills, with the schema of ``table``.
 
-    A batch takes all files that are waiting, or the oldest ``max_files``. Order within a batch does
-    not matter, but a later batch must not hold lower offsets, except as redeliveries.
+    A batch takes the oldest ``max_files`` or else as many as fit into ``max_bytes``, but at least one.
     """
     _require_archive(spark, path)
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark refuses to stream a single file unless it is named by a pattern.
     pattern = path if re.search(r"[*?{\[]", path) else f"{parent}{slash}{{{name}}}"
-    admission = {"maxFilesPerTrigger": max_files} if max_files else {}
+    admission = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
     return spark.readStream.schema(SCHEMAS[table]).options(**admission).parquet(pattern)
 
 

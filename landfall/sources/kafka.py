@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config.settings import ProcessingSettings, SourceSettings
-from landfall.errors import ConfigError, SourceUnavailable
+from landfall.errors import ConfigError, SourceUnavailable, StreamFault
 from landfall.operators.offsets import Offsets
 
 # Kafka's login modules for the mechanisms that take a user name and a password.
@@ -135,7 +136,7 @@ def send(messages: DataFrame, broker: SourceSettings, topic: str) -> None:
 class KafkaTopic:
     """A ``Source`` that reads a live topic, and tells its consumer group how far the table has got."""
 
-    repeats = False
+    in_order = True
 
     def __init__(self, spark: SparkSession, source: SourceSettings) -> None:
         self._spark = spark
@@ -166,11 +167,8 @@ class KafkaTopic:
     def partitions(self) -> list[int]:
         """The topic's partitions. As a health check, this raises if there are none."""
         topic = self._source.topic
-        with self._admin() as admin:
-            try:
-                described = admin.describeTopics([topic]).allTopicNames().get()[topic]
-            except Py4JJavaError as error:
-                raise SourceUnavailable(f"topic {topic}: {error.java_exception}") from error
+        with self._admin("kafka.health_check") as admin:
+            described = admin.describeTopics([topic]).allTopicNames().get()[topic]
             partitions = [info.partition() for info in described.partitions()]
         if not partitions:
             raise SourceUnavailable(f"topic {topic} has no partitions")
@@ -181,13 +179,13 @@ class KafkaTopic:
         kafka = self._spark._jvm.org.apache.kafka
         places = [kafka.common.TopicPartition(self._source.topic, part) for part in self.partitions()]
         ends = (kafka.clients.admin.OffsetSpec.earliest(), kafka.clients.admin.OffsetSpec.latest())
-        with self._admin() as admin:
+        with self._admin("kafka.consumption") as admin:
             first, beyond = (admin.listOffsets(dict.fromkeys(places, end)).all().get() for end in ends)
             return {p.partition(): range(first[p].offset(), beyond[p].offset()) for p in places}
 
     def committed(self) -> dict[int, int]:
         """The next offset that the consumer group has committed, by partition."""
-        with self._admin() as admin:
+        with self._admin("kafka.consumption") as admin:
             listing = admin.listConsumerGroupOffsets(self._source.consumer_group)
             return {
                 place.partition(): commit.offset()
@@ -204,20 +202,33 @@ class KafkaTopic:
             if place[0] == self._source.topic
         }
         if offsets:
-            with self._admin() as admin:
+            with self._admin("kafka.offset_commit") as admin:
                 admin.alterConsumerGroupOffsets(self._source.consumer_group, offsets).all().get()
 
     @contextmanager
-    def _admin(self) -> Iterator:
+    def _admin(self, fault_kind: str) -> Iterator:
         client = self._spark._jvm.org.apache.kafka.clients.admin.AdminClient
         try:
-            admin = client.create(client_properties(self._source))
+            with classified("kafka.consumer_creation"):
+                admin = client.create(client_properties(self._source))
         except TypeError as error:
             raise ConfigError("a kafka source needs spark-sql-kafka-0-10 on the class path") from error
-        try:
+        with closing(admin), classified(fault_kind):
             yield admin
-        finally:
-            admin.close()
+
+
+@contextmanager
+def classified(fault_kind: str) -> Iterator[None]:
+    """Raise the client's errors as faults of ``fault_kind``, except those that no retry can cure."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        detail = str(error.java_exception)
+        if "UnknownTopicOrPartitionException" in detail:
+            raise SourceUnavailable(detail) from error
+        if re.search(r"(Authentication|Authorization)Exception", detail):
+            raise ConfigError(detail) from error
+        raise StreamFault(fault_kind, detail) from error
 
 
 def _headers(key: str, value: str) -> Column:

@@ -13,9 +13,9 @@ from landfall.sources.kafka import KafkaTopic
 
 
 class Source(Protocol):
-    """One topic, on a broker or in an archive. ``repeats`` says if a batch can hold a record twice."""
+    """One topic, on a broker or in an archive. It is ``in_order`` if offsets only ever rise."""
 
-    repeats: bool
+    in_order: bool
 
     def check(self) -> dict:
         """Describe the topic, or raise ``SourceUnavailable``."""

@@ -50,6 +50,10 @@ class Store:
         """Whether a path, which may hold wildcards, names anything."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern)) or ()]
+
     def children(self, folder: str) -> list[str]:
         """Sorted names of the entries directly inside ``folder``."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
@@ -75,12 +79,9 @@ class Store:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def move(self, source: str, target: str, modified_ms: int) -> None:
-        """Move a file and, where the store allows it, set its modification time."""
-        moved = self._path(target)
-        if not self._fs.rename(self._path(source), moved):
-            raise OSError(f"could not move {source} to {target}")
-        self._fs.setTimes(moved, modified_ms, -1)
+    def rename(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -9,16 +9,20 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from landfall.config.settings import SinkSettings, StreamSettings
+from landfall.errors import ConfigError
 from landfall.operators.dead_letters import as_letters
 from landfall.operators.layouts import DeclaredLayout
+from landfall.operators.offsets import Offsets
+from landfall.operators.table_logs import stored_offsets
 from landfall.sinks.catalog import register, register_delta
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Progress
 from landfall.sinks.table import Table
+from landfall.sources.archive import read_files
 from landfall.sources.kafka import send
 from landfall.sources.source import open_source
-from landfall.storage import reach_bucket
+from landfall.storage import Store, reach_bucket
 from landfall.streaming.job import IngestJob
 from landfall.streaming.landing import Landing
 from landfall.streaming.metrics import IngestCounters
@@ -27,10 +31,9 @@ log = logging.getLogger(__name__)
 
 
 def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
-    """The job that ``stream`` describes. Its source is checked now; nothing is written until it runs."""
+    """The job that ``stream`` describes. Nothing is read or written until it runs."""
     source, processing, sink = stream.source, stream.processing, stream.sink
     topic, table = open_source(spark, source), open_table(spark, stream)
-    stored = table.progress(source.consumer_group) or Progress()
     on_commit = [lambda _progress: publish(table, sink), lambda progress: topic.commit(progress.offsets)]
     if processing.enable_metrics:
         on_commit.append(partial(_log_counters, stream.name))
@@ -44,13 +47,13 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
         mode=sink.write_mode,
         merge_schema=sink.merge_schema,
         overwrite_schema=sink.overwrite_schema,
-        start_after=topic.skipped_at_start,
-        deduplicate=topic.repeats,
+        start_after=partial(inherited_offsets, spark, stream) if stream.take_over else topic.skipped_at_start,
+        in_order=topic.in_order,
         on_reject=on_reject,
         on_commit=on_commit,
     )
     return IngestJob(
-        topic.stream(processing, stored.offsets),
+        lambda: topic.stream(processing, landing.offsets()),
         landing,
         name=stream.name,
         interval_ms=processing.checkpoint_interval_ms,
@@ -59,6 +62,16 @@ def build_job(spark: SparkSession, stream: StreamSettings) -> IngestJob:
     )
 
 
+def inherited_offsets(spark: SparkSession, stream: StreamSettings) -> Offsets:
+    """The offsets that the writer named in ``take_over`` left in its log."""
+    old, source = stream.take_over, stream.source
+    if not Store(spark, old.log_path).matches(old.log_path):
+        raise ConfigError(f"there are no log entries to take over at {old.log_path}")
+    entries = read_files(spark, old.log_path, "log_txns")
+    table, writer = old.table or stream.sink.table_name, old.writer or source.consumer_group
+    return stored_offsets(entries, table, writer, source.topic)
+
+
 def open_table(spark: SparkSession, stream: StreamSettings) -> Table | DeltaTable:
     """The stream's table, set up to write the way the stream says."""
     sink = stream.sink

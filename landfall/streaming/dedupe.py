@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.records import PARTITION, POSITION
-from landfall.operators.joins import broadcast_if_small
-from landfall.operators.offsets import Offsets, distinct_messages, up_to
-from landfall.session import TASK_PER_CORE, defaults
-from landfall.sinks.snapshot import Advance, Progress, Snapshot
+from landfall.functions.records import POSITION
+from landfall.operators.layouts import Projection
 from landfall.sinks.table import Table
+from landfall.streaming.landing import Landing
 from landfall.streaming.state import start_query
 
 _WRITER = "first-deliveries"
@@ -32,9 +28,8 @@ def drop_recent_repeats(records: DataFrame, remember: str) -> DataFrame:
 class FirstDeliveries:
     """Appends every message to ``table`` in the batch that first delivers it.
 
-    The table is its own memory, so there is no state to grow and no limit to how late a copy may be.
-    A message above its partition's highest stored offset is new without a look. The others are
-    looked up, by position alone and only in the commits that could hold them.
+    Tombstones are passed on too. The table's receipts are the memory (see ``intake``), so there is no
+    limit to how late a copy may be, and the stored rows are never read again.
     """
 
     def __init__(self, table: Table) -> None:
@@ -42,45 +37,7 @@ class FirstDeliveries:
 
     def start(self, records: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
         """Pass on what is waiting, or a batch every ``interval_ms`` until stopped."""
-        if not self.table.exists():
-            self.table.append(None, schema=records.schema.toNullable())
-        writer = records.writeStream.foreachBatch(lambda batch, _batch_id: self.store(batch))
+        landing = Landing(self.table, Projection(*records.columns, tombstones=True), _WRITER)
+        landing.open(records)
+        writer = records.writeStream.foreachBatch(lambda batch, _batch_id: landing.store(batch))
         return start_query(records, writer, f"{self.table.path}/_checkpoint", interval_ms)
-
-    def store(self, batch: DataFrame) -> None:
-        """Append the messages of ``batch`` that the table does not hold yet."""
-        seen = self.table.snapshot()
-        stored = _highest_offsets(seen)
-        unique = distinct_messages(batch)
-        try:
-            with defaults(batch.sparkSession, TASK_PER_CORE):
-                partitions = unique.persist().groupBy(*PARTITION)
-                spans = partitions.agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-            lowest = {(topic, partition): low for topic, partition, low, _ in spans}
-            highest = {(topic, partition): high for topic, partition, _, high in spans}
-            fresh = unique
-            if _overlap(stored, lowest):
-                doubtful = broadcast_if_small(up_to(unique.select(POSITION), stored))
-                passed = self._rows_from(lowest, seen).select(POSITION).join(doubtful, POSITION, "left_semi")
-                fresh = unique.join(passed, POSITION, "left_anti")
-            if spans:
-                self.table.append(fresh, advance=Advance(_WRITER, stored, highest))
-        finally:
-            unique.unpersist()
-
-    def _rows_from(self, lowest: Offsets, seen: Snapshot) -> DataFrame:
-        """The stored rows, without the early commits that stayed below ``lowest`` in every partition."""
-
-        def reaches(version: int) -> bool:
-            return _overlap(_highest_offsets(self.table.snapshot(version)), lowest)
-
-        below = self.table.snapshot(bisect_left(range(1, seen.version + 1), True, key=reaches))
-        return self.table.read_since(below) if below.rewrites == seen.rewrites else self.table.read(seen)
-
-
-def _highest_offsets(snapshot: Snapshot) -> Offsets:
-    return snapshot.writers.get(_WRITER, Progress()).offsets
-
-
-def _overlap(stored: Offsets, lowest: Offsets) -> bool:
-    return any(partition in stored and low <= stored[partition] for partition, low in lowest.items())

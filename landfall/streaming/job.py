@@ -6,15 +6,18 @@ import logging
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from typing import TypeVar
 from urllib.parse import quote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from landfall.errors import IngestError
+from landfall.functions.error_policy import wait_before_retry_ms
+from landfall.functions.records import POSITION
+from landfall.storage import Store
 from landfall.streaming.landing import Landing, Outcome
+from landfall.workspace import scratch_folder
 
 Result = TypeVar("Result")
 
@@ -29,14 +32,18 @@ class _Stopping(Exception):
 
 @dataclass
 class IngestJob:
-    """A streaming query that lands ``records``.
+    """A streaming query that lands ``records``: a stream, or a function that opens one for each attempt.
 
-    Spark's ``checkpoint`` lies with the table unless another is named. It only saves reading
-    records again; what has been landed is known from the table. After a failure that is not an
-    ``IngestError``, the query is restarted up to ``max_retries`` times in a row.
+    Spark's ``checkpoint`` lies with the table unless another is named. It only saves reading records
+    again; what has been landed is known from the table.
+
+    The error policy says, by an error's ``kind``, whether the job stops or how long it waits before it
+    continues from the stored progress. After an error without a kind it waits ``retry_delay_ms``. It gives
+    up, raising the last error, after ``max_retries`` retries in a row that commit nothing. ``retries`` and
+    ``waited_ms`` add up all of them, and ``sleep`` can stand in for the waiting.
     """
 
-    records: DataFrame
+    records: DataFrame | Callable[[], DataFrame]
     landing: Landing
     _: KW_ONLY
     name: str | None = None
@@ -44,53 +51,88 @@ class IngestJob:
     interval_ms: int = 0
     max_retries: int = 0
     retry_delay_ms: int = 1000
+    sleep: Callable[[float], object] | None = None
+    retries: int = field(default=0, init=False)
+    waited_ms: int = field(default=0, init=False)
 
     def run_once(self, stop: threading.Event | None = None) -> Outcome:
         """Land what is waiting now, commit it and return; earlier, between batches, on ``stop``."""
-        stop = stop or threading.Event()
-        outcome = self._run({"availableNow": True}, stop)
-        if outcome is not Outcome.IGNORED and not stop.is_set():
-            self.landing.finish()
-        return outcome
+        return self._run(self._land_waiting, stop or threading.Event())
 
     def run_until(self, stop: threading.Event) -> Outcome:
         """Keep polling until ``stop`` is set. A batch in flight is stored and committed first."""
-        return self._run({"processingTime": f"{self.interval_ms} milliseconds"}, stop)
+        return self._run(self._keep_landing, stop)
 
-    def _run(self, trigger: dict, stop: threading.Event) -> Outcome:
-        outcome = self.landing.open(self.records)
-        failures, reached = 0, None
-        while outcome is not Outcome.IGNORED and not stop.is_set():
+    def _run(self, land: Callable[[DataFrame, threading.Event], None], stop: threading.Event) -> Outcome:
+        outcome, failures = None, 0
+        while True:
+            commits = self.landing.commits
             try:
-                self._run_query(trigger, stop)
-                break
-            except IngestError:
-                raise
+                records = self.records if isinstance(self.records, DataFrame) else self.records()
+                opened = self.landing.open(records)
+                outcome = outcome or opened
+                if outcome is not Outcome.IGNORED and not stop.is_set():
+                    land(records, stop)
+                return outcome
             except Exception as error:
-                before, reached = reached, self.landing.offsets()
-                failures = failures + 1 if reached == before else 1
-                if failures > self.max_retries:
+                failures = failures + 1 if self.landing.commits == commits else 1
+                kind = getattr(error, "kind", None)
+                wait_ms = wait_before_retry_ms(kind) if kind else self.retry_delay_ms
+                if wait_ms is None or failures > self.max_retries:
                     raise
-                log.warning("restart %d of %s after: %s", failures, self._label, error)
-                stop.wait(self.retry_delay_ms / 1000)
-        return outcome
+                log.warning("retry %d of %s in %d ms, after: %s", failures, self._label, wait_ms, error)
+                self.retries, self.waited_ms = self.retries + 1, self.waited_ms + wait_ms
+                (self.sleep or stop.wait)(wait_ms / 1000)
+
+    def _land_waiting(self, records: DataFrame, stop: threading.Event) -> None:
+        if self._may_find_news(records, stop):
+            self._run_query(records, self.landing.store, self._checkpoint_path(), stop, availableNow=True)
+        if not stop.is_set():
+            self.landing.finish()
 
-    def _run_query(self, trigger: dict, stop: threading.Event) -> None:
+    def _keep_landing(self, records: DataFrame, stop: threading.Event) -> None:
+        interval = f"{self.interval_ms} milliseconds"
+        self._run_query(records, self.landing.store, self._checkpoint_path(), stop, processingTime=interval)
+
+    def _may_find_news(self, records: DataFrame, stop: threading.Event) -> bool:
+        """Without its checkpoint, an archive is offered from the start. Its positions are then read first,
+        up to the first new one, so that a run which has nothing to add reads no payload."""
+        landing, spark, checkpoint = self.landing, records.sparkSession, self._checkpoint_path()
+        if landing.in_order or not landing.counters().total_messages or Store(spark, checkpoint).exists(checkpoint):
+            return True
+        found = threading.Event()
+
+        def look(positions: DataFrame) -> None:
+            if stop.is_set() or landing.lacks_any(positions):
+                found.set()
+
+        with scratch_folder(spark) as folder:
+            self._run_query(records.select(POSITION), look, folder, found, availableNow=True)
+        return found.is_set()
+
+    def _run_query(
+        self,
+        records: DataFrame,
+        handle: Callable[[DataFrame], None],
+        checkpoint: str,
+        stop: threading.Event,
+        **trigger: object,
+    ) -> None:
         in_flight = threading.Lock()
         raised: list[Exception] = []
 
-        def land(batch: DataFrame, _batch_id: int) -> None:
+        def take(batch: DataFrame, _batch_id: int) -> None:
             with in_flight:
                 try:
                     if stop.is_set():
                         raise _Stopping("the job is stopping; its next run will take this batch")
-                    self.landing.store(batch)
+                    handle(batch)
                 except Exception as error:
                     raised.append(error)
                     raise
 
-        writer = self.records.writeStream.foreachBatch(land).trigger(**trigger)
-        query = writer.start(queryName=self.name, checkpointLocation=self._checkpoint_path())
+        writer = records.writeStream.foreachBatch(take).trigger(**trigger)
+        query = writer.start(queryName=self.name, checkpointLocation=checkpoint)
         try:
             while not query.awaitTermination(_STOP_CHECK_SECONDS):
                 if stop.is_set() and not in_flight.locked():

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
@@ -14,18 +14,16 @@ from pyspark.sql.types import StructType
 
 from landfall.config.settings import WriteMode
 from landfall.errors import StaleWrite, TableExists
-from landfall.functions.records import PARTITION, POSITION, byte_count
+from landfall.functions.records import POSITION, byte_count
 from landfall.operators.layouts import Layout
-from landfall.operators.offsets import Offsets, distinct_messages, last_offset, resume_after
-from landfall.session import TASK_PER_CORE, defaults
+from landfall.operators.offsets import Offsets, resume_after
 from landfall.sinks.delta import DeltaTable
 from landfall.sinks.sizing import merge_small_tasks
-from landfall.sinks.snapshot import Advance, Progress
+from landfall.sinks.snapshot import RECEIPTS_FOLDER, Advance, Progress
 from landfall.sinks.table import Table
+from landfall.streaming.intake import Intake, UnorderedIntake
 from landfall.streaming.metrics import IngestCounters
 
-log = logging.getLogger(__name__)
-
 
 class Outcome(StrEnum):
     """How a stream met its table."""
@@ -41,15 +39,14 @@ class Outcome(StrEnum):
 class Landing:
     """The sink of one stream: accepted rows go to ``table``, rejected records to its quarantine.
 
-    The table stores the last offset of every partition under the name ``writer``, in the same
-    commit as the rows, and every batch is filtered by those offsets first. So the table alone says
-    what has been landed: a replayed batch, a lost checkpoint or a partition taken over from another
-    consumer repeats nothing. This needs each partition to arrive in offset order from batch to
-    batch, as it does from a broker.
+    The table stores what it has taken from every partition under the name ``writer``, in the same
+    commit as the rows, and every batch is filtered by that first. So the table alone says what has
+    been landed: a replayed batch, a lost checkpoint or a partition taken over from another consumer
+    repeats nothing. Messages may come in any order and any number of times. For a source that
+    delivers each partition ``in_order``, as a broker does, one offset per partition is all it keeps.
 
     A writer that the table does not know yet begins after the offsets that ``start_after`` returns.
-    Turn ``deduplicate`` off for a source that never repeats a position within a batch; that saves
-    a shuffle. ``on_reject`` hooks get each batch's dead letters before they are quarantined.
+    ``on_reject`` hooks get each batch's dead letters before they are quarantined.
     ``on_commit`` hooks get the writer's progress once a batch is stored, and again on a restart,
     in case the job died in between.
     """
@@ -62,9 +59,10 @@ class Landing:
     merge_schema: bool = False
     overwrite_schema: bool = False
     start_after: Callable[[], Offsets] = dict
-    deduplicate: bool = True
+    in_order: bool = False
     on_reject: Sequence[Callable[[DataFrame], None]] = ()
     on_commit: Sequence[Callable[[Progress], None]] = ()
+    commits: int = field(default=0, init=False)
     _schema: StructType = field(init=False, repr=False)
 
     @cached_property
@@ -75,9 +73,8 @@ class Landing:
         return Table(table.spark, path, compression=table.compression, backoff=table.backoff)
 
     def offsets(self) -> Offsets:
-        """The last offset of every partition that need not be read again."""
-        progress = self.table.progress(self.writer)
-        return progress.offsets if progress else self._first_offsets
+        """The highest offset of every partition that has been taken or passed over."""
+        return self._standing().offsets
 
     def counters(self) -> IngestCounters:
         return IngestCounters(**_progress(self.table, self.writer).counters)
@@ -102,11 +99,14 @@ class Landing:
 
     def store(self, batch: DataFrame) -> None:
         """Land what is new in ``batch``. The landing must have been opened."""
-        while True:
-            try:
-                return self._store_after(batch, self.offsets())
-            except StaleWrite as stale:
-                log.warning("%s; discarding the batch and continuing from stored offsets", stale)
+        self.table.backoff.run(lambda: self._store_once(batch), StaleWrite)
+
+    def lacks_any(self, positions: DataFrame) -> bool:
+        """Whether any of the messages at ``positions`` is still to be taken."""
+        progress, unjudged = self._standing(), dict.fromkeys(("accepted", "rejected", "bytes"), F.lit(0))
+        fresh = resume_after(positions, progress.floor).withColumns(unjudged)
+        with closing(self._intake(fresh, progress)) as intake:
+            return intake.take_stock().total_messages > 0
 
     def finish(self) -> None:
         """End a run that read all there was. An overwrite that found nothing empties the table."""
@@ -131,36 +131,52 @@ class Landing:
                 return Outcome.IGNORED
         raise TableExists(f"there is already a table at {self.table.path}")
 
-    def _store_after(self, batch: DataFrame, stored: Offsets) -> None:
-        fresh = resume_after(batch, stored)
-        if self.deduplicate:
-            fresh = distinct_messages(fresh)
-        letter = F.when(F.col("reason").isNotNull(), F.struct(*batch.columns, "reason"))
+    def _standing(self) -> Progress:
+        return self.table.progress(self.writer) or Progress(self._first_offsets)
+
+    def _intake(self, judged: DataFrame, progress: Progress) -> Intake:
+        if self.in_order:
+            return Intake(judged, progress)
+        return UnorderedIntake(judged, progress, f"{self.table.path}/{RECEIPTS_FOLDER}")
+
+    def _store_once(self, batch: DataFrame) -> None:
+        progress = self._standing()
+        fresh = resume_after(batch, progress.offsets if self.in_order else progress.floor)
         judged = self.layout.judge(fresh).select(
-            *POSITION, byte_count().alias("bytes"), "row", letter.alias("letter")
+            *POSITION,
+            F.isnotnull("row").cast("int").alias("accepted"),
+            F.isnotnull("reason").cast("int").alias("rejected"),
+            byte_count().alias("bytes"),
+            "row",
+            F.when(F.isnotnull("reason"), F.struct(*batch.columns, "reason")).alias("letter"),
         )
-        try:
-            with defaults(judged.sparkSession, TASK_PER_CORE):
-                reached, counters = _take_stock(judged.persist())
-            if not reached:
+        with ExitStack() as cached:
+            cached.callback(judged.persist().unpersist)
+            intake = cached.enter_context(closing(self._intake(judged, progress)))
+            counters = intake.take_stock()
+            if not counters.total_messages:
                 return
             if counters.failed_messages:
-                self._park(_unpack(judged, "letter"), reached)
-            rows = _unpack(judged, "row")
+                self._park(intake, counters.failed_messages, progress)
+            rows = intake.new("row")
             if not self.layout.partition_by:
                 rows = merge_small_tasks(rows, counters.total_messages, counters.bytes_processed)
-            step = Advance(self.writer, stored, reached, asdict(counters))
+            step = replace(intake.step(self.writer), counters=asdict(counters))
             self._commit(rows if counters.successful_messages else None, step)
-        finally:
-            judged.unpersist()
 
-    def _park(self, letters: DataFrame, reached: Offsets) -> None:
-        """The quarantine commits first and keeps its own offsets, so a replay adds nothing to it."""
-        parked = _progress(self.quarantine, self.writer).offsets
-        letters = resume_after(letters, parked)
+    def _park(self, intake: Intake, count: int, landed: Progress) -> None:
+        """The quarantine commits first. While it holds letters that the table has not counted, as after
+        a crash between the two commits, new letters are looked up in it."""
+        parked, letters, reached = _progress(self.quarantine, self.writer), intake.new("letter"), intake.reached()
+        if parked.counters["failed_messages"] != landed.counters["failed_messages"]:
+            letters = letters.join(self.quarantine.read(), POSITION, "left_anti")
+            if not (count := letters.count()):
+                return
         for hook in self.on_reject:
             hook(letters)
-        step = Advance(self.writer, parked, reached)
+        # Counting its commits per partition fences off a second holder of the writer's name.
+        receipts = (parked.receipts, parked.receipts.plus(dict.fromkeys(reached, 1)))
+        step = Advance(self.writer, parked.offsets, reached, {"failed_messages": count}, receipts)
         self.quarantine.append(letters.hint("rebalance"), advance=step)
 
     def _commit(self, rows: DataFrame | None, step: Advance) -> None:
@@ -173,6 +189,7 @@ class Landing:
             self.table.overwrite(rows, overwrite_schema=self.overwrite_schema, **shape)
         else:
             self.table.append(rows, merge_schema=self.merge_schema, **shape)
+        self.commits += 1
         self._announce()
 
     def _announce(self) -> None:
@@ -182,30 +199,3 @@ class Landing:
 
 def _progress(table: Table | DeltaTable, writer: str) -> Progress:
     return table.progress(writer) or Progress()
-
-
-def _unpack(judged: DataFrame, column: str) -> DataFrame:
-    return judged.where(F.col(column).isNotNull()).select(f"{column}.*")
-
-
-def _take_stock(judged: DataFrame) -> tuple[Offsets, IngestCounters]:
-    """The last offset of every partition in a batch, tombstones included, and its counters."""
-    summary = judged.groupBy(*PARTITION).agg(
-        last_offset(judged),
-        F.count("*").alias("messages"),
-        F.count("row").alias("accepted"),
-        F.count("letter").alias("rejected"),
-        F.sum("bytes").alias("bytes"),
-    )
-    partitions = summary.collect()
-    accepted = sum(partition.accepted for partition in partitions)
-    counters = IngestCounters(
-        total_messages=sum(partition.messages for partition in partitions),
-        successful_messages=accepted,
-        failed_messages=sum(partition.rejected for partition in partitions),
-        bytes_processed=sum(partition.bytes for partition in partitions),
-        batches_processed=1,
-        table_writes=int(accepted > 0),
-        offset_commits=1,
-    )
-    return {(p.topic, p.partition_id): p.last_offset for p in partitions}, counters

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,12 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder below the shared root, which is removed again after the block."""
+    root = shared_root(spark)
+    return Store(spark, root).scratch_folder(root)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result survives lost executors."""
     return _store(rows, new_workspace(rows.sparkSession, "step"))
@@ -48,8 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def saved_steps(spark: SparkSession) -> Iterator[Save]:
     """A ``materialize`` for intermediate results, which are removed again after the block."""
-    root = shared_root(spark)
-    with Store(spark, root).scratch_folder(root) as folder, defaults(spark, _STEP_SETTINGS):
+    with scratch_folder(spark) as folder, defaults(spark, _STEP_SETTINGS):
         yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex[:16]}")
 
 

@@ -142,9 +142,10 @@ def typed_columns(messages: list[Row], fields: Sequence[Field], keys: Sequence[s
     blamed = Counter(found[0] for _, found in judged if found)
     for field in fields:
         filled = sum(is_filled(m, members, field) for m, members in landed)
-        yield field.name, field.type.storage().simpleString(), len(landed), filled, blamed[field.name]
+        yield field.name, field.type.storage().simpleString(), len(landed), filled, blamed[field.name], None
     for key in set(keys) - {field.name for field in fields}:
-        yield key, "string", len(landed), len(landed), blamed[key]
+        yield key, "string", len(landed), len(landed), blamed[key], None
+    yield None, None, None, None, blamed[None], "ran"
 
 
 @model
@@ -156,6 +157,56 @@ def ingest_any_declared_schema(tables: Tables) -> Iterator[tuple]:
             fields = [declare(name, kind, nullable is not False) for name, kind, nullable in entries]
             columns = typed_columns(tables.messages(spec.topic), fields, partition_keys(spec))
             yield from ((spec.stream_id, *column) for column in columns)
+        else:
+            status = "refused" if is_refused(tables, spec) else "unusable_schema"
+            yield spec.stream_id, None, None, None, None, 0, status
+
+
+@model
+def take_over_configured_streams(tables: Tables) -> Iterator[tuple]:
+    logs = grouped(sorted(tables.rows("log_txns"), key=lambda e: e.table_version), lambda e: e.sink_table)
+    for stream in (s for s in tables.rows("stream_specs") if s.sink_table in logs):
+        stored = {entry.app_id: entry.txn_version for entry in logs[stream.sink_table]}
+        for partition, messages in grouped(tables.messages(stream.topic), lambda m: m.partition_id).items():
+            inherited = stored.get(f"{stream.consumer_group}-{partition}")
+            taken = [m for m in messages if inherited is None or m.msg_offset > inherited]
+            payloads = [m.payload for m in taken if m.payload is not None]
+            landed = sum(set(partition_keys(stream)) <= set(parse_object(p) or ()) for p in payloads)
+            counts = landed, len(payloads) - landed, len(taken) - len(payloads)
+            yield stream.stream_id, partition, inherited, *counts, taken[-1].msg_offset if taken else inherited
+
+
+@model
+def refine_raw_table(tables: Tables) -> Iterator[tuple]:
+    usable = []
+    for row, fields in objects(tables.rows("landed_rows")):
+        values = (
+            js.integer(fields.get("payment_id")),
+            js.day(fields.get("transaction_date")),
+            js.string(fields.get("currency")),
+            js.decimal(fields.get("amount"), 18, 2),
+        )
+        if None not in values:
+            usable.append((row.kafka_partition, row.kafka_offset, row.payload, values))
+    for rows in grouped(usable, lambda row: row[3][0]).values():
+        partition, offset, _, values = min(rows)
+        yield *values, partition, offset, len(rows)
+
+
+@model
+def run_under_error_policy(tables: Tables) -> Iterator[tuple]:
+    def counts(messages: Iterable[Row]) -> tuple[int, int]:
+        verdicts = Counter(parse(m.payload) is INVALID for m in messages if m.payload is not None)
+        return verdicts[False], verdicts[True]
+
+    messages = tables.messages("profiles")
+    levels = fill_levels(messages, march(10))
+    first, both = counts(m for m in messages if m.msg_offset <= levels.get(m.partition_id, -1)), counts(messages)
+    yield "kafka.health_check", "completed", 1, 1000, *both
+    yield "source.transient", "completed", 2, 10_000, *both
+    yield "config.invalid", "fatal", 0, 0, *first
+    yield "delta.table_load", "exhausted", 3, 6000, *first
+    yield "kafka.offset_commit", "completed", 1, 1000, *both
 
 
 @model

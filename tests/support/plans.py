@@ -12,3 +12,11 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def executed_plan_of(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from landfall.config.settings import WriteMode
-from landfall.errors import StaleWrite
+from landfall.errors import OffsetsExpired, StaleWrite
 from landfall.operators.layouts import Projection
 from landfall.plans.common import without_checkpoint
 from landfall.sinks.delta import DeltaTable
@@ -16,6 +16,7 @@ from landfall.sinks.retry import Backoff
 from landfall.sinks.snapshot import Advance
 from landfall.sources.local import local_rows
 from landfall.streaming.landing import Landing
+from landfall.workspace import shared_root
 from tests.support.tables import frame, record, tuples
 
 PARTITION = ("events", 0)
@@ -25,7 +26,7 @@ class StandInDelta(DeltaTable):
     """Keeps commits in a list and, like Delta, silently skips a transaction number that is taken."""
 
     def __init__(self, spark, log: list, errors=(), **options) -> None:
-        super().__init__(spark, "/stand-in", **options)
+        super().__init__(spark, f"{shared_root(spark)}/stand-in", **options)
         self.log = log
         self._errors = list(errors)
 
@@ -79,3 +80,15 @@ def test_only_conflicts_are_retried(spark):
     with pytest.raises(PySparkException, match="disk full"):
         append(StandInDelta(spark, [], ["disk full"], backoff=Backoff(sleep=waits.append)), 0)
     assert waits == [0.1, 0.2]
+
+
+@pytest.mark.parametrize("mode", [WriteMode.APPEND, WriteMode.OVERWRITE])
+def test_expired_history_fails_with_its_true_reason(spark, inbox, mode):
+    log = []
+    append(StandInDelta(spark, log), 5)
+    log[0].userMetadata = None
+    inbox.add([record(6)])
+    landing = Landing(StandInDelta(spark, log), Projection("msg_offset"), "w", mode=mode)
+    with pytest.raises(OffsetsExpired, match="no longer holds the offsets of w"):
+        without_checkpoint(inbox.stream(), landing).run_once()
+    assert len(log) == 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from landfall.errors import VerificationFailed
+from landfall.plans.drills.faults import FaultyTable
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import Tables, write_tables
 from tests.support.verdicts import JOBS, assert_right, run_job, running
@@ -33,3 +35,10 @@ def test_job_is_right(name, results, tables):
 def test_model_is_accurate_on_held_out_runs(name, spark, sample_root):
     enough_history = Tables(sample_root / "sf0.1")
     assert_right(name, run_job(spark, name, enough_history), enough_history)
+
+
+@pytest.mark.parametrize("name", ["crash_restart_exactly_once", "rebalance_handover", "concurrent_writers"])
+def test_drill_fails_if_its_fault_does_not_strike(name, spark, sample_root, monkeypatch):
+    monkeypatch.delattr(FaultyTable, "_publish")
+    with pytest.raises(VerificationFailed, match="did not happen"):
+        run_job(spark, name, Tables(sample_root / "sf0.001"))

@@ -6,10 +6,11 @@ import json
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from landfall.config.settings import ProcessingSettings, SinkSettings, SourceSettings, StreamSettings
 from landfall.config.types import declare
-from landfall.errors import ConfigError
+from landfall.errors import ConfigError, SourceUnavailable, StreamFault
 from landfall.sinks.table import Table
 from landfall.sources import kafka
 from landfall.sources.local import local_rows
@@ -123,7 +124,7 @@ def test_broker_hears_of_offsets_after_the_write_and_gets_the_dead_letters(spark
     )
     inbox.add([record(0), record(1, b"[]")])
     configured.build_job(spark, stream).run_once()
-    configured.build_job(spark, stream)
+    configured.build_job(spark, stream).run_once()
     reached = {("events", 0): 1}
     assert heard == [
         ("start", {}),
@@ -131,4 +132,19 @@ def test_broker_hears_of_offsets_after_the_write_and_gets_the_dead_letters(spark
         ("events.dead", [(b"[]",)]),
         ("commit", reached, 1),
         ("start", reached),
+        ("commit", reached, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("cause", "raised", "kind"),
+    [
+        ("TimeoutException", StreamFault, "kafka.health_check"),
+        ("UnknownTopicOrPartitionException", SourceUnavailable, "config.invalid"),
+        ("SaslAuthenticationException", ConfigError, "config.invalid"),
+    ],
+)
+def test_only_a_missing_topic_or_login_is_fatal(spark, cause, raised, kind):
+    with pytest.raises(raised) as caught, kafka.classified("kafka.health_check"):
+        raise Py4JJavaError("call failed", spark._jvm.java.lang.Exception(f"org.apache.kafka.common.errors.{cause}"))
+    assert caught.value.kind == kind

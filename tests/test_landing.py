@@ -10,33 +10,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from landfall.config.settings import WriteMode
-from landfall.config.types import declare
 from landfall.errors import SchemaMismatch, TableExists
-from landfall.operators.layouts import DeclaredLayout, Projection
+from landfall.operators.layouts import Projection
 from landfall.plans.common import without_checkpoint
 from landfall.plans.drills.faults import FaultyTable, PlannedCrash, crash, no_fault
-from landfall.sinks.table import Table
 from landfall.streaming.job import IngestJob, side_by_side
 from landfall.streaming.landing import Landing, Outcome
-from tests.support.tables import frame, record, tuples
+from tests.support.landings import BROKEN, PARTITION, checked, offsets_in, plain
+from tests.support.tables import frame, record
 
-PARTITION = ("events", 0)
 OLD_ROW = -1
-# Made up for the tests: a payload that is cut off.
-BROKEN = b'{"n":'
-
-
-def plain(table: Table, **options) -> Landing:
-    return Landing(table, Projection("msg_offset"), "writer", **options)
-
-
-def checked(table: Table, **options) -> Landing:
-    fields = [declare("msg_offset", "int64", record_part="kafka_offset"), declare("n", "int32")]
-    return Landing(table, DeclaredLayout(fields), "writer", **options)
-
-
-def offsets_in(table: Table) -> list[int]:
-    return sorted(offset for (offset,) in tuples(table.read().select("msg_offset")))
 
 
 @pytest.fixture
@@ -112,8 +95,8 @@ def test_crash_after_the_commit_repeats_no_row_and_makes_up_for_the_hooks(inbox,
     assert [progress.offsets for progress in told] == [{PARTITION: 0}]
 
 
-@pytest.mark.parametrize("deduplicate", [True, False])
-def test_tasks_that_die_halfway_repeat_no_row_and_no_count(spark, table, deduplicate):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_tasks_that_die_halfway_repeat_no_row_and_no_count(spark, table, in_order):
     @F.udf("long")
     def dying_once(offset):
         if offset % 50 == 49 and TaskContext.get().attemptNumber() == 0:
@@ -122,7 +105,7 @@ def test_tasks_that_die_halfway_repeat_no_row_and_no_count(spark, table, dedupli
 
     batch = frame(spark, map(record, range(400)))
     layout = Projection(dying_once("msg_offset").alias("msg_offset"), "topic", partition_by=["topic"])
-    landing = Landing(table, layout, "writer", deduplicate=deduplicate)
+    landing = Landing(table, layout, "writer", in_order=in_order)
     landing.open(batch)
     landing.store(batch)
     assert (offsets_in(table), landing.counters().total_messages) == (list(range(400)), 400)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from landfall.maintenance.merge import upsert
 from landfall.maintenance.repair import rehome
 from landfall.maintenance.vacuum import unused_directories
 from landfall.plans.drills.faults import FaultyTable, PlannedCrash, crash
+from landfall.sinks.catalog import properties, register
 from landfall.sinks.table import Table
 from landfall.sources.local import local_rows
+from landfall.streaming.job import side_by_side
 from tests.support.tables import assert_same_rows, tuples
 
 SCATTERED = [(n, zone) for n in range(3) for zone in ("a", "", None)]
@@ -50,6 +53,27 @@ def test_compaction_rewrites_only_what_is_asked_for_and_needs_it(scattered):
     assert_same_rows(scattered.read(), SCATTERED)
 
 
+def test_compaction_retires_whole_writes_from_the_table_and_the_catalog(spark, tmp_path, rows):
+    batches = [[(n, None), (n, f"only {n}/%")] for n in range(50)]
+    appends = [partial(Table(spark, str(tmp_path)).append, rows(*batch), partition_by=["zone"]) for batch in batches]
+    side_by_side(appends, 4)
+    table = Table(spark, str(tmp_path), target_file_rows=100)
+    register(table, "tests", "many-commits")
+    assert (len(table.snapshot().directories), compact(table)) == (50, 1)
+    (write,) = table.snapshot().directories
+    name = register(table, "tests", "many-commits")
+    partitions = tuples(spark.sql(f"SHOW PARTITIONS {properties(spark, name)['landfall.files']}"))
+    assert [partition.partition("/")[0] for (partition,) in partitions] == [write] * 51
+    assert_same_rows(spark.table(name), [row for batch in batches for row in batch])
+
+
+def test_compaction_leaves_full_files_where_they_are(scattered, rows):
+    scattered.append(rows((3, "a"), *((n, "full") for n in range(10))))
+    untouched = files_of(scattered, "full")
+    compact(scattered)
+    assert (files_of(scattered, "full"), len(scattered.snapshot().directories)) == (untouched, 2)
+
+
 def test_interrupted_compaction_changes_nothing(spark, scattered):
     with pytest.raises(PlannedCrash):
         compact(FaultyTable(spark, scattered.path, [crash], target_file_rows=10))

@@ -12,9 +12,10 @@ from landfall.errors import ConfigError
 from landfall.operators.layouts import RAW_TEXT_FIELDS, DeclaredLayout
 from landfall.session import defaults
 from landfall.sources.archive import Archive
-from landfall.workspace import shared_root
+from landfall.storage import Store
+from landfall.workspace import saved_steps, shared_root
 from tests.support.odd_tables import odd_tables
-from tests.support.plans import plan_of
+from tests.support.plans import executed_plan_of, plan_of
 from tests.support.tables import write_tables
 from tests.support.verdicts import JOBS
 
@@ -37,6 +38,25 @@ def test_jobs_on_single_rows_do_not_shuffle(spark, folder, name):
     assert "Exchange" not in plan_of(JOBS[name](spark, folder))
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_metrics", "partition_ownership_history", "late_message_report", "audit_delivery"]
+)
+def test_running_aggregates_scan_their_table_once(spark, folder, name):
+    assert executed_plan_of(JOBS[name](spark, folder)).count("FileScan") == 1
+
+
+def test_validation_shuffles_verdicts_and_no_payloads(spark, folder):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(JOBS["parse_status"](spark, folder)))
+    assert len(shuffled) == 1 and "payload" not in shuffled[0]
+
+
+def test_saved_steps_are_removed_after_their_block(spark):
+    with saved_steps(spark) as save:
+        (file,) = save(spark.range(3).coalesce(1)).inputFiles()
+        assert Store(spark, file).exists(file)
+    assert not Store(spark, file).exists(file)
+
+
 def test_topic_filter_reaches_the_scan(spark, folder):
     assert "EqualTo(topic,telemetry)" in plan_of(JOBS["typed_parse_scalars"](spark, folder))
 

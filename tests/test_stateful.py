@@ -12,7 +12,7 @@ from landfall.sinks import keyed
 from landfall.sinks.keyed import KeyedTable
 from landfall.sources.archive import Archive, of_topics
 from landfall.sources.local import local_rows
-from landfall.sources.replay import open_replay
+from landfall.sources.staging import in_offset_order, staged_polls
 from landfall.streaming import monitors
 from landfall.streaming.dedupe import FirstDeliveries
 from landfall.streaming.latest import LatestByKey
@@ -109,13 +109,14 @@ def test_each_message_is_passed_on_in_the_batch_that_first_delivers_it(inbox, ta
 
 
 @pytest.mark.parametrize(("polls", "polls_per_batch", "batches"), [(3, 1, 3), (8, 5, 2)])
-def test_replay_keeps_every_partition_in_offset_order(spark, tmp_path, polls, polls_per_batch, batches):
+def test_staging_keeps_every_partition_in_offset_order(spark, tmp_path, polls, polls_per_batch, batches):
     positions = [(partition, offset**2) for partition in range(3) for offset in range(40 * (partition + 1))]
     records = frame(spark, [record(offset, partition_id=partition) for partition, offset in positions])
     received = []
-    with open_replay(spark) as replay:
-        stream = replay.in_offset_order(records, polls, polls_per_batch).select("partition_id", "msg_offset")
-        writer = stream.writeStream.foreachBatch(lambda batch, _: received.append(sorted(tuples(batch))))
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    with staged_polls(in_offset_order(records, polls)) as staged:
+        for stream in staged.arrivals(polls_per_batch):
+            writer = stream.select("partition_id", "msg_offset").writeStream.trigger(availableNow=True)
+            writer = writer.foreachBatch(lambda batch, _: received.append(sorted(tuples(batch))))
+            writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(received) == batches
     assert sorted((place for batch in received for place in batch), key=lambda place: place[0]) == positions

@@ -190,6 +190,14 @@ def test_two_configured_names_cannot_share_a_catalog_name(table, rows):
         register(table, "tests", "same.name")
 
 
+def test_somebody_elses_view_is_never_replaced(spark, table, rows):
+    spark.sql("CREATE VIEW default.mine AS SELECT 7 AS n")
+    table.append(rows((1, "a")))
+    with pytest.raises(ConfigError, match="is taken"):
+        register(table, "default", "mine")
+    assert_same_rows(spark.table("default.mine"), [(7,)])
+
+
 def test_file_can_be_created_only_once(spark, tmp_path):
     store, path = Store(spark, str(tmp_path)), f"{tmp_path}/commit"
     assert [store.create_once(path, text) for text in ("first", "second")] == [True, False]
