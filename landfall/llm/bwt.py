@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from landfall.llm.arrays import changes, expand
+from landfall.llm.arrays import changes, sort_order
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -17,15 +17,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     rank, known = text.astype(np.uint64), 1
     while True:
         bits = max(int(rank.max()).bit_length(), 1)
-        fields = 64 // bits
+        fields = max((64 - len(text).bit_length()) // bits, 2)
         key = rank.copy()
         for shift in range(known, fields * known, known):
             key <<= np.uint64(bits)
             key[:-shift] |= rank[shift:]
-        order, known = np.argsort(key), known * fields
+        order, known = sort_order(key), known * fields
         if known >= depth:
             return order
-        rank[order] = np.cumsum(changes(key[order])) - 1
+        rank[order] = np.cumsum(changes(key.take(order))) - 1
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -38,22 +38,25 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     size = len(transform)
     by_symbol = np.argsort(transform, kind="stable")
     opens_symbol = changes(transform[by_symbol])
-    backward, same_before, same_after = np.empty((3, size), np.int64)
+    backward, same_before, same_after = np.empty((3, size), np.int32)
     backward[by_symbol] = np.arange(size)
     same_before[by_symbol] = np.where(opens_symbol, -1, np.roll(by_symbol, 1))
     same_after[by_symbol] = np.where(np.roll(opens_symbol, -1), size, np.roll(by_symbol, -1))
 
-    shared = np.full(size + 1, limit)
+    shared = np.full(size + 1, limit, np.int32)
     shared[[0, size]] = 0
-    first, end = np.array([0]), np.array([size])
+    first, end = np.array([[0], [size]], np.int32)
     for length in range(limit):
-        rows, interval = expand(first, end)
+        widths = end - first
+        lower = np.repeat(first, widths)
+        rows = np.arange(len(lower)) + np.repeat(end - np.cumsum(widths), widths)
         # The first and last occurrence of each symbol bound its extension. The extensions of one level
         # are disjoint, so their bounds pair up when sorted.
-        first = np.sort(backward[rows[same_before[rows] < first[interval]]])
-        end = np.sort(backward[rows[same_after[rows] >= end[interval]]]) + 1
-        is_new = shared[end] == limit
-        first, end = first[is_new], end[is_new]
+        firsts = rows.compress(same_before.take(rows) < lower)
+        lasts = rows.compress(same_after.take(rows) >= np.repeat(end, widths))
+        first, end = np.sort(backward.take(firsts)), np.sort(backward.take(lasts)) + 1
+        new = np.flatnonzero(shared.take(end) == limit)
+        first, end = first.take(new), end.take(new)
         if not len(end):
             break
         shared[end] = length

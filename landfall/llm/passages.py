@@ -33,9 +33,12 @@ from landfall.operators.joins import join_lookup, stack
 from landfall.workspace import Save, materialize, saved_steps
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
-MARK_BLOCK_BYTES = 1 << 17
 TEXT_SLICE_BYTES = 1 << 21
 
+# Blocks of these sizes stay in the processor's cache while they are worked on.
+MARK_BLOCK_BYTES = 96 << 10
+SEARCH_BLOCK_BYTES = 48 << 10
+
 # A mark's first window and its number of windows travel as one integer, in this base.
 _RUN_BASE = 1 << 16
 
@@ -158,13 +161,16 @@ def span_total(spans: Column | str) -> Column:
 
 
 def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save) -> DataFrame:
-    marks = pieces.mapInArrow(partial(_mark, matcher, fine), "key long, doc_id long, start long, run long")
     tile = F.floor((F.col("start") + F.floor(F.col("run") / _RUN_BASE)) / matcher.tile)
     home = F.col("doc_id").bitwiseXOR(F.shiftleft(tile, 40))
     is_shared = F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)
-    homes = marks.groupBy("key").agg(F.min(home).alias("route"), is_shared.alias("is_shared"))
-    shared = marks.join(save(homes.where("is_shared").drop("is_shared")), "key")
-    wanted = shared.groupBy("doc_id", "start").agg(F.collect_set(F.struct("route", "run", "key")).alias("marks"))
+    with saved_steps(pieces.sparkSession) as save_briefly:
+        mark = partial(_mark, matcher, fine)
+        marks = save_briefly(pieces.drop("variant").mapInArrow(mark, "key long, doc_id long, start long, run long"))
+        homes = marks.groupBy("key").agg(F.min(home).alias("route"), is_shared.alias("is_shared"))
+        homes = save_briefly(homes.where("is_shared").drop("is_shared"))
+        shared = marks.join(homes.hint("shuffle_hash"), "key").groupBy("doc_id", "start")
+        wanted = save(shared.agg(F.collect_set(F.struct("route", "run", "key")).alias("marks")))
     return pieces.join(wanted, ["doc_id", "start"]).mapInArrow(
         partial(_cut, matcher, fine),
         "route long, doc_id long, variant int, start long, content binary, n_bytes int",
@@ -291,7 +297,7 @@ def _search_groups(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Itera
             piece = (row.doc_id, row.variant, row.start, row.content)
             pending[piece] = pending.get(piece, False) or row.is_partial
             n_bytes += len(row.content)
-        if n_bytes >= MARK_BLOCK_BYTES:
+        if n_bytes >= SEARCH_BLOCK_BYTES:
             yield from _search_block(matcher, pending)
             pending, n_bytes = {}, 0
     if pending:

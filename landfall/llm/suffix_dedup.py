@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import POSITION_MASK, changes, offsets_of, rolling_hashes, with_positions
+from landfall.llm.arrays import POSITION_MASK, changes, offsets_of, rolling_hashes, sliding_minima, with_positions
 from landfall.llm.bwt import common_prefixes, suffix_array
 from landfall.llm.frames import let, or_empty, restore, set_aside
 from landfall.llm.passages import Block, Marks, Matcher, Repeats, gaps_between, span_total, with_repeated_spans
@@ -63,10 +63,7 @@ class EqualBytes(Matcher):
         """A window's key is the least hash among its substrings of a third its length, or its own hash."""
         length = self.window if fine else max(self.window // 3, 1)
         hashes = rolling_hashes(block.symbols, length)
-        least, reach = with_positions(hashes), 1
-        while step := min(reach, self.window - length + 1 - reach):
-            least[:-step] = np.minimum(least[:-step], least[step:])
-            reach += step
+        least = sliding_minima(with_positions(hashes), self.window - length + 1)
         first = np.flatnonzero(changes(least) | changes(block.starts_window))
         end = np.append(first[1:], len(least))
         first, end = first[block.starts_window[first]], end[block.starts_window[first]]
