@@ -162,7 +162,7 @@ def span_total(spans: Column | str) -> Column:
 
 def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save) -> DataFrame:
     tile = F.floor((F.col("start") + F.floor(F.col("run") / _RUN_BASE)) / matcher.tile)
-    home = F.col("doc_id").bitwiseXOR(F.shiftleft(tile, 40))
+    home = F.when(tile == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", tile))
     is_shared = F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)
     with saved_steps(pieces.sparkSession) as save_briefly:
         mark = partial(_mark, matcher, fine)
