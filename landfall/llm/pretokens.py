@@ -36,14 +36,21 @@ class Pieces(NamedTuple):
 
 
 class Cache(dict):
-    """Remembers a function's results for the first ``size`` short pre-tokens; frequent ones come early."""
+    """Remembers a function's results for up to ``size`` short pre-tokens.
+
+    Frequent ones come early, so the first are kept. After ten times as many misses the cache starts
+    afresh, in case the texts have moved on to other languages.
+    """
 
     def __init__(self, function: Callable[[bytes], object], size: int) -> None:
         super().__init__()
-        self.function, self.size = function, size
+        self.function, self.size, self.misses = function, size, 0
 
     def __missing__(self, piece: bytes) -> object:
         result = self.function(piece)
+        self.misses += 1
+        if self.misses % (10 * self.size) == 0:
+            self.clear()
         if len(piece) <= LONGEST_CACHED and len(self) < self.size:
             self[piece] = result
         return result
