@@ -30,8 +30,8 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1, loss_ro
     path = ["conv_id", "branch", "leaf_id", "path_score"]
     with saved_steps(messages.sparkSession) as save:
         turns = best_paths(messages, branches, save).withColumn("text", escaped("text"))
-        turns = turns.withColumn("marked", F.concat(F.lit(OPEN), escaped("role"), F.lit(SEPARATE), "text", F.lit(CLOSE)))
-        turns = turns.withColumn("length", F.length("text"))
+        marked = F.concat(F.lit(OPEN), escaped("role"), F.lit(SEPARATE), "text", F.lit(CLOSE))
+        turns = turns.withColumns({"marked": marked, "length": F.length("text")})
         end = F.sum(F.length("marked")).over(Window.partitionBy("conv_id", "branch").orderBy("turn"))
         turns = turns.withColumn("start", (end - len(CLOSE) - F.col("length")).cast("int"))
         in_order = F.sort_array(F.collect_list(F.struct("turn", "marked")))

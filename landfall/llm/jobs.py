@@ -83,14 +83,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 10, query
     return nearest_codes(codes, codes.where(F.col("id") % query_step == 0), k)
 
 
-def token_counts(spark: SparkSession, data_dir: str, *, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, *, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     counted = count_tokens(docs, vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 4, similarity: float = 0.8) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, similarity: float = 0.8
+) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return near_duplicate_groups(docs, Likeness(shingle_words, similarity)).drop("text")

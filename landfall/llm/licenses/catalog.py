@@ -40,7 +40,7 @@ CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """A few thousand rows of ``license_id`` and ``text``."""
+    """The catalog as rows of ``license_id`` and ``text``."""
     return local_rows(spark, [*full_texts(), *_notices()], "license_id string, text string")
 
 

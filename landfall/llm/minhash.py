@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import changes, expand, offsets_of, permutations, rolling_hashes, rows_of, slices, word_hashes
 from landfall.llm.components import smallest_reachable
-from landfall.llm.frames import join_totals, or_empty, restore, set_aside
+from landfall.llm.frames import NON_SPACE, join_totals, or_empty, restore, set_aside
 from landfall.workspace import Save, materialize, saved_steps
 
 TEXT_SLICE_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 21
 
 # What a member's postings count for in a block, beside its text.
 MEMBER_BYTES = 1 << 12
@@ -72,7 +73,9 @@ class Likeness:
         return Fraction(str(self.similarity))
 
 
-def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, block_bytes: int = 1 << 21) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, likeness: Likeness = Likeness(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Group documents that are linked, directly or not, by similar ``text``.
 
     Every link is confirmed on the full shingle sets. ``block_bytes`` bounds what a task holds at once, and
@@ -82,14 +85,37 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, b
     A text that is null or has no words is linked with nothing. Repeated rows get the same result. A row
     without id joins the group of an equal text that has one; otherwise it is kept, with a null group.
     """
-    rows = set_aside(docs, "doc_id", "text").withColumns(
+    rows = _digested(docs)
+    component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
+    verdict = {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+    rows = rows.join(_groups(rows, likeness, block_bytes), "digest").withColumns(verdict)
+    return restore(rows, docs, "n_shingles", *verdict)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, unchanged; of those with equal id and text, one."""
+    rows, identity = _digested(docs), F.struct("doc_id", "digest").alias("identity")
+    keepers = _groups(rows, likeness, block_bytes).withColumnRenamed("group", "doc_id").select(identity, "n_shingles")
+    has_words = F.col("text").cast("string").rlike(NON_SPACE).alias("has_words")
+    rows = rows.select("*", identity, has_words).dropDuplicates(["identity"]).join(keepers, "identity", "left")
+    return restore(rows.where("n_shingles is not null or not has_words"), docs)
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    return set_aside(docs, "doc_id", "text").withColumns(
         {
             "doc_id": F.col("doc_id").cast("long"),
             "text": or_empty("text").cast("binary"),
             "digest": F.unhex(F.sha2(or_empty("text"), 256)),
         }
     )
-    with saved_steps(docs.sparkSession) as save:
+
+
+def _groups(rows: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """For the ``digest`` of each distinct text: ``n_shingles``, and the smallest id of its ``group``."""
+    with saved_steps(rows.sparkSession) as save:
         sketches = rows.select("digest", "doc_id", "text").mapInArrow(
             partial(_sketch, likeness), "digest binary, doc_id long, n_shingles long, tokens array<long>"
         )
@@ -101,14 +127,11 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, b
         prefixes = save(_prefixes(sketches.where("doc_id is not null"), likeness, save))
         candidates = save(rows.select("doc_id", "text").join(prefixes, "doc_id").dropDuplicates(["doc_id", "text"]))
         parents = _connect(candidates, likeness, block_bytes, save).withColumnRenamed("node", "doc_id")
-        groups = materialize(
+        return materialize(
             sketches.join(parents, "doc_id", "left").select(
                 "digest", "n_shingles", F.coalesce("parent", "doc_id").alias("group")
             )
         )
-    component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
-    rows = rows.join(groups, "digest").withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
-    return restore(rows, docs, "n_shingles", "component_id", "kept")
 
 
 def _prefixes(sketches: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
@@ -116,7 +139,8 @@ def _prefixes(sketches: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
     postings = sketches.select("doc_id", F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("size"), F.min("doc_id").alias("cell"))
     shared = postings.join(save(lists.where("size > 1")), "token")
-    ordered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "token", "cell"))).alias("lists"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("size", "token", "cell")))
+    ordered = shared.groupBy("doc_id").agg(rarest_first.alias("lists"))
     lists = F.col("lists")
     length = F.size(lists) - likeness.min_collisions + 1
     return ordered.where(length > 0).select(

@@ -42,9 +42,9 @@ def allot(
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = set_aside(docs, group=F.struct("source"), key=key, size=size.cast("long"))
     rows = rows.withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
+    weights = weights.groupBy(F.struct("source").alias("group")).agg(F.sum("weight").cast("double").alias("weight"))
     with saved_steps(docs.sparkSession) as save:
         ranges = save(rows.groupBy("group", "range").agg(F.sum("size").alias("size")))
-        weights = weights.groupBy(F.struct("source").alias("group")).agg(F.sum("weight").cast("double").alias("weight"))
         sources = ranges.groupBy("group").agg(F.sum("size").alias("source_size")).join(weights, "group", "left")
         targets = _targets(save(sources), budget, max_epochs)
         starts = ranges.select("group", "range", _sum_before(["group"], "range").alias("range_start"))
@@ -57,7 +57,9 @@ def allot(
     return restore(rows, docs, "size", "source_size", "target", "taken")
 
 
-def mix(docs: DataFrame, weights: DataFrame, *, budget: int | None = None, max_epochs: float = 3, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame, *, budget: int | None = None, max_epochs: float = 3, seed: int = 0
+) -> DataFrame:
     """The mixed corpus, measured in words: each document once per ``epoch`` in which ``allot`` takes it.
 
     The one document per source in which the budget ends has its ``text`` cut after the last word taken.

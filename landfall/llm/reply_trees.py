@@ -29,7 +29,7 @@ def best_paths(messages: DataFrame, branches: int | None, save: Save) -> DataFra
     ``text``. Paths are scored before any is listed, so the work is ``messages * log(depth)`` plus the output.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), "parent_id", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    content = F.struct(score.alias("score"), "parent_id", *(or_empty(name).alias(name) for name in ("role", "text")))
     messages = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
     messages = save(messages.groupBy(*_MESSAGE).agg(F.max("content").alias("content")).select(*_MESSAGE, "content.*"))
     *hops, to_root = _hops(messages, save)

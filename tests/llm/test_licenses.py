@@ -18,9 +18,10 @@ TEXTS = dict(reversed(list(full_texts())))
 def test_texts_match_in_any_dress_but_not_with_other_words(spark):
     mit, bsd, rewrapped = TEXTS["MIT"], TEXTS["BSD-3-Clause"], textwrap.fill(TEXTS["MPL-2.0"], 30)
     british = textwrap.fill(bsd.upper().replace("HOLDER", "OWNER"), 25)
+    heading = "The MIT Licence\r\n\r\nCopyright (c) 2025 Nobody\r\n"
     cases = [
         *((text, name, [name], 0) for name, text in TEXTS.items()),
-        (f"The MIT Licence\r\n\r\nCopyright (c) 2025 Nobody\r\n{mit.replace('sublicense', 'sub-licence')}", "MIT", ["MIT"], 1),
+        (heading + mit.replace("sublicense", "sub-licence"), "MIT", ["MIT"], 1),
         (textwrap.indent(f"© Nobody\nAll rights reserved.\n{british}", " * "), "BSD-3-Clause", ["BSD-3-Clause"], 2),
         (mit.replace(" and ", " & ").replace('"', "”"), "MIT", ["MIT"], 0),
         (mit.replace("free of charge", "for a fee"), None, [], 0),
@@ -39,7 +40,8 @@ def test_own_catalog_with_ties_nulls_and_repeated_rows(spark):
     known = [("B", "Do as you like."), ("A", "DO AS YOU LIKE"), ("blank", " !"), ("none", None), (None, "x")]
     known = local_rows(spark, known, "license_id string, text string")
     rows = [(1, "do as\nyou like"), (1, "do as\nyou like"), (None, "x"), (2, None)]
-    expected = [(1, digest("doasyoulike"), "A", ["A"], 0), (None, digest("x"), None, [], 0), (2, digest(""), None, [], 0)]
+    expected = [(1, digest("doasyoulike"), "A", ["A"], 0), (None, digest("x"), None, [], 0)]
+    expected.append((2, digest(""), None, [], 0))
     assert_same_rows(scan_licenses(documents(spark, rows), known), expected)
     assert scan_licenses(documents(spark, []), known).count() == 0
 

@@ -7,7 +7,7 @@ from random import Random
 
 from landfall.llm import jobs
 from landfall.llm.components import smallest_reachable
-from landfall.llm.minhash import Likeness, near_duplicate_groups
+from landfall.llm.minhash import Likeness, drop_near_duplicates, near_duplicate_groups
 from landfall.sources.local import local_rows
 from landfall.workspace import saved_steps
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
@@ -41,13 +41,16 @@ def test_sample_equals_brute_force(spark, sample):
 
 def test_odd_long_borderline_and_repeated_rows(spark):
     long, exact, below = prose("long", 30_000), words(prose("at", 104)), words(prose("below", 104))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "one  two", "É", "é", long, edited(long, 5, 999), "a " * 9, "a " * 5]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "one  two", "É", "é", "a " * 9, "a " * 5]
+    texts += [long, edited(long, 5, 999)]
     texts += map(" ".join, (exact, exact[:84], below, below[:83]))
     rows = list(enumerate(texts, -5))
     rows += rows[-4:]
     without_id = [(None, "one"), (None, "unlike any other")]
     expected = [*brute_force(rows, 5), (None, 1, -2, False), (None, 1, None, True)]
     assert_same_rows(grouped_by_spark(spark, rows + without_id), expected)
+    kept = {row for row, verdict in zip(rows + without_id, expected, strict=True) if verdict[-1]}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows + without_id)).select("doc_id", "text"), kept)
 
 
 def test_crowd_of_borderline_copies_is_exact_in_small_blocks(spark):

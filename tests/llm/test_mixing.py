@@ -17,7 +17,8 @@ from tests.support.tables import assert_same_rows, grouped, named_rows, tuples
 
 ROWS = [(at, prose(at, 20 + at), "en", source) for at, source in zip(range(90), cycle(["big", "big", None]))]
 ROWS += [(at, text, "en", "tiny") for at, text in enumerate(ODD_TEXTS, 100)]
-ROWS += [(None, prose("twin", 70), None, "Twins")] * 6 + [(200, None, "en", "é"), (201, prose("long", 30_000), "en", "")]
+ROWS += [(None, prose("twin", 70), None, "Twins")] * 6
+ROWS += [(200, None, "en", "é"), (201, prose("long", 30_000), "en", "")]
 WEIGHTS = {"": 5, "Twins": 2, "big": 1, "tiny": 5, "é": 2, None: 1}
 
 

@@ -54,7 +54,8 @@ def test_each_source_is_judged_by_its_own_habits(spark):
 def test_estimate_resists_a_fifth_of_outliers_that_mask_each_other(spark):
     random, covariance = np.random.default_rng(5), np.array([[1, 0.95], [0.95, 1]])
     points = np.vstack([random.multivariate_normal([0, 0], covariance, 1600), random.normal([2, -2], 0.3, (400, 2))])
-    rows = local_rows(spark, [(at, 0, *point) for at, point in enumerate(points)], "id int, group long, x double, y double")
+    numbered = [(at, 0, *point) for at, point in enumerate(points)]
+    rows = local_rows(spark, numbered, "id int, group long, x double, y double")
     measured = with_robust_distance(rows, {"x": 0.01, "y": 0.01}).select("id", "distance")
     found = np.array(sorted(tuples(measured)))[:, 1]
     true = np.sqrt(np.einsum("ij,jk,ik->i", points, np.linalg.inv(covariance), points))
