@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.llm.bpe import BytePairCodec
 from landfall.llm.frames import NON_SPACE, restore, set_aside
 from landfall.llm.jobs import RANK_FILE, SOURCE_WEIGHTS, read_table
-from landfall.llm.minhash import near_duplicate_groups
+from landfall.llm.minhash import drop_near_duplicates
 from landfall.llm.mixing import cyclic_weights, mix
 from landfall.llm.pretokens import vocabulary_file
 from landfall.llm.quality import drop_low_quality
@@ -27,8 +27,7 @@ def keep_regular_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates keep the smallest id, and of rows with equal id and text one. Empty texts stay."""
-    grouped = near_duplicate_groups(set_aside(docs, "doc_id", "text"))
-    return restore(grouped.where("kept").dropDuplicates(["doc_id", "text"]), docs)
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +39,8 @@ def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 5, 2 and 1 in turn. A document appears once per epoch; one without words never."""
-    return _with_text(mix(set_aside(docs, "doc_id", "text", "source"), cyclic_weights(docs, SOURCE_WEIGHTS)), docs, "text")
+    mixed = mix(set_aside(docs, "doc_id", "text", "source"), cyclic_weights(docs, SOURCE_WEIGHTS))
+    return _with_text(mixed, docs, "text")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
