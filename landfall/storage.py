@@ -79,6 +79,10 @@ class Store:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Remove a folder that this run has made when the run ends."""
+        self._fs.deleteOnExit(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -47,8 +47,11 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the result survives lost executors."""
-    return _store(rows, new_workspace(rows.sparkSession, "step"))
+    """Compute ``rows`` once into shared storage, where they survive lost executors until the run ends."""
+    path = new_workspace(rows.sparkSession, "step")
+    stored = _store(rows, path)
+    Store(rows.sparkSession, path).remove_at_exit(path)
+    return stored
 
 
 @contextmanager
