@@ -85,7 +85,7 @@ def partition_skew(records: DataFrame, topic_partitions: DataFrame) -> DataFrame
 
 def lateness(records: DataFrame) -> DataFrame:
     """Per topic and UTC day: how far messages trail the newest time their partition had seen."""
-    timed = records.where(F.col("msg_ts").isNotNull()).select(*POSITION, "msg_ts").distinct()
+    timed = records.where(F.col("msg_ts").isNotNull()).groupBy(*POSITION).agg(F.max("msg_ts").alias("msg_ts"))
     fronts = with_running(timed, PARTITION, F.col("msg_offset"), front=Running(F.max, F.col("msg_ts")))
     late_ms = floor_div(F.unix_micros("front") - F.unix_micros("msg_ts"), 1000)
     return fronts.groupBy("topic", utc_day("msg_ts").alias("msg_day")).agg(
