@@ -49,5 +49,5 @@ def options_of(job: Job) -> dict[str, object]:
 
 def expected_sql(job: Job) -> str | None:
     """The statement that says what ``job`` returns, if there is one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
