@@ -57,8 +57,8 @@ class Refinery:
             step = Advance(_READER, parked, {_RAW_VERSION: newest.version})
             self.quarantine.append(unusable.drop("row").hint("rebalance"), advance=step)
             origin = F.struct("kafka_partition", "kafka_offset", "payload").alias("origin")
-            changes = self.typed.winners(judged.dropna(subset="row").select("row.*", origin, F.lit(1).alias("raw_rows")))
-            self.typed.merge(changes, _READER, newest.version)
+            usable = judged.dropna(subset="row").select("row.*", origin, F.lit(1).alias("raw_rows"))
+            self.typed.merge(self.typed.winners(usable), _READER, newest.version)
         finally:
             judged.unpersist()
 
