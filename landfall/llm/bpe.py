@@ -29,7 +29,8 @@ class BytePairCodec:
 
     The ids equal those of tiktoken's ``encode_ordinary``, so there are no special tokens. The file is read
     once, where the job starts, and broadcast. Every row is handled by itself, without a shuffle, and texts
-    of any length are encoded whole. Null texts and null lists of ids count as empty.
+    of any length are encoded whole. Null texts and null lists of ids count as empty. Repeated rows get
+    equal results, other columns play no part, and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path, pattern: str = PATTERN) -> None:

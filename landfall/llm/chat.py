@@ -26,6 +26,7 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1, loss_ro
     A null role or text is empty, and a null score is 0. A message whose parent is null or missing is a root.
     Messages without both ids, and those on or below a cycle, are left out. Of rows that share both ids, the
     best-scored counts. A tree may be of any size; only a chosen path has to fit into one row.
+    An empty table gives an empty result.
     """
     path = ["conv_id", "branch", "leaf_id", "path_score"]
     with saved_steps(messages.sparkSession) as save:

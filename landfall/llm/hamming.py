@@ -43,6 +43,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10, *, segments
 
     Codes must have the length that most items have. Rows with another length, or without id or code, take
     no part. Repeated rows count once, and other columns are ignored. With fewer than ``k`` items, all are found.
+    Without items or without queries, the result is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -49,6 +49,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     is, or null), ``licenses`` (all that the text, or an entire paragraph or line of it, is) and
     ``n_copyright_lines``. A null text is empty, and an empty one matches nothing. Repeated rows give one row,
     and other columns are ignored. A text known under several ids gets the first in alphabetical order.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     known = known.select("license_id", _squeezed("text").alias("lines")).where(F.col("lines").rlike(r"[^\n]"))

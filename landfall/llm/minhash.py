@@ -84,6 +84,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Repeated rows get the same result. A row
     without id joins the group of an equal text that has one; otherwise it is kept, with a null group.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     rows = _digested(docs)
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))

@@ -37,6 +37,7 @@ def allot(
     source's) and ``taken`` (with repeats). Null is a source like any other. A source without a positive weight
     gives nothing, and several weights for one source add up. A null text or size counts as 0. Repeated rows
     are documents of their own. The result depends on ``seed``, but not on row order or partitioning.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     size = F.size(words_of("text")) if size is None else F.greatest(size, F.lit(0))
     key = F.xxhash64(F.lit(seed), "doc_id", "text")

@@ -35,6 +35,7 @@ def judge_quality(docs: DataFrame, *, support: float = 0.75, false_alarms: float
     The result also has the ``STATISTICS`` and a ``row_hash`` of the four input columns; other columns are
     ignored. A null text has no words. Null is a language and a source like any other. A document alone in its
     group is at distance 0. Repeated rows each count and each get a verdict.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     # Hashing skips nulls, so the flag tells (null, x) from (x, null).
     group = F.xxhash64("lang", "source", F.col("lang").isNull())

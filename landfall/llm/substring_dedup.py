@@ -44,6 +44,7 @@ def remove_similar_passages(
     These columns are added, replacing any of the same name: ``n_words``, ``n_removed``, ``spans`` (the
     maximal removed runs, as word offsets) and ``kept_text``. A row without id or text is left alone.
     Rows that share an id are one document, which never repeats itself.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if not (0 < shingle_words < min_words and 0 < similarity <= 1 and 0 < min_collisions <= functions):
         raise ValueError("need 0 < shingle_words < min_words, 0 < similarity <= 1, 0 < min_collisions <= functions")

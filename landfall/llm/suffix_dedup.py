@@ -29,6 +29,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, *, block_bytes:
 
     A null text counts as empty and keeps a null ``kept_text``. A row without id is left alone and
     repeats nothing. Repeated rows are one document, and all get its result.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")

@@ -41,6 +41,7 @@ def count_tokens(
     about ``sample_pieces`` pre-tokens, read at a few places of the corpus. It changes the speed, never a count.
 
     A null text counts as empty. Every row is counted whole and by itself, repeated or not.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, PieceEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
