@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of
-``documents``, and each is stored as Parquet before the next one reads it.
+``documents``, and each is stored as Parquet before the next one reads it. In every stage, extra columns
+pass through, texts of any length are taken whole, and an empty table stays empty. The operators say what
+becomes of null ids, languages and sources, and of ties.
 """
 
 from __future__ import annotations
