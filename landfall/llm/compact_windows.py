@@ -12,12 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from landfall.llm.arrays import POSITION_MASK, permutations, sliding_minima, sort_order, with_positions
+from landfall.llm.arrays import POSITION_MASK, permutations, slices, sliding_minima, sort_order, with_positions
+
+# Trees are built for about this many tokens at a time, which keeps their range table small.
+TOKENS_AT_ONCE = 25_000
 
 
 class CompactWindows(NamedTuple):
     """Under hash ``function``, subsequences that start from ``first`` to before ``end`` have min-hash
-    ``key``, that of the token at ``center``. They are listed by function and position."""
+    ``key``, that of the token at ``center``. Those of one function are listed by position."""
 
     function: np.ndarray
     key: np.ndarray
@@ -30,6 +33,17 @@ def compact_windows(
     tokens: np.ndarray, lefts: np.ndarray, rights: np.ndarray, length: int, functions: int
 ) -> CompactWindows:
     """Group the subsequences of ``length`` tokens that lie between any ``left`` and its ``right``."""
+    parts = []
+    for part in slices(rights - lefts, TOKENS_AT_ONCE):
+        start, stop = lefts[part][0], rights[part][-1]
+        bounds = (lefts[part] - start, rights[part] - start)
+        function, key, *places = _nodes(tokens[start:stop], *bounds, length, functions)
+        parts.append((function, key, *(place + start for place in places)))
+    return CompactWindows(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _nodes(tokens: np.ndarray, lefts: np.ndarray, rights: np.ndarray, length: int, functions: int) -> CompactWindows:
+    """Descend all trees together, one level per step, splitting each subtree at its least hash."""
     hashes = (permutations(functions)[:, None] * tokens).ravel()
     minima = _range_minima(with_positions(hashes), length, int(np.max(rights - lefts)))
     lanes = np.arange(functions)[:, None] * len(tokens)

@@ -5,7 +5,8 @@ Texts are sequences of symbols (bytes or words), and a *window* is a fixed numbe
 1. A matcher *marks* runs of windows with keys, such that matching windows share keys.
 2. Keys that occur once are dropped. Each other key is routed to its *home*, the stretch of text
    in which it first occurs. The keys along a copied passage have one home, so their windows merge
-   back into that passage and travel once.
+   back into that passage and travel once. If a match must share ``n`` keys, a window is not sent to
+   the homes of its ``n - 1`` most frequent ones.
 3. The passages of a route are searched together, several routes to a block.
 4. A route too large for a block is salted into parts. Each part settles what repeats within it, and
    the windows left over start again at step 1, now with the matcher's finest marks. Copies thus
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import changes, covered_by, expand, offsets_of, rows_of, slices
+from landfall.llm.arrays import changes, covered_by, expand, offsets_of, rows_of, slices, sort_order
 from landfall.operators.joins import join_lookup, stack
 from landfall.workspace import Save, materialize, saved_steps
 
@@ -163,14 +164,14 @@ def span_total(spans: Column | str) -> Column:
 def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save) -> DataFrame:
     tile = F.floor((F.col("start") + F.floor(F.col("run") / _RUN_BASE)) / matcher.tile)
     home = F.when(tile == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", tile))
-    is_shared = F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)
+    is_shared = (F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)).alias("is_shared")
     with saved_steps(pieces.sparkSession) as save_briefly:
         mark = partial(_mark, matcher, fine)
         marks = save_briefly(pieces.drop("variant").mapInArrow(mark, "key long, doc_id long, start long, run long"))
-        homes = marks.groupBy("key").agg(F.min(home).alias("route"), is_shared.alias("is_shared"))
+        homes = marks.groupBy("key").agg(F.min(home).alias("route"), F.count("*").alias("uses"), is_shared)
         homes = save_briefly(homes.where("is_shared").drop("is_shared"))
         shared = marks.join(homes.hint("shuffle_hash"), "key").groupBy("doc_id", "start")
-        wanted = save(shared.agg(F.collect_set(F.struct("route", "run", "key")).alias("marks")))
+        wanted = save(shared.agg(F.collect_set(F.struct("route", "run", "uses", "key")).alias("marks")))
     return pieces.join(wanted, ["doc_id", "start"]).mapInArrow(
         partial(_cut, matcher, fine),
         "route long, doc_id long, variant int, start long, content binary, n_bytes int",
@@ -213,7 +214,7 @@ def _merged(spans: DataFrame, shortest: int) -> DataFrame:
 def _read(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Slices of rows with their symbols. The first pass reads texts, the later ones stored symbols."""
     for batch in batches:
-        for part in slices(pc.binary_length(batch["content"]), TEXT_SLICE_BYTES):
+        for part in slices(pc.binary_length(batch["content"]), MARK_BLOCK_BYTES if fine else TEXT_SLICE_BYTES):
             rows = batch[part]
             if fine:
                 yield rows, _block_of(rows["content"].to_pylist(), matcher)
@@ -259,27 +260,27 @@ def _mark(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> It
 
 
 def _cut(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut out, for each route, the windows that bear one of its keys and enough shared keys in all."""
+    """Cut out, for each route, the windows that bear one of its keys among their rarer ones."""
     for rows, texts in _read(matcher, fine, batches):
         marks, row = rows["marks"].flatten(), pc.list_parent_indices(rows["marks"]).to_numpy()
         position, size = np.divmod(marks.field("run").to_numpy(), _RUN_BASE)
         windows = np.maximum(np.diff(texts.offsets) - matcher.window + 1, 0)
         first, end = texts.offsets[row] + np.clip([position, position + size], 0, windows[row])
-        enough_first, enough_end = covered_by(first, end, matcher.quorum(fine))
+        order = np.lexsort([marks.field("key").to_numpy(), -marks.field("uses").to_numpy()])
+        first, end, mark = _beyond(matcher.quorum(fine) - 1, first[order], end[order])
 
         # Each route gets a stretch of the number line to itself, so that one sweep merges the runs of all.
-        routes, lane = np.unique(marks.field("route").to_numpy(), return_inverse=True)
+        routes, lane = np.unique(marks.field("route").to_numpy()[order], return_inverse=True)
         stride = len(texts.symbols) + 1
-        (lane, _), (first, end) = np.divmod(covered_by(first + lane * stride, end + lane * stride), stride)
+        merged = covered_by(first + lane[mark] * stride, end + lane[mark] * stride)
+        (lane, _), (first, end) = np.divmod(merged, stride)
 
-        overlap, run = expand(np.searchsorted(enough_end, first, "right"), np.searchsorted(enough_first, end))
-        first, end = np.maximum(first[run], enough_first[overlap]), np.minimum(end[run], enough_end[overlap])
-        first, end, whole = _tiled(first, end, matcher.tile)
+        first, end, run = _tiled(first, end, matcher.tile)
         owner = np.searchsorted(texts.offsets, first, "right") - 1
         contents = pa.array(_contents(texts, first, end), pa.binary())
         yield pa.record_batch(
             {
-                "route": routes[lane[run[whole]]],
+                "route": routes[lane[run]],
                 "doc_id": rows["doc_id"].take(owner),
                 "variant": rows["variant"].take(owner),
                 "start": rows["start"].to_numpy()[owner] + first - texts.offsets[owner],
@@ -289,6 +290,16 @@ def _cut(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Ite
         )
 
 
+def _beyond(skipped: int, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts of runs that at least ``skipped`` runs before them cover too, and the run that each came from."""
+    borders, places = np.unique([first, end], return_inverse=True)
+    stretch, run = expand(*places)
+    order = sort_order(stretch.view(np.uint64))
+    stretch, run = stretch[order], run[order]
+    rest = np.flatnonzero(stretch[skipped:] == stretch[: len(stretch[skipped:])]) + skipped
+    return borders[stretch[rest]], borders[stretch[rest] + 1], run[rest]
+
+
 def _search_groups(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack whole groups into blocks and search each."""
     pending, n_bytes = {}, 0

@@ -12,12 +12,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import expand, offsets_of, rolling_hashes, word_hashes
+from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, word_hashes
 from landfall.llm.compact_windows import CompactWindows, compact_windows
 from landfall.llm.frames import let, restore, set_aside, spaced_words_of, words_of
 from landfall.llm.passages import Block, Marks, Matcher, Repeats, gaps_between, span_total, with_repeated_spans
 
 VERIFIED_AT_ONCE = 1 << 13
+PAIRS_AT_ONCE = 1 << 18
+
+# How many compact windows of a key are tried in turn. The others are reached through rare shingles.
+PARTNERS_BY_KEY = 4
 
 
 def remove_similar_passages(
@@ -34,7 +38,7 @@ def remove_similar_passages(
 
     A window of ``min_words`` words, with A-Z lower-cased, is the bag of its shingles. Two windows are
     candidates if they have the same min-hash under ``min_collisions`` of ``functions`` hash functions.
-    They are lined up at a shared minimum, and match if their Jaccard similarity reaches ``similarity``.
+    They are lined up at a shared shingle, and match if their Jaccard similarity reaches ``similarity``.
     Equal windows always collide; with the defaults, those at 0.8 do in 99.8 % of cases. The later
     window loses its words from its first shared shingle to its last.
 
@@ -96,61 +100,101 @@ class SimilarWords(Matcher):
         if fine:
             at, _ = expand(block.offsets[:-1], block.offsets[1:] - self.shingle_words + 1)
             return Marks(shingles[at], at - self.n_shingles + 1, at + 1)
-        windows = self._compact_windows(block, shingles)
+        windows = self.compact_windows(block, shingles)
         return Marks(windows.key, windows.first, windows.end).fused()
 
     def quorum(self, fine: bool) -> int:
         return self.min_shared if fine else self.min_collisions
 
     def repeats(self, block: Block, doc_ids: np.ndarray, places: np.ndarray) -> Repeats:
-        """Join each compact window with the earlier ones of its key, until all its windows have a match."""
-        shingles = rolling_hashes(block.symbols, self.shingle_words)
-        windows = self._compact_windows(block, shingles)
-        signatures = np.zeros((len(shingles), self.functions), np.uint64)
+        join = _WindowJoin(self, block, doc_ids)
+        join.by_min_hash()
+        if join.is_open.any():
+            join.by_rare_shingles()
+        return Repeats(*np.concatenate(join.found, axis=1))
+
+    def compact_windows(self, block: Block, shingles: np.ndarray) -> CompactWindows:
+        rights = block.offsets[1:] - self.shingle_words + 1
+        return compact_windows(shingles, block.offsets[:-1], rights, self.n_shingles, self.functions)
+
+
+class _WindowJoin:
+    """Pairs the windows of one block with those of earlier documents, until each has its first match."""
+
+    def __init__(self, rule: SimilarWords, block: Block, doc_ids: np.ndarray) -> None:
+        self.rule, self.block = rule, block
+        shingles, size = rolling_hashes(block.symbols, rule.shingle_words), len(block.symbols)
+        self.windows = windows = rule.compact_windows(block, shingles)
+        self.signatures = np.zeros((size, rule.functions), np.uint64)
         starts, owner = expand(windows.first, windows.end)
-        signatures[starts, windows.function[owner]] = windows.key[owner]
+        self.signatures[starts, windows.function[owner]] = windows.key[owner]
 
+        self.doc_start = block.offsets[np.searchsorted(doc_ids, doc_ids)][block.piece]
+        _, first_seen, self.tokens = np.unique(shingles, return_index=True, return_inverse=True)
+        self.bags = sliding_window_view(self.tokens.astype(np.int32), rule.n_shingles)
         # A window with too many shingles that no earlier document has cannot match at all.
-        doc = doc_ids[block.piece]
-        _, first_seen, tokens = np.unique(shingles, return_index=True, return_inverse=True)
-        seen_before = offsets_of(doc[first_seen][tokens] < doc)
-        is_open = seen_before[self.n_shingles :] - seen_before[: -self.n_shingles] >= self.min_shared
-        is_open &= block.starts_window[: len(is_open)]
-
-        bags = sliding_window_view(tokens.astype(np.int32), self.n_shingles)
-        by_key = np.argsort(windows.key, kind="stable")
-        _, key, center, first, end = (column[by_key] for column in windows)
+        seen_before = offsets_of(first_seen[self.tokens] < self.doc_start)
+        self.is_open = seen_before[rule.n_shingles :] - seen_before[: -rule.n_shingles] >= rule.min_shared
+        self.is_open &= block.starts_window[: len(self.is_open)]
+        self.found: list = [np.empty((3, 0), np.int64)]
+
+    def by_min_hash(self) -> None:
+        """Join each compact window with the first ones of its key, lined up at their common minimum."""
+        by_key = np.argsort(self.windows.key, kind="stable")
+        _, key, center, first, end = (column[by_key] for column in self.windows)
         later, earlier = np.arange(len(key)), np.searchsorted(key, key)
-        found = [np.empty((3, 0), np.int64)]
-        while len(later):
-            still_open = np.flatnonzero(is_open)
+        for _ in range(PARTNERS_BY_KEY):
+            still_open = np.flatnonzero(self.is_open)
             lowest, highest = np.searchsorted(still_open, [first[later], end[later]])
-            goes_on = (lowest < highest) & (doc[center[earlier]] < doc[center[later]])
+            goes_on = (lowest < highest) & (center[earlier] < self.doc_start[center[later]])
+            if not goes_on.any():
+                return
             later, earlier = later[goes_on], earlier[goes_on]
             at, pair = expand(lowest[goes_on], highest[goes_on])
             own, model = still_open[at], earlier[pair]
-            other = np.clip(own + center[model] - center[later[pair]], first[model], end[model] - 1)
-            pairs = np.sort(own * len(shingles) + other)
-            own, other = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(shingles))
-            collides = (signatures[own] == signatures[other]).sum(axis=1) >= self.min_collisions
-            own, other = own[collides], other[collides]
-            for at in range(0, len(own), VERIFIED_AT_ONCE):
-                found.append(self._verified(bags, own[at:][:VERIFIED_AT_ONCE], other[at:][:VERIFIED_AT_ONCE]))
-                is_open[found[-1].windows] = False
+            self._compare(own, np.clip(own + center[model] - center[later[pair]], first[model], end[model] - 1))
             earlier = earlier + 1
-        return Repeats(*np.concatenate(found, axis=1))
-
-    def _compact_windows(self, block: Block, shingles: np.ndarray) -> CompactWindows:
-        rights = block.offsets[1:] - self.shingle_words + 1
-        return compact_windows(shingles, block.offsets[:-1], rights, self.n_shingles, self.functions)
 
-    def _verified(self, bags: np.ndarray, own: np.ndarray, other: np.ndarray) -> Repeats:
-        is_shared = bags[own] == bags[other]
-        differs = ~is_shared.all(axis=1)
-        is_shared[differs] = _shared_tokens(bags[own[differs]], bags[other[differs]])
-        matches = is_shared.sum(axis=1) >= self.min_shared
+    def by_rare_shingles(self) -> None:
+        """Search crowded keys to the end. A match lacks only a few of a window's shingles, so among one
+        more than that, it has one. Taking the rarest, few earlier places are left to look at."""
+        rule, offsets, size = self.rule, self.block.offsets, len(self.tokens)
+        postings = np.sort(self.tokens * size + np.arange(size))
+        head = np.searchsorted(postings, self.tokens * size)
+        n_earlier = (np.searchsorted(postings, self.tokens * size + self.doc_start) - head).astype(np.int32)
+        own, spare = np.flatnonzero(self.is_open), rule.n_shingles - rule.min_shared
+        rarest = np.argpartition(sliding_window_view(n_earlier, rule.n_shingles)[own], spare)[:, : spare + 1]
+        own, shingle, done = np.repeat(own, spare + 1), (own[:, None] + rarest).ravel(), 0
+        while (goes_on := self.is_open[own] & (n_earlier[shingle] > done)).any():
+            own, shingle = own[goes_on], shingle[goes_on]
+            reach = done + 1 + min(done, PAIRS_AT_ONCE // len(own))
+            entry, probe = expand(head[shingle] + done, head[shingle] + np.minimum(n_earlier[shingle], reach))
+            place, done = postings[entry] % size, reach
+            piece, lined_up = self.block.piece[place], place + (own - shingle)[probe]
+            self._compare(own[probe], np.clip(lined_up, offsets[piece], offsets[piece + 1] - rule.window))
+
+    def _compare(self, own: np.ndarray, other: np.ndarray) -> None:
+        """Verify those pairs of windows whose compact windows agree under enough hash functions."""
+        pairs = np.sort(own * len(self.tokens) + other)
+        own, other = np.divmod(pairs[changes(pairs)], len(self.tokens))
+        collides = (self.signatures[own] == self.signatures[other]).sum(axis=1) >= self.rule.min_collisions
+        own, other = own[collides], other[collides]
+        for at in range(0, len(own), VERIFIED_AT_ONCE):
+            self._verify(own[at : at + VERIFIED_AT_ONCE], other[at : at + VERIFIED_AT_ONCE])
+
+    def _verify(self, own: np.ndarray, other: np.ndarray) -> None:
+        """Most pairs agree place by place, or have too few equal tokens between them to need a closer look."""
+        mine, theirs, needed = self.bags[own], self.bags[other], self.rule.min_shared
+        is_shared = mine == theirs
+        unsure = np.flatnonzero(is_shared.sum(axis=1) < needed)
+        both = np.sort(np.hstack([mine[unsure], theirs[unsure]]))
+        unsure = unsure[(both[:, 1:] == both[:, :-1]).sum(axis=1) >= needed]
+        is_shared[unsure] = _shared_tokens(mine[unsure], theirs[unsure])
+        matches = is_shared.sum(axis=1) >= needed
         own, is_shared = own[matches], is_shared[matches]
-        return Repeats(own, own + is_shared.argmax(axis=1), own + self.window - is_shared[:, ::-1].argmax(axis=1))
+        self.is_open[own] = False
+        before, after = is_shared.argmax(axis=1), is_shared[:, ::-1].argmax(axis=1)
+        self.found.append(Repeats(own, own + before, own + self.rule.window - after))
 
 
 def _shared_tokens(own: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -81,6 +81,15 @@ def test_hot_passage_is_split_and_kept_only_once(spark):
     assert {row.doc_id: removed(row) for row in result} == {at: set(range(30, 150) if at else ()) for at, _ in rows}
 
 
+@pytest.mark.parametrize("block_bytes", [6000, 1 << 19])
+def test_match_is_found_behind_a_crowd_that_shares_too_little(spark, block_bytes):
+    short = words(PASSAGE)[:44]
+    rows = [(at, around(at, " ".join(short))) for at in range(150)]
+    rows += [(at, around(at, " ".join(words(PASSAGE)[:50]))) for at in (150, 151)]
+    result = named_rows(remove_similar_passages(documents(spark, rows), block_bytes=block_bytes))
+    assert {row.doc_id: removed(row) for row in result if row.spans} == {151: set(range(30, 80))}
+
+
 def test_odd_long_periodic_and_repeated_rows(spark):
     long, chant = prose("long", 20_000), "la di " * 900
     rows = [*enumerate(ODD_TEXTS, 10), (1, long), (1, long), (2, long), (None, long), (3, chant), (4, chant)]
