@@ -12,11 +12,23 @@ from typing import NamedTuple
 
 import numpy as np
 
-from landfall.llm.arrays import POSITION_MASK, permutations, slices, sliding_minima, sort_order, with_positions
+from landfall.llm.arrays import (
+    POSITION_MASK,
+    changes,
+    expand,
+    permutations,
+    slices,
+    sliding_minima,
+    sort_order,
+    with_positions,
+)
 
 # Trees are built for about this many tokens at a time, which keeps their range table small.
 TOKENS_AT_ONCE = 25_000
 
+# Trees of random hashes are hardly ever deeper. Those of periodic text have one level per period.
+USUAL_DEPTH = 16
+
 
 class CompactWindows(NamedTuple):
     """Under hash ``function``, subsequences that start from ``first`` to before ``end`` have min-hash
@@ -48,19 +60,26 @@ def _nodes(tokens: np.ndarray, lefts: np.ndarray, rights: np.ndarray, length: in
     minima = _range_minima(with_positions(hashes), length, int(np.max(rights - lefts)))
     lanes = np.arange(functions)[:, None] * len(tokens)
     left, right = (lanes + lefts).ravel(), (lanes + rights).ravel()
-    nodes = [np.empty((3, 0), np.int64)]
-    while len(wide := np.flatnonzero(right - left >= length)):
+    nodes = []
+    for _ in range(USUAL_DEPTH):
+        wide = np.flatnonzero(right - left >= length)
         left, right = left[wide], right[wide]
         level = np.frexp((right - left) // length)[1] - 1
         least = np.minimum(minima[level, left], minima[level, right - (length << level)])
         root = (least & POSITION_MASK).view(np.int64)
-        nodes.append((root, left, right))
+        nodes.append((root, np.maximum(left, root - length + 1), np.minimum(root, right - length) + 1))
         left, right = np.concatenate([left, root + 1]), np.concatenate([root, right])
+
+    # Any deeper nodes are read off in one step: they are the minima of their subtrees' shortest subsequences.
+    starts, _ = expand(left, np.maximum(right - length + 1, left))
+    roots = (minima[0, starts] & POSITION_MASK).view(np.int64)
+    opens = changes(roots)
+    nodes.append((roots[opens], starts[opens], starts[np.roll(opens, -1)] + 1))
+
     nodes = np.concatenate(nodes, axis=1)
-    root, left, right = nodes.take(sort_order(nodes[0].view(np.uint64)), axis=1)
-    function = root // len(tokens)
-    places = (root, np.maximum(left, root - length + 1), np.minimum(root, right - length) + 1)
-    return CompactWindows(function, hashes[root], *(place - function * len(tokens) for place in places))
+    places = nodes.take(sort_order(nodes[0].view(np.uint64)), axis=1)
+    function = places[0] // len(tokens)
+    return CompactWindows(function, hashes[places[0]], *(place - function * len(tokens) for place in places))
 
 
 def _range_minima(values: np.ndarray, shortest: int, longest: int) -> np.ndarray:

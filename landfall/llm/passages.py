@@ -40,8 +40,8 @@ TEXT_SLICE_BYTES = 1 << 21
 MARK_BLOCK_BYTES = 96 << 10
 SEARCH_BLOCK_BYTES = 48 << 10
 
-# A mark's first window and its number of windows travel as one integer, in this base.
-_RUN_BASE = 1 << 16
+# A mark's first window and its number of windows travel as one integer, the number in the low bits.
+_RUN_BITS = 16
 
 
 @dataclass
@@ -139,7 +139,7 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher) -> DataFrame:
                 break
             pieces, parts_before = searched.where("content is not null").drop("end"), parts
         spans = materialize(_merged(stack(*found), matcher.window))
-    rows = rows.join(spans, ["doc_id", "variant"], "left")
+    rows = rows.join(spans.hint("shuffle_hash"), ["doc_id", "variant"], "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
@@ -162,7 +162,7 @@ def span_total(spans: Column | str) -> Column:
 
 
 def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save) -> DataFrame:
-    tile = F.floor((F.col("start") + F.floor(F.col("run") / _RUN_BASE)) / matcher.tile)
+    tile = F.expr(f"(start + shiftright(run, {_RUN_BITS})) div {matcher.tile}")
     home = F.when(tile == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", tile))
     is_shared = (F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)).alias("is_shared")
     with saved_steps(pieces.sparkSession) as save_briefly:
@@ -172,7 +172,7 @@ def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save
         homes = save_briefly(homes.where("is_shared").drop("is_shared"))
         shared = marks.join(homes.hint("shuffle_hash"), "key").groupBy("doc_id", "start")
         wanted = save(shared.agg(F.collect_set(F.struct("route", "run", "uses", "key")).alias("marks")))
-    return pieces.join(wanted, ["doc_id", "start"]).mapInArrow(
+    return pieces.join(wanted.hint("shuffle_hash"), ["doc_id", "start"]).mapInArrow(
         partial(_cut, matcher, fine),
         "route long, doc_id long, variant int, start long, content binary, n_bytes int",
     )
@@ -254,7 +254,7 @@ def _mark(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> It
                     "key": marks.key.view(np.int64),
                     "doc_id": rows["doc_id"].take(owner),
                     "start": rows["start"].take(owner),
-                    "run": position * _RUN_BASE + marks.end - marks.first,
+                    "run": (position << _RUN_BITS) + marks.end - marks.first,
                 }
             )
 
@@ -263,7 +263,7 @@ def _cut(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Ite
     """Cut out, for each route, the windows that bear one of its keys among their rarer ones."""
     for rows, texts in _read(matcher, fine, batches):
         marks, row = rows["marks"].flatten(), pc.list_parent_indices(rows["marks"]).to_numpy()
-        position, size = np.divmod(marks.field("run").to_numpy(), _RUN_BASE)
+        position, size = np.divmod(marks.field("run").to_numpy(), 1 << _RUN_BITS)
         windows = np.maximum(np.diff(texts.offsets) - matcher.window + 1, 0)
         first, end = texts.offsets[row] + np.clip([position, position + size], 0, windows[row])
         order = np.lexsort([marks.field("key").to_numpy(), -marks.field("uses").to_numpy()])

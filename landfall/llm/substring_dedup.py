@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, word_hashes
+from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, sort_order, word_hashes
 from landfall.llm.compact_windows import CompactWindows, compact_windows
 from landfall.llm.frames import let, restore, set_aside, spaced_words_of, words_of
 from landfall.llm.passages import Block, Marks, Matcher, Repeats, gaps_between, span_total, with_repeated_spans
@@ -130,10 +130,19 @@ class _WindowJoin:
         self.signatures[starts, windows.function[owner]] = windows.key[owner]
 
         self.doc_start = block.offsets[np.searchsorted(doc_ids, doc_ids)][block.piece]
-        _, first_seen, self.tokens = np.unique(shingles, return_index=True, return_inverse=True)
+        _, self.tokens = np.unique(shingles, return_inverse=True)
         self.bags = sliding_window_view(self.tokens.astype(np.int32), rule.n_shingles)
+
+        # Earlier documents have each position's shingle at ``n_earlier`` of the ``places``, from ``head`` on.
+        self.places = sort_order(self.tokens.view(np.uint64))
+        opens_token = changes(self.tokens[self.places])
+        opens_document = opens_token | changes(self.doc_start[self.places])
+        heads, own_firsts = np.maximum.accumulate([opens_token, opens_document] * np.arange(size), axis=1)
+        self.head, self.n_earlier = np.empty((2, size), np.int32)
+        self.head[self.places], self.n_earlier[self.places] = heads, own_firsts - heads
+
         # A window with too many shingles that no earlier document has cannot match at all.
-        seen_before = offsets_of(first_seen[self.tokens] < self.doc_start)
+        seen_before = offsets_of(self.n_earlier > 0)
         self.is_open = seen_before[rule.n_shingles :] - seen_before[: -rule.n_shingles] >= rule.min_shared
         self.is_open &= block.starts_window[: len(self.is_open)]
         self.found: list = [np.empty((3, 0), np.int64)]
@@ -158,10 +167,7 @@ class _WindowJoin:
     def by_rare_shingles(self) -> None:
         """Search crowded keys to the end. A match lacks only a few of a window's shingles, so among one
         more than that, it has one. Taking the rarest, few earlier places are left to look at."""
-        rule, offsets, size = self.rule, self.block.offsets, len(self.tokens)
-        postings = np.sort(self.tokens * size + np.arange(size))
-        head = np.searchsorted(postings, self.tokens * size)
-        n_earlier = (np.searchsorted(postings, self.tokens * size + self.doc_start) - head).astype(np.int32)
+        rule, offsets, head, n_earlier = self.rule, self.block.offsets, self.head, self.n_earlier
         own, spare = np.flatnonzero(self.is_open), rule.n_shingles - rule.min_shared
         rarest = np.argpartition(sliding_window_view(n_earlier, rule.n_shingles)[own], spare)[:, : spare + 1]
         own, shingle, done = np.repeat(own, spare + 1), (own[:, None] + rarest).ravel(), 0
@@ -169,7 +175,7 @@ class _WindowJoin:
             own, shingle = own[goes_on], shingle[goes_on]
             reach = done + 1 + min(done, PAIRS_AT_ONCE // len(own))
             entry, probe = expand(head[shingle] + done, head[shingle] + np.minimum(n_earlier[shingle], reach))
-            place, done = postings[entry] % size, reach
+            place, done = self.places[entry], reach
             piece, lined_up = self.block.piece[place], place + (own - shingle)[probe]
             self._compare(own[probe], np.clip(lined_up, offsets[piece], offsets[piece + 1] - rule.window))
 

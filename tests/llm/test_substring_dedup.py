@@ -52,7 +52,9 @@ def around(seed: int, passage: str) -> str:
 
 @settings(max_examples=100)
 @given(tokens=st.lists(st.integers(1, 9), min_size=1, max_size=60), length=st.integers(1, 12))
-def test_compact_windows_give_every_subsequence_its_min_hash_once(tokens, length):
+@pytest.mark.parametrize("periods", [1, 30])
+def test_compact_windows_give_every_subsequence_its_min_hash_once(periods, tokens, length):
+    tokens = tokens * periods
     hashes = scrambled(np.array(tokens, np.uint64))
     windows = compact_windows(hashes, np.array([0]), np.array([len(tokens)]), length, 2)
     found = [(function, at, key) for function, key, _, first, end in zip(*windows) for at in range(first, end)]
