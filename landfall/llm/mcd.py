@@ -15,14 +15,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import Lookup
+from landfall.operators.joins import Lookup, stack
 from landfall.workspace import materialize, saved_steps
 
 MAX_STEPS = 20
 RINGS_PER_UNIT = 64
 REWEIGHTED_SHARE = 0.975
 
-# Steps end when no group's log-determinant falls by more than this.
+# An estimate takes no further step once its log-determinant falls by no more than this.
 TOLERANCE = 0.01
 
 # Features are rounded to this fraction of their resolution, which makes sums exact in any order.
@@ -62,11 +62,14 @@ def with_robust_distance(rows: DataFrame, resolutions: Mapping[str, float], supp
         def beside(some: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
             return Lookup(estimates, count).join(some, ["group"], how).withColumn("distance", space.distance())
 
+        tried = []
         for _ in range(MAX_STEPS):
-            models = save(space.concentrated(beside(points, models), support))
-            if models.where(F.col("gain") > TOLERANCE).isEmpty():
+            tried.append(save(space.concentrated(beside(points, models), support)))
+            models = tried[-1].where(F.col("gain") > TOLERANCE)
+            if models.isEmpty():
                 break
-        best = models.groupBy("group").agg(F.min(F.struct("log_det", "start", "center", "factor")).alias("model"))
+        tightest = F.min(F.struct("log_det", "start", "center", "factor"))
+        best = stack(*tried).groupBy("group").agg(tightest.alias("model"))
         cutoff = math.sqrt(chi_square_quantile(REWEIGHTED_SHARE, len(resolutions)))
         regular = beside(points, best.select("group", "model.*")).where(F.col("distance") <= cutoff)
         final = space.estimated(regular.groupBy("group").agg(*space.moments()), REWEIGHTED_SHARE)
