@@ -108,7 +108,8 @@ def _found_at(radius: int, searching: DataFrame, index: DataFrame, bounds: list[
     differences = [F.bit_count(F.col("wanted")[at].bitwiseXOR(F.col("parts")[at])) for at in range(len(bounds))]
     closest_segment = F.coalesce(*(F.when(bits <= radius, at) for at, bits in enumerate(differences)))
     is_new = (F.array_min(F.array(*differences)) == radius) & (closest_segment == F.col("segment"))
-    hits = probes.join(index, ["segment", "value"]).withColumn("distance", sum(differences))
+    # Spark takes the probes to be as few as the queries they come from, and would broadcast them.
+    hits = probes.join(index.hint("merge"), ["segment", "value"]).withColumn("distance", sum(differences))
     hits = hits.where((F.col("worst").isNull() | (F.col("distance") <= F.col("worst"))) & is_new)
     return hits.select("code", "distance", F.explode("ids").alias("id"))
 
