@@ -21,6 +21,14 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(f"{NON_SPACE}+"), 0)
 
 
+def word_count(text: Column | str) -> Column:
+    """The size of ``words_of``, found without a regular expression."""
+    spaced = or_empty(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
+
+
 def spaced_words_of(text: Column | str) -> Column:
     """The words of a text with the white space around them, so that they concatenate to the text."""
     return F.regexp_extract_all(or_empty(text), F.lit(rf"\G{SPACE}*+{NON_SPACE}+{SPACE}*"), 0)

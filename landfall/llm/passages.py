@@ -164,7 +164,9 @@ def span_total(spans: Column | str) -> Column:
 def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save) -> DataFrame:
     tile = F.expr(f"(start + shiftright(run, {_RUN_BITS})) div {matcher.tile}")
     home = F.when(tile == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", tile))
-    is_shared = (F.count("*") > 1 if matcher.within_documents else F.min(home) < F.max(home)).alias("is_shared")
+    # Telling repeats within a document from others pays only for the few, fine marks of later passes.
+    needs_two_homes = fine and not matcher.within_documents
+    is_shared = (F.min(home) < F.max(home) if needs_two_homes else F.count("*") > 1).alias("is_shared")
     with saved_steps(pieces.sparkSession) as save_briefly:
         mark = partial(_mark, matcher, fine)
         marks = save_briefly(pieces.drop("variant").mapInArrow(mark, "key long, doc_id long, start long, run long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, sort_order, word_hashes
 from landfall.llm.compact_windows import CompactWindows, compact_windows
-from landfall.llm.frames import let, restore, set_aside, spaced_words_of, words_of
+from landfall.llm.frames import let, restore, set_aside, spaced_words_of, word_count
 from landfall.llm.passages import Block, Marks, Matcher, Repeats, gaps_between, span_total, with_repeated_spans
 
 VERIFIED_AT_ONCE = 1 << 13
@@ -56,7 +56,7 @@ def remove_similar_passages(
     rows = with_repeated_spans(set_aside(docs, "doc_id", "text"), matcher)
     spans = F.col("spans")
     results = {
-        "n_words": F.size(words_of("text")).cast("long"),
+        "n_words": word_count("text"),
         "n_removed": span_total(spans),
         "spans": spans,
         "kept_text": F.when(F.size(spans) == 0, F.col("text")).otherwise(
