@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.frames import or_empty
+from landfall.operators.joins import stack
 from landfall.workspace import Save
 
 _MESSAGE = ["conv_id", "message_id"]
@@ -26,54 +27,62 @@ def best_paths(messages: DataFrame, branches: int | None, save: Save) -> DataFra
     """The messages on the best ``branches`` paths of each conversation (``None``: on all paths).
 
     Returns ``conv_id``, ``branch`` (the path's rank), ``leaf_id``, ``path_score``, ``turn`` (from 0), ``role`` and
-    ``text``. Paths are scored before any is listed, so the work is ``messages * log(depth)`` plus the output.
+    ``text``. Paths are scored before any is listed, and a message takes part in ``log(its depth)`` joins.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     content = F.struct(score.alias("score"), "parent_id", *(or_empty(name).alias(name) for name in ("role", "text")))
     messages = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
     messages = save(messages.groupBy(*_MESSAGE).agg(F.max("content").alias("content")).select(*_MESSAGE, "content.*"))
-    *hops, to_root = _hops(messages, save)
+    hops, to_root = _hops(messages, save)
 
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = to_root.where("above is null").join(parents, _MESSAGE, "left_anti")
+    leaves = to_root.join(parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumn("path_score", F.col("total") / F.col("length"))
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc("length"), "message_id")
-    paths = leaves.select(
+    leaves = leaves.select(
         *_MESSAGE,
         F.row_number().over(ranking).alias("branch"),
         F.col("message_id").alias("leaf_id"),
         "path_score",
         (F.col("length") - 1).alias("turn"),
     )
-    if branches is not None:
-        paths = paths.where(F.col("branch") <= branches)
+    leaves = save(leaves if branches is None else leaves.where(F.col("branch") <= branches))
+
+    # A path joins in at the longest hop that it needs. Each hop then doubles the messages found on it.
+    paths = leaves.limit(0)
     for level, hop in reversed(list(enumerate(hops))):
+        paths = stack(paths, leaves.where(F.shiftright("turn", level) == 1))
         both = F.stack(F.lit(2), "message_id", "turn", "above", F.col("turn") - (1 << level))
-        paths = paths.join(hop.select(*_MESSAGE, "above").dropna(), _MESSAGE, "left")
+        paths = paths.join(hop.select(*_MESSAGE, "above"), _MESSAGE, "left")
         paths = paths.select("conv_id", "branch", "leaf_id", "path_score", both.alias("message_id", "turn"))
         paths = paths.where("turn >= 0")
+    paths = stack(paths, leaves.where("turn = 0"))
     return paths.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE).drop("message_id")
 
 
-def _hops(messages: DataFrame, save: Save) -> list[DataFrame]:
-    """Table ``n`` has, for each message, the one ``2 ** n`` replies ``above`` it, and the ``length`` and ``total``
-    score of the way there. In the last table, only messages on or below a cycle have not reached a root."""
+def _hops(messages: DataFrame, save: Save) -> tuple[list[DataFrame], DataFrame]:
+    """Table ``n`` of the list has, for each message deep enough, the one ``2 ** n`` replies ``above`` it. The other
+    table has the ``length`` and ``total`` score of the way to the root, for each message that has one."""
     hop = messages.select(
         *_MESSAGE,
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("above"),
         F.lit(1).cast("long").alias("length"),
         F.col("score").alias("total"),
     )
-    hops, climbing_before = [hop], None
-    while (climbing := hop.where("above is not null").count()) not in (0, climbing_before):
-        onward = hop.toDF("conv_id", "above", "next_above", "next_length", "next_total")
+    hops, arrived, count_before = [], [], None
+    while True:
+        climbing = hop.where("above is not null")
+        arrived.append(hop.where("above is null"))
+        # If a step brings no message to its root, the rest are on or below cycles.
+        if (count := climbing.count()) in (0, count_before):
+            return hops, stack(*arrived)
+        hops, count_before = [*hops, climbing], count
+        onward = stack(climbing, *arrived).toDF("conv_id", "above", "next_above", "next_length", "next_total")
         hop = save(
-            hop.join(onward, ["conv_id", "above"], "left").select(
+            climbing.join(onward, ["conv_id", "above"], "left").select(
                 *_MESSAGE,
                 F.col("next_above").alias("above"),
                 (F.col("length") + F.zeroifnull("next_length")).alias("length"),
                 (F.col("total") + F.zeroifnull("next_total")).alias("total"),
             )
         )
-        hops, climbing_before = [*hops, hop], climbing
-    return hops
