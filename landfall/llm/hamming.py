@@ -39,7 +39,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10, *, segments
 
     Returns ``query_id``, ``rank`` (from 1), ``neighbor_id`` and the Hamming ``distance``. Ties go to the
     smaller id, and a query that is among the items finds itself. ``segments`` only affects the speed. By
-    default a segment has about as many values as there are items.
+    default a segment has at most about as many values as there are items.
 
     Codes must have the length that most items have. Rows with another length, or without id or code, take
     no part. Repeated rows count once, and other columns are ignored. With fewer than ``k`` items, all are found.
@@ -83,7 +83,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10, *, segments
 
 
 def _segment_bounds(bits: int, n_items: int, segments: int | None) -> list[tuple[int, int]]:
-    wanted = segments or round(bits / math.log2(max(n_items, 4)))
+    wanted = segments or math.ceil(bits / math.log2(max(n_items, 4)))
     number = min(max(wanted, math.ceil(bits / MAX_SEGMENT_BITS)), bits)
     return list(pairwise(bits * at // number for at in range(number + 1)))
 
@@ -100,7 +100,8 @@ def _segments(bounds: list[tuple[int, int]]) -> Column:
 def _found_at(radius: int, searching: DataFrame, index: DataFrame, bounds: list[tuple[int, int]], k: int) -> DataFrame:
     """The items that first show at this radius and are no worse than a query's k-th so far."""
     probes = searching.select("code", _kth_distance(k).alias("worst"), _segments(bounds).alias("wanted"))
-    probes = probes.select("*", F.posexplode("wanted").alias("segment", "value")).repartition("code", "segment")
+    cores = searching.sparkSession.sparkContext.defaultParallelism
+    probes = probes.select("*", F.posexplode("wanted").alias("segment", "value")).repartition(cores)
     probes = probes.withColumn("bit", F.lit([end - first for first, end in bounds])[F.col("segment")])
     for _ in range(radius):
         probes = probes.where("bit > 0").withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bit") - 1)))
