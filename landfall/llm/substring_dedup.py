@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, sort_order, word_hashes
+from landfall.llm.arrays import changes, expand, offsets_of, rolling_hashes, slices, sort_order, word_hashes
 from landfall.llm.compact_windows import CompactWindows, compact_windows
 from landfall.llm.frames import let, restore, set_aside, spaced_words_of, word_count
 from landfall.llm.passages import Block, Marks, Matcher, Repeats, gaps_between, span_total, with_repeated_spans
@@ -38,9 +38,9 @@ def remove_similar_passages(
 
     A window of ``min_words`` words, with A-Z lower-cased, is the bag of its shingles. Two windows are
     candidates if they have the same min-hash under ``min_collisions`` of ``functions`` hash functions.
-    They are lined up at a shared shingle, and match if their Jaccard similarity reaches ``similarity``.
+    They match if their Jaccard similarity reaches ``similarity``.
     Equal windows always collide; with the defaults, those at 0.8 do in 99.8 % of cases. The later
-    window loses its words from its first shared shingle to its last.
+    window loses its words from its first shared shingle to its last, for every match that it has.
 
     Whatever is removed has a verified earlier match. A passage with more copies than ``block_bytes`` holds
     is settled in several passes, and a window that one pass removes is no model for the next.
@@ -109,8 +109,9 @@ class SimilarWords(Matcher):
     def repeats(self, block: Block, doc_ids: np.ndarray, places: np.ndarray) -> Repeats:
         join = _WindowJoin(self, block, doc_ids)
         join.by_min_hash()
-        if join.is_open.any():
-            join.by_rare_shingles()
+        for lined_up in (True, False):
+            if join.is_open.any():
+                join.by_rare_shingles(lined_up)
         return Repeats(*np.concatenate(join.found, axis=1))
 
     def compact_windows(self, block: Block, shingles: np.ndarray) -> CompactWindows:
@@ -119,7 +120,7 @@ class SimilarWords(Matcher):
 
 
 class _WindowJoin:
-    """Pairs the windows of one block with those of earlier documents, until each has its first match."""
+    """Pairs the windows of one block with those of earlier documents, until no match could remove more."""
 
     def __init__(self, rule: SimilarWords, block: Block, doc_ids: np.ndarray) -> None:
         self.rule, self.block = rule, block
@@ -141,10 +142,18 @@ class _WindowJoin:
         self.head, self.n_earlier = np.empty((2, size), np.int32)
         self.head[self.places], self.n_earlier[self.places] = heads, own_firsts - heads
 
-        # A window with too many shingles that no earlier document has cannot match at all.
-        seen_before = offsets_of(self.n_earlier > 0)
+        # A window with too many shingles or min-hashes that no earlier document has cannot match at all.
+        is_seen = self.n_earlier > 0
+        seen_before, seen_keys = offsets_of(is_seen), is_seen[windows.center]
+        may_collide = _depth(windows.first[seen_keys], windows.end[seen_keys], size) >= rule.min_collisions
         self.is_open = seen_before[rule.n_shingles :] - seen_before[: -rule.n_shingles] >= rule.min_shared
-        self.is_open &= block.starts_window[: len(self.is_open)]
+        self.is_open &= (block.starts_window & may_collide)[: len(self.is_open)]
+
+        # No match reaches beyond the first and the last of a window's shingles that earlier documents have.
+        own, seen = np.flatnonzero(self.is_open), np.flatnonzero(is_seen)
+        self.first_seen, self.last_seen = np.zeros((2, size), np.int64)
+        self.first_seen[own], self.last_seen[own] = seen[seen_before[own]], seen[seen_before[own + rule.n_shingles] - 1]
+        self.is_kept = np.ones(size, bool)
         self.found: list = [np.empty((3, 0), np.int64)]
 
     def by_min_hash(self) -> None:
@@ -164,43 +173,82 @@ class _WindowJoin:
             self._compare(own, np.clip(own + center[model] - center[later[pair]], first[model], end[model] - 1))
             earlier = earlier + 1
 
-    def by_rare_shingles(self) -> None:
-        """Search crowded keys to the end. A match lacks only a few of a window's shingles, so among one
-        more than that, it has one. Taking the rarest, few earlier places are left to look at."""
+    def by_rare_shingles(self, lined_up: bool) -> None:
+        """Search crowded keys to the end, at the earlier places of each open window's telling shingles.
+
+        Most matches have the shingle at the same offset, so the ``lined_up`` search closes most windows cheaply.
+        The other tries every window that holds the place.
+        """
         rule, offsets, head, n_earlier = self.rule, self.block.offsets, self.head, self.n_earlier
-        own, spare = np.flatnonzero(self.is_open), rule.n_shingles - rule.min_shared
-        rarest = np.argpartition(sliding_window_view(n_earlier, rule.n_shingles)[own], spare)[:, : spare + 1]
-        own, shingle, done = np.repeat(own, spare + 1), (own[:, None] + rarest).ravel(), 0
+        (own, shingle), done = self._telling_shingles(), 0
         while (goes_on := self.is_open[own] & (n_earlier[shingle] > done)).any():
             own, shingle = own[goes_on], shingle[goes_on]
             reach = done + 1 + min(done, PAIRS_AT_ONCE // len(own))
             entry, probe = expand(head[shingle] + done, head[shingle] + np.minimum(n_earlier[shingle], reach))
             place, done = self.places[entry], reach
-            piece, lined_up = self.block.piece[place], place + (own - shingle)[probe]
-            self._compare(own[probe], np.clip(lined_up, offsets[piece], offsets[piece + 1] - rule.window))
+            piece = self.block.piece[place]
+            bounds = [place + (own - shingle)[probe]] * 2 if lined_up else [place - rule.n_shingles + 1, place]
+            first, last = np.clip(bounds, offsets[piece], offsets[piece + 1] - rule.window)
+            for part in slices(last + 1 - first, PAIRS_AT_ONCE):
+                other, pair = expand(first[part], last[part] + 1)
+                self._compare(own[probe[part][pair]], other)
+
+    def _telling_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Open windows, each with shingles of which a match that removes more must have one.
+
+        A match lacks only a few shingles, so among one more than that, it has one. And to reach a kept word, it
+        has a shingle at or beyond that word. Of these two sets, the one with fewer earlier places is taken.
+        """
+        rule, own = self.rule, np.flatnonzero(self.is_open)
+        counts, spare = sliding_window_view(self.n_earlier, rule.n_shingles)[own], rule.n_shingles - rule.min_shared
+        is_rare = np.zeros(counts.shape, bool)
+        np.put_along_axis(is_rare, np.argpartition(counts, spare)[:, : spare + 1], True, axis=1)
+
+        kept = np.flatnonzero(np.pad(self.is_kept, 1, constant_values=True)) - 1
+        middle, offset = np.searchsorted(kept, own + rule.n_shingles // 2), np.arange(rule.n_shingles)
+        left, right = (kept[middle - 1] - own)[:, None], (kept[middle] - own)[:, None]
+        is_outer = (offset <= left) | (offset + rule.shingle_words > right)
+
+        is_cheaper = counts.sum(axis=1, where=is_outer) < counts.sum(axis=1, where=is_rare)
+        row, offset = np.nonzero(np.where(is_cheaper[:, None], is_outer, is_rare))
+        return own[row], own[row] + offset
 
     def _compare(self, own: np.ndarray, other: np.ndarray) -> None:
-        """Verify those pairs of windows whose compact windows agree under enough hash functions."""
-        pairs = np.sort(own * len(self.tokens) + other)
+        """Verify the pairs that agree under enough hash functions, and close windows with nothing left to lose."""
+        pairs = np.sort((own * len(self.tokens) + other)[self.is_open[own]])
         own, other = np.divmod(pairs[changes(pairs)], len(self.tokens))
         collides = (self.signatures[own] == self.signatures[other]).sum(axis=1) >= self.rule.min_collisions
         own, other = own[collides], other[collides]
-        for at in range(0, len(own), VERIFIED_AT_ONCE):
-            self._verify(own[at : at + VERIFIED_AT_ONCE], other[at : at + VERIFIED_AT_ONCE])
-
-    def _verify(self, own: np.ndarray, other: np.ndarray) -> None:
+        if not len(own):
+            return
+        parts = (slice(at, at + VERIFIED_AT_ONCE) for at in range(0, len(own), VERIFIED_AT_ONCE))
+        found = Repeats(*np.concatenate([self._verify(own[part], other[part]) for part in parts], axis=1))
+        self.found.append(found)
+        self.is_kept &= _depth(found.first, found.end, len(self.is_kept)) == 0
+        own, kept_before = np.flatnonzero(self.is_open), offsets_of(self.is_kept)
+        first, end = self.first_seen[own], self.last_seen[own] + self.rule.shingle_words
+        self.is_open[own] = kept_before[end] > kept_before[first]
+
+    def _verify(self, own: np.ndarray, other: np.ndarray) -> Repeats:
         """Most pairs agree place by place, or have too few equal tokens between them to need a closer look."""
         mine, theirs, needed = self.bags[own], self.bags[other], self.rule.min_shared
-        is_shared = mine == theirs
-        unsure = np.flatnonzero(is_shared.sum(axis=1) < needed)
+        is_shared, pair = mine == theirs, np.arange(len(own))
+        matches = is_shared.sum(axis=1) >= needed
+        reaches_ends = is_shared[pair, self.first_seen[own] - own] & is_shared[pair, self.last_seen[own] - own]
+        unsure = np.flatnonzero(~(matches & reaches_ends))
         both = np.sort(np.hstack([mine[unsure], theirs[unsure]]))
         unsure = unsure[(both[:, 1:] == both[:, :-1]).sum(axis=1) >= needed]
-        is_shared[unsure] = _shared_tokens(mine[unsure], theirs[unsure])
-        matches = is_shared.sum(axis=1) >= needed
+        in_any_order = _shared_tokens(mine[unsure], theirs[unsure])
+        matches[unsure] = in_any_order.sum(axis=1) >= needed
+        is_shared[unsure] |= in_any_order
         own, is_shared = own[matches], is_shared[matches]
-        self.is_open[own] = False
         before, after = is_shared.argmax(axis=1), is_shared[:, ::-1].argmax(axis=1)
-        self.found.append(Repeats(own, own + before, own + self.rule.window - after))
+        return Repeats(own, own + before, own + self.rule.window - after)
+
+
+def _depth(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """In how many of the half-open intervals each of ``size`` positions lies."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size]
 
 
 def _shared_tokens(own: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -92,6 +92,23 @@ def test_match_is_found_behind_a_crowd_that_shares_too_little(spark, block_bytes
     assert {row.doc_id: removed(row) for row in result if row.spans} == {151: set(range(30, 80))}
 
 
+@pytest.mark.parametrize("block_bytes", [6000, 1 << 19])
+def test_partial_match_does_not_hide_an_exact_one(spark, block_bytes):
+    # The footer and its altered first copy are made up for the test.
+    footer = prose("footer", 52)
+    rows = [(at, f"{prose(at, 30)} {footer if at else edited(footer, 49)}") for at in range(40)]
+    result = named_rows(remove_similar_passages(documents(spark, rows), block_bytes=block_bytes))
+    assert {row.doc_id: removed(row) for row in result if row.spans} == {at: set(range(30, 82)) for at in range(2, 40)}
+
+
+def test_match_is_found_where_no_shingle_lines_up(spark):
+    # A made-up passage, and a copy with its halves swapped.
+    tokens = words(PASSAGE)[:50]
+    rows = [(0, around(0, " ".join(tokens))), (1, around(1, " ".join(tokens[25:] + tokens[:25])))]
+    result = named_rows(remove_similar_passages(documents(spark, rows)))
+    assert {row.doc_id: removed(row) for row in result} == {0: set(), 1: set(range(30, 80))}
+
+
 def test_odd_long_periodic_and_repeated_rows(spark):
     long, chant = prose("long", 20_000), "la di " * 900
     rows = [*enumerate(ODD_TEXTS, 10), (1, long), (1, long), (2, long), (None, long), (3, chant), (4, chant)]
