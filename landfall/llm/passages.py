@@ -9,8 +9,12 @@ Texts are sequences of symbols (bytes or words), and a *window* is a fixed numbe
    the homes of its ``n - 1`` most frequent ones.
 3. The passages of a route are searched together, several routes to a block.
 4. A route too large for a block is salted into parts. Each part settles what repeats within it, and
-   the windows left over start again at step 1, now with the matcher's finest marks. Copies thus
-   fall by a large factor with each pass. If they do not, every two parts of a route meet once.
+   drops the windows that an earlier one can stand in for. The others, matched or not, start again at
+   step 1, now with the matcher's finest marks. Copies thus fall by a large factor with each pass.
+   If they do not, every two parts of a route meet once.
+
+Two windows are sure to meet at the home of the rarest key they share. So keys that are rarer than all of a
+route's own are not *relevant* on it, and copies that differ only in those can stand in for each other.
 """
 
 from __future__ import annotations
@@ -51,6 +55,7 @@ class Block:
     symbols: np.ndarray
     offsets: np.ndarray
     window: int
+    is_relevant: np.ndarray | None = None  # Of the fine key at each position, where that is known.
 
     @cached_property
     def piece(self) -> np.ndarray:
@@ -94,6 +99,7 @@ class Matcher(ABC):
     tile: int  # Most windows in one piece of text.
     block_bytes: int
     within_documents: bool
+    is_transitive = True  # If not, each fine mark stands for the position at which its last window starts.
 
     @abstractmethod
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +117,10 @@ class Matcher(ABC):
     def repeats(self, block: Block, doc_ids: np.ndarray, places: np.ndarray) -> Repeats:
         """Search a block, given each piece's document and the rank of its start in the corpus."""
 
+    def redundant(self, block: Block, doc_ids: np.ndarray, repeats: Repeats) -> np.ndarray:
+        """The windows of a searched block that no later pass needs: if matching is transitive, all repeats."""
+        return repeats.windows
+
 
 def with_repeated_spans(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """Add ``spans`` to rows with ``doc_id`` and ``text``: the maximal repeated runs of symbols, in order.
@@ -137,7 +147,9 @@ def with_repeated_spans(rows: DataFrame, matcher: Matcher) -> DataFrame:
             found.append(searched.where("content is null").drop("content"))
             if is_last:
                 break
-            pieces, parts_before = searched.where("content is not null").drop("end"), parts
+            pieces = searched.where("content is not null").drop("end")
+            # Near copies only begin to fall once fine marks tell which of their differences are relevant.
+            parts_before = parts if attempt or matcher.is_transitive else inf
         spans = materialize(_merged(stack(*found), matcher.window))
     rows = rows.join(spans.hint("shuffle_hash"), ["doc_id", "variant"], "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
@@ -176,7 +188,7 @@ def _routed_passages(pieces: DataFrame, matcher: Matcher, fine: bool, save: Save
         wanted = save(shared.agg(F.collect_set(F.struct("route", "run", "uses", "key")).alias("marks")))
     return pieces.join(wanted.hint("shuffle_hash"), ["doc_id", "start"]).mapInArrow(
         partial(_cut, matcher, fine),
-        "route long, doc_id long, variant int, start long, content binary, n_bytes int",
+        "route long, doc_id long, variant int, start long, content binary, relevant binary, n_bytes int",
     )
 
 
@@ -192,6 +204,7 @@ def _search(passages: DataFrame, split: DataFrame, matcher: Matcher, seed: int,
         "variant",
         "start",
         "content",
+        "relevant",
     )
     return (
         dealt.repartition("group")
@@ -280,6 +293,9 @@ def _cut(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Ite
         first, end, run = _tiled(first, end, matcher.tile)
         owner = np.searchsorted(texts.offsets, first, "right") - 1
         contents = pa.array(_contents(texts, first, end), pa.binary())
+        relevant = pa.nulls(len(contents), pa.binary())
+        if fine and not matcher.is_transitive:
+            relevant = pa.array(_relevant(texts, marks, row, zip(owner, routes[lane[run]], first, end)), pa.binary())
         yield pa.record_batch(
             {
                 "route": routes[lane[run]],
@@ -287,11 +303,26 @@ def _cut(matcher: Matcher, fine: bool, batches: Iterable[pa.RecordBatch]) -> Ite
                 "variant": rows["variant"].take(owner),
                 "start": rows["start"].to_numpy()[owner] + first - texts.offsets[owner],
                 "content": contents,
+                "relevant": relevant,
                 "n_bytes": pc.binary_length(contents),
             }
         )
 
 
+def _relevant(texts: Block, marks: pa.StructArray, row: np.ndarray, runs: Iterable[tuple]) -> list[bytes]:
+    """For each run of windows, a flag per symbol: whether its key is as frequent as the text's rarest on that route."""
+    uses, rarest = marks.field("uses").to_numpy(), {}
+    for text_route, n_uses in zip(zip(row.tolist(), marks.field("route").to_numpy().tolist()), uses.tolist()):
+        rarest[text_route] = min(n_uses, rarest.get(text_route, inf))
+    position, size = np.divmod(marks.field("run").to_numpy(), 1 << _RUN_BITS)
+    at = texts.offsets[row] + position + size - 1
+    is_inside, uses_at = at < texts.offsets[row + 1], np.zeros(len(texts.symbols), np.int64)
+    np.maximum.at(uses_at, at[is_inside], uses[is_inside])
+    return [
+        (uses_at[first : end + texts.window - 1] >= rarest[text, route]).tobytes() for text, route, first, end in runs
+    ]
+
+
 def _beyond(skipped: int, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parts of runs that at least ``skipped`` runs before them cover too, and the run that each came from."""
     borders, places = np.unique([first, end], return_inverse=True)
@@ -307,7 +338,7 @@ def _search_groups(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Itera
     pending, n_bytes = {}, 0
     for _, group in groupby(rows_of(batches), key=lambda row: row.group):
         for row in group:
-            piece = (row.doc_id, row.variant, row.start, row.content)
+            piece = (row.doc_id, row.variant, row.start, row.content, row.relevant)
             pending[piece] = pending.get(piece, False) or row.is_partial
             n_bytes += len(row.content)
         if n_bytes >= SEARCH_BLOCK_BYTES:
@@ -318,7 +349,7 @@ def _search_groups(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _search_block(matcher: Matcher, is_partial: dict[tuple, bool]) -> Iterator[pa.RecordBatch]:
-    """The repeated spans, without content; then the pieces of split routes that are not settled yet."""
+    """The repeated spans, without content; then the pieces of split routes that the next pass needs."""
     pieces = sorted(is_partial)
     doc_ids, variants, starts = (np.array([piece[field] for piece in pieces]) for field in range(3))
     block = _block_of([piece[3] for piece in pieces], matcher)
@@ -337,6 +368,10 @@ def _search_block(matcher: Matcher, is_partial: dict[tuple, bool]) -> Iterator[p
     yield located(piece, first - piece, end - piece, [None] * len(piece))
 
     is_open = block.starts_window & np.array([is_partial[piece] for piece in pieces])[block.piece]
-    is_open[repeats.windows] = False
+    if not is_open.any():
+        return
+    if pieces[0][4] is not None:
+        block.is_relevant = np.frombuffer(b"".join(piece[4] for piece in pieces), bool)
+    is_open[matcher.redundant(block, doc_ids, repeats)] = False
     first, end = np.flatnonzero(np.diff(is_open, prepend=False, append=False)).reshape(-1, 2).T
     yield located(block.piece[first], first, end, _contents(block, first, end))

@@ -43,7 +43,7 @@ def remove_similar_passages(
     window loses its words from its first shared shingle to its last, for every match that it has.
 
     Whatever is removed has a verified earlier match. A passage with more copies than ``block_bytes`` holds
-    is settled in several passes, and a window that one pass removes is no model for the next.
+    is settled in several passes, with the same result: a removed window is still a model for later ones.
 
     These columns are added, replacing any of the same name: ``n_words``, ``n_removed``, ``spans`` (the
     maximal removed runs, as word offsets) and ``kept_text``. A row without id or text is left alone.
@@ -79,6 +79,7 @@ class SimilarWords(Matcher):
     dtype = np.uint32
     tile = 1 << 10
     within_documents = False
+    is_transitive = False
 
     @property
     def n_shingles(self) -> int:
@@ -114,6 +115,22 @@ class SimilarWords(Matcher):
                 join.by_rare_shingles(lined_up)
         return Repeats(*np.concatenate(join.found, axis=1))
 
+    def redundant(self, block: Block, doc_ids: np.ndarray, repeats: Repeats) -> np.ndarray:
+        """Windows that equal one of an earlier document in all relevant shingles and min-hashes.
+
+        That one removes all that any match on this route could, and matches whatever they would match.
+        """
+        shingles = rolling_hashes(block.symbols, self.shingle_words)
+        windows = self.compact_windows(block, shingles)
+        is_relevant = np.ones(len(shingles), bool) if block.is_relevant is None else block.is_relevant
+        hashes = rolling_hashes(shingles * is_relevant, self.n_shingles)
+        starts, owner = expand(windows.first, windows.end)
+        np.add.at(hashes, starts, (windows.key * is_relevant[windows.center])[owner])
+        own = np.flatnonzero(block.starts_window)
+        _, earliest, kind = np.unique(hashes[own], return_index=True, return_inverse=True)
+        holders = doc_ids[block.piece[own]]
+        return own[holders > holders[earliest[kind]]]
+
     def compact_windows(self, block: Block, shingles: np.ndarray) -> CompactWindows:
         rights = block.offsets[1:] - self.shingle_words + 1
         return compact_windows(shingles, block.offsets[:-1], rights, self.n_shingles, self.functions)

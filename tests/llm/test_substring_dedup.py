@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -109,6 +110,28 @@ def test_match_is_found_where_no_shingle_lines_up(spark):
     assert {row.doc_id: removed(row) for row in result} == {0: set(), 1: set(range(30, 80))}
 
 
+@pytest.mark.parametrize("block_bytes", [6000, 1 << 19])
+def test_chain_of_edited_copies_goes_behind_a_hot_passage(spark, block_bytes):
+    # Made-up copies, each with one more altered word, so that it matches only the one before.
+    passage = prose("chain", 60)
+    chain = [edited(passage, *(25, 35, 15, 42)[:count]) for count in range(1, 5)]
+    rows = [(at, around(at, text)) for at, text in enumerate([passage] * 150 + chain)]
+    result = named_rows(remove_similar_passages(documents(spark, rows), block_bytes=block_bytes))
+    assert {row.doc_id: removed(row) for row in result} == {at: set(range(30, 90) if at else ()) for at, _ in rows}
+
+
+def test_spans_do_not_depend_on_the_block_size(spark):
+    # Made-up copies of copies, altered at random, in surroundings that often share a few words.
+    random, copies = Random(0), [PASSAGE] * 20
+    for _ in range(130):
+        copies.append(edited(random.choice(copies), random.randrange(120)))
+    random.shuffle(copies)
+    texts = (" ".join([*random.choices("abcd", k=8), copy, *random.choices("abcd", k=8)]) for copy in copies)
+    docs = documents(spark, enumerate(texts))
+    split, whole = (named_rows(remove_similar_passages(docs, block_bytes=size)) for size in (6000, 1 << 19))
+    assert {row.doc_id: removed(row) for row in split} == {row.doc_id: removed(row) for row in whole}
+
+
 def test_odd_long_periodic_and_repeated_rows(spark):
     long, chant = prose("long", 20_000), "la di " * 900
     rows = [*enumerate(ODD_TEXTS, 10), (1, long), (1, long), (2, long), (None, long), (3, chant), (4, chant)]
