@@ -1,6 +1,6 @@
 """The licence texts and notices that are known by default, under their SPDX identifiers.
 
-Short licences and the standard headers of long ones lie beside this module, one file each. One-line
+Short licences, and the standard headers and ``_full`` texts of long ones, lie beside this module. One-line
 notices are all combinations of a common wording with a licence's name. For the full SPDX list, load its
 texts into a table and pass that to the scan.
 """
@@ -38,19 +38,39 @@ GNU_FAMILIES = {
 CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The catalog as rows of ``license_id`` and ``text``."""
-    return local_rows(spark, [*full_texts(), *_notices()], "license_id string, text string")
+    return local_rows(spark, [*full_texts(), *long_texts(), *_notices()], "license_id string, text string")
 
 
 def full_texts() -> Iterator[tuple[str, str]]:
-    """Each file's text, bare and under its usual titles."""
+    """Each short licence and header, bare and under its usual titles."""
+    for name, text in _files():
+        if not name.endswith("_full"):
+            yield from _titled(name, text)
+
+
+def long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence in the same way, with and without the advice that follows its terms."""
+    for name, text in _files():
+        if name.endswith("_full"):
+            terms, end, _ = text.partition(END_OF_TERMS)
+            for body in dict.fromkeys([text, terms + end, terms]):
+                yield from _titled(name.removesuffix("_full"), body)
+
+
+def _files() -> Iterator[tuple[str, str]]:
     for file in sorted(resources.files(__package__).iterdir(), key=lambda file: file.name):
         if file.name.endswith(".txt"):
-            name = file.name.removesuffix(".txt")
-            for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
-                yield name, f"{title}\n\n{file.read_text(encoding='utf-8')}"
+            yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+def _titled(name: str, text: str) -> Iterator[tuple[str, str]]:
+    for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
+        yield name, f"{title}\n\n{text}"
 
 
 def _notices() -> Iterator[tuple[str, str]]:

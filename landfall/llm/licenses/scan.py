@@ -38,6 +38,9 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# A run of paragraphs is looked up if it begins and ends like a known text for this many characters.
+EDGE_CHARS = 16
+
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Match each document (``doc_id``, ``text``) against ``known`` texts (``license_id``, ``text``).
@@ -46,7 +49,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``EQUIVALENT_SPELLINGS``. A changed word makes another text. By default the built-in catalog is used.
 
     Returns ``doc_id``, ``digest`` (SHA-256 of the canonical text), ``license_id`` (the licence that the entire text
-    is, or null), ``licenses`` (all that the text, or an entire paragraph or line of it, is) and
+    is, or null), ``licenses`` (all that the text, or an entire line, paragraph or run of paragraphs, is) and
     ``n_copyright_lines``. A null text is empty, and an empty one matches nothing. Repeated rows give one row,
     and other columns are ignored. A text known under several ids gets the first in alphabetical order.
     Texts of any length are taken whole, and an empty table gives an empty result.
@@ -61,8 +64,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     rows = digests.join(with_computed_once(rows, "key", _digest("lines")), ["key"], "left", spread="doc_id")
     rows = rows.withColumnsRenamed({"key": "digest", "found": "license_id"})
 
-    parts = F.concat(F.split("lines", "\n"), F.array_remove(F.split("lines", "\n\n"), F.col("lines")))
-    rows = rows.withColumn("part", F.explode(parts)).withColumn("key", _digest("part")).drop("lines", "part")
+    rows = _with_parts(rows, known).withColumn("key", _digest("part")).drop("part")
     rows = digests.join(rows, ["key"], "left", spread="doc_id")
     found = F.array_union(F.collect_set("found"), F.array_compact(F.array("license_id")))
     return (
@@ -72,13 +74,46 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _with_parts(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace ``lines`` by a row per ``part``: each line, each paragraph, and each run that may be a known text."""
+    whole = known.select(_canonical(F.col("lines")).alias("whole"))
+    openings = F.array(*(F.left("whole", F.lit(size + 1)) for size in range(EDGE_CHARS)))
+    edges = whole.withColumn("opening", F.explode(openings)).groupBy("opening")
+    edges = edges.agg(
+        F.collect_set(F.right("whole", F.lit(EDGE_CHARS))).alias("endings"), F.max(F.length("whole")).alias("longest")
+    )
+
+    rows = with_computed_once(rows, "paragraphs", F.array_remove(F.split("lines", "\n\n+"), ""))
+    parts = F.posexplode(F.concat("paragraphs", F.split("lines", "\n"))).alias("at", "part")
+    opening = F.left(_canonical(F.left("part", F.lit(8 * EDGE_CHARS))), F.lit(EDGE_CHARS))
+    rows = rows.select("*", parts).withColumn("opening", F.when(F.col("at") < F.size("paragraphs"), opening))
+    rows = Lookup(edges).join(rows.drop("lines"), ["opening"], "left", spread="doc_id")
+
+    # A canonical character stands for at most two letters, each followed by at most one break.
+    reach = 4 * F.col("longest")
+    following = F.left(F.array_join(F.slice("paragraphs", F.col("at") + 1, reach), " "), reach)
+    rows = rows.withColumn("following", F.when(reach.isNotNull(), F.split(following, " "))).drop("paragraphs")
+
+    def run_up_to(paragraph: Column, at: Column) -> Column:
+        ending = F.right(_canonical(paragraph), F.lit(EDGE_CHARS))
+        may_end = F.exists(F.array(ending), lambda own: F.exists("endings", lambda known: known.endswith(own)))
+        return F.when((at > 0) & may_end, F.array_join(F.slice("following", 1, at + 1), ""))
+
+    runs = F.array_compact(F.transform("following", run_up_to))
+    parts = F.coalesce(F.array_append(runs, F.col("part")), F.array("part"))
+    return rows.withColumn("part", F.explode(parts)).drop("at", "opening", "endings", "longest", "following")
+
+
 def _squeezed(text: str) -> Column:
     """The lower-case letters, digits and line breaks outside copyright lines."""
     text = F.regexp_replace(F.lower(or_empty(text)), COPYRIGHT_LINE, "")
     return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
 
 
-def _digest(lines: str) -> Column:
+def _canonical(lines: Column) -> Column:
     replacements = {"\n": "", **EQUIVALENT_SPELLINGS}.items()
-    canonical = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, F.col(lines))
-    return F.sha2(canonical, 256)
+    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, lines)
+
+
+def _digest(lines: str) -> Column:
+    return F.sha2(_canonical(F.col(lines)), 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import textwrap
 
 from landfall.llm import jobs
-from landfall.llm.licenses.catalog import full_texts
+from landfall.llm.licenses.catalog import full_texts, long_texts
 from landfall.llm.licenses.scan import scan_licenses
 from landfall.sources.local import local_rows
 from tests.llm.corpus import ODD_TEXTS, digest, documents, prose
@@ -36,6 +36,33 @@ def test_texts_match_in_any_dress_but_not_with_other_words(spark):
     assert_same_rows(found, [(at, *case[1:]) for at, case in enumerate(cases)])
 
 
+def test_licences_of_several_paragraphs_are_found_among_other_text(spark):
+    # The surrounding text and the altered licence are made up for the test.
+    mit, header = TEXTS["MIT"], textwrap.indent(TEXTS["Apache-2.0"], "# ", lambda line: True)
+    cases = [
+        *((f"{prose(1, 30)}\n\n{text}\n\n{prose(2, 30)}", [name]) for name, text in TEXTS.items()),
+        (f"{header}\nimport os\n\n{mit}\n{mit}", ["Apache-2.0", "MIT"]),
+        (mit.replace(", ", ",\n\n") + "\nimport os", ["MIT"]),
+        (mit.replace("shall be included", "need not be included") + "\nimport os", []),
+    ]
+    scanned = scan_licenses(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)]))
+    expected = [(at, None, names) for at, (_, names) in enumerate(cases)]
+    assert_same_rows(scanned.select("doc_id", "license_id", "licenses"), expected)
+
+
+def test_long_licences_are_known_in_full(spark):
+    texts = dict(reversed(list(long_texts())))
+    cases = [(texts[name], name, [name]) for name in ("Apache-2.0", "GPL-2.0-only", "LGPL-3.0-only", "MPL-2.0")]
+    cases += [
+        (texts["GPL-3.0-only"], "GPL-3.0-only", ["GPL-3.0-only", "GPL-3.0-or-later"]),
+        (texts["Apache-2.0"].partition("APPENDIX:")[0], "Apache-2.0", ["Apache-2.0"]),
+        (f"{prose(1, 30)}\n\n{texts['LGPL-2.1-only']}\n\n{texts['CC0-1.0']}", None, ["CC0-1.0", "LGPL-2.1-only"]),
+    ]
+    scanned = scan_licenses(documents(spark, [(at, case[0]) for at, case in enumerate(cases)]))
+    found = scanned.select("doc_id", "license_id", "licenses")
+    assert_same_rows(found, [(at, *case[1:]) for at, case in enumerate(cases)])
+
+
 def test_own_catalog_with_ties_nulls_and_repeated_rows(spark):
     known = [("B", "Do as you like."), ("A", "DO AS YOU LIKE"), ("blank", " !"), ("none", None), (None, "x")]
     known = local_rows(spark, known, "license_id string, text string")
