@@ -158,3 +158,15 @@ def test_empty_table_and_bad_options(spark):
     assert remove_similar_passages(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
         remove_similar_passages(documents(spark, []), min_words=5)
+
+
+def test_footers_and_chains_go_wherever_their_min_hashes_fall(spark):
+    # Made-up footers and chains of edits; many of each, as a min-hash among the altered words makes one easy.
+    passage, cases = prose("chain", 60), []
+    for footer in (prose(f"footer {seed}", 52) for seed in range(8)):
+        cases += [(edited(footer, 49), 0), (footer, 0), (footer, 52)]
+    cases += [(passage, 0), *[(passage, 60)] * 100]
+    cases += [(edited(passage, *places), 60) for at in range(20, 30) for places in ([at], [at, at + 10])]
+    docs = documents(spark, [(at, around(at, text)) for at, (text, _) in enumerate(cases)])
+    result = named_rows(remove_similar_passages(docs, block_bytes=6000))
+    assert {row.doc_id: row.n_removed for row in result} == {at: count for at, (_, count) in enumerate(cases)}
